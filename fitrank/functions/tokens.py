@@ -4,6 +4,8 @@ Both sides have the columns `skills`, `courses`, `major` and `training`, and go
 expressions, so a value gives the same token wherever it is typed.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ def list_tokens(kind: str, items: ColumnOrName) -> Column:
     return or_empty_list(F.array_compact(F.transform(items, lambda item: token(kind, item))))
 
 
+@cache
 def token_list() -> Column:
     """A row's tokens with repeats: skills, courses, major, then training."""
     training = F.concat(F.lit("training:"), F.col("training").cast("string"))
@@ -50,8 +53,10 @@ def token_set() -> Column:
     return as_set(token_list())
 
 
-def digest(*values: ColumnOrName) -> Column:
-    """A 32-byte key that is equal exactly when all the values are, for joins on wide values."""
-    fields = [F.col(value) if isinstance(value, str) else value for value in values]
-    record = F.struct(*[field.alias(str(place)) for place, field in enumerate(fields)])
-    return F.unhex(F.sha2(F.to_json(record), 256))
+def digest(*values: str) -> Column:
+    """A short key that stands for the values of some SQL expressions, in joins on wide values.
+
+    It has 128 bits of SHA-256, so among a trillion different values none share a key in practice.
+    """
+    record = ", ".join(f"'{place}', {value}" for place, value in enumerate(values))
+    return F.expr(f"left(sha2(to_json(named_struct({record})), 256), 32)")

@@ -74,13 +74,12 @@ def _grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
 
     def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
         # The part comes from the row's content, so a task that is run again places it alike.
-        scalars = [field.name for field in side.schema if isinstance(field.dataType, T.AtomicType)]
-        return (
-            side.join(F.broadcast(layout), "_key", "inner" if complete else "left")
-            .fillna(1, ["_left_parts", "_right_parts"])
-            .withColumn(f"_{own}_part", F.pmod(F.xxhash64(*scalars), F.col(f"_{own}_parts")))
-            .withColumn(f"_{other}_part", F.expr(f"explode(sequence(0L, _{other}_parts - 1))"))
-            .drop("_left_parts", "_right_parts")
+        scalars = [f"`{f.name}`" for f in side.schema if isinstance(f.dataType, T.AtomicType)]
+        return side.join(F.broadcast(layout), "_key", "inner" if complete else "left").selectExpr(
+            "* EXCEPT (_left_parts, _right_parts)",
+            f"""if(_{own}_parts > 1, pmod(xxhash64({", ".join(scalars)}), _{own}_parts), 0)
+                AS _{own}_part""",
+            f"explode(sequence(0L, coalesce(_{other}_parts, 1) - 1)) AS _{other}_part",
         )
 
     cell = ["_key", "_left_part", "_right_part"]

@@ -5,6 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# About the least compressed input that is worth a task of its own.
+BYTES_PER_PART = 32 << 10
+
 
 def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Like `withColumn`, for an expensive expression.
@@ -16,9 +19,10 @@ def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFram
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    """Share out a scan that has fewer splits than there are cores, unless it is tiny."""
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    parts = min(scan.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_PART)
+    return scan.repartition(parts) if parts > 1 and scan.rdd.getNumPartitions() < parts else scan
 
 
 def aggregate_rows(rows: DataFrame, report: Sequence[Mapping[str, str]]) -> DataFrame:

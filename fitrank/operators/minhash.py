@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrank.operators.balanced_join import balanced_join
-from fitrank.operators.set_join import as_side, could_reach_threshold, verified, with_thresholds
+from fitrank.operators.set_join import most_shared, side_columns, verified, with_thresholds
 from fitrank.workspace import materialize_observing
 
 RECALL_GOAL = 0.998
@@ -21,6 +21,8 @@ WIDEST = 4
 CROWDED_ROWS = 200
 CROWDED_SHARE = 0.003
 
+MET_EARLIER = "arrays_overlap(slice(probe_buckets, 1, table), slice(target_buckets, 1, table))"
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -59,12 +61,8 @@ class MinHash:
             ["bucket"],
             recompute_left=True,
         )
-        met_earlier = F.expr(
-            "arrays_overlap(slice(probe_buckets, 1, table), slice(target_buckets, 1, table))"
-        )
-        promising = could_reach_threshold()
-        candidates = met.where((promising if where is None else promising & where) & ~met_earlier)
-        return verified(candidates.drop("bucket", "table", "probe_buckets", "target_buckets"))
+        pairs = verified(met, most_shared(), where, MET_EARLIER)
+        return pairs.drop("bucket", "table", "probe_buckets", "target_buckets")
 
     def _least(self, tokens: str, row: int) -> str:
         return f"array_min(transform({tokens}, token -> xxhash64({self.seed}, {row}, k, token)))"
@@ -88,10 +86,12 @@ class MinHash:
         Such a bucket stands for a token like a training level, which pairs up a large share of
         all sets while saying little about them (LSH Forest, Bawa et al. 2005).
         """
+        buckets = "buckets"
         if crowded:
             listed = ", ".join(f"{bucket}L" for bucket in crowded)
             split = f"xxhash64(b, {self._least('tokens', self.width)})"
             buckets = f"transform(buckets, (b, k) -> if(b IN ({listed}), {split}, b))"
-            hashed = hashed.withColumn("buckets", F.expr(buckets))
-        named = as_side(hashed, side).withColumnRenamed("buckets", f"{side}_buckets")
+        named = hashed.selectExpr(
+            "* EXCEPT (tokens, buckets)", *side_columns(side, "tokens"), f"{buckets} AS {side}_buckets"
+        )
         return named.select("*", F.posexplode_outer(f"{side}_buckets").alias("table", "bucket"))

@@ -1,30 +1,31 @@
-"""The k most similar token sets for every probe."""
+"""The k most similar token sets for every probe.
 
-from collections.abc import Callable
+A probe with a low threshold can be similar to a third of all targets. Three things keep the search
+from listing those pairs, and none of them changes its result: copies of a set beyond the k-th are
+left out, thresholds are raised to a similarity that k targets are known to have, and for very many
+targets a pilot search finds a higher such similarity first.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrank.operators.balanced_join import balanced_join
-from fitrank.operators.set_join import similar_pairs
+from fitrank.operators.census import Census
+from fitrank.operators.minhash import MinHash
+from fitrank.operators.set_join import similar_pairs, with_thresholds
 from fitrank.operators.top_k import top_k
-from fitrank.workspace import materialize, materialize_observing
+from fitrank.workspace import materialize
 
-# With more targets than this, a pilot search on one in `PILOT_STEP` of them comes first.
-PILOT_ABOVE = 400_000
+# If a token has more holders than this, a pilot search on one in `PILOT_STEP` targets comes first.
+PILOT_ABOVE = 500_000
 PILOT_STEP = 16
 
 
-def first_copies(sets: DataFrame, id_column: str, k: int, rank: str = "_copy") -> DataFrame:
-    """The `k` lowest ids of every token set. Later copies lose each tie and are in no top k."""
-    keyed = sets.withColumn("_hash", F.xxhash64("tokens"))
-    return top_k(keyed, ["_hash", "tokens"], [id_column], k, rank).drop("_hash", "_copy")
-
-
 class NearestSets:
-    """Target sets, prepared once for any number of top-k searches.
+    """Materialized target sets, prepared once for any number of top-k searches.
 
-    `search` finds the pairs; it is the exact join or that of a `MinHash`.
+    The search is exact unless `hashing` is given. If searches will have a further condition,
+    `always` must select targets that meet it for every probe.
     """
 
     def __init__(
@@ -32,15 +33,21 @@ class NearestSets:
         targets: DataFrame,
         id_column: str,
         k: int,
-        search: Callable[..., DataFrame] = similar_pairs,
+        *,
+        hashing: MinHash | None = None,
+        always: str = "true",
+        census: Census | None = None,
     ):
-        self.id_column, self.k, self.search = id_column, k, search
-        self.targets, seen = materialize_observing(targets, rows=F.count("*"))
+        self.id_column, self.k, self.hashing = id_column, k, hashing
+        self.census = census or Census(targets, always)
+        self.targets = self._without_late_copies(targets, always)
         self.pilot = None
-        if seen["rows"] > PILOT_ABOVE:
-            # Seeding with the row count makes each level draw independently of the one above.
-            draw = F.pmod(F.xxhash64(id_column, F.lit(seen["rows"])), PILOT_STEP)
-            self.pilot = NearestSets(self.targets.where(draw == 0), id_column, k, search)
+        holders = self.census.most_holders()
+        if holders > PILOT_ABOVE:
+            # Seeding with the count makes each level draw independently of the one above.
+            drawn = F.pmod(F.xxhash64(id_column, F.lit(holders)), PILOT_STEP) == 0
+            pilot = materialize(self.targets.where(drawn))
+            self.pilot = NearestSets(pilot, id_column, k, hashing=hashing, always=always)
 
     def nearest(
         self,
@@ -51,18 +58,38 @@ class NearestSets:
         where: Column | None = None,
     ) -> DataFrame:
         """The probes' first k pairs by similarity, ties to the lower id, numbered in `rank`."""
+        probes = with_thresholds(probes, min_similarity)
         if self.pilot is not None:
-            if min_similarity is not None:
-                probes = probes.withColumn("min_similarity", F.lit(float(min_similarity)))
-            probes, min_similarity = self._tightened(probes, probe_id, where), None
-        pairs = self.search(probes, self.targets, min_similarity, where=where)
+            probes = self._raised_by_pilot(probes, probe_id, where)
+        broad = F.expr("min_similarity * size(tokens) < 1 AND size(tokens) > 0")
+        assured = F.when(broad, self.census.assured_similarity(self.k))
+        probes = probes.withColumn("min_similarity", F.greatest("min_similarity", assured))
+        if self.hashing is None:
+            pairs = similar_pairs(
+                probes, self.targets, min_similarity, where=where, census=self.census
+            )
+        else:
+            pairs = self.hashing.similar_pairs(probes, self.targets, where=where)
         return top_k(pairs, [probe_id], [F.desc("similarity"), self.id_column], self.k, rank)
 
-    def _tightened(self, probes: DataFrame, probe_id: str, where: Column | None) -> DataFrame:
+    def _without_late_copies(self, targets: DataFrame, always: str) -> DataFrame:
+        """A target behind k lower ids with the same tokens loses every tie and is in no top k."""
+        much_copied = self.census.copied_more_than(self.k)
+        if much_copied is None:
+            return targets
+        copies = targets.where(much_copied).where(always).select("tokens", self.id_column)
+        last_needed = (
+            top_k(copies, ["tokens"], [self.id_column], self.k)
+            .where(f"rank = {self.k}")
+            .selectExpr("tokens", f"{self.id_column} AS _last")
+        )
+        joined = balanced_join(targets, last_needed, ["tokens"], "left", recompute_left=True)
+        return materialize(joined.where(f"coalesce({self.id_column} <= _last, true)").drop("_last"))
+
+    def _raised_by_pilot(self, probes: DataFrame, probe_id: str, where: Column | None) -> DataFrame:
         """Raise each threshold to the k-th similarity among the pilot's targets.
 
-        The k-th best of all targets is at least that good, so the result stays the same, while a
-        probe that fits a third of the targets now yields only about `PILOT_STEP * k` pairs.
+        The k-th best of all targets is at least that good, and about `PILOT_STEP * k` are.
         """
         probes = materialize(probes)
         last = self.pilot.nearest(probes, probe_id, "_rank", where=where).where(f"_rank = {self.k}")

@@ -8,23 +8,39 @@ most of the remaining pairs before their tokens are compared. Each pair comes ou
 first common token, so pairs are never shuffled to remove repeats.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrank.operators.balanced_join import balanced_join
-from fitrank.operators.columns import with_column_once
+from fitrank.operators.census import Census
 
-# Token frequencies are counted in this many hash slots, whatever the size of the vocabulary.
-FREQUENCY_SLOTS = 1 << 14
+# Depths from this one on share a join key. Rare tokens are joined without regard to their depth.
+DEEPEST = 7
 
-# Tokens with fewer holders are joined without regard to their depth.
-COMMON_FROM = 64
+# The tokens of each side from the meeting place on, which are all that can still be shared.
+PROBE_REST, TARGET_REST = "(probe_size - probe_place)", "(target_size - target_place)"
 
-# Depths from this one on share a join key.
-DEEPEST = 7
+# The greatest depth at which a target can first meet the probe here and still pass. The target's
+# tokens before that depth are not shared, so the similarity is at most rest / (size + depth). The
+# small addend absorbs floating-point error on the safe side.
+DEEPEST_PARTNER = f"""
+    CASE WHEN NOT common THEN 0
+         WHEN {PROBE_REST} / (probe_size + {DEEPEST}) >= min_similarity THEN {DEEPEST}
+         ELSE int({PROBE_REST} / min_similarity - probe_size + 1e-6) END"""
+
+MET_EARLIER = """
+    probe_place > 0 AND target_place > 0 AND
+    arrays_overlap(slice(probe_tokens, 1, probe_place), slice(target_tokens, 1, target_place))"""
+
+# A sketch bit that only one side has stands for a token that the other lacks.
+SKETCH_BOUNDS = (
+    "probe_size - bit_count(probe_bits & ~target_bits)",
+    "target_size - bit_count(target_bits & ~probe_bits)",
+)
+
+SHARED = "size(array_intersect(probe_tokens, target_tokens))"
 
 
 def similar_pairs(
@@ -34,126 +50,83 @@ def similar_pairs(
     *,
     on: Sequence[str] = (),
     where: Column | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """All pairs of a probe and a target that share a token and reach the probe's threshold.
 
     Both sides have an array of distinct `tokens`. Their other columns pass through and must have
     different names, apart from those in `on`, which must be equal in a pair. The threshold is
-    `min_similarity`, or else the probes' column of that name; an optional column `min_shared`
-    asks for a number of common tokens as well. `where` is a cheap further condition that is tested
-    before tokens are compared. `targets` is read more than once and should be materialized.
+    `min_similarity`, or a column of that name in the probes, which then must not be lower. An
+    optional column `min_shared` asks for a number of common tokens as well. `where` is a cheap
+    further condition that is tested before tokens are compared. `targets` is read more than once
+    and should be materialized; its `census` is taken here unless it is given.
 
     The result has `probe_tokens`, `target_tokens`, `shared`, `union_size` and `similarity`.
     """
-    commonness = _commonness(targets)
+    level = (census or Census(targets)).level("token")
     probe_keys = (
-        _by_token(with_thresholds(probes, min_similarity), "probe", commonness)
-        .withColumn("_left", F.expr("probe_size - probe_place"))
-        .where("_left >= min_shared AND _left / probe_size >= min_similarity")
-        .withColumn("depth", F.explode(F.sequence(F.lit(0), _deepest_partner())))
-        .drop("_left", "_common")
+        _by_token(with_thresholds(probes, min_similarity), "probe", level)
+        .where(f"{PROBE_REST} >= min_shared AND {PROBE_REST} / probe_size >= min_similarity")
+        .selectExpr("* EXCEPT (common)", f"explode(sequence(0, {DEEPEST_PARTNER})) AS depth")
     )
     target_keys = (
-        _by_token(targets, "target", commonness)
-        .where(F.expr("(target_size - target_place) / target_size") >= (min_similarity or 0.0))
-        .withColumn("depth", F.expr(f"if(_common, least(target_place, {DEEPEST}), 0)"))
-        .drop("_common")
+        _by_token(targets, "target", level)
+        .where(f"{TARGET_REST} / target_size >= {min_similarity or 0}D")
+        .selectExpr("* EXCEPT (common)", f"if(common, least(target_place, {DEEPEST}), 0) AS depth")
     )
     met = balanced_join(target_keys, probe_keys, [*on, "token", "depth"], recompute_left=True)
-    met_earlier = F.expr(
-        "probe_place > 0 AND target_place > 0 AND arrays_overlap("
-        "slice(probe_tokens, 1, probe_place), slice(target_tokens, 1, target_place))"
-    )
-    promising = could_reach_threshold("probe_size - probe_place", "target_size - target_place")
-    candidates = met.where((promising if where is None else promising & where) & ~met_earlier)
-    return verified(candidates.drop("token", "depth", "probe_place", "target_place"))
+    most = most_shared(PROBE_REST, TARGET_REST)
+    # The token at which they met is shared, so a bound of one is the count itself.
+    pairs = verified(met, most, where, MET_EARLIER, f"if({most} = 1, 1, {SHARED})")
+    return pairs.drop("token", "depth", "probe_place", "target_place")
 
 
 def with_thresholds(probes: DataFrame, min_similarity: float | None) -> DataFrame:
-    """The probes with both `min_similarity` and `min_shared`."""
-    if min_similarity is not None:
-        probes = probes.withColumn("min_similarity", F.lit(float(min_similarity)))
-    return probes if "min_shared" in probes.columns else probes.withColumn("min_shared", F.lit(1))
-
-
-def as_side(sets: DataFrame, side: str) -> DataFrame:
-    """Name the `tokens` for one side of a join, and add their number and their bit sketch."""
-    return sets.selectExpr(
-        "* EXCEPT (tokens)",
-        f"tokens AS {side}_tokens",
-        f"size(tokens) AS {side}_size",
-        f"aggregate(tokens, 0L, (bits, token) -> bits | shiftleft(1L, hash(token))) AS {side}_bits",
-    )
+    """The probes with `min_similarity` and `min_shared`: their own, or else the defaults."""
+    if min_similarity is None and "min_similarity" not in probes.columns:
+        raise ValueError("Give a similarity threshold, as an argument or as a column")
+    defaults = {"min_similarity": f"{min_similarity}D", "min_shared": "1"}
+    missing = [f"{value} AS {name}" for name, value in defaults.items() if name not in probes.columns]
+    return probes.selectExpr("*", *missing) if missing else probes
 
 
-def could_reach_threshold(*overlap_bounds: str) -> Column:
-    """Whether a pair can pass. A sketch bit that one side has alone is a token the other lacks."""
-    bounds = [
-        "probe_size - bit_count(probe_bits & ~target_bits)",
-        "target_size - bit_count(target_bits & ~probe_bits)",
-        *overlap_bounds,
-    ]
-    most = f"least({', '.join(bounds)})"
-    return F.expr(
-        f"{most} / (probe_size + target_size - {most}) >= min_similarity AND {most} >= min_shared"
-    )
+def side_columns(side: str, tokens: str) -> list[str]:
+    """The tokens under the name of one side of a join, their number and their bit sketch."""
+    sketch = f"aggregate({tokens}, 0L, (bits, token) -> bits | shiftleft(1L, hash(token)))"
+    return [f"{tokens} AS {side}_tokens", f"size({tokens}) AS {side}_size", f"{sketch} AS {side}_bits"]
+
 
+def most_shared(*other_bounds: str) -> str:
+    """SQL for an upper bound on a pair's common tokens that needs no look at the tokens."""
+    return f"least({', '.join([*SKETCH_BOUNDS, *other_bounds])})"
 
-def verified(candidates: DataFrame) -> DataFrame:
-    """The candidate pairs that pass on their actual tokens."""
-    shared = F.size(F.array_intersect("probe_tokens", "target_tokens"))
+
+def verified(
+    met: DataFrame, most: str, where: Column | None, met_earlier: str, shared: str = SHARED
+) -> DataFrame:
+    """The pairs that meet here for the first time and pass on their actual tokens."""
+    # The similarity bound solved for the overlap, so that the overlap's bound is computed once.
+    needed = "min_similarity * (probe_size + target_size) / (1 + greatest(min_similarity, 0))"
+    promising = F.expr(f"{most} >= greatest(min_shared, {needed} - 1e-6)")
+    union = "probe_size + target_size - shared"
     return (
-        with_column_once(candidates, "shared", shared)
-        .withColumn("union_size", F.expr("probe_size + target_size - shared"))
-        .withColumn("similarity", F.expr("shared / union_size"))
+        met.where((promising if where is None else promising & where) & ~F.expr(met_earlier))
+        # As a generator, the comparison of tokens is not copied into the filters on its result.
+        .selectExpr("*", f"explode(array({shared})) AS shared")
+        .selectExpr("*", f"{union} AS union_size", f"shared / ({union}) AS similarity")
         .where("shared >= min_shared AND similarity >= min_similarity")
         .drop("probe_size", "target_size", "probe_bits", "target_bits", "min_shared")
     )
 
 
-def _commonness(sets: DataFrame) -> bytes:
-    """One byte per hash slot that grows with the number of holders of the slot's tokens.
-
-    Any order of the tokens gives the same pairs, so tokens that share a slot cost only time. In
-    return the table has a fixed size, and ordering a set needs no join.
-    """
-    slots = (
-        sets.select(F.explode("tokens").alias("token"))
-        .groupBy(F.pmod(F.hash("token"), FREQUENCY_SLOTS))
-        .count()
-        .where(F.col("count") >= COMMON_FROM)
-    )
-    levels = bytearray(FREQUENCY_SLOTS)
-    for slot, holders in slots.collect():
-        levels[slot] = int(4 * math.log2(holders))
-    return bytes(levels)
-
-
-def _by_token(sets: DataFrame, side: str, commonness: bytes) -> DataFrame:
+def _by_token(sets: DataFrame, side: str, level: str) -> DataFrame:
     """One row per token of each set, with its place in the set ordered from rare to common."""
-    level = f"substring(X'{commonness.hex()}', pmod(hash(token), {FREQUENCY_SLOTS}) + 1, 1)"
-    ranked = F.expr(f"sort_array(transform(tokens, token -> struct({level} AS level, token)))")
-    ordered = sets.withColumn("_ranked", ranked).withColumn("tokens", F.col("_ranked.token"))
-    # The outer form keeps Catalyst from adding a filter that would order every set twice more.
+    ranked = f"sort_array(transform(tokens, token -> struct({level} AS level, token)))"
     return (
-        as_side(ordered, side)
-        .select("*", F.posexplode_outer("_ranked").alias(f"{side}_place", "_entry"))
-        .selectExpr(
-            "* EXCEPT (_ranked, _entry)", "_entry.token AS token", "_entry.level > X'00' AS _common"
-        )
-        .where("token IS NOT NULL")
-    )
-
-
-def _deepest_partner() -> Column:
-    """The greatest depth at which a target can first meet the probe here and still pass.
-
-    The target's tokens before that depth are not shared, and at most `_left` tokens are, so the
-    similarity is at most `_left / (probe_size + depth)`. The small addend absorbs floating-point
-    error on the safe side.
-    """
-    return F.expr(
-        f"""CASE WHEN NOT _common THEN 0
-                 WHEN _left / (probe_size + {DEEPEST}) >= min_similarity THEN {DEEPEST}
-                 ELSE int(_left / min_similarity - probe_size + 1e-6) END"""
+        sets.selectExpr("* EXCEPT (tokens)", f"{ranked} AS ranked")
+        .selectExpr("*", *side_columns(side, "ranked.token"))
+        # The outer form keeps Catalyst from adding a filter that would order every set twice more.
+        .selectExpr("* EXCEPT (ranked)", f"posexplode_outer(ranked) AS ({side}_place, entry)")
+        .where("entry IS NOT NULL")
+        .selectExpr("* EXCEPT (entry)", "entry.token", "entry.level > X'00' AS common")
     )

@@ -31,10 +31,10 @@ def prepare(requirements: DataFrame, rules: MatchRules) -> DataFrame:
     """Replace the requirement's fields by the columns of `ASK`, and add a missing status."""
     tokenized = with_listed_tokens(requirements, rules)
     # Adding zero turns -0.0 into 0.0.
-    minima = [F.expr("min_similarity + 0"), F.expr("min_gpa + 0"), "studying_hours"]
+    minima = ["min_similarity + 0", "min_gpa + 0", "studying_hours"]
     return tokenized.select(
         *[name for name in tokenized.columns if name not in (*REQUIREMENT, "listed")],
-        digest(F.sort_array("listed"), *minima).alias("ask_id"),
+        digest("sort_array(listed)", *minima).alias("ask_id"),
         as_set("listed").alias("tokens"),
         F.size("listed").alias("total_tokens"),
         "min_similarity",

@@ -15,7 +15,6 @@ from fitrank.operators.set_join import similar_pairs
 from fitrank.operators.top_k import top_k
 from fitrank.plans.asks import distinct_asks, with_answer
 from fitrank.plans.matching import Matcher
-from fitrank.plans.profiles import distinct_sets
 from fitrank.plans.scoring import meets_gpa, meets_minima
 from fitrank.workspace import materialize
 
@@ -60,8 +59,8 @@ def _similar_students(matcher: Matcher, asks: DataFrame) -> DataFrame:
     """The number of students that reach each ask's similarity, beyond the candidate limit too."""
     search = ["tokens", "min_similarity"]
     probes = materialize(asks.groupBy(*search).agg(F.min("ask_id").alias("probe_id")))
-    sets = materialize(distinct_sets(matcher.students, "students"))
-    reached = similar_pairs(probes, sets).groupBy("probe_id")
+    sets = materialize(matcher.profiles.groupBy("tokens").agg(F.count("*").alias("students")))
+    reached = similar_pairs(probes, sets, census=matcher.census).groupBy("probe_id")
     counts = probes.join(reached.agg(F.sum("students").alias("after_similarity")), "probe_id")
     joined = balanced_join(asks.select("ask_id", *search), counts, search, recompute_left=True)
     return joined.select("ask_id", "after_similarity")
@@ -112,9 +111,8 @@ def token_gains(matcher: Matcher, opportunities: DataFrame, per_student: int = 3
         )
         .withColumn("min_similarity", F.expr("min_similarity * min_shared / (min_shared + 1) - 1e-9"))
     )
-    near_misses = similar_pairs(probes, matcher.profiles, where=meets_minima()).where(
-        ~passes("shared") & passes("shared + 1")
-    )
+    near = similar_pairs(probes, matcher.profiles, where=meets_minima(), census=matcher.census)
+    near_misses = near.where(~passes("shared") & passes("shared + 1"))
     gains = (
         near_misses.withColumn("token", F.explode(F.array_except("probe_tokens", "target_tokens")))
         .where(learnable(F.col("token")))

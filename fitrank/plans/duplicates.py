@@ -12,7 +12,7 @@ from fitrank.functions.tokens import digest, normalized
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.components import connected_components
 from fitrank.operators.minhash import MinHash
-from fitrank.operators.nearest import NearestSets, first_copies
+from fitrank.operators.nearest import NearestSets
 from fitrank.operators.set_join import similar_pairs
 from fitrank.operators.top_k import in_rank_order
 from fitrank.plans.asks import prepare
@@ -30,10 +30,8 @@ def similar_students(
         matchable(students).select("student_id", "tokens", digest("tokens").alias("set_id"))
     )
     # One more than needed, since a student finds themselves.
-    k = per_student + 1
-    peers = first_copies(members.selectExpr("student_id AS peer_id", "tokens"), "peer_id", k, "copy")
-    index = NearestSets(peers, "peer_id", k)
-    sets = index.targets.where("copy = 1").select("tokens", digest("tokens").alias("set_id"))
+    index = NearestSets(members.selectExpr("student_id AS peer_id", "tokens"), "peer_id", per_student + 1)
+    sets = members.select("set_id", "tokens").distinct()
     entry = F.struct("peer_id", F.col("shared").alias("matching_count"), "similarity")
     lists = (
         index.nearest(sets, "set_id", "rank", min_similarity)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitrank.functions.tokens import digest
-from fitrank.operators.balanced_join import balanced_join
-from fitrank.operators.nearest import NearestSets, first_copies
+from fitrank.operators.nearest import NearestSets
 from fitrank.operators.ordered import min_after, with_running
 from fitrank.plans.asks import distinct_asks, prepare, with_answer
 from fitrank.plans.messages import each_offset_once, parse_messages
@@ -43,9 +42,8 @@ def shortlists_as_of_posting(
     """Each opportunity's shortlist among the profiles that were current when it was posted."""
     periods = profile_periods(students, messages)
     versions = materialize(matchable(periods, "profile_offset", "valid_from", "valid_to"))
-    index = NearestSets(
-        _without_late_copies(versions, rules.candidate_limit), "student_id", rules.candidate_limit
-    )
+    never_changed = "valid_from IS NULL AND valid_to IS NULL"
+    index = NearestSets(versions, "student_id", rules.candidate_limit, always=never_changed)
     timed = prepare(opportunities, rules).withColumn("ask_id", digest("ask_id", "posted_at"))
     prepared = materialize(timed)
     current = F.expr(
@@ -59,18 +57,6 @@ def shortlists_as_of_posting(
     return answered.select("opportunity_id", *columns)
 
 
-def _without_late_copies(versions: DataFrame, limit: int) -> DataFrame:
-    """Drop the versions behind `limit` lower ids that had the same tokens at all times."""
-    permanent = versions.where("valid_from IS NULL AND valid_to IS NULL")
-    last_needed = (
-        first_copies(permanent.select("student_id", "tokens"), "student_id", limit, "copy")
-        .where(F.col("copy") == limit)
-        .selectExpr("tokens", "student_id AS last_needed")
-    )
-    joined = balanced_join(versions, last_needed, ["tokens"], "left", recompute_left=True)
-    return joined.where("coalesce(student_id <= last_needed, true)").drop("last_needed")
-
-
 def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Who entered, left or moved between two versions of the shortlists."""
     keys = ["opportunity_id", "student_id"]

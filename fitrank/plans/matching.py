@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from fitrank.functions.text import WHITE_SPACE, or_empty_list
 from fitrank.operators.balanced_join import balanced_join
+from fitrank.operators.census import Census
 from fitrank.operators.columns import with_column_once
 from fitrank.operators.minhash import MinHash
-from fitrank.operators.nearest import NearestSets, first_copies
+from fitrank.operators.nearest import NearestSets
 from fitrank.operators.set_join import similar_pairs
 from fitrank.operators.top_k import in_rank_order, top_k
 from fitrank.plans.asks import distinct_asks, prepare, to_requirements, with_answer
@@ -41,13 +42,15 @@ class Matcher:
     def profiles(self) -> DataFrame:
         return materialize(matchable(self.students))
 
+    @cached_property
+    def census(self) -> Census:
+        return Census(self.profiles)
+
     @cached_property
     def _nearest(self) -> NearestSets:
-        limit, search = self.rules.candidate_limit, similar_pairs
-        if self.rules.hash_tables is not None:
-            search = MinHash.for_similarity(RECALLED_SIMILARITY, self.rules.hash_tables).similar_pairs
-        contenders = first_copies(matchable(self.students), "student_id", limit)
-        return NearestSets(contenders, "student_id", limit, search)
+        tables, limit = self.rules.hash_tables, self.rules.candidate_limit
+        hashing = None if tables is None else MinHash.for_similarity(RECALLED_SIMILARITY, tables)
+        return NearestSets(self.profiles, "student_id", limit, hashing=hashing, census=self.census)
 
     def prepare(self, requirements: DataFrame) -> DataFrame:
         return materialize(prepare(requirements, self.rules))
@@ -62,7 +65,7 @@ class Matcher:
 
     def eligible(self, asks: DataFrame) -> DataFrame:
         """Every student who meets the ask, scored, however many there are."""
-        return eligible(asks, self.profiles, self.rules)
+        return eligible(asks, self.profiles, self.rules, self.census)
 
     def shortlists(self, requirements: DataFrame, details: Sequence[str] = ()) -> DataFrame:
         """One row per requirement, with its `status` and its `shortlist` as an array.
@@ -93,10 +96,12 @@ class Matcher:
         return repeated.select("opportunity_id", *measures)
 
 
-def eligible(asks: DataFrame, profiles: DataFrame, rules: MatchRules) -> DataFrame:
+def eligible(
+    asks: DataFrame, profiles: DataFrame, rules: MatchRules, census: Census | None = None
+) -> DataFrame:
     """The scored pairs of asks and materialized, `matchable` profiles that meet all rules."""
     probes = asks.withColumn("min_shared", rules.fewest_shared())
-    return rules.scored(similar_pairs(probes, profiles, where=meets_minima()))
+    return rules.scored(similar_pairs(probes, profiles, where=meets_minima(), census=census))
 
 
 def entries(shortlists: DataFrame, *ids: str) -> DataFrame:
