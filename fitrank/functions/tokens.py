@@ -4,23 +4,25 @@ Both sides have the columns `skills`, `courses`, `major` and `training`, and go
 expressions, so a value gives the same token wherever it is typed.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitrank.functions.text import ColumnOrName, or_empty_list, trimmed
+from fitrank.functions.text import ColumnOrName, null_if_empty, or_empty_list, or_empty_text, trimmed
+
+
+def folded(text: ColumnOrName) -> Column:
+    """Trimmed and lower-cased, with one underscore per run of white space; empty if blank."""
+    return or_empty_text(F.regexp_replace(F.lower(trimmed(text)), r"\s+", "_"))
 
 
 def normalized(text: ColumnOrName) -> Column:
-    """Trimmed and lower-cased, with one underscore per run of white space; null if blank."""
-    core = trimmed(text)
-    return F.when(core != "", F.regexp_replace(F.lower(core), r"\s+", "_"))
+    """Like `folded`, but null if the text is null or blank."""
+    return null_if_empty(folded(text))
 
 
-def token(kind: Column | str, text: ColumnOrName) -> Column:
+def token(kind: Column, text: ColumnOrName) -> Column:
     """`kind:text`, normalized; null if the text is null or blank."""
-    return F.concat(F.lit(kind), F.lit(":"), normalized(text))
+    return F.concat(kind, F.lit(":"), normalized(text))
 
 
 def token_kind(tagged: ColumnOrName) -> Column:
@@ -29,22 +31,23 @@ def token_kind(tagged: ColumnOrName) -> Column:
 
 def list_tokens(kind: str, items: ColumnOrName) -> Column:
     """The tokens of one list, in its order and with its repeats."""
-    return or_empty_list(F.array_compact(F.transform(items, lambda item: token(kind, item))))
+    tag = f"{kind}:"
+    tagged = F.transform(items, lambda item: F.concat(F.lit(tag), folded(item)))
+    return or_empty_list(F.array_remove(tagged, tag))
 
 
-@cache
 def token_list() -> Column:
     """A row's tokens with repeats: skills, courses, major, then training."""
-    training = F.concat(F.lit("training:"), F.col("training").cast("string"))
     return F.concat(
         list_tokens("skill", "skills"),
         list_tokens("course", "courses"),
-        F.array_compact(F.array(token("major", "major"), training)),
+        list_tokens("major", F.array("major")),
+        F.expr("if(training IS NULL, array(), array(concat('training:', training)))"),
     )
 
 
 def as_set(tokens: ColumnOrName) -> Column:
-    """The distinct tokens in code point order, so that equal sets are equal arrays."""
+    """The distinct tokens in ascending order, so that equal sets are equal arrays."""
     return F.sort_array(F.array_distinct(tokens))
 
 
@@ -53,10 +56,25 @@ def token_set() -> Column:
     return as_set(token_list())
 
 
+def token_code(tagged: ColumnOrName) -> Column:
+    """The 64-bit number that stands for a token in joins, where it halves the shuffle.
+
+    It needs no shared vocabulary. Two sets of ten tokens hold different tokens with one code with a
+    chance below 1e-17, so a similarity of codes is taken as that of the tokens.
+    """
+    return F.xxhash64(tagged)
+
+
+def code_set(tokens: ColumnOrName) -> Column:
+    """The distinct codes of the tokens in ascending order."""
+    return as_set(F.transform(tokens, token_code))
+
+
 def digest(*values: str) -> Column:
     """A short key that stands for the values of some SQL expressions, in joins on wide values.
 
     It has 128 bits of SHA-256, so among a trillion different values none share a key in practice.
     """
     record = ", ".join(f"'{place}', {value}" for place, value in enumerate(values))
-    return F.expr(f"left(sha2(to_json(named_struct({record})), 256), 32)")
+    exact_times = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+    return F.expr(f"left(sha2(to_json(named_struct({record}), {exact_times}), 256), 32)")

@@ -47,7 +47,7 @@ def load_and_shortlist(
     students = load_export(spark, export, topic, store, progress)
     listed = shortlist_opportunities(spark, store, opportunities, output, rules)
     names = students.select("student_id", "full_name")
-    named = balanced_join(names, listed, ["student_id"], recompute_left=True)
+    named = balanced_join(names, listed, ["student_id"])
     return named.select(*listed.columns, "full_name")
 
 

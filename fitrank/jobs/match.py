@@ -4,6 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitrank.jobs.signatures import open_index
 from fitrank.plans.documents import DEFAULT_ENDINGS
 from fitrank.plans.history import rank_changes
 from fitrank.plans.matching import Matcher, Requirement, entries, match_one
@@ -19,8 +20,12 @@ from fitrank.sources.uploads import read_upload_files
 REJECTED_OPPORTUNITY = {"opportunity_id": "bigint", "status": "string", "error": "string"}
 
 
-def open_matcher(spark: SparkSession, store: str, rules: MatchRules = MatchRules()) -> Matcher:
-    return Matcher(open_store(spark, store).students(), rules)
+def open_matcher(
+    spark: SparkSession, store: str, rules: MatchRules = MatchRules(), index: str | None = None
+) -> Matcher:
+    """The students of a store, searched through the saved index in `index` if one is given."""
+    saved = None if index is None else open_index(spark, index)
+    return Matcher(open_store(spark, store).students(), rules, saved)
 
 
 def shortlist_table(spark: SparkSession, output: str) -> Table:
@@ -32,11 +37,16 @@ def rejected_table(spark: SparkSession, output: str) -> Table:
 
 
 def shortlist_opportunities(
-    spark: SparkSession, store: str, opportunities: str, output: str, rules: MatchRules = MatchRules()
+    spark: SparkSession,
+    store: str,
+    opportunities: str,
+    output: str,
+    rules: MatchRules = MatchRules(),
+    index: str | None = None,
 ) -> DataFrame:
     """Replace the tables `shortlists` and `rejected` in the output folder; return the first."""
     posted = read_parquet(spark, opportunities, OPPORTUNITY)
-    answered = open_matcher(spark, store, rules).shortlists(posted)
+    answered = open_matcher(spark, store, rules, index).shortlists(posted)
     rejected_table(spark, output).replace(rejected(answered, "opportunity_id"))
     table = shortlist_table(spark, output)
     table.replace(entries(answered, "opportunity_id"))
@@ -44,11 +54,17 @@ def shortlist_opportunities(
 
 
 def refresh_shortlists(
-    spark: SparkSession, store: str, opportunities: str, output: str, rules: MatchRules = MatchRules()
+    spark: SparkSession,
+    store: str,
+    opportunities: str,
+    output: str,
+    rules: MatchRules = MatchRules(),
+    index: str | None = None,
 ) -> DataFrame:
     """Replace the saved shortlists by current ones, and return who entered, left or moved."""
     saved = shortlist_table(spark, output).read()
-    return rank_changes(saved, shortlist_opportunities(spark, store, opportunities, output, rules))
+    current = shortlist_opportunities(spark, store, opportunities, output, rules, index)
+    return rank_changes(saved, current)
 
 
 def answer_requirement(
@@ -88,7 +104,10 @@ def answer_uploads(
     loose_files: bool = False,
 ) -> DataFrame:
     """Answer a table of uploads or, with `loose_files`, a folder of requirement files."""
-    files = read_upload_files(spark, uploads) if loose_files else read_parquet(spark, uploads, UPLOAD)
+    if loose_files:
+        files = read_upload_files(spark, uploads)
+    else:
+        files = read_parquet(spark, uploads, UPLOAD)
     resolved = resolve_uploads(files, endings)
     return write_responses(
         open_matcher(spark, store, rules), resolved, output, "upload_id", "file_name"

@@ -1,7 +1,7 @@
 """Publish the export's new rows to the topic in ordered batches."""
 
 import logging
-import time
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ class PublishRun:
         self, export: DataFrame, saved: SavedMark, topic: Topic, batch_size: int = BATCH_SIZE
     ):
         self.saved, self.topic, self.batch_size = saved, topic, batch_size
+        topic.create()
         self.start_mark = saved.read()
         unsent = clean_export(export).where(self.start_mark.is_unsent())
         self.messages, self.rows = in_batches(as_messages(unsent), batch_size)
@@ -64,7 +65,7 @@ class PublishRun:
             self.save_mark(last)
             log.info("Published batches %d to %d of %d", first, last, self.batches)
             if last < self.batches:
-                time.sleep(pause_seconds)
+                sleep(pause_seconds)
 
 
 def publish_export(

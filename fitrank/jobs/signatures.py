@@ -1,4 +1,4 @@
-"""Save min-hash signatures, so that later requests find candidates without hashing the store."""
+"""A saved min-hash index, so that later requests find candidates without hashing the store."""
 
 import json
 from dataclasses import asdict
@@ -6,20 +6,27 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from fitrank.operators.minhash import MinHash
-from fitrank.plans.profiles import signatures
+from fitrank.plans.matching import SignatureIndex
+from fitrank.plans.profiles import matchable
 from fitrank.sources.folders import Folder, write_parquet
 
+SETTINGS_FILE = "settings.json"
 
-def save_signatures(students: DataFrame, output: str, hashing: MinHash = MinHash()) -> DataFrame:
-    """Write the table `signatures` and the settings that made it into a new folder."""
-    written = write_parquet(signatures(students, hashing), f"{output}/signatures")
-    Folder(students.sparkSession, output).add_text("settings.json", json.dumps(asdict(hashing)))
-    return written
 
+def save_index(students: DataFrame, folder: str, hashing: MinHash = MinHash()) -> SignatureIndex:
+    """Write the table `signatures`, and then the settings that made it, into a new folder.
 
-def saved_hashing(spark: SparkSession, output: str) -> MinHash:
-    """The hash functions with which the signatures in the folder were made."""
-    settings = Folder(spark, output).text("settings.json")
+    Besides its signature, a row has all that matching needs of the student, and no name or email.
+    """
+    written = write_parquet(hashing.signed(matchable(students)), f"{folder}/signatures")
+    Folder(students.sparkSession, folder).add_text(SETTINGS_FILE, json.dumps(asdict(hashing)))
+    return SignatureIndex(written, hashing)
+
+
+def open_index(spark: SparkSession, folder: str) -> SignatureIndex:
+    """The index in the folder. It shows the students as they were when it was saved."""
+    settings = Folder(spark, folder).text(SETTINGS_FILE)
     if settings is None:
-        raise FileNotFoundError(f"No signatures were saved in {output}")
-    return MinHash(**json.loads(settings))
+        raise FileNotFoundError(f"No signatures were saved in {folder}")
+    profiles = spark.read.parquet(f"{folder}/signatures")
+    return SignatureIndex(profiles, MinHash(**json.loads(settings)))

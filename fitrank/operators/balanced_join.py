@@ -33,21 +33,21 @@ def balanced_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    recompute_left: bool = False,
+    costly_left: bool = False,
 ) -> DataFrame:
     """`left.join(right, keys, how)` for `how` of `inner` or `left`.
 
     `right` is computed once and measured. If it fits `spark.fitrank.broadcastBytes` it is
     broadcast and `left` is not shuffled at all. Otherwise both sides are shuffled, with each hot
-    key cut into a grid of cells. That reads `left` twice, so it is checkpointed unless
-    `recompute_left` says that it is cheaper to compute again than to store.
+    key cut into a grid of cells. That reads `left` twice, so pass `costly_left` if it is cheaper
+    to store than to compute again.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Unsupported join type: {how}")
     right, measured = materialize_observing(right, size=F.sum(_row_bytes(right.schema)))
     if (measured["size"] or 0) <= broadcast_limit(right.sparkSession):
         return left.join(F.broadcast(right), list(keys), how)
-    return _grid_join(left if recompute_left else materialize(left), right, keys, how)
+    return _grid_join(materialize(left) if costly_left else left, right, keys, how)
 
 
 def _row_bytes(schema: T.StructType) -> Column:

@@ -3,7 +3,6 @@
 The joins use it to do less work. What it leaves out costs them time, never a result.
 """
 
-import json
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 # Tokens with fewer holders, and sets with fewer copies, are not worth noting.
 NOTED_FROM = 64
 
-# How many of the commonest tokens, and of the most copied sets, are noted.
+# How many of the commonest tokens and most copied sets are noted. Only these rows are collected.
 NOTED = 8192
 
 FREQUENCY_SLOTS = 1 << 14
@@ -20,37 +19,32 @@ FREQUENCY_SLOTS = 1 << 14
 # The holders of the very commonest tokens are also counted up to each of these set sizes.
 SIZES = (2, 3, 4, 5, 6, 7, 8, 9, 10, 12, 16, 32, 64)
 SIZED_TOKENS = 256
-LONGEST_SIZED_TOKEN = 200
 
 
 class Census:
-    """Counts over the `tokens` of some sets, from one pass.
+    """Counts over the `tokens` of some sets, from one aggregation.
 
     If a search has a further condition, `always` must select sets that meet it for every probe.
     """
 
     def __init__(self, sets: DataFrame, always: str = "true"):
-        held = sets.selectExpr(f"if({always}, size(tokens), NULL) AS size", "explode(tokens) AS token")
-        up_to_sizes = ", ".join(f"count_if(size <= {size})" for size in SIZES)
-        tokens = (
-            held.groupBy("token")
-            .agg(F.expr("count(*) AS rows"), F.expr(f"array({up_to_sizes}) AS up_to_size"))
-            .selectExpr(
-                f"pmod(hash(token), {FREQUENCY_SLOTS}) AS key",
-                "rows",
-                f"if(length(token) <= {LONGEST_SIZED_TOKEN}, token, NULL) AS token",
-                "up_to_size",
-            )
+        self.always = always
+        held = sets.selectExpr(f"if({always}, size(tokens), NULL) AS size", "explode(tokens) AS t")
+        tokens = held.selectExpr("true AS is_token", "t AS key", "size")
+        copies = sets.where(always).selectExpr("false", "xxhash64(tokens)", "NULL")
+        up_to_size = F.expr(f"array({', '.join(f'count_if(size <= {n})' for n in SIZES)})")
+        noted = (
+            tokens.union(copies)
+            .groupBy("is_token", "key")
+            .agg(F.count("*").alias("rows"), up_to_size.alias("up_to_size"))
+            .where(f"rows >= {NOTED_FROM}")
+            .orderBy(F.desc("rows"), "key")
+            .limit(NOTED)
+            .collect()
         )
-        copies = (
-            sets.where(always)
-            .groupBy(F.expr("xxhash64(tokens) AS key"))
-            .agg(F.expr("count(*) AS rows"))
-        )
-        noted = _largest(tokens).unionByName(_largest(copies), allowMissingColumns=True).collect()
-        noted.sort(key=lambda entry: -entry.rows)
-        self._tokens = [entry for entry in noted if entry.up_to_size is not None]
-        self._copies = [entry for entry in noted if entry.up_to_size is None]
+        self._complete = len(noted) < NOTED
+        self._tokens = [entry for entry in noted if entry.is_token]
+        self._copies = [entry for entry in noted if not entry.is_token]
 
     def most_holders(self) -> int:
         """The number of sets with the commonest token; 0 if all tokens are rare."""
@@ -59,13 +53,13 @@ class Census:
     def level(self, token: str) -> str:
         """SQL for one byte that grows with a token's number of holders; zero for a rare token.
 
-        It is looked up by the token's hash, so ordering a set needs no join. A rare token that
+        It is looked up by the token's low bits, so ordering a set needs no join. A rare token that
         shares a slot with a common one passes for common.
         """
-        levels = bytearray([len(self._tokens) == NOTED]) * FREQUENCY_SLOTS
+        levels = bytearray([0 if self._complete else 1]) * FREQUENCY_SLOTS
         for entry in reversed(self._tokens):
-            levels[entry.key] = int(4 * math.log2(entry.rows))
-        return f"substring(X'{levels.hex()}', pmod(hash({token}), {FREQUENCY_SLOTS}) + 1, 1)"
+            levels[entry.key % FREQUENCY_SLOTS] = int(4 * math.log2(entry.rows))
+        return f"substring(X'{levels.hex()}', pmod({token}, {FREQUENCY_SLOTS}) + 1, 1)"
 
     def assured_similarity(self, k: int) -> Column:
         """A similarity that at least k of the sets have with the row's `tokens`; null if unknown.
@@ -74,19 +68,17 @@ class Census:
         similarity of at least 1 / (n + c - 1).
         """
         sizes = {
-            entry.token: next(size for size, rows in zip(SIZES, entry.up_to_size) if rows >= k)
+            entry.key: next(size for size, rows in zip(SIZES, entry.up_to_size) if rows >= k)
             for entry in self._tokens[:SIZED_TOKENS]
-            if entry.token is not None and entry.up_to_size[-1] >= k
+            if entry.up_to_size[-1] >= k
         }
-        by_token = F.from_json(F.lit(json.dumps(sizes)), "map<string, int>")
-        smallest = F.array_min(F.transform("tokens", lambda token: F.try_element_at(by_token, token)))
-        return 1 / (F.expr("size(tokens) - 1") + smallest)
+        if not sizes:
+            return F.lit(None).cast("double")
+        by_key = f"map({', '.join(f'{key}L, {size}' for key, size in sizes.items())})"
+        smallest = f"array_min(transform(tokens, token -> try_element_at({by_key}, token)))"
+        return F.expr(f"1 / (size(tokens) + {smallest} - 1)")
 
     def copied_more_than(self, k: int) -> Column | None:
-        """A filter that keeps the sets known to have over k copies; None if there is no such set."""
-        hashes = [f"{entry.key}L" for entry in self._copies if entry.rows > k]
-        return F.expr(f"xxhash64(tokens) IN ({', '.join(hashes)})") if hashes else None
-
-
-def _largest(counts: DataFrame) -> DataFrame:
-    return counts.where(f"rows >= {NOTED_FROM}").orderBy(F.desc("rows"), "key").limit(NOTED)
+        """A filter for the `always` sets known to have over k copies; None if there are none."""
+        keys = ", ".join(f"{entry.key}L" for entry in self._copies if entry.rows > k)
+        return F.expr(f"({self.always}) AND xxhash64(tokens) IN ({keys})") if keys else None

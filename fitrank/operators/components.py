@@ -45,13 +45,13 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its parent, at the parent's lowest neighbour."""
     lowest = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    joined = balanced_join(edges, lowest, ["parent"], "left", recompute_left=True)
+    joined = balanced_join(edges, lowest, ["parent"], "left")
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep only each node's lowest parent, and hang its other parents on that one."""
-    joined = balanced_join(edges, _lowest_parents(edges), ["node"], recompute_left=True)
+    joined = balanced_join(edges, _lowest_parents(edges), ["node"])
     return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
 
 

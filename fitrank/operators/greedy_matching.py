@@ -44,7 +44,7 @@ def _leading_pairs(
 ) -> DataFrame:
     anchored = pairs.withColumn("node", F.min(right).over(Window.partitionBy(left)))
     components = connected_components(anchored, right, "node")
-    grouped = balanced_join(anchored, components, ["node"], "left").select(
+    grouped = balanced_join(anchored, components, ["node"], "left", costly_left=True).select(
         *pairs.columns, F.coalesce("component", "node").alias("component")
     )
     leading = top_k(grouped, ["component"], order, STEP_PAIRS, "_place")

@@ -27,7 +27,7 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> Data
         found.append(frequent.selectExpr("array_append(prefix, item) AS itemset", "support"))
         if size < max_size:
             kept = balanced_join(
-                extended, frequent.drop("support"), ["prefix", "item"], recompute_left=True
+                extended, frequent.drop("support"), ["prefix", "item"]
             )
             tails = _next_tails(kept)
     return reduce(DataFrame.unionByName, found)

@@ -2,9 +2,14 @@
 
 Two sets get the same min-hash with a probability equal to their similarity. A table puts sets with
 equal min-hashes into one bucket, and only sets that share a bucket in some table are compared.
-Pairs can be missed, but every pair returned is checked on its actual tokens.
+Pairs can be missed, but every pair returned has its true similarity.
+
+MLlib's `approxSimilarityJoin` has one threshold for all rows, and shuffles every candidate pair
+with both its rows to remove repeats. Here a pair is kept only in the first table that finds it.
 """
 
+import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.set_join import most_shared, side_columns, verified, with_thresholds
-from fitrank.workspace import materialize_observing
+from fitrank.workspace import materialize
 
 RECALL_GOAL = 0.998
 WIDEST = 4
@@ -21,8 +26,6 @@ WIDEST = 4
 CROWDED_ROWS = 200
 CROWDED_SHARE = 0.003
 
-MET_EARLIER = "arrays_overlap(slice(probe_buckets, 1, table), slice(target_buckets, 1, table))"
-
 
 @dataclass(frozen=True)
 class MinHash:
@@ -39,9 +42,17 @@ class MinHash:
         fitting = [w for w in widths if 1 - (1 - similarity**w) ** tables >= RECALL_GOAL]
         return cls(tables, max(fitting, default=1))
 
-    def signature(self, tokens: str) -> Column:
-        """The first min-hash of every table, for a non-empty token array."""
-        return F.expr(self._per_table(self._least(tokens, 0)))
+    def signature(self) -> Column:
+        """Each table's key for the row's non-empty `tokens`; at a width of one, its min-hash."""
+        keys = [
+            " ^ ".join(self._least(table, place) for place in range(self.width))
+            for table in range(self.tables)
+        ]
+        return F.expr(f"array({', '.join(keys)})")
+
+    def signed(self, sets: DataFrame) -> DataFrame:
+        """The non-empty sets with their `signature`."""
+        return sets.where("size(tokens) > 0").withColumn("signature", self.signature())
 
     def similar_pairs(
         self,
@@ -49,49 +60,63 @@ class MinHash:
         targets: DataFrame,
         min_similarity: float | None = None,
         *,
+        on: Sequence[str] = (),
         where: Column | None = None,
     ) -> DataFrame:
-        """Like `set_join.similar_pairs`, for the pairs that share a bucket. Equal sets always do."""
-        targets, seen = materialize_observing(self._hashed(targets), rows=F.count("*"))
-        crowded = self._crowded(targets, seen["rows"])
-        probes = self._hashed(with_thresholds(probes, min_similarity))
+        """Like `set_join.similar_pairs`, for the pairs that share a bucket, as equal sets do.
+
+        Targets that are `signed` already are not hashed again, and should be materialized.
+        """
+        if "signature" not in targets.columns:
+            targets = materialize(self.signed(targets))
+        crowded = self._crowded(targets)
+        probes = self.signed(with_thresholds(probes, min_similarity))
         met = balanced_join(
-            self._by_bucket(targets, "target", crowded).drop("table"),
+            self._by_bucket(targets, "target", crowded),
             self._by_bucket(probes, "probe", crowded),
-            ["bucket"],
-            recompute_left=True,
+            [*on, "table", "bucket"],
+        )
+        met_earlier = " OR ".join(
+            f"(table > {table} AND probe_buckets[{table}] = target_buckets[{table}])"
+            for table in range(self.tables)
         )
-        pairs = verified(met, most_shared(), where, MET_EARLIER)
+        pairs = verified(met, most_shared(), where, met_earlier)
         return pairs.drop("bucket", "table", "probe_buckets", "target_buckets")
 
-    def _least(self, tokens: str, row: int) -> str:
-        return f"array_min(transform({tokens}, token -> xxhash64({self.seed}, {row}, k, token)))"
-
-    def _per_table(self, expression: str) -> str:
-        return f"transform(sequence(0, {self.tables - 1}), k -> {expression})"
-
-    def _hashed(self, sets: DataFrame) -> DataFrame:
-        key = ", ".join(self._least("tokens", row) for row in range(self.width))
-        buckets = F.expr(self._per_table(f"xxhash64(k, {key})"))
-        return sets.where("size(tokens) > 0").withColumn("buckets", buckets)
-
-    def _crowded(self, hashed: DataFrame, rows: int) -> list[int]:
-        sizes = hashed.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
-        crowded = sizes.where(F.col("count") > max(CROWDED_ROWS, CROWDED_SHARE * rows))
-        return [row.bucket for row in crowded.collect()]
+    def _least(self, table: int, place: int) -> str:
+        """SQL for the least value of one hash function over the row's tokens."""
+        name = f"{self.seed} {table} {place}".encode()
+        salt = int.from_bytes(hashlib.sha256(name).digest()[:8], "big", signed=True)
+        return f"array_min(transform(tokens, token -> xxhash64(token ^ {salt}L)))"
+
+    def _crowded(self, signed: DataFrame) -> list[list[int]]:
+        """The crowded buckets of each table. One more table, with one bucket, counts the rows."""
+        largest = (
+            signed.selectExpr("posexplode(array_append(signature, 0L)) AS (table, bucket)")
+            .groupBy("table", "bucket")
+            .agg(F.count("*").alias("rows"))
+            .where(F.col("rows") > CROWDED_ROWS)
+            .orderBy(F.desc("rows"))
+            .take(int(self.tables / CROWDED_SHARE) + 1)
+        )
+        crowded = [found for found in largest if found.rows > CROWDED_SHARE * largest[0].rows]
+        return [[found.bucket for found in crowded if found.table == n] for n in range(self.tables)]
 
-    def _by_bucket(self, hashed: DataFrame, side: str, crowded: list[int]) -> DataFrame:
+    def _by_bucket(self, signed: DataFrame, side: str, crowded: list[list[int]]) -> DataFrame:
         """One row per table. A crowded bucket is split by one more min-hash.
 
         Such a bucket stands for a token like a training level, which pairs up a large share of
         all sets while saying little about them (LSH Forest, Bawa et al. 2005).
         """
-        buckets = "buckets"
-        if crowded:
-            listed = ", ".join(f"{bucket}L" for bucket in crowded)
-            split = f"xxhash64(b, {self._least('tokens', self.width)})"
-            buckets = f"transform(buckets, (b, k) -> if(b IN ({listed}), {split}, b))"
-        named = hashed.selectExpr(
-            "* EXCEPT (tokens, buckets)", *side_columns(side, "tokens"), f"{buckets} AS {side}_buckets"
+
+        def bucket(table: int) -> str:
+            key, listed = f"signature[{table}]", ", ".join(f"{n}L" for n in crowded[table])
+            split = f"{key} ^ {self._least(table, self.width)}"
+            return f"if({key} IN ({listed}), {split}, {key})" if listed else key
+
+        named = signed.selectExpr(
+            "* EXCEPT (tokens, signature)",
+            *side_columns(side, "tokens"),
+            f"array({', '.join(map(bucket, range(self.tables)))}) AS {side}_buckets",
         )
         return named.select("*", F.posexplode_outer(f"{side}_buckets").alias("table", "bucket"))

@@ -1,101 +1,132 @@
 """The k most similar token sets for every probe.
 
 A probe with a low threshold can be similar to a third of all targets. Three things keep the search
-from listing those pairs, and none of them changes its result: copies of a set beyond the k-th are
-left out, thresholds are raised to a similarity that k targets are known to have, and for very many
-targets a pilot search finds a higher such similarity first.
+from listing those pairs, and none of them changes its result:
+
+* copies of a set beyond the k-th are left out;
+* a threshold is raised to a similarity that k targets are known to have;
+* among very many targets, a pilot search estimates how far down each probe has to look. The few
+  probes for which that was not far enough are searched again without it.
 """
 
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.census import Census
 from fitrank.operators.minhash import MinHash
-from fitrank.operators.set_join import similar_pairs, with_thresholds
+from fitrank.operators.set_join import greatest_similarity, similar_pairs, with_thresholds
 from fitrank.operators.top_k import top_k
-from fitrank.workspace import materialize
+from fitrank.workspace import materialize, materialize_as_table
 
 # If a token has more holders than this, a pilot search on one in `PILOT_STEP` targets comes first.
-PILOT_ABOVE = 500_000
+PILOT_ABOVE = 250_000
 PILOT_STEP = 16
 
+# The pilot looks this many standard deviations further than its share of the first k.
+PILOT_MARGIN = 5
+
 
+@dataclass(frozen=True)
 class NearestSets:
-    """Materialized target sets, prepared once for any number of top-k searches.
+    """Target sets, prepared once for any number of top-k searches.
 
-    The search is exact unless `hashing` is given. If searches will have a further condition,
-    `always` must select targets that meet it for every probe.
+    targets: materialized rows with `tokens` and the `id_column` that breaks ties.
+    census: that of the targets. If searches have further conditions, its `always` must select
+        targets that meet them for every probe.
+    hashing: search through these hash tables instead of exactly.
     """
 
-    def __init__(
-        self,
-        targets: DataFrame,
-        id_column: str,
-        k: int,
-        *,
-        hashing: MinHash | None = None,
-        always: str = "true",
-        census: Census | None = None,
-    ):
-        self.id_column, self.k, self.hashing = id_column, k, hashing
-        self.census = census or Census(targets, always)
-        self.targets = self._without_late_copies(targets, always)
-        self.pilot = None
-        holders = self.census.most_holders()
-        if holders > PILOT_ABOVE:
-            # Seeding with the count makes each level draw independently of the one above.
-            drawn = F.pmod(F.xxhash64(id_column, F.lit(holders)), PILOT_STEP) == 0
-            pilot = materialize(self.targets.where(drawn))
-            self.pilot = NearestSets(pilot, id_column, k, hashing=hashing, always=always)
+    targets: DataFrame
+    census: Census
+    id_column: str
+    k: int
+    hashing: MinHash | None = None
 
     def nearest(
         self,
         probes: DataFrame,
         probe_id: str,
-        rank: str,
         min_similarity: float | None = None,
+        *,
+        on: Sequence[str] = (),
         where: Column | None = None,
     ) -> DataFrame:
-        """The probes' first k pairs by similarity, ties to the lower id, numbered in `rank`."""
-        probes = with_thresholds(probes, min_similarity)
-        if self.pilot is not None:
-            probes = self._raised_by_pilot(probes, probe_id, where)
+        """Each probe's first k of the `similar_pairs`, ties to the lower id, numbered in `rank`."""
+        where = F.lit(True) if where is None else where
         broad = F.expr("min_similarity * size(tokens) < 1 AND size(tokens) > 0")
         assured = F.when(broad, self.census.assured_similarity(self.k))
-        probes = probes.withColumn("min_similarity", F.greatest("min_similarity", assured))
-        if self.hashing is None:
-            pairs = similar_pairs(
-                probes, self.targets, min_similarity, where=where, census=self.census
+        probes = _raised(with_thresholds(probes, min_similarity), assured)
+
+        def search(sought: DataFrame, condition: Column) -> DataFrame:
+            if self.hashing is not None:
+                return self.hashing.similar_pairs(sought, self._contenders, on=on, where=condition)
+            return similar_pairs(
+                sought, self._contenders, min_similarity, on=on, where=condition, census=self.census
             )
-        else:
-            pairs = self.hashing.similar_pairs(probes, self.targets, where=where)
-        return top_k(pairs, [probe_id], [F.desc("similarity"), self.id_column], self.k, rank)
 
-    def _without_late_copies(self, targets: DataFrame, always: str) -> DataFrame:
-        """A target behind k lower ids with the same tokens loses every tie and is in no top k."""
+        def best(pairs: DataFrame) -> DataFrame:
+            narrow = pairs.drop("probe_tokens", "target_tokens", "_floor", "_last_id")
+            return top_k(narrow, [probe_id], [F.desc("similarity"), self.id_column], self.k)
+
+        if self._pilot is None:
+            return best(search(probes, where))
+
+        probes = materialize(probes)
+        trial = self._pilot.nearest(probes, probe_id, min_similarity, on=on, where=where)
+        cutoffs = materialize_as_table(
+            trial.where(F.col("rank") == self._pilot.k).selectExpr(
+                probe_id, "similarity AS _floor", f"{self.id_column} AS _last_id"
+            )
+        )
+        narrowed = _raised(probes.join(cutoffs, probe_id, "left"), F.col("_floor"))
+        pairs = search(narrowed, where & self._before_cutoff(greatest_similarity()))
+        # Every probe is down to a few times k pairs now, so sorting before the shuffle gains nothing.
+        pairs = pairs.where(self._before_cutoff("similarity")).repartition(probe_id)
+        found = materialize_as_table(best(pairs))
+        complete = found.where(F.col("rank") == self.k)
+        short = materialize_as_table(cutoffs.join(complete, probe_id, "anti"))
+        if short.isEmpty():
+            return found
+        again = best(search(probes.join(short, probe_id, "semi"), where))
+        return found.join(short, probe_id, "anti").unionByName(again)
+
+    def _before_cutoff(self, similarity: str) -> Column:
+        return F.expr(f"_floor IS NULL OR {self.id_column} <= _last_id OR {similarity} > _floor")
+
+    @cached_property
+    def _contenders(self) -> DataFrame:
+        """The targets without those behind k lower ids with the same tokens, which lose every tie."""
         much_copied = self.census.copied_more_than(self.k)
         if much_copied is None:
-            return targets
-        copies = targets.where(much_copied).where(always).select("tokens", self.id_column)
+            return self.targets
+        copies = self.targets.where(much_copied).select("tokens", self.id_column)
         last_needed = (
             top_k(copies, ["tokens"], [self.id_column], self.k)
-            .where(f"rank = {self.k}")
+            .where(F.col("rank") == self.k)
             .selectExpr("tokens", f"{self.id_column} AS _last")
         )
-        joined = balanced_join(targets, last_needed, ["tokens"], "left", recompute_left=True)
+        joined = balanced_join(self.targets, last_needed, ["tokens"], "left")
         return materialize(joined.where(f"coalesce({self.id_column} <= _last, true)").drop("_last"))
 
-    def _raised_by_pilot(self, probes: DataFrame, probe_id: str, where: Column | None) -> DataFrame:
-        """Raise each threshold to the k-th similarity among the pilot's targets.
+    @cached_property
+    def _pilot(self) -> "NearestSets | None":
+        """A search among a fraction of the targets, whose last find all but surely ranks below k."""
+        holders = self.census.most_holders()
+        if holders <= PILOT_ABOVE:
+            return None
+        # Seeding with the count makes each level draw independently of the one above.
+        draw = F.pmod(F.xxhash64(*self.targets.columns, F.lit(holders)), PILOT_STEP)
+        drawn = materialize(self._contenders.where(draw == 0))
+        expected = self.k / PILOT_STEP
+        depth = min(self.k, math.ceil(expected + PILOT_MARGIN * math.sqrt(expected)) + 1)
+        return replace(self, targets=drawn, census=Census(drawn, self.census.always), k=depth)
 
-        The k-th best of all targets is at least that good, and about `PILOT_STEP * k` are.
-        """
-        probes = materialize(probes)
-        last = self.pilot.nearest(probes, probe_id, "_rank", where=where).where(f"_rank = {self.k}")
-        floors = last.select(probe_id, F.col("similarity").alias("_floor"))
-        return (
-            balanced_join(probes, floors, [probe_id], "left", recompute_left=True)
-            .withColumn("min_similarity", F.greatest("min_similarity", "_floor"))
-            .drop("_floor")
-        )
+
+def _raised(probes: DataFrame, floor: Column) -> DataFrame:
+    return probes.withColumn("min_similarity", F.greatest("min_similarity", floor))

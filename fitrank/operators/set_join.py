@@ -54,12 +54,13 @@ def similar_pairs(
 ) -> DataFrame:
     """All pairs of a probe and a target that share a token and reach the probe's threshold.
 
-    Both sides have an array of distinct `tokens`. Their other columns pass through and must have
-    different names, apart from those in `on`, which must be equal in a pair. The threshold is
-    `min_similarity`, or a column of that name in the probes, which then must not be lower. An
-    optional column `min_shared` asks for a number of common tokens as well. `where` is a cheap
-    further condition that is tested before tokens are compared. `targets` is read more than once
-    and should be materialized; its `census` is taken here unless it is given.
+    Both sides have `tokens`, an array of distinct 64-bit codes. Their other columns pass through
+    and must have different names, apart from those in `on`, which must be equal in a pair.
+
+    The threshold is `min_similarity`, or a column of that name in the probes, which then must not
+    be lower. An optional column `min_shared` asks for a number of common tokens as well. `where`
+    is a cheap further condition that is tested before tokens are compared. `targets` is read more
+    than once and should be materialized; its `census` is taken here unless it is given.
 
     The result has `probe_tokens`, `target_tokens`, `shared`, `union_size` and `similarity`.
     """
@@ -74,7 +75,7 @@ def similar_pairs(
         .where(f"{TARGET_REST} / target_size >= {min_similarity or 0}D")
         .selectExpr("* EXCEPT (common)", f"if(common, least(target_place, {DEEPEST}), 0) AS depth")
     )
-    met = balanced_join(target_keys, probe_keys, [*on, "token", "depth"], recompute_left=True)
+    met = balanced_join(target_keys, probe_keys, [*on, "token", "depth"])
     most = most_shared(PROBE_REST, TARGET_REST)
     # The token at which they met is shared, so a bound of one is the count itself.
     pairs = verified(met, most, where, MET_EARLIER, f"if({most} = 1, 1, {SHARED})")
@@ -86,14 +87,18 @@ def with_thresholds(probes: DataFrame, min_similarity: float | None) -> DataFram
     if min_similarity is None and "min_similarity" not in probes.columns:
         raise ValueError("Give a similarity threshold, as an argument or as a column")
     defaults = {"min_similarity": f"{min_similarity}D", "min_shared": "1"}
-    missing = [f"{value} AS {name}" for name, value in defaults.items() if name not in probes.columns]
+    missing = [f"{defaults[name]} AS {name}" for name in defaults if name not in probes.columns]
     return probes.selectExpr("*", *missing) if missing else probes
 
 
 def side_columns(side: str, tokens: str) -> list[str]:
     """The tokens under the name of one side of a join, their number and their bit sketch."""
-    sketch = f"aggregate({tokens}, 0L, (bits, token) -> bits | shiftleft(1L, hash(token)))"
-    return [f"{tokens} AS {side}_tokens", f"size({tokens}) AS {side}_size", f"{sketch} AS {side}_bits"]
+    sketch = f"aggregate({tokens}, 0L, (bits, token) -> bits | shiftleft(1L, int(token & 63)))"
+    return [
+        f"{tokens} AS {side}_tokens",
+        f"size({tokens}) AS {side}_size",
+        f"{sketch} AS {side}_bits",
+    ]
 
 
 def most_shared(*other_bounds: str) -> str:
@@ -101,6 +106,11 @@ def most_shared(*other_bounds: str) -> str:
     return f"least({', '.join([*SKETCH_BOUNDS, *other_bounds])})"
 
 
+def greatest_similarity() -> str:
+    """SQL for the same bound on a pair's similarity. A `where` condition may use it."""
+    return f"{most_shared()} / (probe_size + target_size - {most_shared()})"
+
+
 def verified(
     met: DataFrame, most: str, where: Column | None, met_earlier: str, shared: str = SHARED
 ) -> DataFrame:

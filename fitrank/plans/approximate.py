@@ -73,12 +73,12 @@ def table_recall(
     """The share of the truly similar pairs whose signatures agree within the first tables."""
     hashing = MinHash(max(table_counts))
     asked, held = (
-        distinct_sets(rows, f"{name}_copies").withColumn(name, hashing.signature("tokens"))
+        distinct_sets(rows, f"{name}_copies").withColumn(name, hashing.signature())
         for name, rows in (("asked", opportunities), ("held", students))
     )
-    agreements = " ".join(f"WHEN asked[{k}] = held[{k}] THEN {k + 1}" for k in range(hashing.tables))
+    agreeing = " ".join(f"WHEN asked[{k}] = held[{k}] THEN {k + 1}" for k in range(hashing.tables))
     pairs = similar_pairs(asked, materialize(held), min_similarity).selectExpr(
-        "asked_copies * held_copies AS pairs", "similarity", f"CASE {agreements} END AS found_at"
+        "asked_copies * held_copies AS pairs", "similarity", f"CASE {agreeing} END AS found_at"
     )
     return aggregate_rows(
         pairs,

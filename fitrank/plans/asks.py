@@ -7,7 +7,7 @@ which is searched for once however often it was posted.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitrank.functions.tokens import as_set, digest, token_list
+from fitrank.functions.tokens import code_set, digest, token_list
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.columns import with_column_once
 from fitrank.plans.requests import requirement_status
@@ -35,7 +35,7 @@ def prepare(requirements: DataFrame, rules: MatchRules) -> DataFrame:
     return tokenized.select(
         *[name for name in tokenized.columns if name not in (*REQUIREMENT, "listed")],
         digest("sort_array(listed)", *minima).alias("ask_id"),
-        as_set("listed").alias("tokens"),
+        code_set("listed").alias("tokens"),
         F.size("listed").alias("total_tokens"),
         "min_similarity",
         "min_gpa",
@@ -51,9 +51,10 @@ def distinct_asks(prepared: DataFrame, *also_by: str) -> DataFrame:
 
 def to_requirements(per_ask: DataFrame, prepared: DataFrame, *ids: str) -> DataFrame:
     """Repeat any number of rows per ask for each requirement that makes that ask."""
-    return balanced_join(per_ask, prepared.select("ask_id", *ids), ["ask_id"]).drop("ask_id")
+    askers = prepared.select("ask_id", *ids)
+    return balanced_join(per_ask, askers, ["ask_id"], costly_left=True)
 
 
 def with_answer(prepared: DataFrame, per_ask: DataFrame, how: str = "left") -> DataFrame:
     """Look up a few rows per ask for each requirement. `prepared` should be materialized."""
-    return balanced_join(prepared, per_ask, ["ask_id"], how, recompute_left=True)
+    return balanced_join(prepared, per_ask, ["ask_id"], how)

@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitrank.functions.tokens import token_code, token_set
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.columns import aggregate_rows
 from fitrank.operators.set_join import similar_pairs
@@ -62,7 +63,7 @@ def _similar_students(matcher: Matcher, asks: DataFrame) -> DataFrame:
     sets = materialize(matcher.profiles.groupBy("tokens").agg(F.count("*").alias("students")))
     reached = similar_pairs(probes, sets, census=matcher.census).groupBy("probe_id")
     counts = probes.join(reached.agg(F.sum("students").alias("after_similarity")), "probe_id")
-    joined = balanced_join(asks.select("ask_id", *search), counts, search, recompute_left=True)
+    joined = balanced_join(asks.select("ask_id", *search), counts, search)
     return joined.select("ask_id", "after_similarity")
 
 
@@ -102,20 +103,21 @@ def token_gains(matcher: Matcher, opportunities: DataFrame, per_student: int = 3
     def passes(shared: str) -> Column:
         return rules.covers(shared) & F.expr(f"({shared}) / union_size >= needed_similarity")
 
-    needed = F.greatest(rules.fewest_shared(), F.expr("ceil(min_similarity * size(tokens) - 1e-9)"))
+    wishes = opportunities.withColumn("learnable", F.filter(token_set(), learnable))
+    by_similarity = F.expr("ceil(greatest(min_similarity, 0) * size(tokens) - 1e-9)")
+    one_short = F.greatest(rules.fewest_shared() - 1, by_similarity - 1, F.lit(1))
+    loosened = F.expr("min_similarity * min_shared / (min_shared + 1) - 1e-9")
     probes = (
-        distinct_asks(matcher.prepare(opportunities))
-        .where(F.exists("tokens", learnable) & (F.col("min_similarity") <= 1))
-        .withColumns(
-            {"needed_similarity": F.col("min_similarity"), "min_shared": F.greatest(needed - 1, F.lit(1))}
-        )
-        .withColumn("min_similarity", F.expr("min_similarity * min_shared / (min_shared + 1) - 1e-9"))
+        distinct_asks(matcher.prepare(wishes), "learnable")
+        .where("size(learnable) > 0 AND min_similarity <= 1")
+        .withColumns({"needed_similarity": F.col("min_similarity"), "min_shared": one_short})
+        .withColumn("min_similarity", loosened)
     )
     near = similar_pairs(probes, matcher.profiles, where=meets_minima(), census=matcher.census)
-    near_misses = near.where(~passes("shared") & passes("shared + 1"))
     gains = (
-        near_misses.withColumn("token", F.explode(F.array_except("probe_tokens", "target_tokens")))
-        .where(learnable(F.col("token")))
+        near.where(~passes("shared") & passes("shared + 1"))
+        .withColumn("token", F.explode("learnable"))
+        .where(~F.array_contains("target_tokens", token_code("token")))
         .groupBy("student_id", "token")
         .agg(F.sum("copies").alias("gained_opportunities"))
     )

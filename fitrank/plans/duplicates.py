@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from fitrank.functions.text import email_key
 from fitrank.functions.tokens import digest, normalized
 from fitrank.operators.balanced_join import balanced_join
+from fitrank.operators.census import Census
 from fitrank.operators.components import connected_components
-from fitrank.operators.minhash import MinHash
 from fitrank.operators.nearest import NearestSets
 from fitrank.operators.set_join import similar_pairs
 from fitrank.operators.top_k import in_rank_order
 from fitrank.plans.asks import prepare
-from fitrank.plans.profiles import matchable, with_tokens
+from fitrank.plans.profiles import matchable, with_codes
 from fitrank.plans.scoring import MatchRules
 from fitrank.schemas import REQUIREMENT
 from fitrank.workspace import materialize
@@ -29,18 +29,19 @@ def similar_students(
     members = materialize(
         matchable(students).select("student_id", "tokens", digest("tokens").alias("set_id"))
     )
+    peers = members.selectExpr("student_id AS peer_id", "tokens")
     # One more than needed, since a student finds themselves.
-    index = NearestSets(members.selectExpr("student_id AS peer_id", "tokens"), "peer_id", per_student + 1)
+    index = NearestSets(peers, Census(peers), "peer_id", per_student + 1)
     sets = members.select("set_id", "tokens").distinct()
     entry = F.struct("peer_id", F.col("shared").alias("matching_count"), "similarity")
     lists = (
-        index.nearest(sets, "set_id", "rank", min_similarity)
+        index.nearest(sets, "set_id", min_similarity)
         .groupBy("set_id")
         .agg(in_rank_order("rank", entry).alias("peers"))
     )
     others = f"slice(filter(peers, peer -> peer.peer_id != student_id), 1, {per_student})"
     return (
-        balanced_join(members.drop("tokens"), lists, ["set_id"], recompute_left=True)
+        balanced_join(members.drop("tokens"), lists, ["set_id"])
         .selectExpr("student_id", f"posexplode({others}) AS (place, peer)")
         .selectExpr(
             "student_id",
@@ -53,14 +54,18 @@ def similar_students(
 
 
 def near_duplicates(students: DataFrame, min_similarity: float = 0.9) -> DataFrame:
-    """Nearly all pairs of students with almost the same tokens, and all with exactly the same."""
+    """The pairs of students with almost the same tokens, each once.
+
+    At so high a threshold a set is looked up by one or two of its tokens. That costs less than ten
+    hash tables would, and misses nothing.
+    """
     members = materialize(
         matchable(students, "email").select(
             "student_id", "tokens", digest("tokens").alias("set_id"), email_key("email").alias("email")
         )
     )
     sets = materialize(members.groupBy("set_id", "tokens").count())
-    set_pairs = MinHash.for_similarity(min_similarity).similar_pairs(
+    set_pairs = similar_pairs(
         sets.withColumnRenamed("set_id", "one_set"),
         sets.selectExpr("set_id AS other_set", "tokens"),
         min_similarity,
@@ -73,9 +78,9 @@ def near_duplicates(students: DataFrame, min_similarity: float = 0.9) -> DataFra
         )
 
     set_pairs = set_pairs.select("one_set", "other_set", "similarity")
-    halves = balanced_join(side("one"), set_pairs, ["one_set"], recompute_left=True)
+    halves = balanced_join(side("one"), set_pairs, ["one_set"])
     return (
-        balanced_join(side("other"), halves, ["other_set"], recompute_left=True)
+        balanced_join(side("other"), halves, ["other_set"])
         .where("one_set != other_set OR one_id < other_id")
         .selectExpr(
             "least(one_id, other_id) AS first_id",
@@ -92,7 +97,7 @@ def person_groups(students: DataFrame, min_similarity: float = 0.7) -> DataFrame
     `keep_id` is the group's most recently updated profile.
     """
     people = materialize(
-        with_tokens(students).select(
+        with_codes(students).select(
             "student_id",
             "updated_at",
             "tokens",
@@ -112,7 +117,7 @@ def person_groups(students: DataFrame, min_similarity: float = 0.7) -> DataFrame
         F.max(F.struct("updated_at", "student_id")).getField("student_id").alias("keep_id"),
     )
     shared = groups.where("group_size > 1")
-    return balanced_join(members, shared, ["group_id"], "left", recompute_left=True).selectExpr(
+    return balanced_join(members, shared, ["group_id"], "left").selectExpr(
         "student_id",
         "group_id",
         "coalesce(group_size, 1) AS group_size",
@@ -130,14 +135,14 @@ def _equal_identities(people: DataFrame) -> DataFrame:
         F.col("student_id").alias("one_id"), F.explode(F.array_compact(identities)).alias("identity")
     )
     lowest = holders.groupBy("identity").agg(F.min("one_id").alias("other_id"), F.count("*").alias("n"))
-    joined = balanced_join(holders, lowest.where("n > 1"), ["identity"], recompute_left=True)
+    joined = balanced_join(holders, lowest.where("n > 1"), ["identity"])
     return joined.select("one_id", "other_id")
 
 
 def _similar_namesakes(people: DataFrame, min_similarity: float) -> DataFrame:
     named = people.where("name IS NOT NULL")
     shared_names = named.groupBy("name").count().where("count > 1").select("name")
-    namesakes = balanced_join(named, shared_names, ["name"], recompute_left=True)
+    namesakes = balanced_join(named, shared_names, ["name"])
     versions = namesakes.groupBy("name", "tokens").agg(F.min("student_id").alias("one_id"))
     return _linked_sets(materialize(versions), min_similarity, "name").select("one_id", "other_id")
 
@@ -151,7 +156,7 @@ def _linked_sets(sets: DataFrame, min_similarity: float, *on: str) -> DataFrame:
 
 def opportunity_families(opportunities: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Group reposts and gradually edited versions: everything linked by chains of similar ones."""
-    posts = materialize(with_tokens(opportunities).select("opportunity_id", "posted_at", "tokens"))
+    posts = materialize(with_codes(opportunities).select("opportunity_id", "posted_at", "tokens"))
     sets = materialize(
         posts.where("size(tokens) > 0")
         .groupBy("tokens")
@@ -185,9 +190,9 @@ def opportunity_families(opportunities: DataFrame, min_similarity: float = 0.8)
         F.sum("one_copies").alias("family_size"), F.min("first_posted_at").alias("first_posted_at")
     )
     per_set = balanced_join(
-        members.select("tokens", "family_id", "link_count"), families, ["family_id"], recompute_left=True
+        members.select("tokens", "family_id", "link_count"), families, ["family_id"]
     )
-    return balanced_join(posts, per_set, ["tokens"], "left", recompute_left=True).selectExpr(
+    return balanced_join(posts, per_set, ["tokens"], "left").selectExpr(
         "opportunity_id",
         "coalesce(family_id, opportunity_id) AS family_id",
         "coalesce(family_size, 1) AS family_size",
@@ -218,5 +223,5 @@ def repeated_requirements(
     firsts = groups.selectExpr(
         "ask_id", "first.channel AS first_channel", "first.source_id AS first_id", "group_size"
     )
-    joined = balanced_join(usable, firsts, ["ask_id"], recompute_left=True)
+    joined = balanced_join(usable, firsts, ["ask_id"])
     return joined.drop("ask_id", "received_at")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitrank.functions.tokens import digest
+from fitrank.functions.values import hour_start
+from fitrank.operators.census import Census
 from fitrank.operators.nearest import NearestSets
 from fitrank.operators.ordered import min_after, with_running
 from fitrank.plans.asks import distinct_asks, prepare, with_answer
@@ -40,17 +42,25 @@ def shortlists_as_of_posting(
     rules: MatchRules = MatchRules(),
 ) -> DataFrame:
     """Each opportunity's shortlist among the profiles that were current when it was posted."""
-    periods = profile_periods(students, messages)
-    versions = materialize(matchable(periods, "profile_offset", "valid_from", "valid_to"))
-    never_changed = "valid_from IS NULL AND valid_to IS NULL"
-    index = NearestSets(versions, "student_id", rules.candidate_limit, always=never_changed)
+    # A client that keeps saving leaves countless short-lived profiles. Those that began and ended
+    # within one hour are joined on that hour, so they never meet opportunities of other hours.
+    any_hour = F.lit("any")
+    began, ended = hour_start("valid_from"), hour_start("valid_to")
+    periods = profile_periods(students, messages).withColumn(
+        "hour", F.when(began == ended, began.cast("string")).otherwise(any_hour)
+    )
+    versions = materialize(matchable(periods, "profile_offset", "valid_from", "valid_to", "hour"))
+    census = Census(versions, always="valid_from IS NULL AND valid_to IS NULL")
+    index = NearestSets(versions, census, "student_id", rules.candidate_limit)
     timed = prepare(opportunities, rules).withColumn("ask_id", digest("ask_id", "posted_at"))
     prepared = materialize(timed)
+    asks = distinct_asks(prepared, "posted_at").withColumn(
+        "hour", F.explode(F.array(hour_start("posted_at").cast("string"), any_hour))
+    )
     current = F.expr(
         "coalesce(valid_from <= posted_at, true) AND coalesce(posted_at < valid_to, true)"
     )
-    asks = distinct_asks(prepared, "posted_at")
-    candidates = index.nearest(asks, "ask_id", "candidate_rank", where=current)
+    candidates = index.nearest(asks, "ask_id", on=["hour"], where=current)
     columns = [*SHORTLIST_ENTRY, "profile_offset"]
     best = rules.shortlisted(rules.scored(candidates)).select("ask_id", *columns)
     answered = with_answer(prepared.select("ask_id", "opportunity_id"), best, "inner")

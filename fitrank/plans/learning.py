@@ -13,7 +13,7 @@ from fitrank.functions.tokens import as_set, digest, list_tokens, normalized
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.top_k import in_rank_order, top_k
 from fitrank.plans.pool import major_key
-from fitrank.plans.profiles import matchable
+from fitrank.plans.profiles import matchable, with_tokens
 from fitrank.workspace import materialize, materialize_observing
 
 # Students whose id is a multiple of this are held out, to measure the models on.
@@ -49,7 +49,7 @@ def predict_majors(students: DataFrame) -> DataFrame:
     )
     tokens = labelled.select("student_id", F.explode("features").alias("token"))
     winners = (
-        balanced_join(tokens, votes, ["token"], recompute_left=True)
+        balanced_join(tokens, votes, ["token"])
         .groupBy("student_id", "label")
         .agg(F.sum("weight").alias("score"))
         .groupBy("student_id")
@@ -80,7 +80,8 @@ def suggest_skills(students: DataFrame, per_student: int = 5, hide: bool = False
     Peers share a course or the major; the whole pool decides what they leave open. With `hide`,
     one skill of each held-out student is hidden from the model and returned as `hidden_skill`.
     """
-    split = matchable(students, "major").select(
+    usable = with_tokens(students).where("size(tokens) > 0")
+    split = usable.select(
         "student_id",
         F.expr("filter(tokens, token -> startswith(token, 'skill:')) AS skills"),
         _peer_groups().alias("groups"),
@@ -102,7 +103,7 @@ def suggest_skills(students: DataFrame, per_student: int = 5, hide: bool = False
         .select("peers_id", F.explode("groups").alias("group"))
     )
     scores = (
-        balanced_join(memberships, popular, ["group"])
+        balanced_join(memberships, popular, ["group"], costly_left=True)
         .groupBy("peers_id", "label")
         .agg(F.expr("sum(if(group = '', weight div 100, weight)) AS score"))
     )
@@ -112,7 +113,7 @@ def suggest_skills(students: DataFrame, per_student: int = 5, hide: bool = False
         .agg(in_rank_order("rank", "label").alias("ranking"))
     )
     new_skills = F.slice(F.array_except("ranking", "skills"), 1, per_student)
-    return balanced_join(profiles, rankings, ["peers_id"], "left", recompute_left=True).select(
+    return balanced_join(profiles, rankings, ["peers_id"], "left").select(
         "student_id", "hidden_skill", or_empty_list(new_skills).alias("suggestions")
     )
 
@@ -147,5 +148,5 @@ def cluster_students(students: DataFrame, clusters: int = 20, seed: int = 42) ->
     # One row per cluster.
     sizes = assigned.groupBy("cluster_id").agg(F.sum("count").alias("cluster_size"))
     per_set = assigned.join(F.broadcast(sizes), "cluster_id").drop("count")
-    joined = balanced_join(members.drop("tokens"), per_set, ["set_id"], recompute_left=True)
+    joined = balanced_join(members.drop("tokens"), per_set, ["set_id"])
     return joined.select("student_id", "cluster_id", "cluster_size")

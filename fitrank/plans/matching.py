@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +29,42 @@ RECALLED_SIMILARITY = 0.5
 SCORES = ["similarity", "match_ratio", "final_score"]
 
 
+class SignatureIndex(NamedTuple):
+    """`matchable` profiles with their signatures, and the hash tables that made those."""
+
+    profiles: DataFrame
+    hashing: MinHash
+
+
 class Matcher:
     """The students, prepared once for any number of searches.
 
+    With a saved `index`, candidates come from that, and `students` only supplies their details.
     `candidates`, `ranked` and `eligible` take and return asks; the other methods take tables of
     requirements.
     """
 
-    def __init__(self, students: DataFrame, rules: MatchRules = MatchRules()):
-        self.students, self.rules = students, rules
+    def __init__(
+        self,
+        students: DataFrame,
+        rules: MatchRules = MatchRules(),
+        index: SignatureIndex | None = None,
+    ):
+        self.students, self.rules, self.index = students, rules, index
+
+    @cached_property
+    def hashing(self) -> MinHash | None:
+        if self.index is not None:
+            return self.index.hashing
+        tables = self.rules.hash_tables
+        return None if tables is None else MinHash.for_similarity(RECALLED_SIMILARITY, tables)
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return materialize(matchable(self.students))
+        if self.index is not None:
+            return self.index.profiles
+        profiles = matchable(self.students)
+        return materialize(profiles if self.hashing is None else self.hashing.signed(profiles))
 
     @cached_property
     def census(self) -> Census:
@@ -48,16 +72,15 @@ class Matcher:
 
     @cached_property
     def _nearest(self) -> NearestSets:
-        tables, limit = self.rules.hash_tables, self.rules.candidate_limit
-        hashing = None if tables is None else MinHash.for_similarity(RECALLED_SIMILARITY, tables)
-        return NearestSets(self.profiles, "student_id", limit, hashing=hashing, census=self.census)
+        limit = self.rules.candidate_limit
+        return NearestSets(self.profiles, self.census, "student_id", limit, self.hashing)
 
     def prepare(self, requirements: DataFrame) -> DataFrame:
         return materialize(prepare(requirements, self.rules))
 
     def candidates(self, asks: DataFrame) -> DataFrame:
         """The most similar students that reach the ask's similarity, by `candidate_rank`."""
-        return self._nearest.nearest(asks, "ask_id", "candidate_rank")
+        return self._nearest.nearest(asks, "ask_id").withColumnRenamed("rank", "candidate_rank")
 
     def ranked(self, asks: DataFrame) -> DataFrame:
         """The best of the candidates that meet the ask's minima, by `match_rank`."""
@@ -78,7 +101,7 @@ class Matcher:
         ranked = self.ranked(distinct_asks(prepared)).select("ask_id", *entry)
         if details:
             known = self.students.select("student_id", *details)
-            ranked = balanced_join(known, ranked, ["student_id"], recompute_left=True)
+            ranked = balanced_join(known, ranked, ["student_id"])
         lists = ranked.groupBy("ask_id").agg(
             in_rank_order("match_rank", F.struct(*entry, *details)).alias("shortlist")
         )
@@ -146,7 +169,8 @@ def match_one(
         "min_gpa": F.lit(ask.min_gpa).cast("double"),
         "min_hours": F.lit(ask.min_hours).cast("int"),
     }
-    profiles = matchable(students, "full_name", "email", "gpa", "major", "skills", "courses", "training")
+    shown = ("full_name", "email", "gpa", "major", "skills", "courses", "training")
+    profiles = matchable(students, *shown)
     shared = F.size(F.array_intersect("tokens", F.lit(ask.tokens)))
     candidates = (
         with_column_once(profiles, "shared", shared)

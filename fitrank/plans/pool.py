@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitrank.functions.text import or_empty_list, or_empty_text
-from fitrank.functions.tokens import as_set, list_tokens, normalized, token, token_kind, token_set
+from fitrank.functions.text import or_empty_list
+from fitrank.functions.tokens import as_set, folded, list_tokens, token, token_kind, token_set
 from fitrank.functions.values import grade
 from fitrank.operators.columns import with_column_once
 from fitrank.operators.itemsets import frequent_itemsets
@@ -20,7 +20,7 @@ PERCENTILES = (10, 25, 50, 75, 90)
 
 def major_key() -> Column:
     """The normalized major; empty for students without one."""
-    return or_empty_text(normalized("major")).alias("major_key")
+    return folded("major").alias("major_key")
 
 
 def skill_set() -> Column:

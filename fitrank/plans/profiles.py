@@ -4,10 +4,9 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitrank.functions.tokens import token_set
+from fitrank.functions.tokens import code_set, token_list, token_set
 from fitrank.functions.values import grade
 from fitrank.operators.columns import with_column_once
-from fitrank.operators.minhash import MinHash
 from fitrank.schemas import STORED_FIELDS
 
 FEATURE_SLOTS = 1 << 18
@@ -44,10 +43,15 @@ def with_tokens(rows: DataFrame) -> DataFrame:
     return with_column_once(rows, "tokens", token_set())
 
 
+def with_codes(rows: DataFrame) -> DataFrame:
+    """Add the `tokens` as the codes that the similarity joins take."""
+    return with_column_once(rows, "tokens", code_set(token_list()))
+
+
 def matchable(students: DataFrame, *kept: str) -> DataFrame:
     """What matching needs of the students who have tokens, and the columns in `kept`."""
     return (
-        with_tokens(students)
+        with_codes(students)
         .where("size(tokens) > 0")
         .select("student_id", "tokens", grade("gpa").alias("gpa_d"), "studying_hours", *kept)
     )
@@ -55,7 +59,7 @@ def matchable(students: DataFrame, *kept: str) -> DataFrame:
 
 def distinct_sets(rows: DataFrame, copies: str = "copies") -> DataFrame:
     """Each non-empty token set once, with the number of rows that have it."""
-    sets = with_tokens(rows).where("size(tokens) > 0")
+    sets = with_codes(rows).where("size(tokens) > 0")
     return sets.groupBy("tokens").agg(F.count("*").alias(copies))
 
 
@@ -69,12 +73,3 @@ def hashed_features(students: DataFrame) -> DataFrame:
     return with_slots(with_tokens(students), "tokens").selectExpr(
         "student_id", "slots", "size(tokens) AS token_count", "size(slots) AS slot_count"
     )
-
-
-def signatures(students: DataFrame, hashing: MinHash) -> DataFrame:
-    """The min-hash signature of every student who has tokens."""
-    return matchable(students).select(
-        "student_id",
-        F.size("tokens").alias("token_count"),
-        hashing.signature("tokens").alias("signature"),
-    )

@@ -87,8 +87,8 @@ def cards(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
 def explanations(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
     """What each shortlisted student has, lacks and adds, and by how much they pass the minima."""
     details = [name for name in DETAILS if name not in ("full_name", "email")]
-    listed = matcher.shortlists(opportunities, details).selectExpr(
-        "opportunity_id", "tokens AS asked", "min_gpa", "min_hours", "inline(shortlist)"
+    listed = matcher.shortlists(opportunities.withColumn("asked", token_set()), details).selectExpr(
+        "opportunity_id", "asked", "min_gpa", "min_hours", "inline(shortlist)"
     )
     return listed.withColumns({"held": token_set(), "gpa_d": grade("gpa")}).selectExpr(
         "opportunity_id",

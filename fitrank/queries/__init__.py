@@ -2,4 +2,23 @@
 
 The folder holds the tables that `dataset.Dataset` names. Whatever a query writes goes to a new
 folder under `spark.checkpoint.dir`; the data folder is only read.
+
+The `*_sql` modules state the results of many queries once more, in plain SQL for DuckDB.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fitrank.queries import insights, matching, profiles, requests, streams
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries, under the names of their functions."""
+    return {
+        name: query
+        for module in (profiles, requests, matching, streams, insights)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

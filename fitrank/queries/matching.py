@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitrank.jobs import match
+from fitrank.jobs.signatures import save_index
 from fitrank.plans import approximate, history, matching, placement, responses
+from fitrank.plans.documents import ALL_ENDINGS
 from fitrank.plans.scoring import MatchRules
 from fitrank.queries.dataset import Dataset
 from fitrank.streaming.ingest import ingest_profiles
@@ -33,6 +35,14 @@ def match_opportunities_approx(spark: SparkSession, folder: str) -> DataFrame:
     return match_opportunities(spark, folder, MatchRules(hash_tables=approximate.HASH_TABLES))
 
 
+def match_from_saved_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the students' signatures, then shortlist from those without reading the store again."""
+    data = Dataset(spark, folder)
+    save_index(data.students(), data.work("index"))
+    locations = data.path("students"), data.path("opportunities"), data.work("output")
+    return match.shortlist_opportunities(spark, *locations, index=data.work("index"))
+
+
 def match_one_opportunity(
     spark: SparkSession, folder: str, requirement: matching.Requirement = EXAMPLE_REQUIREMENT
 ) -> DataFrame:
@@ -58,6 +68,15 @@ def match_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
     return responses.answer_rows(answered, "upload_id", "origin")
 
 
+def match_uploads_of_all_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """The answer to every upload, with the text of PDF and binary Word files read as well."""
+    data = Dataset(spark, folder)
+    answered = match.answer_uploads(
+        spark, data.path("uploads"), data.path("students"), data.work("output"), endings=ALL_ENDINGS
+    )
+    return responses.answer_rows(answered, "upload_id", "origin")
+
+
 def eligible_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every student who meets an opportunity's requirements, scored, without any limit."""
     data = Dataset(spark, folder)

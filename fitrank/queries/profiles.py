@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitrank.jobs.load import merge_backlog
-from fitrank.jobs.signatures import save_signatures
+from fitrank.jobs.signatures import save_index
 from fitrank.plans import export, messages, profiles
 from fitrank.queries.dataset import Dataset
 from fitrank.sources.folders import write_parquet
@@ -64,4 +64,5 @@ def hashed_profile_features(spark: SparkSession, folder: str) -> DataFrame:
 def profile_signatures(spark: SparkSession, folder: str) -> DataFrame:
     """Ten min-hash values per student, saved together with the hash settings."""
     data = Dataset(spark, folder)
-    return save_signatures(data.students(), data.work("index"))
+    index = save_index(data.students(), data.work("index"))
+    return index.profiles.selectExpr("student_id", "size(tokens) AS token_count", "signature")

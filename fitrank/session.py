@@ -1,9 +1,11 @@
 """The Spark session that the command line uses."""
 
+from collections.abc import Mapping
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # A stream checkpoints in every batch; Spark drops those files once nothing refers to them.
@@ -13,9 +15,8 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(name: str = "fitrank") -> SparkSession:
-    """Start or reuse a session. Settings given to spark-submit win over the defaults here."""
-    conf = SparkConf().setAppName(name)
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session with the settings above. All others are left to spark-submit."""
+    settings = {**SETTINGS, **(overrides or {})}
+    conf = SparkConf().setAppName("fitrank").setAll(list(settings.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -25,15 +25,13 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     Unless the export has such a column itself, records are numbered in order of file name and
     position. A file whose cells may span lines can't be split, so export large tables in parts.
     """
-    records = spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(path)
+    records = _records(spark, path)
     if "id" not in records.columns:
         raise ValueError(f"The export at {path} has no column named id")
     if "line_no" in records.columns:
         records = spread(records)
     else:
-        placed = records.withColumns(
-            {"_file": F.col("_metadata.file_path"), "_record": F.monotonically_increasing_id()}
-        )
+        placed = records.withColumn("_record", F.monotonically_increasing_id())
         records, _ = numbered(placed, ["_file", "_record"], "line_no")
     return records.selectExpr(
         *[
@@ -43,6 +41,21 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files with any kind of line end, and the `_file` of each.
+
+    Left to detect CR LF itself, Spark would turn it into LF inside quoted cells too. So lines are
+    cut at LF, and the CR that this leaves is taken off the last column.
+    """
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False)
+    records = reader.csv(path, lineSep="\n")
+    if "\r" in ",".join(records.columns).rstrip():
+        records = reader.csv(path, lineSep="\r")
+    *cells, last = (records[f"`{name}`"] for name in records.columns)
+    last = F.regexp_replace(last, r"\r\z", "").alias(records.columns[-1].removesuffix("\r"))
+    return records.select(*cells, last, F.col("_metadata.file_path").alias("_file"))
+
+
 @dataclass(frozen=True)
 class Mark:
     """The last id that was published.

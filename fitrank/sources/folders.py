@@ -31,6 +31,10 @@ class Folder:
         found = self._files.globStatus(self._entry(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in an entry."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def add(self, name: str, write: Callable[[str], bool]) -> bool:
         """Let `write` fill a hidden path, and give that the name unless `write` returns false."""
         hidden = f"_pending-{uuid.uuid4().hex}"

@@ -1,8 +1,9 @@
 """Parquet tables that a restarted job can write to again without harm.
 
-Every write adds one folder, `commit=<number>-<part or full>-<tag>`. Nothing is overwritten, so
-readers never see half a write, and a write whose tag is already there is skipped. Folders before
-the newest `full` one are no longer read and may be archived. A table has one writer at a time.
+Every write adds one folder, `commit=<number>-<kind>-<tag>`. Nothing is overwritten, so readers
+never see half a write, and a write whose tag is already there is skipped. A `part` adds to the
+folders before it, a `full` one replaces them, and a `merged` one replaces all but the first.
+A table has one writer at a time.
 """
 
 import uuid
@@ -51,12 +52,18 @@ class Table:
         names = self.folder.names("commit=*")
         return [Commit(*name.removeprefix("commit=").split("-", 2)) for name in names]
 
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read. They may be archived while no job is running."""
+        live = set(self._live())
+        return [f"{self.folder.path}/{old.folder}" for old in self.commits() if old not in live]
+
     def _live(self, before: str | None = None) -> list[Commit]:
         live = []
         for commit in self.commits():
             if commit.tag == before:
                 break
-            live = [commit] if commit.kind == "full" else [*live, commit]
+            kept = {"part": live, "merged": live[:1], "full": []}[commit.kind]
+            live = [*kept, commit]
         return live
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
@@ -101,17 +108,16 @@ class KeyedTable(Table):
         columns: Columns,
         key: str,
         version: str | None = None,
-        compact_after: int = 30,
+        most_commits: int = 30,
     ):
         super().__init__(spark, path, columns)
-        self.key, self.version, self.compact_after = key, version, compact_after
+        self.key, self.version, self.most_commits = key, version, most_commits
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> bool:
         """Insert or replace whole rows. `rows` must have one row per key."""
-        written = self.append(rows, tag)
-        if written and len(self._live()) > self.compact_after:
-            self.compact()
-        return written
+        if not self.has(tag):
+            self._tidy()
+        return self.append(rows, tag)
 
     def compact(self) -> None:
         """Write the current rows as one full commit, so that readers have nothing to merge."""
@@ -125,7 +131,20 @@ class KeyedTable(Table):
         # Only the keys that changed since the first commit, which is the large one, are sorted.
         changes = self._scan(live[1:])
         changed = changes.select(self.key)
-        contested = base.join(changed, self.key, "left_semi").unionByName(changes)
+        latest = self._latest(base.join(changed, self.key, "semi").unionByName(changes))
+        return base.join(changed, self.key, "anti").unionByName(latest).select(*self.columns)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         newest = [F.desc_nulls_last(self.version)] if self.version else []
-        latest = first_per_key(contested, [self.key], [*newest, F.desc("commit")])
-        return base.join(changed, self.key, "left_anti").unionByName(latest).select(*self.columns)
+        return first_per_key(rows, [self.key], [*newest, F.desc("commit")])
+
+    def _tidy(self) -> None:
+        """Merge many small commits. The first is rewritten only once they add up to half of it."""
+        live = self._live()
+        if len(live) < self.most_commits:
+            return
+        base, *changes = (self.folder.size(commit.folder) for commit in live)
+        if 2 * sum(changes) >= base:
+            self.compact()
+        else:
+            self._write(self._latest(self._scan(live[1:])), "merged", None)

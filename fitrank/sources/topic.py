@@ -34,18 +34,20 @@ class FolderTopic:
         self.folder = Folder(spark, path)
         self._last_sent: int | None = None
 
+    def create(self) -> None:
+        """Publishers call this. A consumer fails on a missing topic, as its path may be mistyped."""
+        self.folder.create()
+
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.folder.path, MESSAGE)
 
     def end_offset(self) -> int | None:
         """The highest offset in the topic; None if it is empty."""
-        self.folder.create()
         return self.read().agg(F.max("msg_offset")).first()[0]
 
     def stream(self, progress: str, start: str = "earliest") -> DataFrame:
         """The messages as a stream. `start` counts at the first start only; it is then saved."""
         _check_start(start)
-        self.folder.create()
         saved = Folder(self.spark, progress)
         if saved.text("start.json") is None:
             skipped = self.end_offset() if start == "latest" else None
@@ -76,10 +78,15 @@ class FolderTopic:
 class KafkaTopic:
     """Messages in Kafka. Needs the spark-sql-kafka package. `batch_limit` counts messages."""
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, batch_limit: int | None = None):
+    def __init__(
+        self, spark: SparkSession, servers: str, name: str, batch_limit: int | None = None
+    ):
         self.spark, self.name, self.batch_limit = spark, name, batch_limit
         self.connection = {"kafka.bootstrap.servers": servers}
 
+    def create(self) -> None:
+        """Creating topics is left to the broker."""
+
     def read(self) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self.connection, subscribe=self.name)
         return from_kafka_records(reader.load())

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fitrank.operators.set_join import similar_pairs
 from fitrank.operators.top_k import first_per_key
-from fitrank.plans.asks import distinct_asks, prepare, to_requirements, with_answer
+from fitrank.plans.alerts import PAIR, AlertFinder
+from fitrank.plans.asks import distinct_asks, prepare, with_answer
 from fitrank.plans.documents import DEFAULT_ENDINGS
-from fitrank.plans.matching import Matcher, eligible, entries
-from fitrank.plans.messages import each_offset_once, parse_messages
-from fitrank.plans.profiles import MATCHED_FIELDS, distinct_sets, matchable
+from fitrank.plans.matching import Matcher, entries
+from fitrank.plans.profiles import MATCHED_FIELDS, distinct_sets
 from fitrank.plans.requests import from_both_channels, rejected
 from fitrank.plans.scoring import MatchRules
 from fitrank.schemas import JSON_REQUEST, MESSAGE, OPPORTUNITY, SHORTLIST_ENTRY, UPLOAD, ddl
@@ -98,24 +98,11 @@ def alert_on_profiles(
 ) -> StreamingQuery:
     """Append an alert the first time a student's message fits an opportunity already posted."""
     alerts = alert_table(topic.spark, output)
-    prepared = materialize(prepare(opportunities, rules))
-    asks = materialize(distinct_asks(prepared))
-    pair = ["opportunity_id", "student_id"]
-    measures = [name for name in ALERT if name not in pair]
+    finder = AlertFinder(opportunities, rules)
 
     def handle(batch: Batch) -> None:
-        if alerts.has(batch.tag):
-            return
-        messages = each_offset_once(parse_messages(batch.rows, MATCHED_FIELDS))
-        profiles = materialize(matchable(messages, "msg_offset", "sent_at"))
-        fits = eligible(asks, profiles, rules).select("ask_id", "student_id", *measures)
-        first_fits = (
-            to_requirements(fits, prepared, "opportunity_id", "posted_at")
-            .where("posted_at <= sent_at")
-            .groupBy(*pair)
-            .agg(*[F.min_by(name, "msg_offset").alias(name) for name in measures])
-        )
-        alerts.append(first_fits.join(alerts.read(), pair, "left_anti"), batch.tag)
+        if not alerts.has(batch.tag):
+            alerts.append(finder.first_fits(batch.rows).join(alerts.read(), PAIR, "anti"), batch.tag)
 
     return for_each_batch(topic.stream(progress), handle, progress, every)
 

@@ -142,7 +142,7 @@ def flag_stale_updates(
         messages = materialize(each_offset_once(parse_messages(batch.rows, ["updated_at"])))
         senders = messages.select("student_id").distinct()
         known = seen.read(before=batch.tag).join(senders, "student_id", "left_semi")
-        fresh = balanced_join(messages, known, ["student_id"], "left", recompute_left=True).where(
+        fresh = balanced_join(messages, known, ["student_id"], "left").where(
             "coalesce(msg_offset > last_offset, true)"
         )
         compared = with_running(

@@ -109,12 +109,12 @@ class Matches(Tables):
     @cached_property
     def answers(self):
         """The outcome and shortlist of each request, by channel and id."""
-        answers = {}
-        for key, row in self.channels.items():
-            pairs = self.pool.shortlist(row)
-            outcome = "matched" if pairs else "no_match"
-            answers[key] = outcome if row["status"] == "ok" else row["status"], pairs
-        return answers
+        return {key: self.answer(row) for key, row in self.channels.items()}
+
+    def answer(self, wish):
+        pairs = self.pool.shortlist(wish)
+        outcome = "matched" if pairs else "no_match"
+        return outcome if wish["status"] == "ok" else wish["status"], pairs
 
     def shortlists_among(self, profiles):
         pool = Pool(profiles)

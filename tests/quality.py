@@ -201,15 +201,16 @@ def suggest_skills(model, rows):
     return hits, simple
 
 
-CHECKS = [
-    match_opportunities_approx,
-    nearest_candidates_approx,
-    similar_pairs_approx,
-    near_duplicate_profiles_approx,
-    hash_table_recall,
-    profile_signatures,
-    minimum_percentiles_approx,
-    predict_major,
-    profile_clusters,
-    suggest_skills,
-]
+CHECKS = {
+    "match_from_saved_index": match_opportunities_approx,
+    "match_opportunities_approx": match_opportunities_approx,
+    "nearest_candidates_approx": nearest_candidates_approx,
+    "similar_pairs_approx": similar_pairs_approx,
+    "near_duplicate_profiles_approx": near_duplicate_profiles_approx,
+    "hash_table_recall": hash_table_recall,
+    "profile_signatures": profile_signatures,
+    "minimum_percentiles_approx": minimum_percentiles_approx,
+    "predict_major": predict_major,
+    "profile_clusters": profile_clusters,
+    "suggest_skills": suggest_skills,
+}
