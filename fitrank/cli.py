@@ -9,14 +9,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fitrank import queries
-from fitrank.jobs import load, match, publish, signatures
+from fitrank.jobs import load, match, publish, signatures, validate
 from fitrank.operators.minhash import MinHash
 from fitrank.plans.documents import ALL_ENDINGS
 from fitrank.plans.export import BATCH_SIZE, PAUSE_SECONDS
 from fitrank.plans.matching import Requirement
 from fitrank.plans.scoring import MatchRules
-from fitrank.schemas import OPPORTUNITY, STUDENT
+from fitrank.schemas import JSON_REQUEST, OPPORTUNITY, STUDENT, UPLOAD
 from fitrank.session import build_session
+from fitrank.sources.export import read_export
 from fitrank.sources.folders import read_parquet
 from fitrank.sources.store import ParquetStore, open_store
 from fitrank.sources.topic import STARTS, Topic, open_topic
@@ -44,7 +45,7 @@ OPTIONS = {
     "start": {"default": STARTS[0], "choices": STARTS, "help": "where a new consumer begins"},
     "every": {"default": None, "help": "keep running, with a batch every e.g. '20 seconds'"},
     "batch_limit": {"default": None, "type": int, "help": "most files or Kafka records per batch"},
-    "loose_files": {"default": False, "action": "store_true", "help": "--uploads holds plain files"},
+    "loose_files": {"default": False, "action": "store_true", "help": "--uploads holds bare files"},
     "skills": {"default": (), "nargs": "*"},
     "courses": {"default": (), "nargs": "*"},
     "major": {"default": None},
@@ -115,6 +116,13 @@ def _seed_store(spark: SparkSession, args: Args) -> None:
     ParquetStore(spark, args.store).load(read_parquet(spark, args.students, STUDENT))
 
 
+@command("merge", "topic", "store", "output")
+def _merge(spark: SparkSession, args: Args) -> None:
+    """Merge the whole topic into the store at once, and write what that did to each student."""
+    report = load.merge_backlog(_topic(spark, args), ParquetStore(spark, args.store))
+    report.write.parquet(args.output)
+
+
 @command("compact-store", "store")
 def _compact_store(spark: SparkSession, args: Args) -> None:
     """Rewrite the store in one piece, and print the folders that may then be archived."""
@@ -123,6 +131,24 @@ def _compact_store(spark: SparkSession, args: Args) -> None:
     print("\n".join(store.superseded()))
 
 
+@command("check-export", "export", "output")
+def _check_export(spark: SparkSession, args: Args) -> None:
+    """Set aside the export's bad cells, and print their number per column."""
+    validate.check_export(read_export(spark, args.export), args.output).show()
+
+
+@command("check-requests", "requests", "output")
+def _check_requests(spark: SparkSession, args: Args) -> None:
+    """Sort JSON requests into accepted and rejected ones."""
+    validate.check_requests(read_parquet(spark, args.requests, JSON_REQUEST), args.output)
+
+
+@command("check-uploads", "uploads", "output")
+def _check_uploads(spark: SparkSession, args: Args) -> None:
+    """Sort uploads into accepted and rejected ones."""
+    validate.check_uploads(read_parquet(spark, args.uploads, UPLOAD), args.output, ALL_ENDINGS)
+
+
 @command("index", "store", "output", "hash_tables")
 def _index(spark: SparkSession, args: Args) -> None:
     """Save the students' min-hash signatures for later matches."""

@@ -7,7 +7,13 @@ expressions, so a value gives the same token wherever it is typed.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitrank.functions.text import ColumnOrName, null_if_empty, or_empty_list, or_empty_text, trimmed
+from fitrank.functions.text import (
+    ColumnOrName,
+    null_if_empty,
+    or_empty_list,
+    or_empty_text,
+    trimmed,
+)
 
 
 def folded(text: ColumnOrName) -> Column:

@@ -45,11 +45,11 @@ def shortlist_opportunities(
     index: str | None = None,
 ) -> DataFrame:
     """Replace the tables `shortlists` and `rejected` in the output folder; return the first."""
-    posted = read_parquet(spark, opportunities, OPPORTUNITY)
-    answered = open_matcher(spark, store, rules, index).shortlists(posted)
-    rejected_table(spark, output).replace(rejected(answered, "opportunity_id"))
+    matcher = open_matcher(spark, store, rules, index)
+    posted = matcher.prepare(read_parquet(spark, opportunities, OPPORTUNITY))
+    rejected_table(spark, output).replace(rejected(posted, "opportunity_id"))
     table = shortlist_table(spark, output)
-    table.replace(entries(answered, "opportunity_id"))
+    table.replace(entries(matcher.shortlists(posted), "opportunity_id"))
     return table.read()
 
 
@@ -79,8 +79,9 @@ def write_responses(matcher: Matcher, requirements: DataFrame, output: str, *ids
 
     Returns all their shortlists. The output folder must not hold those tables yet.
     """
-    answered = matcher.shortlists(requirements, DETAILS)
-    rejected(answered, *ids).write.parquet(f"{output}/rejected")
+    prepared = matcher.prepare(requirements)
+    rejected(prepared, *ids).write.parquet(f"{output}/rejected")
+    answered = matcher.shortlists(prepared, DETAILS)
     responses(answered, *ids).write.json(f"{output}/responses", ignoreNullFields=True)
     return answered
 

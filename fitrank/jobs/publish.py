@@ -6,14 +6,7 @@ from time import sleep
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitrank.plans.export import (
-    BATCH_SIZE,
-    PAUSE_SECONDS,
-    as_messages,
-    clean_export,
-    in_batches,
-    with_mark_after,
-)
+from fitrank.plans.export import BATCH_SIZE, PAUSE_SECONDS, as_messages, in_batches, with_mark_after
 from fitrank.sources.export import Mark, SavedMark, read_export
 from fitrank.sources.topic import Topic
 from fitrank.workspace import materialize_as_table
@@ -30,11 +23,13 @@ class PublishRun:
     def __init__(
         self, export: DataFrame, saved: SavedMark, topic: Topic, batch_size: int = BATCH_SIZE
     ):
+        if batch_size < 1:
+            raise ValueError("The batch size must be positive")
         self.saved, self.topic, self.batch_size = saved, topic, batch_size
         topic.create()
         self.start_mark = saved.read()
-        unsent = clean_export(export).where(self.start_mark.is_unsent())
-        self.messages, self.rows = in_batches(as_messages(unsent), batch_size)
+        batched, self.rows = in_batches(export, self.start_mark, batch_size)
+        self.messages = as_messages(batched)
         self.batches = -(-self.rows // batch_size)
 
     def send(self, first_batch: int, last_batch: int) -> None:
@@ -78,8 +73,34 @@ def publish_export(
     pause_seconds: float = PAUSE_SECONDS,
     batches_per_mark: int | None = None,
 ) -> DataFrame:
-    """Publish the CSV export's rows above the saved mark, and return the messages that were sent."""
+    """Publish the CSV export's rows above the saved mark, and return the messages sent."""
     run = PublishRun(read_export(spark, export), SavedMark(spark, mark), topic, batch_size)
     run.publish(pause_seconds, batches_per_mark)
     sent = with_mark_after(run.messages)
     return sent.select("line_no", "batch_no", "msg_key", "msg_value", "mark_after")
+
+
+def rehearse_recovery(
+    spark: SparkSession, export: str, mark: str, topic: Topic, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """A drill that shows that the worst moment for a stop loses no student.
+
+    A first run is abandoned after it has written its middle batch but not saved that mark. A second
+    starts from the saved mark alone. Returns how often the topic then holds each student.
+    """
+    stopped = PublishRun(read_export(spark, export), SavedMark(spark, mark), topic, batch_size)
+    interrupted = (stopped.batches + 1) // 2
+    if interrupted > 1:
+        stopped.send(1, interrupted - 1)
+        stopped.save_mark(interrupted - 1)
+    stopped.send(interrupted, interrupted)
+
+    resumed = PublishRun(read_export(spark, export), SavedMark(spark, mark), topic, batch_size)
+    resumed.publish(pause_seconds=0)
+    return (
+        topic.read()
+        .groupBy(F.col("msg_key").try_cast("bigint").alias("student_id"))
+        .agg(F.count("*").alias("deliveries"))
+        .withColumn("resume_mark", F.lit(resumed.start_mark.student_id).cast("bigint"))
+        .withColumn("final_mark", F.lit(resumed.saved.read().student_id).cast("bigint"))
+    )

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 NOTED_FROM = 64
 
 # How many of the commonest tokens and most copied sets are noted. Only these rows are collected.
-NOTED = 8192
+NOTED = 4096
 
+# A token's level is one ASCII byte in a table of this many slots; each level is this factor up.
 FREQUENCY_SLOTS = 1 << 14
+LEVEL_STEP = 1.2
+HIGHEST_LEVEL = 127
 
 # The holders of the very commonest tokens are also counted up to each of these set sizes.
 SIZES = (2, 3, 4, 5, 6, 7, 8, 9, 10, 12, 16, 32, 64)
@@ -42,7 +45,6 @@ class Census:
             .limit(NOTED)
             .collect()
         )
-        self._complete = len(noted) < NOTED
         self._tokens = [entry for entry in noted if entry.is_token]
         self._copies = [entry for entry in noted if not entry.is_token]
 
@@ -51,15 +53,31 @@ class Census:
         return self._tokens[0].rows if self._tokens else 0
 
     def level(self, token: str) -> str:
-        """SQL for one byte that grows with a token's number of holders; zero for a rare token.
+        """SQL for a number that grows with the logarithm of a token's holders; zero if it is rare.
 
-        It is looked up by the token's low bits, so ordering a set needs no join. A rare token that
-        shares a slot with a common one passes for common.
+        It is looked up in two small tables by different bits of the token, so ordering a set needs
+        no join. A rare token that shares both its slots with common ones passes for common.
         """
-        levels = bytearray([0 if self._complete else 1]) * FREQUENCY_SLOTS
-        for entry in reversed(self._tokens):
-            levels[entry.key % FREQUENCY_SLOTS] = int(4 * math.log2(entry.rows))
-        return f"substring(X'{levels.hex()}', pmod({token}, {FREQUENCY_SLOTS}) + 1, 1)"
+
+        def looked_up(shift: int) -> str:
+            levels = bytearray(FREQUENCY_SLOTS)
+            for entry in reversed(self._tokens):
+                level = min(int(math.log(entry.rows, LEVEL_STEP)), HIGHEST_LEVEL)
+                levels[(entry.key >> shift) % FREQUENCY_SLOTS] = level
+            slot = f"pmod(shiftright({token}, {shift}), {FREQUENCY_SLOTS})"
+            return f"ascii(substring(X'{levels.hex()}', {slot} + 1, 1))"
+
+        return f"least({looked_up(16)}, {looked_up(32)})"
+
+    def reach(self) -> Column:
+        """About how many sets a probe has to look at: the holders of its commonest needed token.
+
+        A set that reaches `min_similarity` lacks only so many of the probe's `tokens`, and so holds
+        one of that many plus one of the rarest.
+        """
+        levels = f"sort_array(transform(tokens, token -> {self.level('token')}))"
+        lacking = "int(size(tokens) * (1 - least(greatest(min_similarity, 1e-6), 1)) + 1e-9)"
+        return F.expr(f"pow({LEVEL_STEP}, get({levels}, {lacking}))")
 
     def assured_similarity(self, k: int) -> Column:
         """A similarity that at least k of the sets have with the row's `tokens`; null if unknown.

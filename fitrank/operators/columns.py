@@ -25,6 +25,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(parts) if parts > 1 and scan.rdd.getNumPartitions() < parts else scan
 
 
+def on_all_cores(materialized: DataFrame) -> DataFrame:
+    """Share out rows that are few, and so lie in few partitions, but each cause much work."""
+    cores = materialized.sparkSession.sparkContext.defaultParallelism
+    too_few = 2 * materialized.rdd.getNumPartitions() <= cores
+    return materialized.repartition(cores) if too_few else materialized
+
+
 def aggregate_rows(rows: DataFrame, report: Sequence[Mapping[str, str]]) -> DataFrame:
     """A report whose every cell is an SQL aggregate over all the rows, computed in one pass.
 

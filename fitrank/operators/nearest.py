@@ -5,8 +5,8 @@ from listing those pairs, and none of them changes its result:
 
 * copies of a set beyond the k-th are left out;
 * a threshold is raised to a similarity that k targets are known to have;
-* among very many targets, a pilot search estimates how far down each probe has to look. The few
-  probes for which that was not far enough are searched again without it.
+* if many pairs remain, a pilot search among a fraction of the targets estimates how far down each
+  probe has to look. The few probes for which that was not far enough are searched again in full.
 """
 
 import math
@@ -22,24 +22,32 @@ from fitrank.operators.census import Census
 from fitrank.operators.minhash import MinHash
 from fitrank.operators.set_join import greatest_similarity, similar_pairs, with_thresholds
 from fitrank.operators.top_k import top_k
-from fitrank.workspace import materialize, materialize_as_table
+from fitrank.workspace import materialize, materialize_as_table, materialize_observing
 
-# If a token has more holders than this, a pilot search on one in `PILOT_STEP` targets comes first.
-PILOT_ABOVE = 250_000
+# The pilot has one in this many targets.
 PILOT_STEP = 16
 
-# The pilot looks this many standard deviations further than its share of the first k.
+# It looks this many standard deviations further down than its share of the first k.
 PILOT_MARGIN = 5
 
+# It is run for the probes that reach more targets than the first number, and only if together
+# they reach more than the second.
+PILOT_REACH = 4_000
+PILOT_PAIRS = 50_000_000
+
+# Above a probe's `_floor`, and below the next similarity that a set of its size can have.
+ABOVE_FLOOR = "_floor + pow(_floor / size(tokens), 2) / 2"
+
 
 @dataclass(frozen=True)
 class NearestSets:
     """Target sets, prepared once for any number of top-k searches.
 
     targets: materialized rows with `tokens` and the `id_column` that breaks ties.
-    census: that of the targets. If searches have further conditions, its `always` must select
-        targets that meet them for every probe.
+    census: that of the targets. Its `always` must select targets that meet `on` and `where` for
+        every probe.
     hashing: search through these hash tables instead of exactly.
+    min_similarity, on, where: as for `similar_pairs`.
     """
 
     targets: DataFrame
@@ -47,61 +55,84 @@ class NearestSets:
     id_column: str
     k: int
     hashing: MinHash | None = None
+    min_similarity: float | None = None
+    on: Sequence[str] = ()
+    where: str = "true"
 
-    def nearest(
-        self,
-        probes: DataFrame,
-        probe_id: str,
-        min_similarity: float | None = None,
-        *,
-        on: Sequence[str] = (),
-        where: Column | None = None,
-    ) -> DataFrame:
-        """Each probe's first k of the `similar_pairs`, ties to the lower id, numbered in `rank`."""
-        where = F.lit(True) if where is None else where
+    def nearest(self, probes: DataFrame, probe_id: str) -> DataFrame:
+        """Each probe's k most similar targets, ties to the lower id, numbered in `rank`."""
         broad = F.expr("min_similarity * size(tokens) < 1 AND size(tokens) > 0")
         assured = F.when(broad, self.census.assured_similarity(self.k))
-        probes = _raised(with_thresholds(probes, min_similarity), assured)
+        probes = _raised(with_thresholds(probes, self.min_similarity), assured)
 
-        def search(sought: DataFrame, condition: Column) -> DataFrame:
-            if self.hashing is not None:
-                return self.hashing.similar_pairs(sought, self._contenders, on=on, where=condition)
-            return similar_pairs(
-                sought, self._contenders, min_similarity, on=on, where=condition, census=self.census
+        far = max(PILOT_REACH, PILOT_STEP * self.k)
+        if self.census.most_holders() > far:
+            measured, seen = materialize_observing(
+                probes.withColumn("_reach", self.census.reach()),
+                pairs=F.expr(f"sum(if(_reach > {far}, _reach, 0))"),
             )
-
-        def best(pairs: DataFrame) -> DataFrame:
-            narrow = pairs.drop("probe_tokens", "target_tokens", "_floor", "_last_id")
-            return top_k(narrow, [probe_id], [F.desc("similarity"), self.id_column], self.k)
-
-        if self._pilot is None:
-            return best(search(probes, where))
-
-        probes = materialize(probes)
-        trial = self._pilot.nearest(probes, probe_id, min_similarity, on=on, where=where)
+            probes = measured.drop("_reach")
+            if (seen["pairs"] or 0) > PILOT_PAIRS:
+                far_reaching = measured.where(F.col("_reach") > far).drop("_reach")
+                return self._with_pilot(probes, far_reaching, probe_id)
+        return self._ranked(self._pairs(probes, self._contenders), probe_id)
+
+    def _with_pilot(self, probes: DataFrame, far_reaching: DataFrame, probe_id: str) -> DataFrame:
+        """Search down to each probe's last find in the pilot, and in full if that gives under k."""
+        last = self._pilot.nearest(far_reaching, probe_id).where(F.col("rank") == self._pilot.k)
         cutoffs = materialize_as_table(
-            trial.where(F.col("rank") == self._pilot.k).selectExpr(
-                probe_id, "similarity AS _floor", f"{self.id_column} AS _last_id"
-            )
+            last.selectExpr(probe_id, "similarity AS _floor", f"{self.id_column} AS _last_id")
         )
-        narrowed = _raised(probes.join(cutoffs, probe_id, "left"), F.col("_floor"))
-        pairs = search(narrowed, where & self._before_cutoff(greatest_similarity()))
-        # Every probe is down to a few times k pairs now, so sorting before the shuffle gains nothing.
-        pairs = pairs.where(self._before_cutoff("similarity")).repartition(probe_id)
-        found = materialize_as_table(best(pairs))
+        pairs = self._down_to(probes.join(cutoffs, probe_id, "left"), self._early_id(cutoffs))
+        # No probe has many times k pairs now, so sorting before the shuffle would gain nothing.
+        found = materialize_as_table(self._ranked(pairs.repartition(probe_id), probe_id))
+
         complete = found.where(F.col("rank") == self.k)
         short = materialize_as_table(cutoffs.join(complete, probe_id, "anti"))
         if short.isEmpty():
             return found
-        again = best(search(probes.join(short, probe_id, "semi"), where))
-        return found.join(short, probe_id, "anti").unionByName(again)
-
-    def _before_cutoff(self, similarity: str) -> Column:
-        return F.expr(f"_floor IS NULL OR {self.id_column} <= _last_id OR {similarity} > _floor")
+        again = self._pairs(probes.join(short, probe_id, "semi"), self._contenders)
+        return found.join(short, probe_id, "anti").unionByName(self._ranked(again, probe_id))
+
+    def _down_to(self, probes: DataFrame, early_id: int | None) -> DataFrame:
+        """Each probe's pairs above its `_floor`, and those at the floor up to its `_last_id`.
+
+        A very low `_last_id` means that a crowd ties at the floor. Such a probe looks for its ties
+        among the targets up to `early_id` alone, and never meets the rest of the crowd.
+        """
+
+        def in_time(similarity: str) -> str:
+            return f"_floor IS NULL OR {self.id_column} <= _last_id OR {similarity} > _floor"
+
+        crowded = F.col("_last_id") <= F.lit(early_id)
+        floor = F.when(crowded, F.expr(ABOVE_FLOOR)).otherwise(F.col("_floor"))
+        promising = in_time(greatest_similarity())
+        pairs = self._pairs(_raised(probes, floor), self._contenders, promising)
+        if early_id is not None:
+            early = self._contenders.where(F.col(self.id_column) <= early_id)
+            tied = self._pairs(_raised(probes.where(crowded), F.col("_floor")), early, in_time("0"))
+            pairs = pairs.unionByName(tied.where("similarity = _floor"))
+        return pairs.where(in_time("similarity")).drop("_floor", "_last_id")
+
+    def _early_id(self, cutoffs: DataFrame) -> int | None:
+        """The id by which most cutoffs among the lowest ids have come; None if none lies there."""
+        ids = self._pilot.targets.select(F.percentile_approx(self.id_column, 1 / PILOT_STEP))
+        low = cutoffs.where(F.col("_last_id") <= F.lit(ids.first()[0]))
+        return low.select(F.percentile_approx("_last_id", 0.9)).first()[0]
+
+    def _pairs(self, probes: DataFrame, targets: DataFrame, also: str = "true") -> DataFrame:
+        conditions = {"on": self.on, "where": F.expr(f"({self.where}) AND ({also})")}
+        if self.hashing is not None:
+            return self.hashing.similar_pairs(probes, targets, **conditions)
+        return similar_pairs(probes, targets, self.min_similarity, census=self.census, **conditions)
+
+    def _ranked(self, pairs: DataFrame, probe_id: str) -> DataFrame:
+        narrow = pairs.drop("probe_tokens", "target_tokens")
+        return top_k(narrow, [probe_id], [F.desc("similarity"), self.id_column], self.k)
 
     @cached_property
     def _contenders(self) -> DataFrame:
-        """The targets without those behind k lower ids with the same tokens, which lose every tie."""
+        """The targets that can win a tie: those not behind k lower ids with the same tokens."""
         much_copied = self.census.copied_more_than(self.k)
         if much_copied is None:
             return self.targets
@@ -115,14 +146,10 @@ class NearestSets:
         return materialize(joined.where(f"coalesce({self.id_column} <= _last, true)").drop("_last"))
 
     @cached_property
-    def _pilot(self) -> "NearestSets | None":
-        """A search among a fraction of the targets, whose last find all but surely ranks below k."""
-        holders = self.census.most_holders()
-        if holders <= PILOT_ABOVE:
-            return None
-        # Seeding with the count makes each level draw independently of the one above.
-        draw = F.pmod(F.xxhash64(*self.targets.columns, F.lit(holders)), PILOT_STEP)
-        drawn = materialize(self._contenders.where(draw == 0))
+    def _pilot(self) -> "NearestSets":
+        # Seeding with a count makes a pilot's own pilot draw independently of it.
+        draw = F.xxhash64(*self.targets.columns, F.lit(self.census.most_holders()))
+        drawn = materialize(self._contenders.where(F.pmod(draw, PILOT_STEP) == 0))
         expected = self.k / PILOT_STEP
         depth = min(self.k, math.ceil(expected + PILOT_MARGIN * math.sqrt(expected)) + 1)
         return replace(self, targets=drawn, census=Census(drawn, self.census.always), k=depth)

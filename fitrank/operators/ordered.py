@@ -8,33 +8,37 @@ what the ranges before it contribute, which is at most one row per range.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitrank.workspace import materialize, materialize_observing
-
-# `monotonically_increasing_id` counts a partition's rows in this many low bits.
-ROW_BITS = 33
+from fitrank.workspace import materialize
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """The rows with their place in the order, from 1, in the column `name`; and their number."""
-    ranged, seen = materialize_observing(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_place", F.monotonically_increasing_id())
-        .withColumn("_range", F.shiftright("_place", ROW_BITS)),
-        rows=F.count("*"),
-    )
-    # One row per partition, so a single window and a broadcast are safe.
-    sizes = ranged.groupBy("_range").count()
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(
-        "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start")
-    )
-    place = F.col("_start") + F.col("_place") - F.shiftleft("_range", ROW_BITS) + 1
-    joined = ranged.join(F.broadcast(starts), "_range")
-    return joined.select(*rows.columns, place.alias(name)), seen["rows"]
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return numbered_by_part(ranged.withColumn("_range", F.spark_partition_id()), "_range", name)
+
+
+def numbered_by_part(rows: DataFrame, part: str, name: str) -> tuple[DataFrame, int]:
+    """The same without a shuffle, in order of `part` and then as the rows lie.
+
+    The rows of a part must lie together in one partition, as those of a range or a whole file do.
+    One row per part is collected and broadcast.
+    """
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    parts = placed.groupBy(part).agg(F.min("_place"), F.count("*")).collect()
+    shifts, count = {}, 0
+    for key, first, size in sorted(parts):
+        shifts[key] = count + 1 - first
+        count += size
+    if count == 0:
+        return placed.withColumnRenamed("_place", name).drop(part), 0
+    table = pa.table({part: list(shifts), "_shift": list(shifts.values())})
+    joined = placed.join(F.broadcast(rows.sparkSession.createDataFrame(table)), part)
+    place = F.col("_place") + F.col("_shift")
+    return joined.withColumn(name, place).drop(part, "_place", "_shift"), count
 
 
 @dataclass(frozen=True)

@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.census import Census
+from fitrank.operators.columns import on_all_cores
 
 # Depths from this one on share a join key. Rare tokens are joined without regard to their depth.
 DEEPEST = 7
 
+# Targets can be few enough for one task and still meet millions of probes. If a token has this many
+# holders, they are shared among all cores.
+SHARED_OUT_FROM = 1000
+
 # The tokens of each side from the meeting place on, which are all that can still be shared.
 PROBE_REST, TARGET_REST = "(probe_size - probe_place)", "(target_size - target_place)"
 
@@ -64,7 +69,10 @@ def similar_pairs(
 
     The result has `probe_tokens`, `target_tokens`, `shared`, `union_size` and `similarity`.
     """
-    level = (census or Census(targets)).level("token")
+    census = census or Census(targets)
+    if census.most_holders() >= SHARED_OUT_FROM:
+        targets = on_all_cores(targets)
+    level = census.level("token")
     probe_keys = (
         _by_token(with_thresholds(probes, min_similarity), "probe", level)
         .where(f"{PROBE_REST} >= min_shared AND {PROBE_REST} / probe_size >= min_similarity")
@@ -138,5 +146,5 @@ def _by_token(sets: DataFrame, side: str, level: str) -> DataFrame:
         # The outer form keeps Catalyst from adding a filter that would order every set twice more.
         .selectExpr("* EXCEPT (ranked)", f"posexplode_outer(ranked) AS ({side}_place, entry)")
         .where("entry IS NOT NULL")
-        .selectExpr("* EXCEPT (entry)", "entry.token", "entry.level > X'00' AS common")
+        .selectExpr("* EXCEPT (entry)", "entry.token", "entry.level > 0 AS common")
     )

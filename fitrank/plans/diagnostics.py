@@ -135,7 +135,9 @@ def threshold_sweep(
     """
     lowest = opportunities.withColumn("min_similarity", F.lit(min(thresholds_pct) / 100))
     pairs = matcher.eligible(distinct_asks(matcher.prepare(lowest)))
-    passing = [f"count_if(100L * shared >= {pct}L * union_size) AS n{pct}" for pct in thresholds_pct]
+    passing = [
+        f"count_if(100L * shared >= {pct}L * union_size) AS n{pct}" for pct in thresholds_pct
+    ]
     by_ask, by_student = ["ask_id", "copies"], ["student_id"]
     counted = pairs.groupingSets([by_ask, by_student], *by_ask, *by_student).agg(
         *map(F.expr, passing)

@@ -31,11 +31,13 @@ def similar_students(
     )
     peers = members.selectExpr("student_id AS peer_id", "tokens")
     # One more than needed, since a student finds themselves.
-    index = NearestSets(peers, Census(peers), "peer_id", per_student + 1)
+    index = NearestSets(
+        peers, Census(peers), "peer_id", per_student + 1, min_similarity=min_similarity
+    )
     sets = members.select("set_id", "tokens").distinct()
     entry = F.struct("peer_id", F.col("shared").alias("matching_count"), "similarity")
     lists = (
-        index.nearest(sets, "set_id", min_similarity)
+        index.nearest(sets, "set_id")
         .groupBy("set_id")
         .agg(in_rank_order("rank", entry).alias("peers"))
     )
@@ -61,7 +63,10 @@ def near_duplicates(students: DataFrame, min_similarity: float = 0.9) -> DataFra
     """
     members = materialize(
         matchable(students, "email").select(
-            "student_id", "tokens", digest("tokens").alias("set_id"), email_key("email").alias("email")
+            "student_id",
+            "tokens",
+            digest("tokens").alias("set_id"),
+            email_key("email").alias("email"),
         )
     )
     sets = materialize(members.groupBy("set_id", "tokens").count())
@@ -132,9 +137,12 @@ def _equal_identities(people: DataFrame) -> DataFrame:
         F.when(F.isnotnull("name"), digest("name", "tokens")),
     )
     holders = people.select(
-        F.col("student_id").alias("one_id"), F.explode(F.array_compact(identities)).alias("identity")
+        F.col("student_id").alias("one_id"),
+        F.explode(F.array_compact(identities)).alias("identity"),
+    )
+    lowest = holders.groupBy("identity").agg(
+        F.min("one_id").alias("other_id"), F.count("*").alias("n")
     )
-    lowest = holders.groupBy("identity").agg(F.min("one_id").alias("other_id"), F.count("*").alias("n"))
     joined = balanced_join(holders, lowest.where("n > 1"), ["identity"])
     return joined.select("one_id", "other_id")
 
@@ -151,7 +159,9 @@ def _linked_sets(sets: DataFrame, min_similarity: float, *on: str) -> DataFrame:
     """Each similar pair of sets once. The second has `other_` for `one_` in its column names."""
     renamed = {name: name.replace("one_", "other_", 1) for name in sets.columns}
     ordered = F.expr("one_id < other_id")
-    return similar_pairs(sets, sets.withColumnsRenamed(renamed), min_similarity, on=on, where=ordered)
+    return similar_pairs(
+        sets, sets.withColumnsRenamed(renamed), min_similarity, on=on, where=ordered
+    )
 
 
 def opportunity_families(opportunities: DataFrame, min_similarity: float = 0.8) -> DataFrame:

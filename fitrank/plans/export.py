@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitrank.functions.json_text import json_list
@@ -31,10 +31,13 @@ CELL_READERS = {
 CHECKED_CELLS = {**CELL_READERS, "gpa": grade}
 
 
+def _cleaned_cells() -> list[Column]:
+    return [CELL_READERS.get(name, null_if_empty)(name).alias(name) for name in PAYLOAD]
+
+
 def clean_export(export: DataFrame) -> DataFrame:
     """One typed profile per export row that has a usable id. A bad cell becomes null alone."""
-    cells = [CELL_READERS.get(name, null_if_empty)(name).alias(name) for name in PAYLOAD]
-    profiles = export.select("line_no", *cells).withColumnRenamed("id", "student_id")
+    profiles = export.select("line_no", *_cleaned_cells()).withColumnRenamed("id", "student_id")
     return profiles.where("student_id IS NOT NULL")
 
 
@@ -77,35 +80,37 @@ def field_quality(export: DataFrame, bad: DataFrame) -> DataFrame:
     )
 
 
-def in_batches(rows: DataFrame, batch_size: int) -> tuple[DataFrame, int]:
-    """Add `position` and `batch_no`, both from 1, in order of id and line; and count the rows."""
-    placed, count = numbered(rows, ["student_id", "line_no"], "position")
+def in_batches(export: DataFrame, mark: Mark, batch_size: int) -> tuple[DataFrame, int]:
+    """The export's rows beyond the mark, and their number.
+
+    They get a `student_id`, and in order of that and their line a `position` and a `batch_no`.
+    """
+    unsent = export.withColumn("student_id", CELL_READERS["id"]("id")).where(mark.is_unsent())
+    placed, count = numbered(unsent, ["student_id", "line_no"], "position")
     return placed.withColumn("batch_no", F.expr(f"(position - 1) div {batch_size} + 1")), count
 
 
-def as_messages(profiles: DataFrame) -> DataFrame:
-    """Each cleaned profile as a key and a JSON object under the export's column names."""
-    fields = [F.col("student_id" if name == "id" else name).alias(name) for name in PAYLOAD]
+def as_messages(batched: DataFrame) -> DataFrame:
+    """Replace the cells by a key, and a JSON object of the cleaned cells under their own names."""
     options = {"ignoreNullFields": "true", "dateFormat": "yyyy-MM-dd"}
-    return profiles.select(
-        "student_id",
-        "line_no",
-        F.col("student_id").cast("string").alias("msg_key"),
-        F.to_json(F.struct(*fields), options).alias("msg_value"),
-    )
+    message = {
+        "msg_key": F.col("student_id").cast("string"),
+        "msg_value": F.to_json(F.struct(*_cleaned_cells()), options),
+    }
+    return batched.withColumns(message).drop(*PAYLOAD)
 
 
 def with_mark_after(batched: DataFrame) -> DataFrame:
     """Add the mark that each row's batch saves: the batch's greatest id."""
-    return batched.withColumn("mark_after", F.max("student_id").over(Window.partitionBy("batch_no")))
+    greatest = F.max("student_id").over(Window.partitionBy("batch_no"))
+    return batched.withColumn("mark_after", greatest)
 
 
 def batch_marks(
     export: DataFrame, batch_size: int = BATCH_SIZE, pause_seconds: int = PAUSE_SECONDS
 ) -> DataFrame:
     """The batches of a full republish, each with its id range and its earliest start."""
-    ids = clean_export(export).where(Mark().is_unsent()).select("student_id", "line_no")
-    batched, _ = in_batches(ids, batch_size)
+    batched, _ = in_batches(export.select("id", "line_no"), Mark(), batch_size)
     batches = batched.groupBy("batch_no").agg(
         F.count("*").alias("row_count"),
         F.size(F.collect_set("student_id")).cast("bigint").alias("distinct_ids"),

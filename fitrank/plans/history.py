@@ -51,16 +51,16 @@ def shortlists_as_of_posting(
     )
     versions = materialize(matchable(periods, "profile_offset", "valid_from", "valid_to", "hour"))
     census = Census(versions, always="valid_from IS NULL AND valid_to IS NULL")
-    index = NearestSets(versions, census, "student_id", rules.candidate_limit)
+    current = "coalesce(valid_from <= posted_at, true) AND coalesce(posted_at < valid_to, true)"
+    index = NearestSets(
+        versions, census, "student_id", rules.candidate_limit, on=["hour"], where=current
+    )
     timed = prepare(opportunities, rules).withColumn("ask_id", digest("ask_id", "posted_at"))
     prepared = materialize(timed)
     asks = distinct_asks(prepared, "posted_at").withColumn(
         "hour", F.explode(F.array(hour_start("posted_at").cast("string"), any_hour))
     )
-    current = F.expr(
-        "coalesce(valid_from <= posted_at, true) AND coalesce(posted_at < valid_to, true)"
-    )
-    candidates = index.nearest(asks, "ask_id", on=["hour"], where=current)
+    candidates = index.nearest(asks, "ask_id")
     columns = [*SHORTLIST_ENTRY, "profile_offset"]
     best = rules.shortlisted(rules.scored(candidates)).select("ask_id", *columns)
     answered = with_answer(prepared.select("ask_id", "opportunity_id"), best, "inner")

@@ -38,8 +38,11 @@ def predict_majors(students: DataFrame) -> DataFrame:
     counts for much and a skill that all majors have for little.
     """
     features = as_set(F.concat(list_tokens("skill", "skills"), list_tokens("course", "courses")))
-    labelled = students.select("student_id", normalized("major").alias("known_major"), features.alias("features"))
-    labelled = materialize(labelled.withColumn("held_out", F.isnotnull("known_major") & _held_out()))
+    labelled = materialize(
+        students.withColumns({"known_major": normalized("major"), "features": features})
+        .withColumn("held_out", F.isnotnull("known_major") & _held_out())
+        .select("student_id", "known_major", "features", "held_out")
+    )
     training = labelled.where("known_major IS NOT NULL AND NOT held_out").selectExpr(
         "known_major AS label", "features"
     )
@@ -129,11 +132,13 @@ def _peer_groups() -> Column:
 
 
 def cluster_students(students: DataFrame, clusters: int = 20, seed: int = 42) -> DataFrame:
-    """Segment the students by k-means over their hashed tokens. Equal sets are one weighted point."""
+    """Segment the students by k-means over hashed tokens. Equal sets are one weighted point."""
     members = materialize(
         matchable(students).select("student_id", "tokens", digest("tokens").alias("set_id"))
     )
-    sets, seen = materialize_observing(members.groupBy("set_id", "tokens").count(), sets=F.count("*"))
+    sets, seen = materialize_observing(
+        members.groupBy("set_id", "tokens").count(), sets=F.count("*")
+    )
     if seen["sets"] == 0:
         return members.selectExpr("student_id", "0 AS cluster_id", "0L AS cluster_size")
     # The first centres are drawn by position, so the layout must follow from the data alone.

@@ -76,6 +76,9 @@ class Matcher:
         return NearestSets(self.profiles, self.census, "student_id", limit, self.hashing)
 
     def prepare(self, requirements: DataFrame) -> DataFrame:
+        """The requirements with their asks, computed once. Prepared ones stay as they are."""
+        if "ask_id" in requirements.columns:
+            return requirements
         return materialize(prepare(requirements, self.rules))
 
     def candidates(self, asks: DataFrame) -> DataFrame:
@@ -215,8 +218,11 @@ def opportunities_for_students(matcher: Matcher, opportunities: DataFrame) -> Da
             "student_id", "first_ids", "copies", "shared", "union_size", "total_tokens", *SCORES
         )
     )
-    posts = pairs.withColumn("opportunity_id", F.explode("first_ids"))
     order = matcher.rules.best_first("opportunity_id")
+    # Likewise an ask can be on a list only if its first post is, so asks are ranked before posts.
+    asks = pairs.withColumn("opportunity_id", F.get("first_ids", 0))
+    best_asks = top_k(asks, ["student_id"], order, size)
+    posts = best_asks.withColumn("opportunity_id", F.explode("first_ids"))
     best = top_k(posts, ["student_id"], order, size, "match_rank")
     counts = pairs.groupBy("student_id").agg(F.sum("copies").alias("eligible_count"))
     return best.join(counts, "student_id").select(

@@ -57,9 +57,10 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
 
 def latest_profiles(profiles: DataFrame) -> DataFrame:
-    """Each student's message with the highest offset as a row for the store, and `message_count`."""
+    """Each student's fields from the message with their `last_offset`, and `message_count`."""
+    fields = F.struct(*[name for name in STORED_FIELDS if name in profiles.columns])
     latest = profiles.groupBy("student_id").agg(
-        F.max_by(stored_fields(), "msg_offset").alias("profile"),
+        F.max_by(fields, "msg_offset").alias("profile"),
         F.max("msg_offset").alias("last_offset"),
         F.count("*").alias("message_count"),
     )

@@ -48,7 +48,8 @@ def vocabulary(students: DataFrame) -> DataFrame:
         )
     )
     holders = _holders(students).groupBy("token").agg(F.count("*").alias("student_count"))
-    slotted = with_slots(holders.join(spellings, "token").withColumn("alone", F.array("token")), "alone")
+    tokens = holders.join(spellings, "token").withColumn("alone", F.array("token"))
+    slotted = with_slots(tokens, "alone")
     return slotted.withColumn("slot", F.get("slots", 0)).select(
         "token",
         token_kind("token").alias("kind"),
@@ -115,7 +116,7 @@ def major_summary(students: DataFrame, top_skills: int = 5) -> DataFrame:
 
 
 def minimum_percentiles(students: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """GPA and hours percentiles per major, from mergeable sketches accurate to 0.01% of the rank."""
+    """GPA and hours percentiles per major, from sketches accurate to 0.01% of the rank."""
     measures = students.select(
         major_key(),
         grade("gpa").alias("gpa"),

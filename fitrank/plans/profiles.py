@@ -11,8 +11,9 @@ from fitrank.schemas import STORED_FIELDS
 
 FEATURE_SLOTS = 1 << 18
 
-# The stored fields that decide a match.
-MATCHED_FIELDS = ("gpa", "major", "skills", "courses", "studying_hours", "training")
+# The stored fields that give tokens, and all that decide a match.
+TOKEN_FIELDS = ("skills", "courses", "major", "training")
+MATCHED_FIELDS = (*TOKEN_FIELDS, "gpa", "studying_hours")
 
 
 def stored_fields() -> Column:

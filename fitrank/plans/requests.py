@@ -117,7 +117,7 @@ def resolve_uploads(uploads: DataFrame, endings: Collection[str] = DEFAULT_ENDIN
 def from_both_channels(
     requests: DataFrame, uploads: DataFrame, endings: Collection[str] = DEFAULT_ENDINGS
 ) -> DataFrame:
-    """JSON requests and uploads as one table of requirements, keyed by `channel` and `source_id`."""
+    """JSON requests and uploads as one table, keyed by `channel` and `source_id`."""
     common = ["received_at", "status", *REQUIREMENT]
     posted = parse_json_requests(requests).selectExpr(
         "'json_request' AS channel", "request_id AS source_id", *common

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitrank.jobs.load import merge_backlog
 from fitrank.jobs.signatures import save_index
+from fitrank.jobs.validate import check_export
 from fitrank.plans import export, messages, profiles
 from fitrank.queries.dataset import Dataset
 from fitrank.sources.folders import write_parquet
@@ -17,9 +18,7 @@ def clean_profile_export(spark: SparkSession, folder: str) -> DataFrame:
 def export_field_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, bad and good cells per export column. The bad ones are set aside for repair."""
     data = Dataset(spark, folder)
-    cells = data.export()
-    quarantined = write_parquet(export.bad_cells(cells), data.work("bad_cells"))
-    return export.field_quality(cells, quarantined)
+    return check_export(data.export(), data.work("output"))
 
 
 def publish_batch_marks(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Reading requirements from opportunities, JSON bodies, forms and documents."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fitrank.jobs.validate import check_requests, check_uploads
 from fitrank.plans import asks, documents, requests
 from fitrank.plans.duplicates import repeated_requirements
 from fitrank.plans.scoring import MatchRules
 from fitrank.queries.dataset import Dataset
 from fitrank.sources.folders import write_parquet
-from fitrank.workspace import materialize
 
 
 def opportunity_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,11 +24,9 @@ def opportunity_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_json_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON bodies as typed, validated requirements. Rejected ones are also written with an error."""
+    """JSON bodies as typed, validated requirements. Rejected ones are also set aside."""
     data = Dataset(spark, folder)
-    parsed = materialize(requests.parse_json_requests(data.requests().drop("received_at")))
-    requests.rejected(parsed, "request_id").write.parquet(data.work("rejected"))
-    return parsed
+    return check_requests(data.requests(), data.work("output"))
 
 
 def parse_form_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +77,7 @@ def resolve_upload_requests(spark: SparkSession, folder: str) -> DataFrame:
     Accepted and rejected uploads are also written to a table each.
     """
     data = Dataset(spark, folder)
-    resolved = materialize(requests.resolve_uploads(data.uploads()).drop("received_at", "file_name"))
-    resolved.where(F.col("status") == "ok").write.parquet(data.work("accepted"))
-    requests.rejected(resolved, "upload_id", "origin").write.parquet(data.work("rejected"))
-    return resolved
+    return check_uploads(data.uploads(), data.work("output")).drop("file_name")
 
 
 def repeated_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,7 +89,6 @@ def stream_live_shortlists(spark: SparkSession, folder: str) -> DataFrame:
     """The shortlists that are kept current while profiles and opportunities stream in."""
     data = Dataset(spark, folder)
     table = data.work("shortlists")
-    matching.keep_shortlists_current(
-        data.topic(), data.path("opportunities"), data.writable_store(), table, data.work("progress")
-    ).awaitTermination()
+    inputs = data.topic(), data.path("opportunities"), data.writable_store()
+    matching.keep_shortlists_current(*inputs, table, data.work("progress")).awaitTermination()
     return matching.live_shortlists(spark, table)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitrank.functions.values import whole_number
 from fitrank.operators.columns import spread
-from fitrank.operators.ordered import numbered
+from fitrank.operators.ordered import numbered_by_part
 from fitrank.schemas import PAYLOAD, ddl
 from fitrank.sources.folders import Folder
 
@@ -31,8 +31,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     if "line_no" in records.columns:
         records = spread(records)
     else:
-        placed = records.withColumn("_record", F.monotonically_increasing_id())
-        records, _ = numbered(placed, ["_file", "_record"], "line_no")
+        records, _ = numbered_by_part(records, "_file", "line_no")
     return records.selectExpr(
         *[
             f"CAST({name if name in records.columns else 'NULL'} AS {kind}) AS {name}"

@@ -10,7 +10,7 @@ from fitrank.schemas import Columns, ddl
 
 
 class Folder:
-    """A folder whose entries appear whole or not at all, by being written first and then renamed."""
+    """A folder whose entries appear whole or not at all, by being written and then renamed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")

@@ -45,6 +45,10 @@ class MongoStore:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark, self.uri = spark, uri
 
+    def has(self, tag: str) -> bool:
+        """Tags are not kept. A replayed batch replaces its documents by equal ones."""
+        return False
+
     def upsert(self, rows: DataFrame, tag: str | None = None) -> bool:
         documents = rows.select(F.col("student_id").alias("_id"), *STORED_FIELDS)
         documents.write.format("mongodb").mode("append").options(

@@ -48,6 +48,10 @@ class Table:
         """The current rows, or the rows as they stood before the write with the tag `before`."""
         return self._scan(self._live(before)).drop("commit")
 
+    def written(self, tag: str) -> DataFrame:
+        """The rows of the write with this tag."""
+        return self._scan([commit for commit in self.commits() if commit.tag == tag]).drop("commit")
+
     def commits(self) -> list[Commit]:
         names = self.folder.names("commit=*")
         return [Commit(*name.removeprefix("commit=").split("-", 2)) for name in names]

@@ -35,7 +35,7 @@ class FolderTopic:
         self._last_sent: int | None = None
 
     def create(self) -> None:
-        """Publishers call this. A consumer fails on a missing topic, as its path may be mistyped."""
+        """Publishers call this. A consumer fails on a missing topic, which may be mistyped."""
         self.folder.create()
 
     def read(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """Running a function on each batch of a stream so that a replayed batch does no harm."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -54,7 +54,7 @@ def for_each_update(
         return start(aggregate.writeStream.outputMode("update").foreachBatch(run), progress, every)
 
 
-def first_arrivals(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
     """For `for_each_update`: each key's least row by `columns`, in the batch that first brings it.
 
     `dropDuplicates` would keep any one of a batch's copies, and send all copies to one task. An

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,6 @@ from fitrank.sources.store import Store
 from fitrank.sources.tables import KeyedTable, Table
 from fitrank.sources.topic import Topic
 from fitrank.streaming.batches import Batch, first_arrivals, for_each_batch, for_each_update, start
-from fitrank.workspace import materialize_observing
 
 log = logging.getLogger(__name__)
 
@@ -50,18 +49,15 @@ def ingest_profiles(
     return for_each_batch(topic.stream(progress, begin), handle, progress, every)
 
 
-def apply_batch(messages: DataFrame, batch: Batch, store: Store) -> DataFrame | None:
-    """Write each student's last valid message, and return those rows; None if there are none."""
-    latest, seen = materialize_observing(
-        latest_profiles(parse_messages(messages)),
-        students=F.count("*"),
-        messages=F.sum("message_count"),
-    )
-    log.info("Batch %d: %d rows for %d students", batch.id, seen["messages"] or 0, seen["students"])
-    if seen["students"] == 0:
-        return None
-    store.upsert(latest, batch.tag)
-    return latest
+def apply_batch(messages: DataFrame, batch: Batch, store: Store) -> None:
+    """Write each student's last valid message. A batch without any leaves the store untouched."""
+    if store.has(batch.tag):
+        log.info("Batch %d: already stored", batch.id)
+        return
+    seen = Observation()
+    latest = latest_profiles(parse_messages(messages))
+    store.upsert(latest.observe(seen, F.sum("message_count").alias("rows")), batch.tag)
+    log.info("Batch %d: %d rows", batch.id, seen.get["rows"] or 0)
 
 
 def append_typed_messages(
@@ -86,7 +82,9 @@ def keep_dead_letters(
         .groupBy("msg_offset", "sent_at", "msg_key", "reason")
         .agg(F.count("*").alias("deliveries"))
     )
-    return for_each_update(letters, lambda batch: table.upsert(batch.rows, batch.tag), progress, every)
+    return for_each_update(
+        letters, lambda batch: table.upsert(batch.rows, batch.tag), progress, every
+    )
 
 
 def first_copy_table(spark: SparkSession, path: str) -> Table:
@@ -102,5 +100,7 @@ def drop_resends(
     """
     table = first_copy_table(topic.spark, output)
     valid = with_profile(topic.stream(progress), ["updated_at"]).where("student_id IS NOT NULL")
-    firsts = first_arrivals(valid.withColumn("payload", digest("msg_value")), "payload", list(FIRST_COPY))
-    return for_each_update(firsts, lambda batch: table.append(batch.rows, batch.tag), progress, every)
+    firsts = first_arrivals(valid.withColumn("payload", digest("msg_value")), "payload", FIRST_COPY)
+    return for_each_update(
+        firsts, lambda batch: table.append(batch.rows, batch.tag), progress, every
+    )

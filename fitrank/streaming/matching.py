@@ -12,7 +12,7 @@ from fitrank.plans.alerts import PAIR, AlertFinder
 from fitrank.plans.asks import distinct_asks, prepare, with_answer
 from fitrank.plans.documents import DEFAULT_ENDINGS
 from fitrank.plans.matching import Matcher, entries
-from fitrank.plans.profiles import MATCHED_FIELDS, distinct_sets
+from fitrank.plans.profiles import distinct_sets
 from fitrank.plans.requests import from_both_channels, rejected
 from fitrank.plans.scoring import MatchRules
 from fitrank.schemas import JSON_REQUEST, MESSAGE, OPPORTUNITY, SHORTLIST_ENTRY, UPLOAD, ddl
@@ -75,10 +75,15 @@ def answer_requests(
     def handle(batch: Batch) -> None:
         if answers.has(batch.tag):
             return
-        answered = matcher.shortlists(batch.rows)
-        errors.append(rejected(answered, *REQUEST_KEY), batch.tag)
-        summary = ["shortlist.student_id AS student_ids", "get(shortlist, 0).final_score AS best_score"]
-        answers.append(answered.selectExpr(*REQUEST_KEY, "status", *summary), batch.tag)
+        prepared = matcher.prepare(batch.rows)
+        errors.append(rejected(prepared, *REQUEST_KEY), batch.tag)
+        answered = matcher.shortlists(prepared).selectExpr(
+            *REQUEST_KEY,
+            "status",
+            "shortlist.student_id AS student_ids",
+            "get(shortlist, 0).final_score AS best_score",
+        )
+        answers.append(answered, batch.tag)
 
     return for_each_batch(arriving, handle, progress, every)
 
@@ -102,7 +107,8 @@ def alert_on_profiles(
 
     def handle(batch: Batch) -> None:
         if not alerts.has(batch.tag):
-            alerts.append(finder.first_fits(batch.rows).join(alerts.read(), PAIR, "anti"), batch.tag)
+            fits = finder.first_fits(batch.rows)
+            alerts.append(fits.join(alerts.read(), PAIR, "anti"), batch.tag)
 
     return for_each_batch(topic.stream(progress), handle, progress, every)
 
@@ -143,22 +149,30 @@ def keep_shortlists_current(
     def handle(batch: Batch) -> None:
         if shortlists.has(batch.tag):
             return
-        changed = apply_batch(batch.rows.where("msg_offset IS NOT NULL").select(*MESSAGE), batch, store)
+        apply_batch(batch.rows.where("msg_offset IS NOT NULL").select(*MESSAGE), batch, store)
         new = batch.rows.where("opportunity_id IS NOT NULL").select(*OPPORTUNITY)
-        due = materialize(first_per_key(new, ["opportunity_id"], [F.desc("posted_at")]))
-        posted.upsert(due, batch.tag)
-        earlier = posted.read(before=batch.tag).join(due, "opportunity_id", "left_anti")
-        if changed is not None and not earlier.isEmpty():
-            replaced = store.read(before=batch.tag).join(changed, "student_id", "left_semi")
-            profiles = replaced.select(*MATCHED_FIELDS).union(changed.select(*MATCHED_FIELDS))
-            due = due.unionByName(_within_reach(earlier, profiles, rules))
-        refreshed = Matcher(store.students(), rules).shortlists(due)
-        listed = F.transform("shortlist", lambda entry: F.struct(*[entry[f] for f in SHORTLIST_ENTRY]))
-        shortlists.upsert(refreshed.select("opportunity_id", listed.alias("shortlist")), batch.tag)
+        posted.upsert(first_per_key(new, ["opportunity_id"], [F.desc("posted_at")]), batch.tag)
+        due = _outdated(posted, store, batch.tag, rules)
+        if not due.isEmpty():
+            refreshed = Matcher(store.students(), rules).shortlists(due)
+            listed = F.transform("shortlist", lambda item: item.dropFields("shared", "union_size"))
+            shortlists.upsert(refreshed.withColumn("shortlist", listed), batch.tag)
 
     return for_each_batch(arriving, handle, progress, every)
 
 
+def _outdated(posted: KeyedTable, store: ParquetStore, tag: str, rules: MatchRules) -> DataFrame:
+    """The opportunities whose shortlist the batch with this tag may have changed."""
+    new, earlier = posted.written(tag), posted.read(before=tag)
+    if not store.has(tag) or earlier.isEmpty():
+        return new
+    changed = store.written(tag)
+    replaced = store.read(before=tag).join(changed, "student_id", "semi")
+    standing = earlier.join(new, "opportunity_id", "anti")
+    touched = _within_reach(standing, changed.unionByName(replaced), rules)
+    return materialize(new.unionByName(touched))
+
+
 def _within_reach(opportunities: DataFrame, profiles: DataFrame, rules: MatchRules) -> DataFrame:
     """The opportunities for which one of the profiles is similar enough to be a candidate."""
     prepared = materialize(prepare(opportunities, rules))

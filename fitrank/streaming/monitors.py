@@ -10,7 +10,7 @@ from fitrank.functions.values import hour_start
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.ordered import max_before, with_running
 from fitrank.plans.messages import each_offset_once, latest_profiles, parse_messages, with_profile
-from fitrank.plans.profiles import with_tokens
+from fitrank.plans.profiles import TOKEN_FIELDS, with_tokens
 from fitrank.sources.tables import KeyedTable, Table
 from fitrank.sources.topic import Topic
 from fitrank.streaming.batches import Batch, first_arrivals, for_each_batch, for_each_update
@@ -43,6 +43,7 @@ NEWEST_SEEN = {"student_id": "bigint", "newest": "date", "last_offset": "bigint"
 
 TOKEN_COUNTS = ("students_before", "students_now", "gained", "lost")
 
+# `at_start` is null until a student's first message.
 HELD_TOKENS = {
     "student_id": "bigint",
     "at_start": "array<string>",
@@ -96,7 +97,9 @@ def track_hourly_traffic(
     """Keep a row per hour of sending up to date. There is no watermark: no message is too late."""
     hourly = hourly_table(topic.spark, output)
     senders = Table(topic.spark, f"{progress}/senders", SENDER_HOUR)
-    messages = with_profile(topic.stream(progress), ()).withColumn("hour_start", hour_start("sent_at"))
+    messages = with_profile(topic.stream(progress), ()).withColumn(
+        "hour_start", hour_start("sent_at")
+    )
 
     def handle(batch: Batch) -> None:
         added = batch.rows.groupBy("hour_start", "student_id").agg(F.count("*").alias("messages"))
@@ -136,7 +139,8 @@ def flag_stale_updates(
     """
     stale = stale_table(topic.spark, output)
     seen = KeyedTable(topic.spark, f"{progress}/newest", NEWEST_SEEN, "student_id")
-    seen.replace(students.selectExpr("student_id", "updated_at AS newest", "NULL AS last_offset"), INITIAL)
+    initial = students.selectExpr("student_id", "updated_at AS newest", "NULL AS last_offset")
+    seen.replace(initial, INITIAL)
 
     def handle(batch: Batch) -> None:
         messages = materialize(each_offset_once(parse_messages(batch.rows, ["updated_at"])))
@@ -179,24 +183,24 @@ def track_token_supply(
     counts = _token_table(topic.spark, output)
     held = KeyedTable(topic.spark, f"{progress}/held", HELD_TOKENS, "student_id")
     initial = with_tokens(students).selectExpr(
-        "student_id", "tokens AS at_start", "tokens AS now", "NULL AS last_offset"
+        "student_id", "NULL AS at_start", "tokens AS now", "NULL AS last_offset"
     )
     held.replace(initial, INITIAL)
-    holders = held.read().select(F.explode("at_start").alias("token")).groupBy("token").count()
-    counts.replace(
-        holders.selectExpr("token", "count AS students_before", "count AS students_now", "0 AS gained", "0 AS lost"),
-        INITIAL,
-    )
+    holders = held.written(INITIAL).select(F.explode("now").alias("token")).groupBy("token").count()
+    unmoved = ["count AS students_before", "count AS students_now", "0 AS gained", "0 AS lost"]
+    counts.replace(holders.selectExpr("token", *unmoved), INITIAL)
 
     def handle(batch: Batch) -> None:
-        latest = latest_profiles(parse_messages(batch.rows))
-        before = held.read(before=batch.tag).withColumnsRenamed({"now": "old", "last_offset": "old_offset"})
+        latest = latest_profiles(parse_messages(batch.rows, TOKEN_FIELDS))
+        before = held.read(before=batch.tag).selectExpr(
+            "student_id", "at_start", "now AS old", "last_offset AS old_offset"
+        )
         changed = materialize(
             latest.join(before, "student_id", "left")
             .where("coalesce(last_offset > old_offset, true)")
             .select(
                 "student_id",
-                or_empty_list("at_start").alias("at_start"),
+                or_empty_list(F.coalesce("at_start", "old")).alias("at_start"),
                 or_empty_list("old").alias("old"),
                 token_set().alias("now"),
                 "last_offset",

@@ -28,8 +28,8 @@ class Pair(NamedTuple):
 
     def merit(self, weight=70):
         """Sorts the best first."""
-        similarity = Fraction(self.shared, self.union)
-        return -weight * similarity - (100 - weight) * Fraction(self.shared, self.total), -similarity
+        similarity, ratio = Fraction(self.shared, self.union), Fraction(self.shared, self.total)
+        return -weight * similarity - (100 - weight) * ratio, -similarity
 
 
 def least_similarity(wish):
@@ -75,14 +75,17 @@ class Pool:
         return [
             pair
             for pair in pairs
-            if 2 * pair.shared >= pair.total and self.has_gpa(wish, pair) and self.has_hours(wish, pair)
+            if 2 * pair.shared >= pair.total
+            and self.has_gpa(wish, pair)
+            and self.has_hours(wish, pair)
         ]
 
     def eligible(self, wish, minimum=None):
         return self.passing(wish, self.similar(wish, minimum))
 
     def best(self, wish, pairs, weight=70):
-        return sorted(self.passing(wish, pairs), key=lambda pair: (pair.merit(weight), pair.student))[:10]
+        passing = self.passing(wish, pairs)
+        return sorted(passing, key=lambda pair: (pair.merit(weight), pair.student))[:10]
 
     def shortlist(self, wish, weight=70):
         return self.best(wish, self.similar(wish)[:500], weight)
@@ -158,8 +161,11 @@ class Matches(Tables):
 
     def match_responses(self):
         for key, rank, pair in listed(self.lists):
-            name, *texts, gpa, skills, courses, training, hours = self.loaded(self.students[pair.student])
-            lists = [[item for item in items or [] if item is not None] for items in (skills, courses)]
+            row = self.students[pair.student]
+            name, *texts, gpa, skills, courses, training, hours = self.loaded(row)
+            lists = [
+                [item for item in items or [] if item is not None] for items in (skills, courses)
+            ]
             texts = [text or "" for text in texts]
             yield key, rank, name, *texts, gpa or 0.0, *lists, training, hours, pair.similarity
 
@@ -171,7 +177,9 @@ class Matches(Tables):
                 row = self.students[pair.student]
                 tenths = math.floor(Fraction(1000 * pair.shared, pair.union) + Fraction(1, 2))
                 texts = f"{rank}. {row['full_name'] or ''}", row["email"] or "", row["major"] or "-"
-                numbers = ["-" if n is None else str(n) for n in pick(row, "training", "studying_hours")]
+                numbers = [
+                    "-" if n is None else str(n) for n in pick(row, "training", "studying_hours")
+                ]
                 gpa = self.pool.gpas[pair.student] or 0.0
                 yield key, rank, len(pairs), *texts, gpa, *numbers, f"{tenths / 10:.1f}%"
 
@@ -181,7 +189,9 @@ class Matches(Tables):
             asked = set(values.tokens(wish))
             own = self.pool.gpas[pair.student], self.students[pair.student]["studying_hours"]
             minima = pick(wish, "min_gpa", "studying_hours")
-            margins = [None if least is None else value - least for value, least in zip(own, minima)]
+            margins = [
+                None if least is None else value - least for value, least in zip(own, minima)
+            ]
             parts = map(sorted, (asked & held, asked - held, held - asked))
             yield key, pair.student, rank, pair.similarity, *parts, *margins
 
@@ -226,7 +236,9 @@ class Matches(Tables):
 
     def stable_placement(self):
         filled, placed = set(), set()
-        in_order = sorted(listed(self.lists), key=lambda item: (item[2].merit(), item[0], item[2].student))
+        in_order = sorted(
+            listed(self.lists), key=lambda item: (item[2].merit(), item[0], item[2].student)
+        )
         for key, rank, pair in in_order:
             if key not in filled and pair.student not in placed:
                 filled.add(key)

@@ -77,7 +77,9 @@ class Reports(Matches):
         gains = defaultdict(Counter)
         for key, wish in self.opportunities.items():
             now = {pair.student for pair in self.eligible[key]}
-            asked = {token for token in values.tokens(wish) if token.startswith(("skill:", "course:"))}
+            asked = {
+                token for token in values.tokens(wish) if token.startswith(("skill:", "course:"))
+            }
             sharing = self.pool.similar(wish, least_similarity(wish) / 2)
             improved = [pair._replace(shared=pair.shared + 1) for pair in sharing]
             for pair in self.pool.passing(wish, improved):
@@ -90,7 +92,9 @@ class Reports(Matches):
     def similarity_threshold_sweep(self):
         lowest = [self.pool.eligible(wish, 0.3) for wish in self.opportunities.values()]
         for pct in range(30, 101, 10):
-            lists = [[p.student for p in pairs if 100 * p.shared >= pct * p.union] for pairs in lowest]
+            lists = [
+                [p.student for p in pairs if 100 * p.shared >= pct * p.union] for pairs in lowest
+            ]
             sizes = [len(students) for students in lists]
             reached = len(set().union(*lists))
             yield pct, sum(sizes), sum(n > 0 for n in sizes), sum(n >= 10 for n in sizes), reached
@@ -114,7 +118,8 @@ class Reports(Matches):
     def request_outcomes_daily(self):
         days = grouped(self.answers, lambda key: (self.channels[key]["received_at"].date(), key[0]))
         for day, keys in days.items():
-            for status, alike in grouped(map(self.answers.get, keys), lambda answer: answer[0]).items():
+            by_status = grouped(map(self.answers.get, keys), lambda answer: answer[0])
+            for status, alike in by_status.items():
                 returned = sum(len(pairs) for _, pairs in alike)
                 yield *day, status, len(alike), returned, len(alike) / len(keys)
 
@@ -126,11 +131,14 @@ class Reports(Matches):
         crowding = Counter(map(values.slot, spelled))
         for token, texts in spelled.items():
             slot, holders = values.slot(token), len(self.pool.holders[token])
-            yield token, token.split(":")[0], holders, len(texts), *commonest(texts, 1), slot, crowding[slot]
+            spellings = len(texts), *commonest(texts, 1)
+            yield token, token.split(":")[0], holders, *spellings, slot, crowding[slot]
 
     def token_supply_demand(self):
         supply = Counter(token for tokens in self.pool.sets.values() for token in tokens)
-        demand = Counter(token for row in self.opportunities.values() for token in set(values.tokens(row)))
+        demand = Counter(
+            token for row in self.opportunities.values() for token in set(values.tokens(row))
+        )
         for kind, tokens in grouped({*supply, *demand}, lambda token: token.split(":")[0]).items():
             ratio = {token: supply[token] / demand[token] for token in tokens if demand[token]}
             scarcest = sorted(ratio, key=lambda token: (ratio[token], -demand[token], token))
@@ -153,7 +161,8 @@ class Reports(Matches):
 
     def major_summary(self):
         for major, (keys, gpas, hours) in self.measures.items():
-            gaps = len(keys) - len(gpas), len(keys) - len(hours), sum(not self.skills(k) for k in keys)
+            skilled = list(filter(self.skills, keys))
+            gaps = [len(keys) - len(known) for known in (gpas, hours, skilled)]
             means = [fmean(known) if known else None for known in (gpas, hours)]
             held = Counter(skill for key in keys for skill in self.skills(key))
             yield major, len(keys), *gaps, *means, commonest(held, 5)
@@ -166,7 +175,9 @@ class Reports(Matches):
             if len(found) > 1:
                 yield found, len(found), len(holders), len(holders) / len(self.students)
             if len(found) < 4:
-                later = [(s, key) for key in holders for s in skills[key] if not found or s > found[-1]]
+                later = [
+                    (s, key) for key in holders for s in skills[key] if not found or s > found[-1]
+                ]
                 for skill, having in grouped(later, lambda item: item[0]).items():
                     if frequent(having):
                         yield from grow([*found, skill], [key for _, key in having])
@@ -190,7 +201,9 @@ class Reports(Matches):
                 if jaccard(self.pool.sets[one], self.pool.sets[other]) >= 0.7
             ]
         for group in groups_of(self.students, links):
-            keep = max(group, key=lambda key: (self.students[key]["updated_at"] or datetime.date.min, key))
+            keep = max(
+                group, key=lambda key: (self.students[key]["updated_at"] or datetime.date.min, key)
+            )
             yield from ((key, group[0], len(group), keep) for key in group)
 
     def opportunity_families(self):

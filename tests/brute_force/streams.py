@@ -36,7 +36,9 @@ class Streams(Matches):
     def stream_hourly_traffic(self):
         senders = {row["msg_offset"]: row["student_id"] for row in self.valid}
         sent_at = {row["msg_offset"]: row["sent_at"] for row in self.messages}
-        hours = grouped(sent_at, lambda key: sent_at[key].replace(minute=0, second=0, microsecond=0))
+        hours = grouped(
+            sent_at, lambda key: sent_at[key].replace(minute=0, second=0, microsecond=0)
+        )
         for hour, offsets in hours.items():
             counts = Counter(senders[offset] for offset in offsets if offset in senders)
             top = next(iter(commonest(counts, 1)), None)
@@ -44,7 +46,8 @@ class Streams(Matches):
 
     def stream_stale_updates(self):
         newest = {key: row["updated_at"] for key, row in self.students.items()}
-        for offset, key, day in (pick(row, "msg_offset", "student_id", "updated_at") for row in self.valid_once):
+        for row in self.valid_once:
+            offset, key, day = pick(row, "msg_offset", "student_id", "updated_at")
             if day and newest.get(key) and day < newest[key]:
                 yield offset, key, day, newest[key], (newest[key] - day).days
             elif day:
@@ -58,15 +61,17 @@ class Streams(Matches):
 
     def stream_request_matches(self):
         for key, (status, pairs) in self.answers.items():
-            yield *key, status, [pair.student for pair in pairs], pairs[0].scores[2] if pairs else None
+            best_score = pairs[0].scores[2] if pairs else None
+            yield *key, status, [pair.student for pair in pairs], best_score
 
     def stream_profile_alerts(self):
         pool = Pool({row["msg_offset"]: row for row in self.valid})
         for key, wish in self.opportunities.items():
             fitting = [(pool.profiles[pair.student], pair) for pair in sorted(pool.eligible(wish))]
             timely = [item for item in fitting if wish["posted_at"] <= item[0]["sent_at"]]
-            for student, ((row, pair), *_) in grouped(timely, lambda item: item[0]["student_id"]).items():
-                yield key, student, row["msg_offset"], row["sent_at"], pair.similarity, pair.scores[2]
+            for (row, pair), *_ in grouped(timely, lambda item: item[0]["student_id"]).values():
+                first = pick(row, "student_id", "msg_offset", "sent_at")
+                yield key, *first, pair.similarity, pair.scores[2]
 
     def stream_live_shortlists(self):
         return self.shortlists_among(self.final_store)

@@ -81,7 +81,9 @@ class Tables:
             ("json_request", row["request_id"]): row | values.json_request(row["body"])
             for row in self.requests
         }
-        return posted | {("upload", row["upload_id"]): row | values.resolved(row) for row in self.uploads}
+        return posted | {
+            ("upload", row["upload_id"]): row | values.resolved(row) for row in self.uploads
+        }
 
     def of_channel(self, name):
         return {key: row for (channel, key), row in self.channels.items() if channel == name}
@@ -100,7 +102,8 @@ class Tables:
         ids = [[row["id"] for row in batch] for batch in self.batches(0)]
         for number, (batch, following) in enumerate(zip(ids, [*ids[1:], [None]]), 1):
             splits = following[0] == batch[-1]
-            yield number, len(batch), len(set(batch)), batch[0], batch[-1], splits, 20 * (number - 1)
+            sizes = len(batch), len(set(batch))
+            yield number, *sizes, batch[0], batch[-1], splits, 20 * (number - 1)
 
     def export_store_reconciliation(self):
         exported = grouped(self.cleaned, lambda row: row["id"])
@@ -109,7 +112,8 @@ class Tables:
             fields = differing(stored, rows[-1]) if rows and stored else []
             state = "changed" if fields else "same"
             state = "store_only" if not rows else "export_only" if not stored else state
-            yield key, state, fields, len(rows), state in ("changed", "export_only") and key <= self.mark
+            stranded = state in ("changed", "export_only") and key <= self.mark
+            yield key, state, fields, len(rows), stranded
 
     def merge_profile_changes(self):
         for key, sent in grouped(self.valid_once, lambda row: row["student_id"]).items():

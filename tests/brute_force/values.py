@@ -20,7 +20,8 @@ def trim(text):
 
 
 def within(number, bits):
-    return number if type(number) is int and -(2 ** (bits - 1)) <= number < 2 ** (bits - 1) else None
+    bound = 2 ** (bits - 1)
+    return number if type(number) is int and -bound <= number < bound else None
 
 
 def integer(text, bits=32, fraction=False):
@@ -29,7 +30,8 @@ def integer(text, bits=32, fraction=False):
 
 
 def decimal(text):
-    return float(trim(text)) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", trim(text)) else None
+    found = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", trim(text))
+    return float(found[0]) if found else None
 
 
 def gpa(text):
@@ -171,7 +173,9 @@ def json_request(text):
     ):
         return dict.fromkeys(REQUIREMENT) | {"status": "invalid_json"}
     row = dict(zip(REQUIREMENT, map(body.get, names)))
-    row |= {"skills": tidy(row["skills"]), "courses": tidy(row["courses"]), "major": trim(row["major"])}
+    row |= {
+        "skills": tidy(row["skills"]), "courses": tidy(row["courses"]), "major": trim(row["major"])
+    }
     return row | {"status": status(row)}
 
 
@@ -196,7 +200,9 @@ def file_text(upload):
         text = content.decode("utf-8", "replace")
     elif name.lower().endswith(".docx"):
         try:
-            xml = ElementTree.fromstring(zipfile.ZipFile(io.BytesIO(content)).read("word/document.xml"))
+            xml = ElementTree.fromstring(
+                zipfile.ZipFile(io.BytesIO(content)).read("word/document.xml")
+            )
         except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
             return "unreadable", ""
         signs = {"tab": "\t", "br": "\n"}
@@ -243,7 +249,9 @@ def resolved(upload, text=None):
     row = form(upload)
     if status(row) != "no_input":
         return row | {"origin": "form", "status": status(row)}
-    document = inferred(own_text if text is None else text) | {"min_similarity": row["min_similarity"]}
+    document = inferred(own_text if text is None else text) | {
+        "min_similarity": row["min_similarity"]
+    }
     if row["min_gpa"] is not None:
         document["min_gpa"] = row["min_gpa"]
     return document | {"origin": "document", "status": status(document)}

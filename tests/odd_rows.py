@@ -32,7 +32,8 @@ FIRST = 10**13
 LARGEST, SMALLEST = 2**63 - 1, -(2**63)
 
 CROWD = ["Rowing", "Knots", "Tides", "Charts"]
-SPELLINGS = ["\tSQL\x0b", "sql", " ", None, "", "a \f\r\n b", "a_b", "a\xa0b", "ΟΔΟΣ", "İz", "É", "😀"]
+SPELLINGS = ["\tSQL\x0b", "sql", " ", None, "", "a \f\r\n b", "a_b", "a\xa0b"]
+SPELLINGS += ["ΟΔΟΣ", "İz", "É", "😀"]
 LONG_LIST = [f"craft {n}" for n in range(300)]
 
 POSTING = """Major: Boating
@@ -139,8 +140,8 @@ def messages():
 def export():
     numbers = [" 12 ", "12.7", "-0.5", "+007", "12.", ".5", "1e3", "٣", "1 2", " ", "", "120h"]
     numbers += [str(2**31), str(LARGEST), str(LARGEST + 1), "0" * 30 + "5"]
-    lists = ["['a', \"b's\"]", '["a",1,null,true,{"x":1},[1,2]]', "[]", " [ ] ", "null", '"a"', "{}"]
-    lists += ['["a"] x', '["a"],["b"]', '["a",]', '["a"', "a, b", '["a"]]', "[NaN]", " "]
+    lists = ["['a', \"b's\"]", '["a",1,null,true,{"x":1},[1,2]]', "[]", " [ ] ", "null", '"a"']
+    lists += ["{}", '["a"] x', '["a"],["b"]', '["a",]', '["a"', "a, b", '["a"]]', "[NaN]", " "]
     dates = ["3/7/2024", " 03/07/2024 10:00", "2/30/2024", "2/29/2024x", "3/7/24", "2024-03-07"]
     dates += ["13/1/2024", "0/1/2024", "1/1/0001", "10/10/1582", "003/7/2024"]
     texts = ['say "hi", \\"', "a\r\nb", "a\rb", "a\nb\n", " padded ", "#1", "\\", '"', "null", "\t"]
@@ -170,12 +171,12 @@ BODIES = [
 
 
 def uploads():
-    tabs = "<w:p><w:r><w:t>Major:</w:t><w:tab/><w:t>Boa</w:t></w:r><w:r><w:t>ting</w:t><w:br/></w:r>"
+    tabs = "<w:p><w:r><w:t>Major:</w:t><w:tab/><w:t>Boa</w:t></w:r><w:r><w:t>ting</w:t>"
     files = [
         ("a.TXT", POSTING.replace("\n", "\r\n"), {}),
         ("a.docx.txt", "\ufeff" + POSTING.replace("\n", "\r"), {"min_gpa": "4.", "major": " "}),
         ("a.docx", docx(paragraphs(*POSTING.splitlines())), {"min_similarity": ".5"}),
-        ("a.docx", docx(tabs + "</w:p><w:p/>" + paragraphs("Training-2")), {}),
+        ("a.docx", docx(tabs + "<w:br/></w:r></w:p><w:p/>" + paragraphs("Training-2")), {}),
         ("a.txt", "Skills:\n\nCourses:\n- A\n- B\n\nMajor: X\u2028Y", {}),
         ("a.txt", "Major:\nCS\nSkills: python, sql\n* x\nMinGPA-2,75", {}),
         ("a.txt", "SKILLS :\n• a\n** b\nplain\n-c\n- \n1. d\n-\xa0\nRetraining:2", {}),

@@ -24,7 +24,9 @@ def _true_subset(rows, true_rows):
     true = {row[:2]: row for row in true_rows}
     found = {tuple(row[:2]) for row in rows}
     assert_same_rows(rows, [true[key] for key in found if key in true])
-    assert all(key in found for key, row in true.items() if 1.0 in [v for v in row if type(v) is float])
+    assert all(
+        key in found for key, row in true.items() if 1.0 in [v for v in row if type(v) is float]
+    )
     return _recall(found, true)
 
 
@@ -34,7 +36,9 @@ def _reranked(rows, pairs_of, order, measures):
     for key, returned in grouped(rows, lambda row: row.opportunity_id).items():
         students = {row.student_id for row in returned}
         pairs = sorted((pair for pair in pairs_of(key) if pair.student in students), key=order)
-        expected += [(key, pair.student, rank, *measures(pair)) for rank, pair in enumerate(pairs, 1)]
+        expected += [
+            (key, pair.student, rank, *measures(pair)) for rank, pair in enumerate(pairs, 1)
+        ]
     assert_same_rows(rows, expected)
 
 
@@ -49,13 +53,17 @@ def nearest_candidates_approx(model, rows):
     similar = {key: model.pool.similar(wish, 0.2) for key, wish in model.opportunities.items()}
     _reranked(rows, similar.get, lambda p: (-p.similarity, p.student), lambda p: [p.similarity])
     assert all(row.candidate_rank <= 500 for row in rows)
-    wanted = [(key, p.student) for key, rank, p in listed(similar) if rank <= 500 and p.similarity >= 0.5]
+    wanted = [
+        (key, p.student) for key, rank, p in listed(similar) if rank <= 500 and p.similarity >= 0.5
+    ]
     return _recall([tuple(row[:2]) for row in rows], wanted)
 
 
 def similar_pairs_approx(model, rows):
     similar = {key: model.pool.similar(wish, 0.7) for key, wish in model.opportunities.items()}
-    return _true_subset(rows, [(key, p.student, p.shared, p.similarity) for key, _, p in listed(similar)])
+    return _true_subset(
+        rows, [(key, p.student, p.shared, p.similarity) for key, _, p in listed(similar)]
+    )
 
 
 def near_duplicate_profiles_approx(model, rows):
@@ -69,9 +77,11 @@ def near_duplicate_profiles_approx(model, rows):
 
 
 def hash_table_recall(model, rows):
-    true = [p.similarity for wish in model.opportunities.values() for p in model.pool.similar(wish, 0.5)]
+    true = [
+        p.similarity for wish in model.opportunities.values() for p in model.pool.similar(wish, 0.5)
+    ]
     rows = sorted(rows)
-    assert [(row.hash_tables, row.true_pairs) for row in rows] == [(k, len(true)) for k in (1, 3, 5, 10)]
+    assert [row[:2] for row in rows] == [(k, len(true)) for k in (1, 3, 5, 10)]
     found = [true.count(1), *[row.found_pairs for row in rows], len(true)]
     assert found == sorted(found)
     for row, tolerance in zip(rows, (1, 1, 0.2, 0.05)):
@@ -86,7 +96,9 @@ def hash_table_recall(model, rows):
 
 def profile_signatures(model, rows):
     sets = {key: tokens for key, tokens in model.pool.sets.items() if tokens}
-    assert_same_rows([row[:2] for row in rows], [(key, len(tokens)) for key, tokens in sets.items()])
+    assert_same_rows(
+        [row[:2] for row in rows], [(key, len(tokens)) for key, tokens in sets.items()]
+    )
     signatures = {row.student_id: row.signature for row in rows}
     assert all(len(signature) == 10 and None not in signature for signature in signatures.values())
     errors = []
@@ -108,7 +120,9 @@ def minimum_percentiles_approx(model, rows):
         for measure, numbers in zip(("gpa", "studying_hours"), both)
         if numbers
     }
-    expected = [(*key, p, len(numbers)) for key, numbers in known.items() for p in (10, 25, 50, 75, 90)]
+    expected = [
+        (*key, p, len(numbers)) for key, numbers in known.items() for p in (10, 25, 50, 75, 90)
+    ]
     assert_same_rows([row[:4] for row in rows], expected)
     for major, measure, percentile, count, estimate in rows:
         numbers = known[major, measure]
@@ -141,7 +155,8 @@ def predict_major(model, rows):
     overall = Counter(map(majors.get, training))
 
     def baseline(key):
-        return commonest(Counter(vote[token] for token in features[key] if token in vote) or overall, 1)[0]
+        votes = Counter(vote[token] for token in features[key] if token in vote)
+        return commonest(votes or overall, 1)[0]
 
     accuracy = fmean(predicted[key] == majors[key] for key in held_out)
     simple = fmean(baseline(key) == majors[key] for key in held_out)

@@ -80,6 +80,22 @@ def test_stream_commands_catch_up_and_end(run, tmp_path, name):
     assert (tmp_path / "progress" / "checkpoint" / "commits" / "0").exists()
 
 
+def test_checks_and_merge(spark, run, tmp_path):
+    (tmp_path / "export").write_text(EXPORT + "3,Cy,no list\n")
+    run("publish")
+    for name in ("merge", "check-export", "check-requests", "check-uploads"):
+        run(name, "--output", tmp_path / name)
+
+    def written(table, column):
+        return [row[column] for row in spark.read.parquet(str(tmp_path / table)).collect()]
+
+    assert written("merge", "action") == ["inserted"] * 3
+    assert written("check-export/bad_cells", "cell") == ["no list"]
+    assert written("check-requests/accepted", "skills") == [["welding"]]
+    assert written("check-uploads/accepted", "skills") == [["Welding"]]
+    assert written("check-uploads/rejected", "error") == []
+
+
 def test_query(spark, run, tmp_path, folder):
     run("query", "--name", "export_field_quality", "--data", folder)
     assert spark.read.parquet(str(tmp_path / "output")).count() == 8

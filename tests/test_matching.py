@@ -55,7 +55,8 @@ def store(tmp_path):
 )
 def test_table_and_single_requirement_get_the_worked_scores(spark, students, rules, scores):
     posted = frame(spark, [opportunity(1, ASKED, **MINIMA)], OPPORTUNITY)
-    listed = entries(Matcher(students, rules).shortlists(posted)).withColumnRenamed("student_id", "id")
+    shortlists = Matcher(students, rules).shortlists(posted)
+    listed = entries(shortlists).withColumnRenamed("student_id", "id")
     for shortlist in (listed, match_one(students, Requirement(ASKED, **MINIMA), rules)):
         rows = shortlist.orderBy("match_rank").collect()
         assert [(int(row.id), round(row.final_score, 6)) for row in rows] == list(scores.items())
@@ -66,7 +67,9 @@ def test_cards_round_halves_up(spark):
     matcher = Matcher(frame(spark, [student(1, letters[:16]), student(2, letters)], STUDENT))
     posted = [opportunity(1, letters[:13]), opportunity(2, letters[-23:], min_similarity=0.2)]
     shown = cards(matcher, frame(spark, posted, OPPORTUNITY))
-    assert_same_rows(shown.select("opportunity_id", "similarity_text"), [(1, "81.3%"), (2, "28.8%")])
+    assert_same_rows(
+        shown.select("opportunity_id", "similarity_text"), [(1, "81.3%"), (2, "28.8%")]
+    )
 
 
 @pytest.mark.parametrize(

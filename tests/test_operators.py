@@ -64,14 +64,17 @@ def many_ranges(setting):
 
 
 def test_numbered(spark, many_ranges):
-    rows, count = ordered.numbered(spark.createDataFrame(KEYED, "key int, n int"), ["key", "n"], "no")
+    rows, count = ordered.numbered(
+        spark.createDataFrame(KEYED, "key int, n int"), ["key", "n"], "no"
+    )
     assert count == len(KEYED)
     assert_same_rows(rows, [(*row, place) for place, row in enumerate(sorted(KEYED), 1)])
 
 
 def test_running_aggregates_carry_over_ranges(spark, many_ranges):
     def expected(key, n):
-        before, after = ([m for k, m in KEYED if k == key and side(m)] for side in (n.__gt__, n.__lt__))
+        before = [m for k, m in KEYED if k == key and m < n]
+        after = [m for k, m in KEYED if k == key and m > n]
         highest = max((m * 37 % 101 for m in before if m % 4), default=None)
         return key, n, len(before), len(after), highest, min(after, default=None)
 

@@ -51,7 +51,9 @@ def payloads(spark, places):
 
 @pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
 def test_line_ends_stay_out_of_the_cells(spark, tmp_path, end):
-    (tmp_path / "a.csv").write_bytes(end.join(["id,major", "1,Law", '2,"A, B"', "3,x", ""]).encode())
+    (tmp_path / "a.csv").write_bytes(
+        end.join(["id,major", "1,Law", '2,"A, B"', "3,x", ""]).encode()
+    )
     cells = read_export(spark, str(tmp_path)).select("line_no", "id", "major")
     assert_same_rows(cells, [(1, "1", "Law"), (2, "2", "A, B"), (3, "3", "x")])
 

@@ -37,7 +37,9 @@ def test_reaches_its_quality(name, result, model):
 
 @pytest.mark.parametrize("name", BINARY_TEXTS)
 def test_every_file_of_a_binary_format_gets_a_text_or_a_status(name, result, model):
-    named = [u for u in model.uploads if (u["file_name"] or "").lower().endswith(BINARY_TEXTS[name])]
+    named = [
+        u for u in model.uploads if (u["file_name"] or "").lower().endswith(BINARY_TEXTS[name])
+    ]
     rows = result(name)
     assert sorted(row.upload_id for row in rows) == sorted(u["upload_id"] for u in named)
     assert all((row.status == "read") == bool(row.doc_text) for row in rows)
@@ -52,7 +54,9 @@ def test_binary_formats_are_matched_by_their_text(name, result, model):
         wish = values.resolved(upload, texts.get(upload["upload_id"]))
         expected += model.answer_rows(upload["upload_id"], [wish["origin"]], *model.answer(wish))
     assert_same_rows(result(name), expected)
-    assert any(row.upload_id in texts and row.origin == "document" for row in result(name) if row[1])
+    assert any(
+        row.upload_id in texts and row.origin == "document" for row in result(name) if row[1]
+    )
 
 
 @pytest.mark.parametrize("name", queries.by_name())

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from fitrank.operators import balanced_join, census, minhash, nearest
 from fitrank.operators.census import Census
@@ -25,7 +24,9 @@ def _random_set():
 # A third of the targets are copies of one set.
 TARGETS = [frozenset(CODES[:4]) if n % 3 == 0 else _random_set() for n in range(900)]
 THRESHOLDS = [-1.0, 0.0, 0.05, 0.2, 1 / 3, 0.5, 0.7, 1.0]
-PROBES = [(TARGETS[n] ^ set(RANDOM.sample(CODES, n % 2)), RANDOM.choice(THRESHOLDS)) for n in range(99)]
+PROBES = [
+    (TARGETS[n] ^ set(RANDOM.sample(CODES, n % 2)), RANDOM.choice(THRESHOLDS)) for n in range(99)
+]
 
 
 def all_pairs(allowed=lambda probe, target: True):
@@ -40,7 +41,9 @@ def all_pairs(allowed=lambda probe, target: True):
 
 
 def first_pairs(k, *allowed):
-    return [(*pair, rank) for pairs in all_pairs(*allowed) for rank, pair in enumerate(pairs[:k], 1)]
+    return [
+        (*pair, rank) for pairs in all_pairs(*allowed) for rank, pair in enumerate(pairs[:k], 1)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -84,22 +87,37 @@ def test_nearest(probes, targets, k):
     assert_same_rows(found.select("probe", "target", "similarity", "rank"), first_pairs(k))
 
 
-def test_nearest_after_two_levels_of_pilots(probes, targets, monkeypatch):
-    monkeypatch.setattr(nearest, "PILOT_ABOVE", 100)
+@pytest.fixture
+def piloted(monkeypatch):
+    """Make pilots worth while for small tables. Returns the k of each search that had one."""
     monkeypatch.setattr(nearest, "PILOT_STEP", 2)
-    test_nearest(probes, targets, 80)
+    monkeypatch.setattr(nearest, "PILOT_REACH", 0)
+    monkeypatch.setattr(nearest, "PILOT_PAIRS", 0)
+    with_pilot, searches = NearestSets._with_pilot, []
+
+    def noting(self, *arguments):
+        searches.append(self.k)
+        return with_pilot(self, *arguments)
+
+    monkeypatch.setattr(NearestSets, "_with_pilot", noting)
+    return searches
+
+
+def test_nearest_after_a_pilot_with_a_pilot(probes, targets, piloted):
+    test_nearest(probes, targets, 60)
+    assert len(piloted) > 1
 
 
-def test_nearest_after_a_pilot_that_stops_too_early(probes, targets, monkeypatch, as_if_large):
-    monkeypatch.setattr(nearest, "PILOT_ABOVE", 300)
-    monkeypatch.setattr(nearest, "PILOT_STEP", 4)
+def test_nearest_after_a_pilot_that_stops_early(probes, targets, monkeypatch, piloted, as_if_large):
+    monkeypatch.setattr(nearest, "PILOT_REACH", 300)
     monkeypatch.setattr(nearest, "PILOT_MARGIN", -1)
     test_nearest(probes, targets, 40)
+    assert piloted == [40]
 
 
 def test_copies_that_may_fail_a_condition_displace_nobody(probes, targets):
-    index = NearestSets(targets, Census(targets, always="target >= 300"), "target", 60)
-    found = index.nearest(probes, "probe", where=F.expr("target >= 300 OR target % 9 = probe % 9"))
+    counted, condition = Census(targets, "target >= 300"), "target >= 300 OR target % 9 = probe % 9"
+    found = NearestSets(targets, counted, "target", 60, where=condition).nearest(probes, "probe")
     expected = first_pairs(60, lambda probe, target: target >= 300 or target % 9 == probe % 9)
     assert_same_rows(found.select("probe", "target", "similarity", "rank"), expected)
 

@@ -51,7 +51,7 @@ class Scene:
             os.utime(path, (1000 + part, 1000 + part))
 
     def play(self, job, *inputs, **options):
-        """Two batches; a stop before Spark has noted the second as done; that again, and a third."""
+        """Two batches; a stop before Spark has noted the second as done; its replay; a third."""
         self.arrive(0)
         self.arrive(1)
         job(*inputs, self.progress, **options).awaitTermination()
