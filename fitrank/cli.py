@@ -38,6 +38,7 @@ OPTIONS = {
     "data": {"help": "folder that holds the tables, each as <table>.parquet"},
     "name": {"choices": sorted(queries.by_name()), "metavar": "NAME", "help": "%(choices)s"},
     "output": {"help": "folder for the results"},
+    "changes": {"help": "folder for the changes to the shortlists"},
     "progress": {"help": "folder in which the job saves its position"},
     "index": {"default": None, "help": "search this saved index instead of the store"},
     "batch_size": {"default": BATCH_SIZE, "type": int, "help": "messages per published batch"},
@@ -163,6 +164,14 @@ def _match(spark: SparkSession, args: Args) -> None:
     match.shortlist_opportunities(spark, *locations, _rules(args), args.index)
 
 
+@command("refresh", "store", "opportunities", "output", "changes", "index", *RULES)
+def _refresh(spark: SparkSession, args: Args) -> None:
+    """Replace the saved shortlists by current ones, and write who entered, left or moved."""
+    locations = args.store, args.opportunities, args.output
+    changes = match.refresh_shortlists(spark, *locations, _rules(args), args.index)
+    changes.write.parquet(args.changes)
+
+
 @command("match-one", "store", *WISHES, *RULES)
 def _match_one(spark: SparkSession, args: Args) -> None:
     """Print the best students for one requirement, each as a line of JSON."""

@@ -1,16 +1,23 @@
 """Strict JSON reading.
 
-`from_json` stops after the first value and returns what it has of damaged text. To know that a
-text is exactly one value, it is read as the first element of an array whose second element is an
-end mark. The mark is a hash of the text, so the text cannot supply it itself.
+`from_json` stops after the first value and returns what it has of damaged text. Most texts show
+that they are exactly one value by having a single closing bracket, at their end. Any other text is
+read as the first element of an array whose second element is an end mark. The mark is a hash of the
+text, so the text cannot supply it itself.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitrank.functions.text import ColumnOrName
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+ANY_QUOTES = {**STRICT, "allowSingleQuotes": "true"}
+
+# The field in which the parser returns a text that it could not read in full.
+UNREAD = "_unread"
 
 
 def is_json_object(text: ColumnOrName) -> Column:
@@ -23,8 +30,14 @@ def is_json_object(text: ColumnOrName) -> Column:
 
 
 def json_object(text: ColumnOrName, schema: str) -> Column:
-    """The object as a struct, null if it is malformed. A field of the wrong type is null alone."""
-    return F.when(is_json_object(text), F.from_json(text, schema, STRICT))
+    """The object as a struct, null if it is malformed. A field of the wrong type is null alone.
+
+    The struct has the field `UNREAD` besides those of the schema.
+    """
+    options = {**STRICT, "columnNameOfCorruptRecord": UNREAD}
+    parsed = F.from_json(text, f"{schema}, {UNREAD} string", options)
+    flat = _is_flat(text, "{", "}")
+    return _only_if(parsed, lambda read: flat & read[UNREAD].isNull() | is_json_object(text))
 
 
 def json_list(text: ColumnOrName) -> Column:
@@ -34,13 +47,25 @@ def json_list(text: ColumnOrName) -> Column:
     """
     end_mark = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(",["), end_mark, F.lit("]]"))
-    parsed = F.from_json(wrapped, "array<array<string>>", {**STRICT, "allowSingleQuotes": "true"})
-    complete = F.filter(
-        F.array(parsed), lambda lists: F.slice(lists, 2, 2) == F.array(F.array(end_mark))
+    marked = _only_if(
+        F.from_json(wrapped, "array<array<string>>", ANY_QUOTES),
+        lambda lists: F.slice(lists, 2, 2) == F.array(F.array(end_mark)),
     )
-    return F.get(F.get(complete, 0), 0)
+    direct = F.from_json(text, "array<string>", ANY_QUOTES)
+    return F.when(_is_flat(text, "[", "]"), direct).otherwise(F.get(marked, 0))
 
 
 def json_type(value: ColumnOrName) -> Column:
     """The type of a variant as Spark names it; `VOID` for a missing or null value."""
     return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+
+
+def _is_flat(text: ColumnOrName, opening: str, closing: str) -> Column:
+    """Whether the text starts with the opening bracket and ends with its only closing one."""
+    inside = F.substring_index(text, closing, 1)
+    return F.startswith(text, F.lit(opening)) & (F.octet_length(inside) == F.octet_length(text) - 1)
+
+
+def _only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """Like `when(condition(value), value)`, but computes the value once."""
+    return F.get(F.filter(F.array(value), condition), 0)

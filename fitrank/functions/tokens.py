@@ -66,7 +66,7 @@ def token_code(tagged: ColumnOrName) -> Column:
     """The 64-bit number that stands for a token in joins, where it halves the shuffle.
 
     It needs no shared vocabulary. Two sets of ten tokens hold different tokens with one code with a
-    chance below 1e-17, so a similarity of codes is taken as that of the tokens.
+    chance below 1e-14, so a similarity of codes is taken as that of the tokens.
     """
     return F.xxhash64(tagged)
 
@@ -77,10 +77,12 @@ def code_set(tokens: ColumnOrName) -> Column:
 
 
 def digest(*values: str) -> Column:
-    """A short key that stands for the values of some SQL expressions, in joins on wide values.
-
-    It has 128 bits of SHA-256, so among a trillion different values none share a key in practice.
-    """
+    """A short key that stands for the values of some SQL expressions, in joins on wide values."""
     record = ", ".join(f"'{place}', {value}" for place, value in enumerate(values))
     exact_times = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-    return F.expr(f"left(sha2(to_json(named_struct({record}), {exact_times}), 256), 32)")
+    return text_digest(F.expr(f"to_json(named_struct({record}), {exact_times})"))
+
+
+def text_digest(text: ColumnOrName) -> Column:
+    """128 bits of the text's SHA-256: among a trillion texts, none share them in practice."""
+    return F.left(F.sha2(text, 256), F.lit(32))

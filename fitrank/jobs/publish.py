@@ -6,7 +6,7 @@ from time import sleep
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitrank.plans.export import BATCH_SIZE, PAUSE_SECONDS, as_messages, in_batches, with_mark_after
+from fitrank.plans.export import BATCH_SIZE, PAUSE_SECONDS, batched_messages, with_mark_after
 from fitrank.sources.export import Mark, SavedMark, read_export
 from fitrank.sources.topic import Topic
 from fitrank.workspace import materialize_as_table
@@ -28,8 +28,7 @@ class PublishRun:
         self.saved, self.topic, self.batch_size = saved, topic, batch_size
         topic.create()
         self.start_mark = saved.read()
-        batched, self.rows = in_batches(export, self.start_mark, batch_size)
-        self.messages = as_messages(batched)
+        self.messages, self.rows = batched_messages(export, self.start_mark, batch_size)
         self.batches = -(-self.rows // batch_size)
 
     def send(self, first_batch: int, last_batch: int) -> None:

@@ -5,6 +5,7 @@ comes straight from an aggregate. Joins on tokens and on groups of copies are sk
 output and nearly always have such a side, so their hot keys are split here.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,10 @@ from pyspark.sql import types as T
 from fitrank.workspace import materialize, materialize_observing
 
 BROADCAST_SETTING = "spark.fitrank.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+
+# Unless that is set, a broadcast may take this share of the smallest heap, up to a fixed size.
+BROADCAST_SHARE = 1 / 32
+MOST_BROADCAST_BYTES = 256 << 20
 
 # A key with more rows than this on one side is split.
 CELL_ROWS = 2048
@@ -24,7 +28,20 @@ LAYOUT_KEYS = 1_000_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """The most bytes that a side may have to be broadcast."""
+    chosen = spark.conf.get(BROADCAST_SETTING, None)
+    if chosen is not None:
+        return int(chosen)
+    one_process = re.fullmatch(r"local(\[.*])?", spark.sparkContext.master)
+    heaps = ["spark.driver.memory"] + ([] if one_process else ["spark.executor.memory"])
+    smallest = min(_heap_bytes(spark.conf.get(heap, "1g")) for heap in heaps)
+    return min(int(smallest * BROADCAST_SHARE), MOST_BROADCAST_BYTES)
+
+
+def _heap_bytes(size: str) -> int:
+    """The bytes in a memory setting such as `8g`. A bare number means mebibytes."""
+    number, unit = re.match(r"\s*(\d+)([bkmgtp]?)", size.lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "m")
 
 
 def balanced_join(
@@ -37,14 +54,17 @@ def balanced_join(
 ) -> DataFrame:
     """`left.join(right, keys, how)` for `how` of `inner` or `left`.
 
-    `right` is computed once and measured. If it fits `spark.fitrank.broadcastBytes` it is
-    broadcast and `left` is not shuffled at all. Otherwise both sides are shuffled, with each hot
-    key cut into a grid of cells. That reads `left` twice, so pass `costly_left` if it is cheaper
-    to store than to compute again.
+    `right` is computed once and measured. If it fits the `broadcast_limit` it is broadcast and
+    `left` is not shuffled at all. Otherwise both sides are shuffled, with each hot key cut into a
+    grid of cells. That reads `left` twice, so pass `costly_left` if it is cheaper to store than to
+    compute again.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Unsupported join type: {how}")
-    right, measured = materialize_observing(right, size=F.sum(_row_bytes(right.schema)))
+    # Sorted, a key's rows lie together in the hash table, where they are read much faster.
+    right, measured = materialize_observing(
+        right.sortWithinPartitions(*keys), size=F.sum(_row_bytes(right.schema))
+    )
     if (measured["size"] or 0) <= broadcast_limit(right.sparkSession):
         return left.join(F.broadcast(right), list(keys), how)
     return _grid_join(materialize(left) if costly_left else left, right, keys, how)

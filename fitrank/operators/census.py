@@ -64,7 +64,7 @@ class Census:
             for entry in reversed(self._tokens):
                 level = min(int(math.log(entry.rows, LEVEL_STEP)), HIGHEST_LEVEL)
                 levels[(entry.key >> shift) % FREQUENCY_SLOTS] = level
-            slot = f"pmod(shiftright({token}, {shift}), {FREQUENCY_SLOTS})"
+            slot = f"int(shiftright({token}, {shift}) & {FREQUENCY_SLOTS - 1})"
             return f"ascii(substring(X'{levels.hex()}', {slot} + 1, 1))"
 
         return f"least({looked_up(16)}, {looked_up(32)})"

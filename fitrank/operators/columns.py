@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# About the least compressed input that is worth a task of its own.
-BYTES_PER_PART = 32 << 10
+# One split of a scan is shared among at most this many tasks.
+TASKS_PER_SPLIT = 16
 
 
 def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
@@ -19,10 +19,11 @@ def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFram
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan that has fewer splits than there are cores, unless it is tiny."""
-    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    parts = min(scan.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_PART)
-    return scan.repartition(parts) if parts > 1 and scan.rdd.getNumPartitions() < parts else scan
+    """Share out a scan by its 64-bit id columns if it has fewer splits than there are cores."""
+    splits = scan.rdd.getNumPartitions()
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, splits * TASKS_PER_SPLIT)
+    ids = [name for name, kind in scan.dtypes if kind == "bigint"]
+    return scan.repartition(tasks, *ids) if splits < tasks else scan
 
 
 def on_all_cores(materialized: DataFrame) -> DataFrame:

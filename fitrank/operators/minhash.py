@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrank.operators.balanced_join import balanced_join
-from fitrank.operators.set_join import most_shared, side_columns, verified, with_thresholds
+from fitrank.operators.set_join import side_columns, verified, with_thresholds
 from fitrank.workspace import materialize
 
 RECALL_GOAL = 0.998
@@ -71,16 +71,17 @@ class MinHash:
             targets = materialize(self.signed(targets))
         crowded = self._crowded(targets)
         probes = self.signed(with_thresholds(probes, min_similarity))
+        probes = self._without_needless_crowds(self._with_buckets(probes, "probe", crowded))
         met = balanced_join(
-            self._by_bucket(targets, "target", crowded),
-            self._by_bucket(probes, "probe", crowded),
+            _by_bucket(self._with_buckets(targets, "target", crowded), "target"),
+            _by_bucket(probes, "probe"),
             [*on, "table", "bucket"],
         )
         met_earlier = " OR ".join(
             f"(table > {table} AND probe_buckets[{table}] = target_buckets[{table}])"
             for table in range(self.tables)
         )
-        pairs = verified(met, most_shared(), where, met_earlier)
+        pairs = verified(met, where, met_earlier)
         return pairs.drop("bucket", "table", "probe_buckets", "target_buckets")
 
     def _least(self, table: int, place: int) -> str:
@@ -102,8 +103,8 @@ class MinHash:
         crowded = [found for found in largest if found.rows > CROWDED_SHARE * largest[0].rows]
         return [[found.bucket for found in crowded if found.table == n] for n in range(self.tables)]
 
-    def _by_bucket(self, signed: DataFrame, side: str, crowded: list[list[int]]) -> DataFrame:
-        """One row per table. A crowded bucket is split by one more min-hash.
+    def _with_buckets(self, signed: DataFrame, side: str, crowded: list[list[int]]) -> DataFrame:
+        """Add the set's bucket in each table. A crowded one is split by one more min-hash.
 
         Such a bucket stands for a token like a training level, which pairs up a large share of
         all sets while saying little about them (LSH Forest, Bawa et al. 2005).
@@ -114,9 +115,33 @@ class MinHash:
             split = f"{key} ^ {self._least(table, self.width)}"
             return f"if({key} IN ({listed}), {split}, {key})" if listed else key
 
-        named = signed.selectExpr(
-            "* EXCEPT (tokens, signature)",
+        return signed.selectExpr(
+            "* EXCEPT (tokens)",
             *side_columns(side, "tokens"),
             f"array({', '.join(map(bucket, range(self.tables)))}) AS {side}_buckets",
         )
-        return named.select("*", F.posexplode_outer(f"{side}_buckets").alias("table", "bucket"))
+
+    def _without_needless_crowds(self, probes: DataFrame) -> DataFrame:
+        """Blank the crowded buckets that a probe can do without and still reach the recall goal.
+
+        Nearly all of a search's work lies in crowded buckets, and a probe with a high threshold
+        finds its partners in a few of the others.
+        """
+        agreement = F.least(F.greatest("min_similarity", F.lit(0.0)), F.lit(1.0))
+        split = F.zip_with("signature", "probe_buckets", lambda key, bucket: key != bucket)
+        roomy_tables = F.size(F.array_remove("_split", True))
+        missed_by_roomy = (1 - agreement**self.width) ** roomy_tables
+
+        def if_needed(bucket: Column, table: Column) -> Column:
+            crowds_before = F.size(F.array_remove(F.slice("_split", 1, table), False))
+            missed = missed_by_roomy * (1 - agreement ** (self.width + 1)) ** crowds_before
+            return F.when(~F.get("_split", table) | (missed > 1 - RECALL_GOAL), bucket)
+
+        needed = F.transform("probe_buckets", if_needed)
+        return probes.withColumn("_split", split).withColumn("probe_buckets", needed).drop("_split")
+
+
+def _by_bucket(sets: DataFrame, side: str) -> DataFrame:
+    """One row per table in which the set has a bucket."""
+    buckets = F.posexplode_outer(f"{side}_buckets").alias("table", "bucket")
+    return sets.drop("signature").select("*", buckets).where("bucket IS NOT NULL")

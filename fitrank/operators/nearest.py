@@ -127,8 +127,7 @@ class NearestSets:
         return similar_pairs(probes, targets, self.min_similarity, census=self.census, **conditions)
 
     def _ranked(self, pairs: DataFrame, probe_id: str) -> DataFrame:
-        narrow = pairs.drop("probe_tokens", "target_tokens")
-        return top_k(narrow, [probe_id], [F.desc("similarity"), self.id_column], self.k)
+        return top_k(pairs, [probe_id], [F.desc("similarity"), self.id_column], self.k)
 
     @cached_property
     def _contenders(self) -> DataFrame:

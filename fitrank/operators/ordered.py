@@ -15,9 +15,18 @@ from pyspark.sql import functions as F
 from fitrank.workspace import materialize
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
-    """The rows with their place in the order, from 1, in the column `name`; and their number."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def numbered(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    convert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> tuple[DataFrame, int]:
+    """The rows with their place in the order, from 1, in the column `name`; and their number.
+
+    Finding the ranges reads the rows twice, so a costly projection is best given as `convert`. It
+    then runs once, just before the numbered rows are stored.
+    """
+    ranged = convert(rows.repartitionByRange(*order).sortWithinPartitions(*order))
     return numbered_by_part(ranged.withColumn("_range", F.spark_partition_id()), "_range", name)
 
 

@@ -24,6 +24,11 @@ DEEPEST = 7
 # holders, they are shared among all cores.
 SHARED_OUT_FROM = 1000
 
+# A token's level of frequency replaces the highest bits of its code, from this one on. Sorting the
+# plain numbers then orders a set from rare to common.
+LEVEL_SHIFT = 56
+COMMON = f"(token >= {1 << LEVEL_SHIFT})"
+
 # The tokens of each side from the meeting place on, which are all that can still be shared.
 PROBE_REST, TARGET_REST = "(probe_size - probe_place)", "(target_size - target_place)"
 
@@ -31,7 +36,7 @@ PROBE_REST, TARGET_REST = "(probe_size - probe_place)", "(target_size - target_p
 # tokens before that depth are not shared, so the similarity is at most rest / (size + depth). The
 # small addend absorbs floating-point error on the safe side.
 DEEPEST_PARTNER = f"""
-    CASE WHEN NOT common THEN 0
+    CASE WHEN NOT {COMMON} THEN 0
          WHEN {PROBE_REST} / (probe_size + {DEEPEST}) >= min_similarity THEN {DEEPEST}
          ELSE int({PROBE_REST} / min_similarity - probe_size + 1e-6) END"""
 
@@ -67,7 +72,7 @@ def similar_pairs(
     is a cheap further condition that is tested before tokens are compared. `targets` is read more
     than once and should be materialized; its `census` is taken here unless it is given.
 
-    The result has `probe_tokens`, `target_tokens`, `shared`, `union_size` and `similarity`.
+    In the result, `shared`, `union_size` and `similarity` take the place of the tokens.
     """
     census = census or Census(targets)
     if census.most_holders() >= SHARED_OUT_FROM:
@@ -76,17 +81,18 @@ def similar_pairs(
     probe_keys = (
         _by_token(with_thresholds(probes, min_similarity), "probe", level)
         .where(f"{PROBE_REST} >= min_shared AND {PROBE_REST} / probe_size >= min_similarity")
-        .selectExpr("* EXCEPT (common)", f"explode(sequence(0, {DEEPEST_PARTNER})) AS depth")
+        .selectExpr("*", f"explode(sequence(0, {DEEPEST_PARTNER})) AS depth")
     )
     target_keys = (
         _by_token(targets, "target", level)
         .where(f"{TARGET_REST} / target_size >= {min_similarity or 0}D")
-        .selectExpr("* EXCEPT (common)", f"if(common, least(target_place, {DEEPEST}), 0) AS depth")
+        .selectExpr("*", f"if({COMMON}, least(target_place, {DEEPEST}), 0) AS depth")
     )
     met = balanced_join(target_keys, probe_keys, [*on, "token", "depth"])
-    most = most_shared(PROBE_REST, TARGET_REST)
+    rests = PROBE_REST, TARGET_REST
     # The token at which they met is shared, so a bound of one is the count itself.
-    pairs = verified(met, most, where, MET_EARLIER, f"if({most} = 1, 1, {SHARED})")
+    shared = f"if({most_shared(*rests)} = 1, 1, {SHARED})"
+    pairs = verified(met, where, MET_EARLIER, rests, shared)
     return pairs.drop("token", "depth", "probe_place", "target_place")
 
 
@@ -105,7 +111,8 @@ def side_columns(side: str, tokens: str) -> list[str]:
     return [
         f"{tokens} AS {side}_tokens",
         f"size({tokens}) AS {side}_size",
-        f"{sketch} AS {side}_bits",
+        # Known not to be null, the sketch is not computed once more for a null check.
+        f"coalesce({sketch}, 0L) AS {side}_bits",
     ]
 
 
@@ -120,31 +127,43 @@ def greatest_similarity() -> str:
 
 
 def verified(
-    met: DataFrame, most: str, where: Column | None, met_earlier: str, shared: str = SHARED
+    met: DataFrame,
+    where: Column | None,
+    met_earlier: str,
+    bounds: Sequence[str] = (),
+    shared: str = SHARED,
 ) -> DataFrame:
-    """The pairs that meet here for the first time and pass on their actual tokens."""
-    # The similarity bound solved for the overlap, so that the overlap's bound is computed once.
-    needed = "min_similarity * (probe_size + target_size) / (1 + greatest(min_similarity, 0))"
-    promising = F.expr(f"{most} >= greatest(min_shared, {needed} - 1e-6)")
+    """The pairs that meet here for the first time and pass on their actual tokens.
+
+    `bounds` are further upper bounds on the common tokens, besides those of the sketches.
+    """
+
+    def suffices(most: str) -> str:
+        return f"({most}) + 1e-6 >= min_similarity * (probe_size + target_size - ({most}))"
+
+    # The join tests these on every pair that meets, and most fail the first.
+    tests = [*map(suffices, [*SKETCH_BOUNDS, *bounds]), f"{most_shared(*bounds)} >= min_shared"]
+    promising = F.expr(" AND ".join(tests))
     union = "probe_size + target_size - shared"
     return (
-        met.where((promising if where is None else promising & where) & ~F.expr(met_earlier))
+        met.where(promising if where is None else promising & where)
         # As a generator, the comparison of tokens is not copied into the filters on its result.
-        .selectExpr("*", f"explode(array({shared})) AS shared")
+        .selectExpr("*", f"explode(array(if({met_earlier}, 0, {shared}))) AS shared")
         .selectExpr("*", f"{union} AS union_size", f"shared / ({union}) AS similarity")
         .where("shared >= min_shared AND similarity >= min_similarity")
-        .drop("probe_size", "target_size", "probe_bits", "target_bits", "min_shared")
+        .drop("probe_tokens", "probe_size", "probe_bits", "min_shared")
+        .drop("target_tokens", "target_size", "target_bits")
     )
 
 
 def _by_token(sets: DataFrame, side: str, level: str) -> DataFrame:
     """One row per token of each set, with its place in the set ordered from rare to common."""
-    ranked = f"sort_array(transform(tokens, token -> struct({level} AS level, token)))"
+    levelled = f"shiftleft(bigint({level}), {LEVEL_SHIFT}) | (token & {(1 << LEVEL_SHIFT) - 1})"
+    ranked = f"sort_array(transform(tokens, token -> {levelled}))"
     return (
         sets.selectExpr("* EXCEPT (tokens)", f"{ranked} AS ranked")
-        .selectExpr("*", *side_columns(side, "ranked.token"))
+        .selectExpr("* EXCEPT (ranked)", *side_columns(side, "ranked"))
         # The outer form keeps Catalyst from adding a filter that would order every set twice more.
-        .selectExpr("* EXCEPT (ranked)", f"posexplode_outer(ranked) AS ({side}_place, entry)")
-        .where("entry IS NOT NULL")
-        .selectExpr("* EXCEPT (entry)", "entry.token", "entry.level > 0 AS common")
+        .selectExpr("*", f"posexplode_outer({side}_tokens) AS ({side}_place, token)")
+        .where("token IS NOT NULL")
     )

@@ -1,6 +1,7 @@
 """Why shortlists look as they do, and how they would change under other rules.
 
-All of these work on asks and weigh each by its copies, so a repost costs no further search.
+All of these work on asks and weigh each by its copies, so a repost costs no further search. Where
+no candidate limit applies, a large group of equal students is likewise searched as one.
 """
 
 from collections.abc import Sequence
@@ -9,14 +10,14 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitrank.functions.tokens import token_code, token_set
+from fitrank.functions.tokens import token_code, token_list, token_set
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.columns import aggregate_rows
 from fitrank.operators.set_join import similar_pairs
 from fitrank.operators.top_k import top_k
 from fitrank.plans.asks import distinct_asks, with_answer
 from fitrank.plans.matching import Matcher
-from fitrank.plans.scoring import meets_gpa, meets_minima
+from fitrank.plans.scoring import MatchRules, meets_gpa, meets_minima
 from fitrank.workspace import materialize
 
 THRESHOLDS_PCT = (30, 40, 50, 60, 70, 80, 90, 100)
@@ -70,11 +71,12 @@ def _similar_students(matcher: Matcher, asks: DataFrame) -> DataFrame:
 def exposure(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
     """How often each student is eligible, shortlisted and first."""
     asks = materialize(distinct_asks(matcher.prepare(opportunities)))
-    eligible = matcher.eligible(asks).groupBy("student_id")
+    pairs = matcher.eligible(asks, matcher.twins.leaders)
+    eligible = pairs.groupBy("student_id").agg(F.sum("copies").alias("eligible_count"))
     listed = matcher.ranked(asks).groupBy("student_id")
     return (
         matcher.students.select("student_id")
-        .join(eligible.agg(F.sum("copies").alias("eligible_count")), "student_id", "left")
+        .join(matcher.twins.to_students(eligible), "student_id", "left")
         .join(
             listed.agg(
                 F.sum("copies").alias("shortlist_count"),
@@ -100,9 +102,6 @@ def token_gains(matcher: Matcher, opportunities: DataFrame, per_student: int = 3
     def learnable(token: Column) -> Column:
         return token.startswith("skill:") | token.startswith("course:")
 
-    def passes(shared: str) -> Column:
-        return rules.covers(shared) & F.expr(f"({shared}) / union_size >= needed_similarity")
-
     wishes = opportunities.withColumn("learnable", F.filter(token_set(), learnable))
     by_similarity = F.expr("ceil(greatest(min_similarity, 0) * size(tokens) - 1e-9)")
     one_short = F.greatest(rules.fewest_shared() - 1, by_similarity - 1, F.lit(1))
@@ -110,20 +109,75 @@ def token_gains(matcher: Matcher, opportunities: DataFrame, per_student: int = 3
     probes = (
         distinct_asks(matcher.prepare(wishes), "learnable")
         .where("size(learnable) > 0 AND min_similarity <= 1")
-        .withColumns({"needed_similarity": F.col("min_similarity"), "min_shared": one_short})
-        .withColumn("min_similarity", loosened)
+        .withColumn("min_shared", one_short)
     )
-    near = similar_pairs(probes, matcher.profiles, where=meets_minima(), census=matcher.census)
     gains = (
-        near.where(~passes("shared") & passes("shared + 1"))
+        _near_misses(matcher, probes, loosened)
+        .where(_would_pass(rules, shared="shared + 1"))
         .withColumn("token", F.explode("learnable"))
-        .where(~F.array_contains("target_tokens", token_code("token")))
+        .where(~F.array_contains("held", token_code("token")))
         .groupBy("student_id", "token")
         .agg(F.sum("copies").alias("gained_opportunities"))
     )
     order = [F.desc("gained_opportunities"), "token"]
     best = top_k(gains, ["student_id"], order, per_student, "gain_rank")
-    return best.select("student_id", "gain_rank", "token", "gained_opportunities")
+    shown = best.select("student_id", "gain_rank", "token", "gained_opportunities")
+    return matcher.twins.to_students(shown)
+
+
+def blocking_tokens(matcher: Matcher, opportunities: DataFrame, per_opening: int = 3) -> DataFrame:
+    """The tokens of each opportunity that, dropped alone, would let in the most who lack them.
+
+    Dropping a token that a student lacks leaves the common tokens as they are and shrinks the union
+    by one. So the search is loosened by one token of the union.
+    """
+    rules = matcher.rules
+    prepared = matcher.prepare(opportunities.withColumn("asked", F.sort_array(token_list())))
+    asks = materialize(distinct_asks(prepared, "asked").where("size(tokens) > 1"))
+    probes = asks.withColumns(
+        {
+            "asked": F.transform("asked", token_code),
+            "min_shared": rules.fewest_shared("size(tokens) - 1"),
+        }
+    )
+    loosened = F.expr("min_similarity * (size(tokens) - 1) / size(tokens) - 1e-9")
+    blocked = (
+        _near_misses(matcher, probes, loosened)
+        .withColumn("code", F.explode(F.array_except("asked", "held")))
+        .where(_would_pass(rules, union="union_size - 1", total="size(array_remove(asked, code))"))
+        .groupBy("ask_id", "code")
+        .agg(F.sum("students").alias("blocked_students"))
+    )
+    names = asks.select("ask_id", F.explode(F.array_distinct("asked")).alias("token"))
+    named = blocked.join(names.withColumn("code", token_code("token")), ["ask_id", "code"])
+    order = [F.desc("blocked_students"), "token"]
+    shown = ["block_rank", "token", "blocked_students"]
+    worst = top_k(named, ["ask_id"], order, per_opening, "block_rank").select("ask_id", *shown)
+    answered = with_answer(prepared.select("ask_id", "opportunity_id"), worst, "inner")
+    return answered.select("opportunity_id", *shown)
+
+
+def _near_misses(matcher: Matcher, asks: DataFrame, loosened: Column) -> DataFrame:
+    """The pairs that meet GPA, hours and a loosened similarity, and yet are not eligible.
+
+    They have the ask's own threshold as `needed_similarity`, and the student's tokens as `held`.
+    """
+    probes = asks.withColumns(
+        {"needed_similarity": F.col("min_similarity"), "min_similarity": loosened}
+    )
+    leaders = matcher.twins.leaders.withColumn("held", F.col("tokens"))
+    near = similar_pairs(probes, leaders, where=meets_minima(), census=matcher.census)
+    return near.where(~_would_pass(matcher.rules))
+
+
+def _would_pass(
+    rules: MatchRules,
+    shared: str = "shared",
+    union: str = "union_size",
+    total: str = "total_tokens",
+) -> Column:
+    """Whether a near miss would be eligible with these numbers of tokens."""
+    return rules.covers(shared, total) & F.expr(f"({shared}) / ({union}) >= needed_similarity")
 
 
 def threshold_sweep(
@@ -134,15 +188,16 @@ def threshold_sweep(
     One search at the lowest threshold is counted per ask and per student in a single pass.
     """
     lowest = opportunities.withColumn("min_similarity", F.lit(min(thresholds_pct) / 100))
-    pairs = matcher.eligible(distinct_asks(matcher.prepare(lowest)))
+    pairs = matcher.eligible(distinct_asks(matcher.prepare(lowest)), matcher.twins.leaders)
     passing = [
-        f"count_if(100L * shared >= {pct}L * union_size) AS n{pct}" for pct in thresholds_pct
+        f"sum(if(100L * shared >= {pct}L * union_size, students, 0)) AS n{pct}"
+        for pct in thresholds_pct
     ]
-    by_ask, by_student = ["ask_id", "copies"], ["student_id"]
+    by_ask, by_student = ["ask_id", "copies"], ["student_id", "students"]
     counted = pairs.groupingSets([by_ask, by_student], *by_ask, *by_student).agg(
         *map(F.expr, passing)
     )
-    # The rows per student have no `copies`, so the sums leave them out.
+    # Only the rows per ask have `copies`, and only those per student have `students`.
     return aggregate_rows(
         counted,
         [
@@ -151,7 +206,7 @@ def threshold_sweep(
                 "pair_count": _weighted(f"n{pct}"),
                 "served_opportunities": _weighted(f"int(n{pct} > 0)"),
                 "full_opportunities": _weighted(f"int(n{pct} >= {matcher.rules.shortlist_size})"),
-                "reached_students": f"count_if(student_id IS NOT NULL AND n{pct} > 0)",
+                "reached_students": _weighted(f"int(n{pct} > 0)", "students"),
             }
             for pct in thresholds_pct
         ],
@@ -208,5 +263,5 @@ def daily_outcomes(matcher: Matcher, requests: DataFrame) -> DataFrame:
     return counted.withColumn("day_share", F.col("requests") / that_day)
 
 
-def _weighted(value: str) -> str:
-    return f"coalesce(sum(copies * {value}), 0)"
+def _weighted(value: str, weight: str = "copies") -> str:
+    return f"coalesce(sum({weight} * {value}), 0)"

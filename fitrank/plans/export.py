@@ -16,6 +16,7 @@ from fitrank.sources.export import Mark
 
 BATCH_SIZE = 500
 PAUSE_SECONDS = 20
+SENDING_ORDER = ("student_id", "line_no")
 
 CELL_READERS = {
     "id": partial(truncated_number, kind="bigint"),
@@ -80,24 +81,31 @@ def field_quality(export: DataFrame, bad: DataFrame) -> DataFrame:
     )
 
 
-def in_batches(export: DataFrame, mark: Mark, batch_size: int) -> tuple[DataFrame, int]:
-    """The export's rows beyond the mark, and their number.
+def batched_messages(export: DataFrame, mark: Mark, batch_size: int) -> tuple[DataFrame, int]:
+    """The messages for the export's rows beyond the mark, and their number.
 
-    They get a `student_id`, and in order of that and their line a `position` and a `batch_no`.
+    In order of `student_id` and `line_no`, each gets a `position` and a `batch_no`.
     """
-    unsent = export.withColumn("student_id", CELL_READERS["id"]("id")).where(mark.is_unsent())
-    placed, count = numbered(unsent, ["student_id", "line_no"], "position")
-    return placed.withColumn("batch_no", F.expr(f"(position - 1) div {batch_size} + 1")), count
+    messages, count = numbered(_unsent(export, mark), SENDING_ORDER, "position", _as_messages)
+    return messages.withColumn("batch_no", _batch_no(batch_size)), count
 
 
-def as_messages(batched: DataFrame) -> DataFrame:
+def _unsent(export: DataFrame, mark: Mark) -> DataFrame:
+    return export.withColumn("student_id", CELL_READERS["id"]("id")).where(mark.is_unsent())
+
+
+def _batch_no(batch_size: int) -> Column:
+    return F.expr(f"(position - 1) div {batch_size} + 1")
+
+
+def _as_messages(rows: DataFrame) -> DataFrame:
     """Replace the cells by a key, and a JSON object of the cleaned cells under their own names."""
     options = {"ignoreNullFields": "true", "dateFormat": "yyyy-MM-dd"}
     message = {
         "msg_key": F.col("student_id").cast("string"),
         "msg_value": F.to_json(F.struct(*_cleaned_cells()), options),
     }
-    return batched.withColumns(message).drop(*PAYLOAD)
+    return rows.withColumns(message).drop(*PAYLOAD)
 
 
 def with_mark_after(batched: DataFrame) -> DataFrame:
@@ -110,8 +118,8 @@ def batch_marks(
     export: DataFrame, batch_size: int = BATCH_SIZE, pause_seconds: int = PAUSE_SECONDS
 ) -> DataFrame:
     """The batches of a full republish, each with its id range and its earliest start."""
-    batched, _ = in_batches(export.select("id", "line_no"), Mark(), batch_size)
-    batches = batched.groupBy("batch_no").agg(
+    placed, _ = numbered(_unsent(export, Mark()).select(*SENDING_ORDER), SENDING_ORDER, "position")
+    batches = placed.groupBy(_batch_no(batch_size).alias("batch_no")).agg(
         F.count("*").alias("row_count"),
         F.size(F.collect_set("student_id")).cast("bigint").alias("distinct_ids"),
         F.min("student_id").alias("first_id"),

@@ -10,29 +10,29 @@ from fitrank.operators.nearest import NearestSets
 from fitrank.operators.ordered import min_after, with_running
 from fitrank.plans.asks import distinct_asks, prepare, with_answer
 from fitrank.plans.messages import each_offset_once, parse_messages
-from fitrank.plans.profiles import MATCHED_FIELDS, matchable
+from fitrank.plans.profiles import MATCHED_FIELDS, as_matched
 from fitrank.plans.scoring import MatchRules
 from fitrank.schemas import SHORTLIST_ENTRY
 from fitrank.workspace import materialize
 
 
 def profile_periods(students: DataFrame, messages: DataFrame) -> DataFrame:
-    """Every profile that was ever current, from `valid_from` until `valid_to`; null is open.
+    """Every `matchable` profile that was current, from `valid_from` until `valid_to`; null is open.
 
     A message is current from its sending until any message with a higher offset has been sent. A
     stored profile comes before all messages and has no `profile_offset`.
     """
-    sent = each_offset_once(parse_messages(messages, MATCHED_FIELDS)).withColumnsRenamed(
+    sent = as_matched(parse_messages(messages, MATCHED_FIELDS), "msg_offset", "sent_at")
+    sent = each_offset_once(sent).withColumnsRenamed(
         {"msg_offset": "profile_offset", "sent_at": "valid_from"}
     )
-    stored = students.select("student_id", *MATCHED_FIELDS)
     periods = with_running(
-        sent.unionByName(stored, allowMissingColumns=True),
+        materialize(sent.unionByName(as_matched(students), allowMissingColumns=True)),
         ["student_id"],
         ["profile_offset"],
         {"valid_to": min_after(F.col("valid_from"))},
     )
-    return periods.where("coalesce(valid_from < valid_to, true)")
+    return periods.where("coalesce(valid_from < valid_to, true) AND size(tokens) > 0")
 
 
 def shortlists_as_of_posting(
@@ -46,10 +46,8 @@ def shortlists_as_of_posting(
     # within one hour are joined on that hour, so they never meet opportunities of other hours.
     any_hour = F.lit("any")
     began, ended = hour_start("valid_from"), hour_start("valid_to")
-    periods = profile_periods(students, messages).withColumn(
-        "hour", F.when(began == ended, began.cast("string")).otherwise(any_hour)
-    )
-    versions = materialize(matchable(periods, "profile_offset", "valid_from", "valid_to", "hour"))
+    hour = F.when(began == ended, began.cast("string")).otherwise(any_hour)
+    versions = materialize(profile_periods(students, messages).withColumn("hour", hour))
     census = Census(versions, always="valid_from IS NULL AND valid_to IS NULL")
     current = "coalesce(valid_from <= posted_at, true) AND coalesce(posted_at < valid_to, true)"
     index = NearestSets(

@@ -19,10 +19,13 @@ from fitrank.workspace import materialize, materialize_observing
 # Students whose id is a multiple of this are held out, to measure the models on.
 HOLD_OUT_EVERY = 5
 
+# A share of one, as an integer weight.
 FULL_WEIGHT = 1_000_000
+
+# The size of the models: how many weights are learned for each token and for each peer group.
 MAJORS_PER_TOKEN = 5
-COURSES_PER_STUDENT = 3
 SKILLS_PER_GROUP = 30
+
 CLUSTER_FEATURES = 1 << 12
 SETS_PER_PARTITION = 250_000
 
@@ -122,12 +125,8 @@ def suggest_skills(students: DataFrame, per_student: int = 5, hide: bool = False
 
 
 def _peer_groups() -> Column:
-    """Everybody, the major, and a fixed number of courses, picked alike for all by their hash."""
-    courses = F.expr(
-        f"""slice(sort_array(transform(filter(tokens, token -> startswith(token, 'course:')),
-                                       token -> struct(xxhash64(token), token))).token,
-                  1, {COURSES_PER_STUDENT})"""
-    )
+    """Everybody, the student's major, and each of their courses."""
+    courses = F.filter("tokens", lambda token: token.startswith("course:"))
     return F.concat(F.array(F.lit(""), F.concat(F.lit("major:"), major_key())), courses)
 
 

@@ -20,8 +20,9 @@ from fitrank.plans.asks import distinct_asks, prepare, to_requirements, with_ans
 from fitrank.plans.profiles import loaded_columns, matchable
 from fitrank.plans.requests import ERRORS
 from fitrank.plans.scoring import MatchRules, meets_minima
+from fitrank.plans.twins import Twins
 from fitrank.schemas import REQUIREMENT, SHORTLIST_ENTRY
-from fitrank.workspace import materialize
+from fitrank.workspace import materialize, side_by_side
 
 # An approximate search is tuned to find nearly all students who are at least this similar.
 RECALLED_SIMILARITY = 0.5
@@ -70,16 +71,28 @@ class Matcher:
     def census(self) -> Census:
         return Census(self.profiles)
 
+    @cached_property
+    def twins(self) -> Twins:
+        return Twins(self.profiles, self.census)
+
     @cached_property
     def _nearest(self) -> NearestSets:
         limit = self.rules.candidate_limit
         return NearestSets(self.profiles, self.census, "student_id", limit, self.hashing)
 
     def prepare(self, requirements: DataFrame) -> DataFrame:
-        """The requirements with their asks, computed once. Prepared ones stay as they are."""
+        """The requirements with their asks, computed once. Prepared ones stay as they are.
+
+        The students are prepared meanwhile, unless an earlier call has done so.
+        """
         if "ask_id" in requirements.columns:
             return requirements
-        return materialize(prepare(requirements, self.rules))
+        prepared, _ = side_by_side(
+            requirements.sparkSession,
+            lambda: materialize(prepare(requirements, self.rules)),
+            lambda: self.census,
+        )
+        return prepared
 
     def candidates(self, asks: DataFrame) -> DataFrame:
         """The most similar students that reach the ask's similarity, by `candidate_rank`."""
@@ -89,9 +102,9 @@ class Matcher:
         """The best of the candidates that meet the ask's minima, by `match_rank`."""
         return self.rules.shortlisted(self.rules.scored(self.candidates(asks)))
 
-    def eligible(self, asks: DataFrame) -> DataFrame:
-        """Every student who meets the ask, scored, however many there are."""
-        return eligible(asks, self.profiles, self.rules, self.census)
+    def eligible(self, asks: DataFrame, among: DataFrame) -> DataFrame:
+        """All who meet the ask, scored, among the `profiles` or a part that `twins` picks."""
+        return eligible(asks, among, self.rules, self.census)
 
     def shortlists(self, requirements: DataFrame, details: Sequence[str] = ()) -> DataFrame:
         """One row per requirement, with its `status` and its `shortlist` as an array.
@@ -117,7 +130,8 @@ class Matcher:
         """Every eligible pair of an opportunity and a student, without any limit."""
         prepared = self.prepare(opportunities)
         measures = ["student_id", "matching_count", "total_tokens", *SCORES]
-        pairs = self.eligible(distinct_asks(prepared)).withColumnRenamed("shared", "matching_count")
+        pairs = self.eligible(distinct_asks(prepared), self.profiles)
+        pairs = pairs.withColumnRenamed("shared", "matching_count")
         repeated = to_requirements(pairs.select("ask_id", *measures), prepared, "opportunity_id")
         return repeated.select("opportunity_id", *measures)
 
@@ -191,7 +205,8 @@ def match_without_cap(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
     """Shortlists from all eligible students; `lost_to_cap` marks those beyond the candidates."""
     prepared = matcher.prepare(opportunities)
     asks = materialize(distinct_asks(prepared))
-    best = matcher.rules.shortlisted(matcher.eligible(asks))
+    contenders = matcher.twins.first(matcher.rules.shortlist_size)
+    best = matcher.rules.shortlisted(matcher.eligible(asks, contenders))
     best = materialize(best.select("ask_id", *SHORTLIST_ENTRY))
     # Less similar students than the last on a list can't push anybody on it out of the candidates.
     floors = best.groupBy("ask_id").agg(F.min("similarity").alias("min_similarity"))
@@ -213,8 +228,9 @@ def opportunities_for_students(matcher: Matcher, opportunities: DataFrame) -> Da
         .groupBy("ask_id")
         .agg(in_rank_order("rank", "opportunity_id").alias("first_ids"))
     )
+    posted = distinct_asks(prepared).join(first_posts, "ask_id")
     pairs = materialize(
-        matcher.eligible(distinct_asks(prepared).join(first_posts, "ask_id")).select(
+        matcher.eligible(posted, matcher.twins.leaders).select(
             "student_id", "first_ids", "copies", "shared", "union_size", "total_tokens", *SCORES
         )
     )
@@ -225,6 +241,7 @@ def opportunities_for_students(matcher: Matcher, opportunities: DataFrame) -> Da
     posts = best_asks.withColumn("opportunity_id", F.explode("first_ids"))
     best = top_k(posts, ["student_id"], order, size, "match_rank")
     counts = pairs.groupBy("student_id").agg(F.sum("copies").alias("eligible_count"))
-    return best.join(counts, "student_id").select(
+    recommended = best.join(counts, "student_id").select(
         "student_id", "opportunity_id", "match_rank", *SCORES, "eligible_count"
     )
+    return matcher.twins.to_students(recommended)

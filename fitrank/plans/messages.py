@@ -11,8 +11,10 @@ from fitrank.functions.tokens import digest
 from fitrank.functions.values import year_first_date
 from fitrank.operators.columns import with_column_once
 from fitrank.operators.ordered import count_after, count_before, max_before, min_after, with_running
+from fitrank.operators.top_k import first_per_key
 from fitrank.plans.profiles import changed_fields, stored_fields
 from fitrank.schemas import PAYLOAD, STORED_FIELDS, ddl
+from fitrank.workspace import materialize
 
 
 def with_profile(messages: DataFrame, fields: Collection[str] = STORED_FIELDS) -> DataFrame:
@@ -91,11 +93,13 @@ def merge_report(latest: DataFrame, stored: DataFrame) -> DataFrame:
 def version_history(messages: DataFrame) -> DataFrame:
     """Every version of every profile, valid from its `from_offset` up to its `to_offset`.
 
-    A message opens a version if its stored fields differ from the student's previous message.
+    A message opens a version if its stored fields differ from the student's previous message. That
+    is decided on digests, so that the fields themselves are shuffled only once, at the end.
     """
-    profiles = each_offset_once(parse_messages(messages))
+    profiles = materialize(parse_messages(messages))
+    contents = profiles.select("student_id", "msg_offset", digest(*STORED_FIELDS).alias("content"))
     compared = with_running(
-        profiles.withColumn("content", digest(*STORED_FIELDS)),
+        each_offset_once(contents),
         ["student_id"],
         ["msg_offset"],
         {"previous": max_before(F.struct("msg_offset", "content")), "later": count_after()},
@@ -107,7 +111,8 @@ def version_history(messages: DataFrame) -> DataFrame:
         ["msg_offset"],
         {"earlier": count_before(), "next": min_after(F.struct("msg_offset", "later"))},
     )
-    return versions.selectExpr(
+    details = first_per_key(profiles.drop("student_id"), ["msg_offset"], ["sent_at"])
+    return versions.join(details, "msg_offset").selectExpr(
         "student_id",
         "earlier + 1 AS version_no",
         "msg_offset AS from_offset",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fitrank.functions.text import or_empty_list
 from fitrank.functions.tokens import as_set, folded, list_tokens, token, token_kind, token_set
 from fitrank.functions.values import grade
+from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.columns import with_column_once
 from fitrank.operators.itemsets import frequent_itemsets
 from fitrank.operators.ordered import count_before, with_running
@@ -17,6 +18,9 @@ from fitrank.workspace import materialize, materialize_observing
 
 PERCENTILES = (10, 25, 50, 75, 90)
 
+# Shorter values than this, such as "C" and "C#", differ by one character without any slip.
+SHORTEST_CORRECTED = 5
+
 
 def major_key() -> Column:
     """The normalized major; empty for students without one."""
@@ -47,8 +51,7 @@ def vocabulary(students: DataFrame) -> DataFrame:
             F.expr("min(struct(-count, text)).text AS top_spelling"),
         )
     )
-    holders = _holders(students).groupBy("token").agg(F.count("*").alias("student_count"))
-    tokens = holders.join(spellings, "token").withColumn("alone", F.array("token"))
+    tokens = _holder_counts(students).join(spellings, "token").withColumn("alone", F.array("token"))
     slotted = with_slots(tokens, "alone")
     return slotted.withColumn("slot", F.get("slots", 0)).select(
         "token",
@@ -61,6 +64,41 @@ def vocabulary(students: DataFrame) -> DataFrame:
     )
 
 
+def misspellings(students: DataFrame, times_commoner: int = 10) -> DataFrame:
+    """The tokens that are one slip of the hand away from a much commoner one, and that one.
+
+    Two tokens are that close if removing at most one character from each makes them equal, so they
+    are joined on these shortened forms. Their digits must agree, since those tell courses apart.
+    """
+    usual = F.col("student_count") >= times_commoner
+    counts, seen = materialize_observing(
+        _holder_counts(students), longest=F.max(F.when(usual, F.length("token")))
+    )
+    start, length = F.instr("token", ":") + 1, F.length("token")
+    shortened = F.transform(
+        F.sequence(start, length + 1),
+        lambda place: F.xxhash64(F.overlay("token", F.lit(""), place, 1), "digits"),
+    )
+    forms = (
+        counts.where(length.between(start + SHORTEST_CORRECTED - 1, (seen["longest"] or 0) + 1))
+        .withColumn("digits", F.regexp_replace("token", r"\D", ""))
+        .select("token", "student_count", F.explode(shortened).alias("form"))
+    )
+    commonest = F.min(F.struct((-F.col("student_count")).alias("fewer"), "token")).alias("best")
+    return (
+        balanced_join(forms, forms.where(usual).groupBy("form").agg(commonest), ["form"])
+        .groupBy("token", "student_count")
+        .agg(F.min("best").alias("best"))
+        .selectExpr("* EXCEPT (best)", "best.token AS meant_token", "-best.fewer AS meant_count")
+        .where(F.col("meant_count") >= times_commoner * F.col("student_count"))
+        .where("token != meant_token")
+    )
+
+
+def _holder_counts(students: DataFrame) -> DataFrame:
+    return _holders(students).groupBy("token").agg(F.count("*").alias("student_count"))
+
+
 def _holders(rows: DataFrame) -> DataFrame:
     return rows.select(F.explode(token_set()).alias("token"))
 

@@ -49,13 +49,15 @@ def with_codes(rows: DataFrame) -> DataFrame:
     return with_column_once(rows, "tokens", code_set(token_list()))
 
 
+def as_matched(students: DataFrame, *kept: str) -> DataFrame:
+    """What matching needs of each student, and the columns in `kept`."""
+    gpa = grade("gpa").alias("gpa_d")
+    return with_codes(students).select("student_id", "tokens", gpa, "studying_hours", *kept)
+
+
 def matchable(students: DataFrame, *kept: str) -> DataFrame:
-    """What matching needs of the students who have tokens, and the columns in `kept`."""
-    return (
-        with_codes(students)
-        .where("size(tokens) > 0")
-        .select("student_id", "tokens", grade("gpa").alias("gpa_d"), "studying_hours", *kept)
-    )
+    """The same for only the students who have tokens."""
+    return as_matched(students, *kept).where("size(tokens) > 0")
 
 
 def distinct_sets(rows: DataFrame, copies: str = "copies") -> DataFrame:

@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from fitrank.functions.json_text import json_object, json_type
 from fitrank.functions.text import or_empty_text, split_items, tidy_items, trimmed
+from fitrank.functions.tokens import as_set, folded, normalized
 from fitrank.functions.values import plain_decimal, whole_number
 from fitrank.operators.columns import with_column_once
-from fitrank.plans.documents import DEFAULT_ENDINGS, inferred_fields, inferred_lists, with_text
+from fitrank.plans.documents import (
+    DEFAULT_ENDINGS,
+    inferred_fields,
+    inferred_lists,
+    postings,
+    with_text,
+)
 from fitrank.schemas import REQUIREMENT, ddl
 
 ERRORS = {
@@ -114,6 +121,29 @@ def resolve_uploads(uploads: DataFrame, endings: Collection[str] = DEFAULT_ENDIN
     return _validated(resolved, ["upload_id", "received_at", "file_name", "origin"], failure)
 
 
+def form_conflicts(uploads: DataFrame, endings: Collection[str] = DEFAULT_ENDINGS) -> DataFrame:
+    """The uploads whose filled-in form overrides something that their document states.
+
+    The form wins as a whole, so the document's values are `lost_fields` where the form is blank.
+    In the `changed_fields` it says something else, apart from case, padding and order.
+    """
+    forms = with_column_once(uploads, "_form", _as_struct(form_fields()))
+    filled = forms.where(_has_input("_form"))
+    inferred = inferred_lists("doc_text") | inferred_fields("doc_text")
+    stated = F.struct(*[value.alias(name) for name, value in inferred.items()])
+    compared = with_column_once(postings(filled, endings), "_stated", stated)
+    lost, changed = [], []
+    for name in inferred:
+        in_form, in_text = (_comparable(side, name) for side in ("_form", "_stated"))
+        lost.append(F.when(in_form.isNull() & in_text.isNotNull(), name))
+        changed.append(F.when(in_form != in_text, name))
+    return compared.select(
+        "upload_id",
+        F.sort_array(F.array_compact(F.array(*lost))).alias("lost_fields"),
+        F.sort_array(F.array_compact(F.array(*changed))).alias("changed_fields"),
+    ).where("size(lost_fields) > 0 OR size(changed_fields) > 0")
+
+
 def from_both_channels(
     requests: DataFrame, uploads: DataFrame, endings: Collection[str] = DEFAULT_ENDINGS
 ) -> DataFrame:
@@ -132,6 +162,14 @@ def _as_struct(fields: Mapping[str, Column]) -> Column:
     return F.struct(*[fields[name].alias(name) for name in REQUIREMENT])
 
 
+def _comparable(requirement: str, name: str) -> Column:
+    """A field of the requirement as matching sees it; null if it is not given."""
+    value, kind = F.col(f"{requirement}.{name}"), REQUIREMENT[name]
+    if kind == "array<string>":
+        return F.when(F.size(value) > 0, as_set(F.transform(value, folded)))
+    return normalized(value) if kind == "string" else value
+
+
 def _names_tokens(tidy: str) -> str:
     return (
         f"size({tidy}.skills) > 0 OR size({tidy}.courses) > 0"

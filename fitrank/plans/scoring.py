@@ -34,12 +34,13 @@ class MatchRules:
         if not 0 <= self.similarity_weight_pct <= 100:
             raise ValueError("The similarity weight must be between 0 and 100 percent")
 
-    def fewest_shared(self) -> Column:
+    def fewest_shared(self, total: str = "total_tokens") -> Column:
         """A lower bound on the common tokens that the match ratio demands."""
-        return F.expr(f"greatest(1, ceil(total_tokens * {self.min_match_ratio}D - 1e-9))")
+        return F.expr(f"greatest(1, ceil(({total}) * {self.min_match_ratio}D - 1e-9))")
 
-    def covers(self, shared: str = "shared") -> Column:
-        return F.expr(f"({shared}) / total_tokens") >= self.min_match_ratio
+    def covers(self, shared: str = "shared", total: str = "total_tokens") -> Column:
+        """Whether the common tokens reach the match ratio."""
+        return F.expr(f"({shared}) / ({total})") >= self.min_match_ratio
 
     def scored(self, pairs: DataFrame) -> DataFrame:
         """The pairs that meet the minima and the match ratio, with that ratio and their score."""

@@ -25,6 +25,12 @@ def missing_token_gains(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.token_gains(data.matcher(), data.opportunities())
 
 
+def blocking_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The three wishes of each opportunity that alone keep the most students from fitting it."""
+    data = Dataset(spark, folder)
+    return diagnostics.blocking_tokens(data.matcher(), data.opportunities())
+
+
 def similarity_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Matches, served opportunities and reached students under each similarity minimum."""
     data = Dataset(spark, folder)
@@ -55,6 +61,11 @@ def token_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return pool.vocabulary(Dataset(spark, folder).students())
 
 
+def misspelled_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely typing errors that cost students a matching token, each with what was meant."""
+    return pool.misspellings(Dataset(spark, folder).students())
+
+
 def token_supply_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Per token, how many students have it and how many opportunities ask for it."""
     data = Dataset(spark, folder)

@@ -80,6 +80,11 @@ def resolve_upload_requests(spark: SparkSession, folder: str) -> DataFrame:
     return check_uploads(data.uploads(), data.work("output")).drop("file_name")
 
 
+def form_document_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploads whose form silently drops or contradicts what their document asks for."""
+    return requests.form_conflicts(Dataset(spark, folder).uploads())
+
+
 def repeated_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The requirements of all three channels, grouped where one answer would serve them all."""
     data = Dataset(spark, folder)

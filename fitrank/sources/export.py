@@ -28,16 +28,13 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     records = _records(spark, path)
     if "id" not in records.columns:
         raise ValueError(f"The export at {path} has no column named id")
-    if "line_no" in records.columns:
-        records = spread(records)
-    else:
+    if "line_no" not in records.columns:
         records, _ = numbered_by_part(records, "_file", "line_no")
-    return records.selectExpr(
-        *[
-            f"CAST({name if name in records.columns else 'NULL'} AS {kind}) AS {name}"
-            for name, kind in EXPORT.items()
-        ]
-    )
+    cells = [
+        f"CAST({name if name in records.columns else 'NULL'} AS {kind}) AS {name}"
+        for name, kind in EXPORT.items()
+    ]
+    return spread(records.selectExpr(*cells))
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:

@@ -132,11 +132,20 @@ class KeyedTable(Table):
         base = self._scan(live[:1])
         if len(live) < 2:
             return base.drop("commit")
-        # Only the keys that changed since the first commit, which is the large one, are sorted.
+        # The first commit is the large one. It is only filtered, by the keys that changed since.
         changes = self._scan(live[1:])
-        changed = changes.select(self.key)
-        latest = self._latest(base.join(changed, self.key, "semi").unionByName(changes))
-        return base.join(changed, self.key, "anti").unionByName(latest).select(*self.columns)
+        if len(live) > 2:
+            changes = self._latest(changes)
+        if self.version:
+            changes = self._unless_outdated(changes, base)
+        unchanged = base.join(changes.select(self.key), self.key, "anti")
+        return unchanged.unionByName(changes).select(*self.columns)
+
+    def _unless_outdated(self, changes: DataFrame, base: DataFrame) -> DataFrame:
+        """The changes whose version is not below that of the row which they would replace."""
+        held = base.selectExpr(f"`{self.key}` AS _key", f"`{self.version}` AS _version").dropna()
+        outdated = f"`{self.key}` = _key AND coalesce(`{self.version}` < _version, true)"
+        return changes.join(held, F.expr(outdated), "anti")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest = [F.desc_nulls_last(self.version)] if self.version else []

@@ -11,8 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fitrank.operators.columns import spread
 from fitrank.workspace import materialize
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires outgrows the heap, so it is kept in RocksDB. Counting its rows there
+# would cost a lookup for every write.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class Batch(NamedTuple):
@@ -80,12 +86,12 @@ def _batch(rows: DataFrame, batch_id: int) -> Batch:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires outgrows the heap, so use RocksDB unless the user has chosen."""
-    chosen = spark.conf.get(STATE_STORE_SETTING, None)
-    if chosen is None:
-        spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
+    """Apply the `STATE_SETTINGS` that the user has left open, for a query that starts meanwhile."""
+    left_open = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, STATE_SETTINGS[key])
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(STATE_STORE_SETTING)
+        for key in left_open:
+            spark.conf.unset(key)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fitrank.functions.tokens import digest
+from fitrank.functions.tokens import text_digest
 from fitrank.plans.messages import dead_letters, latest_profiles, parse_messages, with_profile
 from fitrank.schemas import STORED_FIELDS
 from fitrank.sources.store import Store
@@ -100,7 +100,8 @@ def drop_resends(
     """
     table = first_copy_table(topic.spark, output)
     valid = with_profile(topic.stream(progress), ["updated_at"]).where("student_id IS NOT NULL")
-    firsts = first_arrivals(valid.withColumn("payload", digest("msg_value")), "payload", FIRST_COPY)
+    hashed = valid.withColumn("payload", text_digest("msg_value"))
+    firsts = first_arrivals(hashed, "payload", FIRST_COPY)
     return for_each_update(
         firsts, lambda batch: table.append(batch.rows, batch.tag), progress, every
     )

@@ -89,6 +89,37 @@ class Reports(Matches):
             for rank, token in enumerate(commonest(counts, 3), 1):
                 yield student, rank, token, counts[token]
 
+    def blocking_tokens(self):
+        for key, wish in self.opportunities.items():
+            asked, blocked = values.tokens(wish), Counter()
+            for pair in set(self.pool.similar(wish, 0)) - set(self.eligible[key]):
+                if not (self.pool.has_gpa(wish, pair) and self.pool.has_hours(wish, pair)):
+                    continue
+                held = self.pool.sets[pair.student]
+                for token in set(asked) - held:
+                    rest = [other for other in asked if other != token]
+                    similar = jaccard(set(rest), held) >= least_similarity(wish)
+                    if similar and 2 * pair.shared >= len(rest):
+                        blocked[token] += 1
+            for rank, token in enumerate(commonest(blocked, 3), 1):
+                yield key, rank, token, blocked[token]
+
+    def misspelled_tokens(self):
+        def forms(token):
+            kind, text = token.split(":", 1)
+            digits = "".join(filter("0123456789".__contains__, text))
+            places = range(len(text) + 1) if len(text) >= 5 else ()
+            return {(kind, digits, text[:place] + text[place + 1 :]) for place in places}
+
+        counts = Counter(token for held in self.pool.sets.values() for token in held)
+        usual = {token: forms(token) for token, count in counts.items() if count >= 10}
+        for token, count in counts.items():
+            own = forms(token)
+            close = {other: counts[other] for other in usual if own & usual[other]}
+            for meant in commonest(close, 1):
+                if counts[meant] >= 10 * count:
+                    yield token, count, meant, counts[meant]
+
     def similarity_threshold_sweep(self):
         lowest = [self.pool.eligible(wish, 0.3) for wish in self.opportunities.values()]
         for pct in range(30, 101, 10):

@@ -184,6 +184,21 @@ class Tables:
     def infer_requirement_fields(self):
         return self._inferred("major", "min_gpa", "studying_hours", "training")
 
+    def form_document_conflicts(self):
+        def given(fields):
+            known = {name: set(map(values.normal, fields[name])) for name in ("skills", "courses")}
+            known = fields | known | {"major": values.normal(fields["major"])}
+            return {name: value for name, value in known.items() if value or value == 0}
+
+        for upload in self.uploads:
+            if values.resolved(upload)["origin"] == "form":
+                typed = given(values.form(upload))
+                stated = given(values.inferred(values.file_text(upload)[1]))
+                lost = sorted(stated.keys() - typed.keys())
+                changed = sorted(n for n in stated.keys() & typed.keys() if stated[n] != typed[n])
+                if lost or changed:
+                    yield upload["upload_id"], lost, changed
+
     def resolve_upload_requests(self):
         rows = self.of_channel("upload").values()
         return [pick(row, "upload_id", "origin", "status", *REQUIREMENT) for row in rows]

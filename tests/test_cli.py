@@ -59,6 +59,16 @@ def test_all_stages_at_once_and_a_single_requirement(spark, run, tmp_path, capsy
         run("match-one", "--min-gpa", 3)
 
 
+def test_refresh_reports_who_entered(spark, run, tmp_path):
+    run("seed-store")
+    run("match")
+    run("load")
+    run("refresh")
+    changes = spark.read.parquet(str(tmp_path / "changes")).select("student_id", "change_type")
+    assert dict(changes.collect()) == {1: "entered", 3: "moved"}
+    assert shortlisted(spark, tmp_path / "output") == [1, 3]
+
+
 @pytest.mark.parametrize("source", ["requests", "uploads", "files"])
 def test_answers(spark, run, tmp_path, source):
     run("load")

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,20 @@ def test_balanced_join(spark, setting, monkeypatch, how, limit, layout_keys):
     assert_same_rows(joined, left.join(right, "key", how).collect())
 
 
+@pytest.mark.parametrize(
+    ("master", "heaps", "mebibytes"),
+    [
+        ("local[8]", {"spark.driver.memory": "4g"}, 128),
+        ("local", {"spark.driver.memory": "64G"}, 256),
+        ("yarn", {"spark.driver.memory": "4g"}, 32),
+        ("yarn", {"spark.driver.memory": "2048", "spark.executor.memory": "16gb"}, 64),
+    ],
+)
+def test_broadcasts_are_limited_by_the_smallest_heap(master, heaps, mebibytes):
+    session = SimpleNamespace(conf=heaps, sparkContext=SimpleNamespace(master=master))
+    assert balanced_join.broadcast_limit(session) == mebibytes << 20
+
+
 def test_a_hot_key_is_shared_among_tasks(spark, setting, monkeypatch):
     setting(balanced_join.BROADCAST_SETTING, "0")
     setting("spark.sql.shuffle.partitions", "8")

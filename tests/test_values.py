@@ -1,5 +1,6 @@
 """Hand-worked cases for the column functions."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -43,6 +44,42 @@ def test_function(spark, function):
     assert dict(given.select("text", function("text")).collect()) == CASES[function]
 
 
+def damaged(whole):
+    """The text cut short, and with one character left out or put in, at every place."""
+    return {
+        variant
+        for place in range(len(whole) + 1)
+        for head, tail in [(whole[:place], whole[place:])]
+        for variant in (head, head + tail[1:], *(head + mark + tail for mark in '{}[],:"\\ x'))
+    }
+
+
+def test_damaged_objects_are_read_as_a_strict_parser_reads_them(spark):
+    # Made-up payloads: a flat one, and one with a nested object and a field of the wrong type.
+    texts = damaged('{"id":7,"tags":["a","b"],"note":"x"}') | damaged('{"tags":{"a":1},"id":7}')
+    given = spark.createDataFrame([(case,) for case in texts], "text string")
+    read = json_text.json_object("text", "id bigint, tags array<string>")
+    for case, is_object, number in given.select("text", read.isNotNull(), read["id"]).collect():
+        try:
+            expected = json.loads(case)
+        except ValueError:
+            expected = None
+        assert is_object == isinstance(expected, dict), case
+        assert number == (expected.get("id") if is_object else None), case
+
+
+def test_damaged_lists_are_read_as_a_strict_parser_reads_them(spark):
+    # A made-up list, once with a bracket inside an item.
+    texts = damaged('["a",null,12]') | damaged('["a]","b"]')
+    given = spark.createDataFrame([(case,) for case in texts], "text string")
+    for case, items in given.select("text", json_text.json_list("text")).collect():
+        try:
+            expected = [None if item is None else str(item) for item in json.loads(case)]
+        except ValueError:
+            expected = None
+        assert items == expected, case
+
+
 def test_hours_ignore_the_session_zone(spark, setting):
     setting("spark.sql.session.timeZone", "Europe/Berlin")
     skipped_there = F.expr("TIMESTAMP_NTZ '2025-03-30 02:30:00'")
