@@ -70,14 +70,15 @@ class Census:
         return f"least({looked_up(16)}, {looked_up(32)})"
 
     def reach(self) -> Column:
-        """About how many sets a probe has to look at: the holders of its commonest needed token.
+        """A rough guess at how many of the sets have the probe's `min_similarity` with it.
 
-        A set that reaches `min_similarity` lacks only so many of the probe's `tokens`, and so holds
-        one of that many plus one of the rarest.
+        Such a set lacks only so many of the probe's `tokens`, and so holds one of that many plus
+        one of the rarest. The commoner that token is, the more of its holders have the others too.
         """
         levels = f"sort_array(transform(tokens, token -> {self.level('token')}))"
         lacking = "int(size(tokens) * (1 - least(greatest(min_similarity, 1e-6), 1)) + 1e-9)"
-        return F.expr(f"pow({LEVEL_STEP}, get({levels}, {lacking}))")
+        holders = F.expr(f"pow({LEVEL_STEP}, get({levels}, {lacking}))")
+        return holders**2 / max(self.most_holders(), 1)
 
     def assured_similarity(self, k: int) -> Column:
         """A similarity that at least k of the sets have with the row's `tokens`; null if unknown.

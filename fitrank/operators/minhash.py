@@ -72,10 +72,11 @@ class MinHash:
         crowded = self._crowded(targets)
         probes = self.signed(with_thresholds(probes, min_similarity))
         probes = self._without_needless_crowds(self._with_buckets(probes, "probe", crowded))
+        # Each table has its own hash functions, so equal buckets lie in the same table.
         met = balanced_join(
-            _by_bucket(self._with_buckets(targets, "target", crowded), "target"),
+            _by_bucket(self._with_buckets(targets, "target", crowded), "target").drop("table"),
             _by_bucket(probes, "probe"),
-            [*on, "table", "bucket"],
+            [*on, "bucket"],
         )
         met_earlier = " OR ".join(
             f"(table > {table} AND probe_buckets[{table}] = target_buckets[{table}])"

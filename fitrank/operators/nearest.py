@@ -32,8 +32,8 @@ PILOT_MARGIN = 5
 
 # It is run for the probes that reach more targets than the first number, and only if together
 # they reach more than the second.
-PILOT_REACH = 4_000
-PILOT_PAIRS = 50_000_000
+PILOT_REACH = 250
+PILOT_PAIRS = 25_000_000
 
 # Above a probe's `_floor`, and below the next similarity that a set of its size can have.
 ABOVE_FLOOR = "_floor + pow(_floor / size(tokens), 2) / 2"

@@ -88,12 +88,12 @@ def similar_pairs(
         .where(f"{TARGET_REST} / target_size >= {min_similarity or 0}D")
         .selectExpr("*", f"if({COMMON}, least(target_place, {DEEPEST}), 0) AS depth")
     )
-    met = balanced_join(target_keys, probe_keys, [*on, "token", "depth"])
+    met = balanced_join(_with_meeting_key(target_keys), _with_meeting_key(probe_keys), [*on, "key"])
     rests = PROBE_REST, TARGET_REST
     # The token at which they met is shared, so a bound of one is the count itself.
     shared = f"if({most_shared(*rests)} = 1, 1, {SHARED})"
     pairs = verified(met, where, MET_EARLIER, rests, shared)
-    return pairs.drop("token", "depth", "probe_place", "target_place")
+    return pairs.drop("key", "probe_place", "target_place")
 
 
 def with_thresholds(probes: DataFrame, min_similarity: float | None) -> DataFrame:
@@ -156,6 +156,11 @@ def verified(
     )
 
 
+def _with_meeting_key(by_depth: DataFrame) -> DataFrame:
+    """Token and depth as one number, for which Spark has a faster hash table than for two."""
+    return by_depth.selectExpr("* EXCEPT (token, depth)", "token ^ depth AS key")
+
+
 def _by_token(sets: DataFrame, side: str, level: str) -> DataFrame:
     """One row per token of each set, with its place in the set ordered from rare to common."""
     levelled = f"shiftleft(bigint({level}), {LEVEL_SHIFT}) | (token & {(1 << LEVEL_SHIFT) - 1})"

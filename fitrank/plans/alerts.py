@@ -24,13 +24,15 @@ class AlertFinder:
     def __init__(self, opportunities: DataFrame, rules: MatchRules = MatchRules()):
         self.rules = rules
         self.posts = materialize(prepare(opportunities, rules))
-        self.asks, seen = materialize_observing(distinct_asks(self.posts), copies=F.max("copies"))
+        asks = distinct_asks(self.posts, first_posted_at=F.min("posted_at"))
+        self.asks, seen = materialize_observing(asks, copies=F.max("copies"))
         self.most_reposts = seen["copies"] or 0
 
     def first_fits(self, messages: DataFrame) -> DataFrame:
         """Per opportunity and student, the fitting message with the lowest offset."""
         profiles = matchable(parse_messages(messages, MATCHED_FIELDS), "msg_offset", "sent_at")
-        fits = eligible(self.asks, materialize(each_offset_once(profiles)), self.rules)
+        profiles = materialize(each_offset_once(profiles))
+        fits = eligible(self.asks, profiles, self.rules, where="first_posted_at <= sent_at")
         fits = fits.select("ask_id", "copies", "student_id", *FIT)
         if self.most_reposts <= FEW_REPOSTS:
             return self._by_comparing(fits)

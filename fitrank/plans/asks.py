@@ -4,7 +4,7 @@ Requirements with the same tokens and minima get the same answer. Each such grou
 which is searched for once however often it was posted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrank.functions.tokens import code_set, digest, token_list
@@ -43,10 +43,11 @@ def prepare(requirements: DataFrame, rules: MatchRules) -> DataFrame:
     )
 
 
-def distinct_asks(prepared: DataFrame, *also_by: str) -> DataFrame:
-    """Each ask that has tokens once, with the number of its `copies`."""
+def distinct_asks(prepared: DataFrame, *also_by: str, **aggregates: Column) -> DataFrame:
+    """Each ask that has tokens once, with the number of its `copies` and the named aggregates."""
     usable = prepared.where("total_tokens > 0")
-    return usable.groupBy(*ASK, *also_by).agg(F.count("*").alias("copies"))
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return usable.groupBy(*ASK, *also_by).agg(F.count("*").alias("copies"), *named)
 
 
 def to_requirements(per_ask: DataFrame, prepared: DataFrame, *ids: str) -> DataFrame:

@@ -14,6 +14,7 @@ from fitrank.operators.census import Census
 from fitrank.operators.components import connected_components
 from fitrank.operators.nearest import NearestSets
 from fitrank.operators.set_join import similar_pairs
+from fitrank.operators.similarity_graph import similarity_graph
 from fitrank.operators.top_k import in_rank_order
 from fitrank.plans.asks import prepare
 from fitrank.plans.profiles import matchable, with_codes
@@ -151,17 +152,10 @@ def _similar_namesakes(people: DataFrame, min_similarity: float) -> DataFrame:
     named = people.where("name IS NOT NULL")
     shared_names = named.groupBy("name").count().where("count > 1").select("name")
     namesakes = balanced_join(named, shared_names, ["name"])
-    versions = namesakes.groupBy("name", "tokens").agg(F.min("student_id").alias("one_id"))
-    return _linked_sets(materialize(versions), min_similarity, "name").select("one_id", "other_id")
-
-
-def _linked_sets(sets: DataFrame, min_similarity: float, *on: str) -> DataFrame:
-    """Each similar pair of sets once. The second has `other_` for `one_` in its column names."""
-    renamed = {name: name.replace("one_", "other_", 1) for name in sets.columns}
-    ordered = F.expr("one_id < other_id")
-    return similar_pairs(
-        sets, sets.withColumnsRenamed(renamed), min_similarity, on=on, where=ordered
+    versions = namesakes.groupBy("name", "tokens").agg(
+        F.min("student_id").alias("id"), F.count("*").alias("copies")
     )
+    return similarity_graph(materialize(versions), min_similarity, on=["name"]).edges
 
 
 def opportunity_families(opportunities: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -171,33 +165,26 @@ def opportunity_families(opportunities: DataFrame, min_similarity: float = 0.8)
         posts.where("size(tokens) > 0")
         .groupBy("tokens")
         .agg(
-            F.min("opportunity_id").alias("one_id"),
-            F.count("*").alias("one_copies"),
+            F.min("opportunity_id").alias("id"),
+            F.count("*").alias("copies"),
             F.min("posted_at").alias("first_posted_at"),
         )
     )
-    links = _linked_sets(sets.drop("first_posted_at"), min_similarity)
-    links = materialize(links.select("one_id", "one_copies", "other_id", "other_copies"))
-    neighbours = (
-        links.select("one_id", "other_copies")
-        .union(links.select("other_id", "one_copies"))
-        .groupBy("one_id")
-        .agg(F.sum("other_copies").alias("linked"))
-    )
-    lowest = connected_components(links, "one_id", "other_id").toDF("one_id", "lowest_id")
+    graph = similarity_graph(sets, min_similarity)
+    lowest = connected_components(graph.edges, "one_id", "other_id").toDF("id", "lowest_id")
     members = materialize(
-        sets.join(lowest, "one_id", "left")
-        .join(neighbours, "one_id", "left")
+        sets.join(lowest, "id", "left")
+        .join(graph.degrees, "id", "left")
         .selectExpr(
             "tokens",
-            "one_copies",
+            "copies",
             "first_posted_at",
-            "coalesce(lowest_id, one_id) AS family_id",
-            "coalesce(linked, 0) + one_copies - 1 AS link_count",
+            "coalesce(lowest_id, id) AS family_id",
+            "coalesce(linked, 0) + copies - 1 AS link_count",
         )
     )
     families = members.groupBy("family_id").agg(
-        F.sum("one_copies").alias("family_size"), F.min("first_posted_at").alias("first_posted_at")
+        F.sum("copies").alias("family_size"), F.min("first_posted_at").alias("first_posted_at")
     )
     per_set = balanced_join(
         members.select("tokens", "family_id", "link_count"), families, ["family_id"]

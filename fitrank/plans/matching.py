@@ -137,11 +137,19 @@ class Matcher:
 
 
 def eligible(
-    asks: DataFrame, profiles: DataFrame, rules: MatchRules, census: Census | None = None
+    asks: DataFrame,
+    profiles: DataFrame,
+    rules: MatchRules,
+    census: Census | None = None,
+    where: str = "true",
 ) -> DataFrame:
-    """The scored pairs of asks and materialized, `matchable` profiles that meet all rules."""
+    """The scored pairs of asks and materialized, `matchable` profiles that meet all rules.
+
+    `where` is a further condition on their columns, which is tested before tokens are compared.
+    """
     probes = asks.withColumn("min_shared", rules.fewest_shared())
-    return rules.scored(similar_pairs(probes, profiles, where=meets_minima(), census=census))
+    allowed = meets_minima() & F.expr(where)
+    return rules.scored(similar_pairs(probes, profiles, where=allowed, census=census))
 
 
 def entries(shortlists: DataFrame, *ids: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The set joins against a comparison of all pairs, also on the paths meant for large tables."""
 
 import random
+from collections import Counter
+from itertools import permutations
 
 import pytest
 
@@ -9,7 +11,9 @@ from fitrank.operators.census import Census
 from fitrank.operators.minhash import MinHash
 from fitrank.operators.nearest import NearestSets
 from fitrank.operators.set_join import similar_pairs
+from fitrank.operators.similarity_graph import similarity_graph
 from fitrank.workspace import materialize
+from tests.brute_force.reports import groups_of, jaccard
 from tests.comparing import assert_same_rows
 
 RANDOM = random.Random(5)
@@ -122,6 +126,24 @@ def test_copies_that_may_fail_a_condition_displace_nobody(probes, targets):
     assert_same_rows(found.select("probe", "target", "similarity", "rank"), expected)
 
 
+@pytest.mark.parametrize("least", [0.5, 0.7])
+def test_the_graph_has_the_groups_and_degrees_of_all_pairs(spark, least):
+    # Every second set gains a token of its own, which turns half of the copies into near copies.
+    sets = {n: held | ({n} if n % 2 else set()) for n, held in enumerate(TARGETS) if held}
+    links = [(a, b) for a, b in permutations(sets, 2) if jaccard(sets[a], sets[b]) >= least]
+    degrees = Counter()
+    for one, other in links:
+        degrees[one] += 1 + other % 3
+
+    rows = [(n, sorted(held), 1 + n % 3) for n, held in sets.items()]
+    given = spark.createDataFrame(rows, "id bigint, tokens array<bigint>, copies bigint")
+    graph = similarity_graph(materialize(given), least)
+    edges = graph.edges.collect()
+    assert list(groups_of(sets, edges)) == list(groups_of(sets, links))
+    assert len(edges) < len(links) / 20
+    assert_same_rows(graph.degrees, degrees.items())
+
+
 @pytest.mark.parametrize("crowded_rows", [200, 10_000])
 def test_hashed_join_finds_true_pairs_once(probes, targets, monkeypatch, crowded_rows):
     monkeypatch.setattr(minhash, "CROWDED_ROWS", crowded_rows)
