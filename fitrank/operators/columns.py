@@ -18,12 +18,14 @@ def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFram
     return rows.withColumn(name, F.explode(F.array(expression)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan by its 64-bit id columns if it has fewer splits than there are cores."""
+def spread(scan: DataFrame, *unique: str) -> DataFrame:
+    """Share out a scan whose splits would leave a quarter of the cores idle.
+
+    Naming a column without repeats saves the sort that Spark needs to deal rows out in turn.
+    """
     splits = scan.rdd.getNumPartitions()
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, splits * TASKS_PER_SPLIT)
-    ids = [name for name, kind in scan.dtypes if kind == "bigint"]
-    return scan.repartition(tasks, *ids) if splits < tasks else scan
+    return scan.repartition(tasks, *unique) if 0 < splits <= 0.75 * tasks else scan
 
 
 def on_all_cores(materialized: DataFrame) -> DataFrame:

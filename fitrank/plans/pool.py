@@ -6,12 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitrank.functions.text import or_empty_list
-from fitrank.functions.tokens import as_set, folded, list_tokens, token, token_kind, token_set
+from fitrank.functions.tokens import (
+    as_set,
+    folded,
+    list_tokens,
+    text_digest,
+    token,
+    token_kind,
+    token_set,
+)
 from fitrank.functions.values import grade
 from fitrank.operators.balanced_join import balanced_join
-from fitrank.operators.columns import with_column_once
+from fitrank.operators.columns import on_all_cores, with_column_once
 from fitrank.operators.itemsets import frequent_itemsets
-from fitrank.operators.ordered import count_before, with_running
+from fitrank.operators.ordered import count_before, numbered, with_running
 from fitrank.operators.top_k import in_rank_order, top_k
 from fitrank.plans.profiles import with_slots
 from fitrank.workspace import materialize, materialize_observing
@@ -70,28 +78,40 @@ def misspellings(students: DataFrame, times_commoner: int = 10) -> DataFrame:
     Two tokens are that close if removing at most one character from each makes them equal, so they
     are joined on these shortened forms. Their digits must agree, since those tell courses apart.
     """
-    usual = F.col("student_count") >= times_commoner
+    is_usual = F.col("student_count") >= times_commoner
     counts, seen = materialize_observing(
-        _holder_counts(students), longest=F.max(F.when(usual, F.length("token")))
+        _holder_counts(students).withColumn("token_id", text_digest("token")),
+        longest=F.max(F.when(is_usual, F.length("token"))),
+    )
+    commonest_first = counts.where(is_usual).withColumn("fewer", -F.col("student_count"))
+    usual, _ = numbered(commonest_first, ["fewer", "token"], "place")
+    commonest = F.min("place").alias("place")
+    suspects = on_all_cores(counts).where(F.length("token") <= (seen["longest"] or 0) + 1)
+    close = balanced_join(
+        _shortened_forms(suspects, "token_id"),
+        _shortened_forms(usual, "place").groupBy("form").agg(commonest),
+        ["form"],
+    )
+    meant = usual.selectExpr("place", "token AS meant_token", "student_count AS meant_count")
+    return (
+        counts.join(close.groupBy("token_id").agg(commonest), "token_id")
+        .join(meant, "place")
+        .where(f"token != meant_token AND meant_count >= {times_commoner} * student_count")
+        .select("token", "student_count", "meant_token", "meant_count")
     )
+
+
+def _shortened_forms(tokens: DataFrame, key: str) -> DataFrame:
+    """A hashed `form` for each token as it is, and for each character that its value can lose."""
     start, length = F.instr("token", ":") + 1, F.length("token")
-    shortened = F.transform(
+    forms = F.transform(
         F.sequence(start, length + 1),
-        lambda place: F.xxhash64(F.overlay("token", F.lit(""), place, 1), "digits"),
+        lambda gap: F.xxhash64(F.overlay("token", F.lit(""), gap, 1), "digits"),
     )
-    forms = (
-        counts.where(length.between(start + SHORTEST_CORRECTED - 1, (seen["longest"] or 0) + 1))
-        .withColumn("digits", F.regexp_replace("token", r"\D", ""))
-        .select("token", "student_count", F.explode(shortened).alias("form"))
-    )
-    commonest = F.min(F.struct((-F.col("student_count")).alias("fewer"), "token")).alias("best")
     return (
-        balanced_join(forms, forms.where(usual).groupBy("form").agg(commonest), ["form"])
-        .groupBy("token", "student_count")
-        .agg(F.min("best").alias("best"))
-        .selectExpr("* EXCEPT (best)", "best.token AS meant_token", "-best.fewer AS meant_count")
-        .where(F.col("meant_count") >= times_commoner * F.col("student_count"))
-        .where("token != meant_token")
+        tokens.where(length - start + 1 >= SHORTEST_CORRECTED)
+        .withColumn("digits", F.regexp_replace("token", r"\D", ""))
+        .select(key, F.explode(forms).alias("form"))
     )
 
 

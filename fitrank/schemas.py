@@ -8,6 +8,9 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+# The columns that identify a row of their table. A message's offset doesn't: it can be redelivered.
+ROW_IDS = ("line_no", "student_id", "opportunity_id", "request_id", "upload_id")
+
 # The JSON object in a profile message. The CSV export has the same columns, all as text.
 PAYLOAD: Columns = {
     "id": "bigint",

@@ -34,7 +34,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         f"CAST({name if name in records.columns else 'NULL'} AS {kind}) AS {name}"
         for name, kind in EXPORT.items()
     ]
-    return spread(records.selectExpr(*cells))
+    return spread(records.selectExpr(*cells), "line_no")
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:

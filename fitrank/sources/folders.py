@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fitrank.operators.columns import spread
-from fitrank.schemas import Columns, ddl
+from fitrank.schemas import ROW_IDS, Columns, ddl
 
 
 class Folder:
@@ -74,7 +74,7 @@ class Folder:
 def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """A Parquet file, or all Parquet files below a folder."""
     reader = spark.read.schema(ddl(columns)).option("recursiveFileLookup", True)
-    return spread(reader.parquet(path))
+    return spread(reader.parquet(path), *[name for name in ROW_IDS if name in columns])
 
 
 def stream_parquet(
