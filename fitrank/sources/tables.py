@@ -16,6 +16,9 @@ from fitrank.operators.top_k import first_per_key
 from fitrank.schemas import Columns, ddl
 from fitrank.sources.folders import Folder
 
+# `tidy` merges the folders that are read once there are this many.
+MOST_COMMITS = 30
+
 
 class Commit(NamedTuple):
     number: str
@@ -30,8 +33,10 @@ class Commit(NamedTuple):
 class Table:
     """Rows that are appended or replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns):
-        self.spark, self.columns = spark, columns
+    def __init__(
+        self, spark: SparkSession, path: str, columns: Columns, most_commits: int = MOST_COMMITS
+    ):
+        self.spark, self.columns, self.most_commits = spark, columns, most_commits
         self.folder = Folder(spark, path)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> bool:
@@ -41,6 +46,21 @@ class Table:
     def replace(self, rows: DataFrame, tag: str | None = None) -> bool:
         return self._write(rows, "full", tag)
 
+    def compact(self) -> None:
+        """Write the current rows as one full commit, so that readers have nothing to merge."""
+        self.replace(self.read())
+
+    def tidy(self) -> None:
+        """Merge many small commits. The first is rewritten only once they add up to half of it."""
+        live = self._live()
+        if len(live) < self.most_commits:
+            return
+        base, *changes = (self.folder.size(commit.folder) for commit in live)
+        if 2 * sum(changes) >= base:
+            self.compact()
+        else:
+            self._write(self._merged(live[1:]), "merged", None)
+
     def has(self, tag: str) -> bool:
         return any(commit.tag == tag for commit in self.commits())
 
@@ -70,6 +90,10 @@ class Table:
             live = [*kept, commit]
         return live
 
+    def _merged(self, commits: list[Commit]) -> DataFrame:
+        """The rows of one commit that has the same effect as all of these."""
+        return self._scan(commits)
+
     def _scan(self, commits: list[Commit]) -> DataFrame:
         columns = {**self.columns, "commit": "string"}
         if not commits:
@@ -112,30 +136,24 @@ class KeyedTable(Table):
         columns: Columns,
         key: str,
         version: str | None = None,
-        most_commits: int = 30,
+        most_commits: int = MOST_COMMITS,
     ):
-        super().__init__(spark, path, columns)
-        self.key, self.version, self.most_commits = key, version, most_commits
+        super().__init__(spark, path, columns, most_commits)
+        self.key, self.version = key, version
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> bool:
         """Insert or replace whole rows. `rows` must have one row per key."""
         if not self.has(tag):
-            self._tidy()
+            self.tidy()
         return self.append(rows, tag)
 
-    def compact(self) -> None:
-        """Write the current rows as one full commit, so that readers have nothing to merge."""
-        self.replace(self.read())
-
     def read(self, before: str | None = None) -> DataFrame:
         live = self._live(before)
         base = self._scan(live[:1])
         if len(live) < 2:
             return base.drop("commit")
         # The first commit is the large one. It is only filtered, by the keys that changed since.
-        changes = self._scan(live[1:])
-        if len(live) > 2:
-            changes = self._latest(changes)
+        changes = self._merged(live[1:])
         if self.version:
             changes = self._unless_outdated(changes, base)
         unchanged = base.join(changes.select(self.key), self.key, "anti")
@@ -147,17 +165,9 @@ class KeyedTable(Table):
         outdated = f"`{self.key}` = _key AND coalesce(`{self.version}` < _version, true)"
         return changes.join(held, F.expr(outdated), "anti")
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _merged(self, commits: list[Commit]) -> DataFrame:
+        rows = self._scan(commits)
+        if len(commits) == 1:
+            return rows
         newest = [F.desc_nulls_last(self.version)] if self.version else []
         return first_per_key(rows, [self.key], [*newest, F.desc("commit")])
-
-    def _tidy(self) -> None:
-        """Merge many small commits. The first is rewritten only once they add up to half of it."""
-        live = self._live()
-        if len(live) < self.most_commits:
-            return
-        base, *changes = (self.folder.size(commit.folder) for commit in live)
-        if 2 * sum(changes) >= base:
-            self.compact()
-        else:
-            self._write(self._latest(self._scan(live[1:])), "merged", None)

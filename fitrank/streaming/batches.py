@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fitrank.operators.columns import spread
-from fitrank.workspace import materialize
+from fitrank.workspace import materialize_observing
 
 # State that never expires outgrows the heap, so it is kept in RocksDB. Counting its rows there
 # would cost a lookup for every write.
@@ -20,6 +20,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The state is cut into many partitions. A batch's changes are gathered into parts of this size, so
+# that a small batch doesn't write a file for each of them.
+ROWS_PER_TASK = 50_000
+
 
 class Batch(NamedTuple):
     """`tag` names the batch in the tables it is written to. It is the same in a replay."""
@@ -54,7 +58,8 @@ def for_each_update(
     """
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        handle(_batch(materialize(rows), batch_id))
+        changed, seen = materialize_observing(rows, rows=F.count("*"))
+        handle(_batch(changed.coalesce(seen["rows"] // ROWS_PER_TASK + 1), batch_id))
 
     with _state_on_disk(aggregate.sparkSession):
         return start(aggregate.writeStream.outputMode("update").foreachBatch(run), progress, every)

@@ -107,6 +107,7 @@ def alert_on_profiles(
 
     def handle(batch: Batch) -> None:
         if not alerts.has(batch.tag):
+            alerts.tidy()
             fits = finder.first_fits(batch.rows)
             alerts.append(fits.join(alerts.read(), PAIR, "anti"), batch.tag)
 

@@ -104,6 +104,7 @@ def track_hourly_traffic(
     def handle(batch: Batch) -> None:
         added = batch.rows.groupBy("hour_start", "student_id").agg(F.count("*").alias("messages"))
         senders.append(added, batch.tag)
+        senders.tidy()
         earliest = batch.rows.agg(F.min("hour_start").cast("string")).first()[0]
         if earliest is not None:
             # The filter lets the scan skip the files of hours that this batch has not touched.

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from fitrank.operators import balanced_join, components, greedy_matching, ordered
 from fitrank.operators.itemsets import frequent_itemsets
 from fitrank.operators.top_k import MAP_SIDE_LIMIT_SETTING, top_k
+from fitrank.workspace import side_by_side
 from tests.brute_force.reports import groups_of
 from tests.comparing import assert_same_rows
 
@@ -52,6 +54,20 @@ def test_broadcasts_are_limited_by_the_smallest_heap(master, heaps, mebibytes):
     assert balanced_join.broadcast_limit(session) == mebibytes << 20
 
 
+def test_steps_run_at_once_and_keep_the_callers_properties(spark):
+    context, both_started = spark.sparkContext, Barrier(2, timeout=30)
+
+    def step():
+        both_started.wait()
+        return context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "caller")
+    try:
+        assert side_by_side(spark, step, step) == ["caller", "caller"]
+    finally:
+        context.setLocalProperty("owner", None)
+
+
 def test_a_hot_key_is_shared_among_tasks(spark, setting, monkeypatch):
     setting(balanced_join.BROADCAST_SETTING, "0")
     setting("spark.sql.shuffle.partitions", "8")
