@@ -7,6 +7,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 
 State = TypeVar("State")
@@ -26,7 +27,9 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
 
 def offsets_from(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where items of these lengths begin when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def offsets_of(array: pa.Array) -> np.ndarray:
@@ -52,7 +55,7 @@ def bytes_of(strings: pa.Array) -> np.ndarray:
 
 def strings_at(offsets: np.ndarray, data: np.ndarray, kind: pa.DataType) -> pa.Array:
     """The ranges of `data` between byte offsets, as an array of strings or binaries."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
@@ -70,39 +73,77 @@ def as_list(strings: pa.Array) -> list:
     return strings.to_numpy(zero_copy_only=False).tolist()
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    spelled = as_list(strings.cast(pa.binary()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs between ASCII white space of all texts, and the offsets of each text's runs."""
     parts = pc.ascii_split_whitespace(texts.cast(pa.string()))
     runs = parts.flatten()
     filled = pc.binary_length(runs).to_numpy() > 0
     offsets = offsets_of(parts)
+    if filled.all():
+        return runs, offsets
     return runs.filter(filled), offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
 
 
 class Memo:
-    """Applies a costly function from strings to lists only to strings that it hasn't seen.
+    """Applies a costly function from strings to lists only to strings that it doesn't remember.
 
-    When full, it keeps the older half: the strings that are met early are the frequent ones.
+    A string's hash names the one slot in which its entry can be. Entries lie in buffers of a fixed
+    size, and all are forgotten when those are full.
     """
 
-    STEP = 1 << 15
-
-    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], capacity: int = 64 << 20):
-        self._compute, self._capacity = compute, capacity
-        self._known = pa.array([], pa.string())
-        self._results = compute(self._known)
+    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], entries: int = 1 << 21):
+        self._compute = compute
+        self._slots = np.zeros(2 * entries, np.int32)
+        item_type = compute(pa.array([], pa.string())).type.value_type.to_pandas_dtype()
+        self._keys, self._results = _Shelf(entries, np.uint8), _Shelf(entries, item_type)
 
     def __call__(self, strings: pa.Array) -> pa.ListArray:
-        seen = len(self._known)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._known, strings]))
-        known = coded.dictionary
-        new = [known[first : first + self.STEP] for first in range(seen, len(known), self.STEP)]
-        results = pa.concat_arrays([self._results, *map(self._compute, new)])
-        self._known, self._results = known, results
-        while len(self._known) and self._known.nbytes + self._results.nbytes > self._capacity:
-            half = len(self._known) // 2
-            self._known, self._results = known[:half], results[:half]
-        return results.take(coded.indices[seen:])
+        coded = pc.dictionary_encode(strings)
+        slots = hashes_of(coded.dictionary) % len(self._slots)
+        entries = self._slots[slots]
+        same = pc.equal(strings_at(*self._keys.held(), pa.string()).take(entries), coded.dictionary)
+        known = same.to_numpy(zero_copy_only=False) & (entries > 0)
+        new = coded.dictionary.filter(~known)
+        computed = self._compute(new)
+        results = pa.concat_arrays([computed, lists_at(*self._results.held()).take(entries[known])])
+        self._remember(new, computed, slots[~known])
+        places = np.where(known, len(new) + np.cumsum(known), np.cumsum(~known)) - 1
+        return results.take(places.astype(np.int32)[coded.indices.to_numpy()])
+
+    def _remember(self, strings: pa.Array, results: pa.ListArray, slots: np.ndarray) -> None:
+        self._slots[slots] = self._keys.count + np.arange(len(slots))
+        if not (
+            self._keys.add(offsets_of(strings), bytes_of(strings))
+            and self._results.add(offsets_of(results), results.flatten().to_numpy())
+        ):
+            self._slots[:] = 0
+            self._keys.count = self._results.count = 1
+
+
+class _Shelf:
+    """Runs of items in a buffer with room for 16 per run. Run 0 is empty and stands for none."""
+
+    def __init__(self, runs: int, item_type: type):
+        self.count = 1
+        self._offsets, self._items = np.zeros(runs + 1, np.int32), np.empty(16 * runs, item_type)
+
+    def held(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._offsets[: self.count + 1], self._items
+
+    def add(self, offsets: np.ndarray, items: np.ndarray) -> bool:
+        """Append the runs, if there is room."""
+        start, end = self._offsets[self.count], self.count + len(offsets)
+        if end > len(self._offsets) or start + len(items) > len(self._items):
+            return False
+        self._offsets[self.count : end] = start + offsets
+        self._items[start : start + len(items)] = items
+        self.count = end - 1
+        return True
 
 
 def per_worker(spark: SparkSession, build: Callable[[], State]) -> Callable[[], State]:

@@ -31,7 +31,7 @@ WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
 # As an id it pads a row; as a rank it marks a pair that doesn't merge.
 NONE = np.iinfo(np.int32).max
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def encode(docs: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
@@ -58,7 +58,7 @@ def decode(encoded: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.blocks(batches, "ids", BLOCK_BYTES // 8):
+        for block in arrays.blocks(batches, "ids", BLOCK_BYTES // 2):
             yield block.append_column("decoded", vocabulary.decode(block["ids"]))
 
     ids = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))

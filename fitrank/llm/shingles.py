@@ -10,7 +10,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from fitrank.llm import arrays
 
@@ -32,8 +31,7 @@ class Sets(NamedTuple):
 def hashed_shingles(texts: pa.Array, width: int) -> Sets:
     """Shingles as 64-bit hashes, which are the same in every block."""
     words, places, starts, offsets = _windows(texts, width)
-    spelled = arrays.as_list(words.cast(pa.binary()))
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*spelled, b""]), np.uint64)[places]
+    codes = np.append(arrays.hashes_of(words), np.uint64(1))[places]
     hashes = np.zeros(max(len(codes) - width + 1, 0), np.uint64)
     for place in range(width):
         hashes = scrambled(hashes ^ codes[place : place + len(hashes)])

@@ -27,7 +27,7 @@ LEAF_PRE_TOKENS = 16
 # The split pattern reads at most this many characters past the end of a match, and none before it.
 CONTEXT = 2
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 COUNTED = (
     "doc_id bigint, text string, n_tokens bigint, token_change bigint, encoded_chars bigint, "
@@ -43,7 +43,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     empty and has no tokens.
     """
     measure = partial(_pre_token_sizes, vocabulary)
-    memo = arrays.per_worker(docs.sparkSession, lambda: arrays.Memo(measure, 24 << 20))
+    memo = arrays.per_worker(docs.sparkSession, lambda: arrays.Memo(measure))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.blocks(batches, "text", BLOCK_BYTES):
