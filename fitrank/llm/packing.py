@@ -2,12 +2,14 @@
 
 A document is cut into whole windows and one shorter rest. The plan is made from the histogram of
 these pieces' lengths, and tells the n-th piece of each length where to go. Texts are tokenized
-once, and their ids are shuffled once, to be numbered.
+once, and their pieces are shuffled once, to be numbered.
 """
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +28,9 @@ from fitrank.workspace import materialize_as_table
 SHARE_PIECES = 64
 MOST_SHARES = 1 << 18
 
-BLOCK_BYTES = 16 << 20
+MOST_PADDING = 0.01
+
+BLOCK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,7 @@ class Encoding:
     def load(cls, path: str | Path, end_id: int, by_word: bool = False) -> "Encoding":
         return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
 
+    @cached_property
     def id_type(self) -> np.dtype:
         """The narrowest type that holds all ids, in which they are stored and shuffled."""
         highest = max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
@@ -58,7 +63,8 @@ class Encoding:
         tokenizer.no_padding()
         if not self.by_word:
             return lambda texts: _encode_each(tokenizer, arrays.as_list(texts))
-        memo = arrays.Memo(lambda words: _encode_words(tokenizer, arrays.as_list(words)))
+        narrow = pa.list_(pa.from_numpy_dtype(self.id_type))
+        memo = arrays.Memo(lambda new: _encode_words(tokenizer, arrays.as_list(new)).cast(narrow))
 
         def encode(texts: pa.Array) -> pa.ListArray:
             words, offsets = arrays.split_words(texts)
@@ -68,33 +74,43 @@ class Encoding:
 
 
 def pack_documents(
-    docs: DataFrame, encoding: Encoding, window: int = 2048, depth: int = 3
+    docs: DataFrame, encoding: Encoding, window: int = 2048, depth: int = 3, with_ids: bool = True
 ) -> DataFrame:
     """One row per piece of each row's `text`; every id of a document lies in exactly one piece.
 
-    A piece holds the `length` `ids` of `doc_id` from `start` on, of its `doc_tokens` in all. It
-    lies at `offset` in `sequence_id`; sequences count from 0 and have no gaps. Up to `depth`
-    pieces are combined to fill a window exactly, which takes memory of the order of
-    window^(depth - 1). A rest is cut once more only where it would else leave over 1% padding.
+    A piece holds the `length` `ids` of `doc_id` from `start` on, of its `doc_tokens` in all, and
+    `ids_crc32` is their checksum as little-endian 32-bit integers. It lies at `offset` in
+    `sequence_id`; sequences count from 0 and have no gaps. Without `with_ids`, the ids never leave
+    the task that makes them, which suits a loader that tokenizes for itself.
+
+    Up to `depth` pieces are combined to fill a window exactly, which takes memory of the order of
+    window^(depth - 1). If whole rests would leave over 1% of padding, some are cut once more.
 
     A null or empty text is a document of the closing id alone. Repeated rows are packed as often
     as they occur, and the same rows always get the same places.
     """
-    id_type = encoding.id_type()
-    pieces = materialize_as_table(_cut(texts_of(docs), encoding, id_type, window))
+    pieces = materialize_as_table(_cut(texts_of(docs), encoding, window, with_ids))
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
-    planned = np.array(plan_slots(histogram, depth, window // 100), np.int64)
-    slots = pa.table(list(planned.reshape(-1, len(Slot._fields)).T), names=Slot._fields)
-
-    place = F.col("rank") - F.col("first_rank")
-    placed = _ranked(pieces, histogram).join(
-        F.broadcast(docs.sparkSession.createDataFrame(slots)), "length"
+    slots = plan_slots(histogram, depth, MOST_PADDING)
+    cut_again = any(slot.crosses(window) for slot in slots)
+    if cut_again and not with_ids:
+        return pack_documents(docs, encoding, window, depth).drop("ids")
+
+    placed = _positioned(_ranked(pieces, histogram), slots, window)
+    if cut_again:
+        placed = _cut_at_sequence_ends(placed, encoding.id_type, window)
+    return placed.select(
+        "doc_id",
+        "start",
+        "length",
+        "ids_crc32",
+        "doc_tokens",
+        F.expr(f"position DIV {window}").alias("sequence_id"),
+        (F.col("position") % window).alias("offset"),
+        *([_unpacked(encoding.id_type).alias("ids")] if with_ids else []),
     )
-    placed = placed.where((place >= 0) & (place < F.col("pieces"))).withColumn("place", place)
-    position = F.expr(f"position + place DIV per_sequence * {window} + place % per_sequence * length")
-    return _within_sequences(placed.withColumn("position", position), id_type, window)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -112,9 +128,9 @@ def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Data
     return grouped.select("sequence_id", ids.alias("ids"), places.alias("pieces"))
 
 
-def _cut(texts: DataFrame, encoding: Encoding, id_type: np.dtype, window: int) -> DataFrame:
+def _cut(texts: DataFrame, encoding: Encoding, window: int, with_ids: bool) -> DataFrame:
     """Tokenize, and cut each document into whole windows and a rest."""
-    encoder = arrays.per_worker(texts.sparkSession, encoding.encoder)
+    encoder, id_type = arrays.per_worker(texts.sparkSession, encoding.encoder), encoding.id_type
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.blocks(batches, "text", BLOCK_BYTES):
@@ -126,19 +142,25 @@ def _cut(texts: DataFrame, encoding: Encoding, id_type: np.dtype, window: int) -
             rows = arrays.owners(firsts)
             starts = (np.arange(len(rows)) - firsts[rows]) * window
             lengths = np.minimum(tokens[rows] - starts, window)
-            cuts = arrays.offsets_from(lengths) * id_type.itemsize
-            yield pa.record_batch(
-                {
-                    "doc_id": block["doc_id"].take(rows),
-                    "start": starts,
-                    "length": lengths,
-                    "doc_tokens": tokens[rows],
-                    "ids": arrays.strings_at(cuts, ids, pa.binary()),
-                }
-            )
+            cuts = arrays.offsets_from(lengths)
+            columns = {
+                "doc_id": block["doc_id"].take(rows),
+                "start": starts,
+                "length": lengths,
+                "doc_tokens": tokens[rows],
+                "ids_crc32": _checksums(ids, cuts),
+            }
+            if with_ids:
+                columns["ids"] = arrays.strings_at(cuts * id_type.itemsize, ids, pa.binary())
+            yield pa.record_batch(columns)
+
+    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids_crc32 bigint"
+    return texts.mapInArrow(run, f"{schema}, ids binary" if with_ids else schema)
 
-    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return texts.mapInArrow(run, schema)
+
+def _checksums(ids: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    wide = ids.astype("<u4")
+    return pa.array([zlib.crc32(wide[a:b]) for a, b in pairwise(cuts.tolist())], pa.int64())
 
 
 def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
@@ -153,41 +175,58 @@ def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
     sizes = dealt.groupBy("length", "share").count()
     firsts = sizes.select("length", "share", earlier.alias("earlier"))
-    within = Window.partitionBy("length", "share").orderBy("doc_id", "start", "doc_tokens", "ids")
+    order = "doc_id", "start", "doc_tokens", "ids_crc32"
+    within = Window.partitionBy("length", "share").orderBy(*order)
     joined = dealt.join(firsts.hint("shuffle_hash"), ["length", "share"])
     return joined.withColumn("rank", F.col("earlier") + F.row_number().over(within) - 1)
 
 
-def _within_sequences(placed: DataFrame, id_type: np.dtype, window: int) -> DataFrame:
-    """Turn positions into sequences and offsets, cutting a piece that crosses into the next."""
+def _positioned(ranked: DataFrame, slots: list[Slot], window: int) -> DataFrame:
+    """Add each piece's `position` in all sequences end to end. The window bounds the slots."""
+    planned = np.array(slots, np.int64).reshape(-1, len(Slot._fields))
+    planned = ranked.sparkSession.createDataFrame(pa.table(list(planned.T), names=Slot._fields))
+    joined = ranked.join(F.broadcast(planned), "length")
+    own = joined.selectExpr("*", "rank - first_rank AS place")
+    own = own.where("place >= 0 AND place < pieces")
+    further = F.expr(f"place DIV per_sequence * {window} + place % per_sequence * length")
+    return own.withColumn("position", F.col("position") + further)
+
+
+def _cut_at_sequence_ends(placed: DataFrame, id_type: np.dtype, window: int) -> DataFrame:
+    """Cut each piece that crosses from one sequence into the next."""
+    skipped, size, width = F.col("skipped"), F.col("size"), id_type.itemsize
+
+    @F.arrow_udf("bigint")
+    def checksums(stored: pa.Array) -> pa.Array:
+        return _checksums(arrays.bytes_of(stored).view(id_type), arrays.offsets_of(stored) // width)
+
+    def part(before: Column, length: Column) -> Column:
+        return F.struct(before.alias("skipped"), length.alias("size"))
 
+    fitting = F.least("length", window - F.col("position") % window)
+    parts = F.array(part(F.lit(0), fitting), part(fitting, F.col("length") - fitting))
+    changed = {
+        "start": F.col("start") + skipped,
+        "position": F.col("position") + skipped,
+        "length": size,
+        "ids": F.substring("ids", skipped * width + 1, size * width),
+    }
+    cut = placed.select("*", F.inline(parts)).where(size > 0).withColumns(changed)
+    return cut.withColumn("ids_crc32", checksums("ids"))
+
+
+def _unpacked(id_type: np.dtype) -> Column:
     @F.arrow_udf("array<int>")
     def unpacked(stored: pa.Array) -> pa.Array:
         ids = arrays.bytes_of(stored).view(id_type).astype(np.int32)
         return arrays.lists_at(arrays.offsets_of(stored) // id_type.itemsize, ids)
 
-    def part(skipped: Column, size: Column) -> Column:
-        return F.struct(skipped.alias("skipped"), size.alias("size"))
-
-    fitting = F.least("length", window - F.col("position") % window)
-    parts = F.array(part(F.lit(0), fitting), part(fitting, F.col("length") - fitting))
-    skipped, size, width = F.col("skipped"), F.col("size"), id_type.itemsize
-    return placed.select("*", F.inline(F.filter(parts, lambda part: part["size"] > 0))).select(
-        "doc_id",
-        (F.col("start") + skipped).alias("start"),
-        size.alias("length"),
-        "doc_tokens",
-        F.expr(f"(position + skipped) DIV {window}").alias("sequence_id"),
-        ((F.col("position") + skipped) % window).alias("offset"),
-        unpacked(F.substring("ids", skipped * width + 1, size * width)).alias("ids"),
-    )
+    return unpacked("ids")
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
     """One text per call, since Spark already gives every core a task."""
-    ids = [
-        tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts
-    ]
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
     offsets = arrays.offsets_from([len(row) for row in ids])
     return arrays.lists_at(offsets, np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]))
 

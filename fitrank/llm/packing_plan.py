@@ -35,23 +35,27 @@ class Slot(NamedTuple):
     position: int
     per_sequence: int
 
+    def crosses(self, window: int) -> bool:
+        return self.position % window + self.per_sequence * self.length > window
 
-def plan_slots(histogram: np.ndarray, depth: int, most_padding: int) -> list[Slot]:
+
+def plan_slots(histogram: np.ndarray, depth: int, most_padding: float) -> list[Slot]:
     """Slots for all pieces; `histogram[n]` have length n, and the last index is the window.
 
-    Sequences that would have more than `most_padding` free places are given up if that saves a
-    sequence. Their pieces are laid end to end, so some of those cross the end of a sequence.
+    If padding would add more than the share `most_padding` and a whole sequence, the sequences
+    with that much are given up. Their pieces are laid end to end, across the ends of sequences.
     """
     window = len(histogram) - 1
     exact, left = exact_layouts(histogram, depth)
     layouts = [*exact, *best_fit(left)]
-    loose = [layout for layout in layouts if layout.free > most_padding]
-    if sum(layout.free * layout.repeats for layout in loose) >= window:
+    padding = sum(layout.free * layout.repeats for layout in layouts)
+    if padding >= window + most_padding * (histogram @ np.arange(window + 1)):
         strung = Counter()
-        for _, runs, repeats in loose:
-            for length, pieces in runs:
-                strung[length] += pieces * repeats
-        layouts = [layout for layout in layouts if layout.free <= most_padding]
+        for free, runs, repeats in layouts:
+            if free > most_padding * window:
+                for length, pieces in runs:
+                    strung[length] += pieces * repeats
+        layouts = [layout for layout in layouts if layout.free <= most_padding * window]
         layouts.append(Layout(0, tuple(strung.items()), 1))
     return list(_slots(layouts, window))
 

@@ -7,12 +7,9 @@ the documents that are `held_out`, so their accuracy can be read from the result
 
 import hashlib
 import os
-import zlib
-from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +45,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return byte_bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
+        _sha256_of_ids().alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -102,7 +99,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return training_pieces(read_table(spark, folder, "documents")).drop("ids")
+    return training_pieces(read_table(spark, folder, "documents"), with_ids=False)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -128,13 +125,10 @@ def quality_rules(spark: SparkSession, folder: str) -> list[Rule]:
     return quality.learn_quality_rules(*_training_tables(spark, folder))
 
 
-def training_pieces(docs: DataFrame) -> DataFrame:
-    """The documents packed into sequences of 2048 ids, each piece with a checksum of its `ids`."""
+def training_pieces(docs: DataFrame, with_ids: bool = True) -> DataFrame:
+    """The documents packed into sequences of 2048 ids, piece by piece."""
     encoding = packing.Encoding.load(tokenizer_file("word_bpe_49k.json"), end_id=1, by_word=True)
-    checksum = _digest_of_ids(zlib.crc32, "bigint").alias("ids_crc32")
-    return packing.pack_documents(docs, encoding).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    return packing.pack_documents(docs, encoding, with_ids=with_ids)
 
 
 def _training_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -146,12 +140,13 @@ def _with_fold(results: DataFrame) -> DataFrame:
     return results.select("doc_id", held_out().alias("held_out"), *results.columns[1:])
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], str | int], kind: str) -> Column:
+def _sha256_of_ids() -> Column:
     """A digest of the column `ids`, read as little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf(kind)
+    @F.arrow_udf("string")
     def digests(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().to_numpy().astype("<i4", copy=False)
-        return pa.array([digest(ids[a:b]) for a, b in pairwise(arrays.offsets_of(lists).tolist())])
+        rows = pairwise(arrays.offsets_of(lists).tolist())
+        return pa.array([hashlib.sha256(ids[first:end]).hexdigest() for first, end in rows])
 
     return digests("ids")
