@@ -121,7 +121,7 @@ def _render(html: str, tokens: list[Token]) -> str:
     blocks = [[]]
     for token in tokens:
         if token.kind == WORDS and not token.furniture:
-            run = _ENDLESS_REFERENCE.sub("�", html[token.start : token.end])
+            run = _ENDLESS_REFERENCE.sub("\ufffd", html[token.start : token.end])
             blocks[-1].append(unescape(run))
         elif token.kind == TAG and token.name in page.BLOCKS and blocks[-1]:
             blocks.append([])
@@ -134,7 +134,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for html, start, end in zip(*(column.to_pylist() for column in batch.columns)):
             for token, zone in zip(*page.tokenize(html)):
-                content = start <= token.start < end and not (token.furniture and token.kind == WORDS)
+                left_out = token.furniture and token.kind == WORDS
+                content = start <= token.start < end and not left_out
                 for counted_as in {zone, page.FURNITURE if token.furniture else page.UNMARKED}:
                     seen[counted_as, token.kind, token.name] += token.count
                     inside[counted_as, token.kind, token.name] += token.count * content

@@ -124,7 +124,8 @@ class _Page:
         if name in ("article", "main") and not furniture:
             mark = _Mark(len(self.tokens))
             self._marks.append(mark)
-        self._stack.append(_Element(name, name if name in BLOCKS else parent.block, furniture, mark))
+        block = name if name in BLOCKS else parent.block
+        self._stack.append(_Element(name, block, furniture, mark))
         self._open[name] += 1
 
     def close(self, name: str, match: re.Match) -> None:

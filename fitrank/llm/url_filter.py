@@ -189,9 +189,8 @@ def _with_contexts(grams: DataFrame, order: int) -> DataFrame:
 
 def _count_contexts(urls: DataFrame, order: int, least_count: int) -> DataFrame:
     """A side's total is null for a context that it has seen too rarely."""
-    rejected = F.col("rejected")
-    grams = _with_grams(urls, order).groupBy("gram")
-    grams = grams.agg(F.count_if(~rejected).alias("accepted"), F.count_if(rejected).alias("rejected"))
+    grams = _with_grams(urls.withColumn("accepted", ~F.col("rejected")), order)
+    grams = grams.groupBy("gram").agg(*(F.count_if(side).alias(side) for side in SIDES))
     counts = _with_contexts(grams, order).groupBy("context", "next")
     counts = counts.agg(*(F.sum(side).alias(side) for side in SIDES))
 
