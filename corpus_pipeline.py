@@ -3,11 +3,16 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder, whose
 `documents` and `labels` its model learns from. The filters return their input's columns, whatever
 those are, and an empty input gives an empty result.
+
+As a script, this writes the padded sequences: `corpus_pipeline.py --data FOLDER --output FOLDER`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fitrank.llm import near_duplicates, quality, queries, toxicity
+from fitrank.llm import near_duplicates, packing, quality, queries, toxicity
+from fitrank.session import build_session
 from fitrank.workspace import materialize_as_table
 
 
@@ -45,3 +50,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills up a sequence")
+    args = parser.parse_args(argv)
+    pieces = run(SparkSession.getActiveSession() or build_session(), args.data)
+    packing.padded_sequences(pieces, args.pad_id).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
