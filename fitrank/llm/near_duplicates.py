@@ -83,8 +83,8 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     by_digest = _moved(originals, moves).select("digest", "component")
     grouped = balanced_join(sketched.drop("sketch"), by_digest, ["digest"], "left")
     component = F.coalesce("component", "doc_id")
-    kept = component == F.col("doc_id")
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    kept = (component == F.col("doc_id")).alias("kept")
+    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def _connect(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -110,9 +110,7 @@ def _connect(members: DataFrame, contents: DataFrame, similarity: Similarity) ->
         if groups > WORTH_REPEATING * before:
             rest.append(_within_reach(crowd, contents, similarity))
             break
-    if moves is not None:
-        members = materialize_as_table(_moved(reduce(DataFrame.unionByName, rest), moves))
-    return linked(*_in_home_blocks(members, similarity))
+    return linked(*_in_home_blocks(reduce(DataFrame.unionByName, rest), moves, similarity))
 
 
 def _sketched(texts: DataFrame, kept: list[str], similarity: Similarity) -> DataFrame:
@@ -150,8 +148,10 @@ def _in_shared_buckets(members: DataFrame, all_apart: bool = False) -> DataFrame
     return balanced_join(members, shared, ["bucket"])
 
 
-def _moved(docs: DataFrame, moves: DataFrame) -> DataFrame:
+def _moved(docs: DataFrame, moves: DataFrame | None) -> DataFrame:
     """The rows with their `component` brought up to date."""
+    if moves is None:
+        return docs
     moves = moves.selectExpr("node AS doc_id", "component AS moved")
     joined = balanced_join(docs, moves, ["doc_id"], "left")
     return joined.withColumn("component", F.coalesce("moved", "component")).drop("moved")
@@ -208,18 +208,23 @@ def _within_reach(crowd: DataFrame, contents: DataFrame, similarity: Similarity)
     return bounded.where(best >= similarity.threshold).select(*crowd.columns)
 
 
-def _in_home_blocks(members: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _in_home_blocks(
+    members: DataFrame, moves: DataFrame | None, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
     """Residents and visitors such that any two groups in a bucket meet member by member.
 
-    A document resides in one block, with others whose largest bucket is the same. It visits the
-    blocks in which a bucket mate from a lower group resides, so most texts travel only once.
+    A document resides in one block: with its group if it has joined one, and else with others
+    whose largest bucket is the same. It visits the blocks in which a bucket mate from a lower group
+    resides, so most texts travel only once.
     """
     largest = F.max(F.struct("groups", "bucket"))["bucket"].alias("anchor")
-    homes = materialize_as_table(members.groupBy(*_MEMBER).agg(largest))
-    homes = in_parts(homes, "anchor", similarity.block_weight)
-    homes = homes.select("doc_id", "component", F.xxhash64("anchor", "part").alias("block"))
-
-    hosts = balanced_join(members, homes.drop("component"), ["doc_id"])
-    hosts = hosts.groupBy("bucket", "block").agg(F.min("component").alias("lowest"))
-    visits = balanced_join(members, hosts, ["bucket"]).where("component > lowest")
-    return homes, visits.select("block", *_MEMBER).distinct()
+    homes = members.groupBy("doc_id", "n_shingles").agg(largest)
+    homes = _moved(homes.withColumn("component", F.col("doc_id")), moves)
+    homes = homes.withColumn("anchor", F.expr("if(component = doc_id, anchor, component)"))
+    homes = in_parts(materialize_as_table(homes), "anchor", similarity.block_weight)
+    homes = homes.select(*_MEMBER, F.xxhash64("anchor", "part").alias("block"))
+
+    placed = balanced_join(members.select("bucket", "doc_id"), homes, ["doc_id"])
+    hosts = placed.groupBy("bucket", "block").agg(F.min("component").alias("lowest"))
+    visits = balanced_join(placed.drop("block"), hosts, ["bucket"], costly_left=True)
+    return homes, visits.where("component > lowest").select("block", *_MEMBER).distinct()
