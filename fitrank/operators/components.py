@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitrank.operators.balanced_join import balanced_join
-from fitrank.workspace import materialize_as_table
+from fitrank.workspace import materialize_as_table, temporary_tables
 
 # The most edges that a task contracts at once.
 CHUNK_EDGES = 2_000_000
@@ -18,17 +18,21 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     """`node` and `component`, its component's lowest node, for every node that is not that one.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), so the number of steps
-    grows with the logarithm of a chain's length. Before each, tasks contract the edges they hold.
+    grows with the logarithm of a chain's length. Before each, tasks contract the edges they hold,
+    and they get as many as they can hold, since scattered edges have few nodes in common.
     """
     edges = edges.select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")
     ).where("node > parent")
-    while True:
-        contracted = edges.distinct().mapInArrow(_contract, "node bigint, parent bigint")
-        edges = materialize_as_table(contracted)
-        if _is_star_forest(edges):
-            return edges.withColumnRenamed("parent", "component")
-        edges = _small_star(materialize_as_table(_large_star(edges)))
+    with temporary_tables(edges.sparkSession) as kept:
+        edges = stored = materialize_as_table(edges)
+        while True:
+            chunks = edges.distinct().coalesce(stored.count() // CHUNK_EDGES + 1)
+            stored = materialize_as_table(chunks.mapInArrow(_contract, "node long, parent long"))
+            if _is_star_forest(stored):
+                kept.append(stored)
+                return stored.withColumnRenamed("parent", "component")
+            edges = _small_star(materialize_as_table(_large_star(stored)))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

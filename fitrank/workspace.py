@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The paths and rows of the tables made in the innermost `temporary_tables` block.
+_TABLES: ContextVar[dict[str, DataFrame] | None] = ContextVar("tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
@@ -55,7 +60,31 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    if (made := _TABLES.get()) is not None:
+        made[path] = table
+    return table
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Remove the tables that `materialize_as_table` makes within the block when it ends.
+
+    Tables that are added to the yielded list stay, and belong to the enclosing block.
+    """
+    outer, made, kept = _TABLES.get(), {}, []
+    scope = _TABLES.set(made)
+    try:
+        yield kept
+    finally:
+        _TABLES.reset(scope)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for path, table in made.items():
+            if not any(table is other for other in kept):
+                own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+                own.getFileSystem(settings).delete(own, True)
+            elif outer is not None:
+                outer[path] = table
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
