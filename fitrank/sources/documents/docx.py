@@ -1,9 +1,12 @@
-"""The text of a .docx file: a zip archive with the document as XML (ECMA-376)."""
+"""The text of a .docx file: a zip archive with the document as XML (ECMA-376).
+
+The XML is parsed as it is inflated, so markup of any size takes no memory.
+"""
 
 import io
 import zipfile
-from collections.abc import Iterator
-from xml.etree import ElementTree
+from collections.abc import Callable
+from xml.parsers import expat
 
 # The elements of a run that stand for a character.
 CHARACTERS = {"tab": "\t", "br": "\n", "cr": "\n", "noBreakHyphen": "-"}
@@ -14,33 +17,61 @@ NO_TEXT = {"pPr", "rPr", "Fallback"}
 
 def docx_text(content: bytes) -> str:
     """The main document's paragraphs, one line each, those in tables included."""
+    text = _Text()
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        document = ElementTree.fromstring(archive.read(_main_part(archive)))
-    if _name(document) != "document":
-        raise ValueError("The archive holds no word-processing document")
-    return "".join(_pieces(document))
+        _parse(archive, _main_part(archive), text.start, text.end, text.characters)
+    return text.written.getvalue()
 
 
 def _main_part(archive: zipfile.ZipFile) -> str:
+    main = "word/document.xml"
+
+    def note(_: str, relation: dict[str, str]) -> None:
+        nonlocal main
+        if relation.get("Type", "").endswith("/officeDocument"):
+            main = relation["Target"].lstrip("/")
+
     if "_rels/.rels" in archive.namelist():
-        for relation in ElementTree.fromstring(archive.read("_rels/.rels")):
-            if relation.get("Type", "").endswith("/officeDocument"):
-                return relation.get("Target").lstrip("/")
-    return "word/document.xml"
-
-
-def _name(element: ElementTree.Element) -> str:
-    return element.tag.rpartition("}")[2]
-
-
-def _pieces(element: ElementTree.Element) -> Iterator[str]:
-    name = _name(element)
-    if name == "t":
-        yield element.text or ""
-    elif name in CHARACTERS:
-        yield CHARACTERS[name]
-    elif name not in NO_TEXT:
-        for child in element:
-            yield from _pieces(child)
-        if name == "p":
-            yield "\n"
+        _parse(archive, "_rels/.rels", note)
+    return main
+
+
+def _parse(
+    archive: zipfile.ZipFile,
+    part: str,
+    start: Callable,
+    end: Callable | None = None,
+    characters: Callable | None = None,
+) -> None:
+    parser = expat.ParserCreate(namespace_separator=" ")
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    parser.CharacterDataHandler = characters
+    with archive.open(part) as member:
+        parser.ParseFile(member)
+
+
+class _Text:
+    def __init__(self):
+        self.written = io.StringIO(newline="")
+        self._current: str | None = None
+        self._muted = 0
+
+    def start(self, tag: str, _: dict[str, str]) -> None:
+        name = tag.rpartition(" ")[2]
+        if self._current is None and name != "document":
+            raise ValueError("The archive holds no word-processing document")
+        self._current = name
+        self._muted += name in NO_TEXT
+        self._write(CHARACTERS.get(name, ""))
+
+    def end(self, tag: str) -> None:
+        name, self._current = tag.rpartition(" ")[2], ""
+        self._write("\n" if name == "p" else "")
+        self._muted -= name in NO_TEXT
+
+    def characters(self, text: str) -> None:
+        self._write(text if self._current == "t" else "")
+
+    def _write(self, text: str) -> None:
+        if not self._muted:
+            self.written.write(text)
