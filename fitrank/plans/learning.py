@@ -4,7 +4,7 @@ Evidence is summed as integers, so the order of the rows never changes a result.
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from fitrank.functions.tokens import as_set, digest, list_tokens, normalized
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.top_k import in_rank_order, top_k
 from fitrank.plans.pool import major_key
-from fitrank.plans.profiles import matchable, with_tokens
+from fitrank.plans.profiles import with_slots, with_tokens
 from fitrank.workspace import materialize, materialize_observing
 
 # Students whose id is a multiple of this are held out, to measure the models on.
@@ -22,13 +22,14 @@ HOLD_OUT_EVERY = 5
 # A share of one, as an integer weight.
 FULL_WEIGHT = 1_000_000
 
-# The size of the models: how many weights are learned for each token and for each peer group.
-MAJORS_PER_TOKEN = 5
-SKILLS_PER_GROUP = 30
+# A peer group counts as having this many more members, so that a tiny one says little.
+UNSEEN_PEERS = 10
 
-CLUSTER_FEATURES = 1 << 12
 SETS_PER_PARTITION = 250_000
 
+# K-means ends when no centre moves further than this; one token makes a distance of 1.
+SETTLED_MOVE = 0.01
+
 
 def _held_out() -> Column:
     return F.col("student_id") % HOLD_OUT_EVERY == 0
@@ -37,7 +38,7 @@ def _held_out() -> Column:
 def predict_majors(students: DataFrame) -> DataFrame:
     """Predict every student's major from their skills and courses.
 
-    Each token votes for its holders' commonest majors by their share, so a specialist course
+    Each token votes for all its holders' majors by their share, so a specialist course
     counts for much and a skill that all majors have for little.
     """
     features = as_set(F.concat(list_tokens("skill", "skills"), list_tokens("course", "courses")))
@@ -50,9 +51,7 @@ def predict_majors(students: DataFrame) -> DataFrame:
         "known_major AS label", "features"
     )
     commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-    votes = _strongest(
-        training.select(F.explode("features").alias("token"), "label"), "token", MAJORS_PER_TOKEN
-    )
+    votes = _votes(training.select(F.explode("features").alias("token"), "label"))
     tokens = labelled.select("student_id", F.explode("features").alias("token"))
     winners = (
         balanced_join(tokens, votes, ["token"])
@@ -70,21 +69,21 @@ def predict_majors(students: DataFrame) -> DataFrame:
     )
 
 
-def _strongest(observed: DataFrame, given: str, k: int) -> DataFrame:
-    """The `k` commonest values of `label` per `given`, weighted by their smoothed share."""
-    counts = materialize(observed.groupBy(given, "label").count())
-    totals = counts.groupBy(given).agg(F.sum("count").alias("total"))
-    commonest = top_k(counts, [given], [F.desc("count"), "label"], k)
-    return commonest.join(totals, given).selectExpr(
-        given, "label", f"({FULL_WEIGHT} * count) div (total + 1) AS weight"
+def _votes(observed: DataFrame) -> DataFrame:
+    """Each `label` of each `token`, weighted by its smoothed share."""
+    counts = materialize(observed.groupBy("token", "label").count())
+    totals = counts.groupBy("token").agg(F.sum("count").alias("total"))
+    return counts.join(totals, "token").selectExpr(
+        "token", "label", f"({FULL_WEIGHT} * count) div (total + 1) AS weight"
     )
 
 
 def suggest_skills(students: DataFrame, per_student: int = 5, hide: bool = False) -> DataFrame:
     """Suggest the skills that are commonest among a student's peers and missing in their profile.
 
-    Peers share a course or the major; the whole pool decides what they leave open. With `hide`,
-    one skill of each held-out student is hidden from the model and returned as `hidden_skill`.
+    Peers share a course or the major, or are the whole pool. A skill counts by its greatest share
+    in one of these groups. With `hide`, one skill of each held-out student is hidden from the model
+    and returned as `hidden_skill`.
     """
     usable = with_tokens(students).where("size(tokens) > 0")
     split = usable.select(
@@ -96,32 +95,35 @@ def suggest_skills(students: DataFrame, per_student: int = 5, hide: bool = False
     profiles = materialize(
         split.withColumn("hidden_skill", hidden)
         .withColumn("skills", F.array_except("skills", F.array("hidden_skill")))
-        .withColumn("peers_id", digest("groups"))
-    )
-    held = profiles.withColumn("group", F.explode("groups")).select(
-        "group", F.explode("skills").alias("label")
-    )
-    popular = _strongest(held, "group", SKILLS_PER_GROUP)
-    # Students with the same peer groups share one ranking, from which each drops what they have.
-    memberships = (
-        profiles.select("peers_id", "groups")
-        .distinct()
-        .select("peers_id", F.explode("groups").alias("group"))
     )
-    scores = (
-        balanced_join(memberships, popular, ["group"], costly_left=True)
-        .groupBy("peers_id", "label")
-        .agg(F.expr("sum(if(group = '', weight div 100, weight)) AS score"))
+    memberships = profiles.selectExpr("student_id", "skills", "explode(groups) AS group")
+    first = F.slice("ranking", 1, F.size("skills") + per_student)
+    new = F.filter(first, lambda entry: ~F.array_contains("skills", entry["skill"]))
+    offers = balanced_join(memberships, _rankings(memberships, per_student), ["group"])
+    offered = F.flatten(F.collect_list(F.slice(new, 1, per_student)))
+    best = F.slice(F.array_distinct(F.sort_array(offered)["skill"]), 1, per_student)
+    suggested = offers.groupBy("student_id").agg(best.alias("suggestions"))
+    return profiles.join(suggested, "student_id", "left").select(
+        "student_id", "hidden_skill", or_empty_list("suggestions").alias("suggestions")
     )
-    rankings = (
-        top_k(scores, ["peers_id"], [F.desc("score"), "label"], SKILLS_PER_GROUP)
-        .groupBy("peers_id")
-        .agg(in_rank_order("rank", "label").alias("ranking"))
-    )
-    new_skills = F.slice(F.array_except("ranking", "skills"), 1, per_student)
-    return balanced_join(profiles, rankings, ["peers_id"], "left").select(
-        "student_id", "hidden_skill", or_empty_list(new_skills).alias("suggestions")
+
+
+def _rankings(memberships: DataFrame, per_student: int) -> DataFrame:
+    """Each group's `ranking` of its skills, with their negated shares.
+
+    It reaches as far as its best-equipped member has to look for enough skills that they lack, so
+    what lies beyond can be on nobody's list.
+    """
+    depth = F.max(F.size("skills") + per_student).alias("depth")
+    groups, seen = materialize_observing(
+        memberships.groupBy("group").agg(F.count("*").alias("members"), depth),
+        depth=F.max("depth"),
     )
+    counts = memberships.selectExpr("group", "explode(skills) AS skill").groupBy("group", "skill")
+    commonest = top_k(counts.count(), ["group"], [F.desc("count"), "skill"], seen["depth"] or 1)
+    entry = F.expr(f"struct(-count / (members + {UNSEEN_PEERS}) AS rarity, skill)")
+    needed = commonest.join(groups, "group").where("rank <= depth")
+    return needed.groupBy("group").agg(in_rank_order("rank", entry).alias("ranking"))
 
 
 def _peer_groups() -> Column:
@@ -130,11 +132,16 @@ def _peer_groups() -> Column:
     return F.concat(F.array(F.lit(""), F.concat(F.lit("major:"), major_key())), courses)
 
 
-def cluster_students(students: DataFrame, clusters: int = 20, seed: int = 42) -> DataFrame:
-    """Segment the students by k-means over hashed tokens. Equal sets are one weighted point."""
-    members = materialize(
-        matchable(students).select("student_id", "tokens", digest("tokens").alias("set_id"))
-    )
+def cluster_students(
+    students: DataFrame, clusters: int = 20, seed: int = 42, most_steps: int = 100
+) -> DataFrame:
+    """Segment the students by k-means over their hashed features, until the centres settle.
+
+    Equal sets are one weighted point, and slots that nobody uses are left out of the vectors.
+    """
+    hashed = with_slots(with_tokens(students).where("size(tokens) > 0"), "tokens")
+    slots = F.col("slots").cast("array<string>").alias("tokens")
+    members = materialize(hashed.select("student_id", slots, digest("slots").alias("set_id")))
     sets, seen = materialize_observing(
         members.groupBy("set_id", "tokens").count(), sets=F.count("*")
     )
@@ -143,11 +150,12 @@ def cluster_students(students: DataFrame, clusters: int = 20, seed: int = 42) ->
     # The first centres are drawn by position, so the layout must follow from the data alone.
     partitions = max(8, seen["sets"] // SETS_PER_PARTITION)
     laid_out = sets.repartition(partitions, "set_id").sortWithinPartitions("set_id")
-    hashing = HashingTF(
-        numFeatures=CLUSTER_FEATURES, binary=True, inputCol="tokens", outputCol="features"
-    )
-    points = materialize(hashing.transform(laid_out).drop("tokens"))
-    means = KMeans(k=clusters, seed=seed, maxIter=10, weightCol="count", predictionCol="cluster_id")
+    # No more than `FEATURE_SLOTS` values.
+    used = sorted(row[0] for row in sets.select(F.explode("tokens")).distinct().collect())
+    vectors = CountVectorizerModel.from_vocabulary(used, "tokens", "features", binary=True)
+    points = materialize(vectors.transform(laid_out).drop("tokens"))
+    means = KMeans(k=clusters, seed=seed, maxIter=most_steps, tol=SETTLED_MOVE, weightCol="count")
+    means.setPredictionCol("cluster_id")
     assigned = materialize(means.fit(points).transform(points).drop("features"))
     # One row per cluster.
     sizes = assigned.groupBy("cluster_id").agg(F.sum("count").alias("cluster_size"))
