@@ -1,7 +1,9 @@
 """One-to-one matching that takes pairs in a given order."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -11,11 +13,14 @@ from fitrank.functions.text import ColumnOrName
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.components import connected_components
 from fitrank.operators.top_k import first_per_key, top_k
-from fitrank.workspace import materialize_as_table
+from fitrank.workspace import materialize_as_table, temporary_tables
 
 # The most pairs of one connected group that a task decides in one step.
 STEP_PAIRS = 50_000
 
+# Mutual favourites are chosen again and again while a step leaves at most this share of the pairs.
+GOOD_PROGRESS = 0.8
+
 
 def greedy_matching(
     pairs: DataFrame, left: str, right: str, order: Sequence[ColumnOrName]
@@ -23,34 +28,45 @@ def greedy_matching(
     """The pairs that have neither id in common with an earlier chosen pair.
 
     The order must have no ties, and each `left` id few pairs; a `right` id may have any number.
-    Groups of pairs that are not connected don't affect each other and are decided in parallel. Of
-    a large group, a step decides the first pairs, and then all that come first for both their ids.
+    A pair that comes first for both its ids is certain, and all those are chosen at once, however
+    large their connected group is. Once that stalls or few pairs are left, the groups are found,
+    and each is decided in order by a task of its own.
     """
-    undecided = materialize_as_table(pairs)
-    chosen = [undecided.limit(0)]
-    while True:
-        for step in (_leading_pairs, _mutual_favourites):
-            taken = materialize_as_table(step(undecided, left, right, order))
-            chosen.append(taken)
+    with temporary_tables(pairs.sparkSession) as chosen:
+
+        def decide(step: Callable, undecided: DataFrame) -> tuple[DataFrame, int]:
+            taken = step(undecided, left, right, order).select(*pairs.columns)
+            chosen.append(materialize_as_table(taken))
             for end in (left, right):
-                undecided = undecided.join(taken.select(end), end, "left_anti")
+                undecided = undecided.join(chosen[-1].select(end), end, "left_anti")
             undecided = materialize_as_table(undecided)
-            if undecided.isEmpty():
+            return undecided, undecided.count()
+
+        undecided = materialize_as_table(pairs)
+        before, count = math.inf, undecided.count()
+        while STEP_PAIRS < count <= GOOD_PROGRESS * before:
+            before, (undecided, count) = count, decide(_mutual_favourites, undecided)
+        undecided = materialize_as_table(_with_components(undecided, left, right))
+        for step in cycle((_leading_pairs, _mutual_favourites)):
+            undecided, count = decide(step, undecided)
+            if count == 0:
                 return reduce(DataFrame.unionByName, chosen)
 
 
-def _leading_pairs(
-    pairs: DataFrame, left: str, right: str, order: Sequence[ColumnOrName]
-) -> DataFrame:
+def _with_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
     anchored = pairs.withColumn("node", F.min(right).over(Window.partitionBy(left)))
     components = connected_components(anchored, right, "node")
-    grouped = balanced_join(anchored, components, ["node"], "left", costly_left=True).select(
+    return balanced_join(anchored, components, ["node"], "left", costly_left=True).select(
         *pairs.columns, F.coalesce("component", "node").alias("component")
     )
+
+
+def _leading_pairs(
+    grouped: DataFrame, left: str, right: str, order: Sequence[ColumnOrName]
+) -> DataFrame:
     leading = top_k(grouped, ["component"], order, STEP_PAIRS, "_place")
     in_order = leading.repartition("component").sortWithinPartitions("component", "_place")
-    taken = in_order.mapInArrow(partial(_take_free, left=left, right=right), in_order.schema)
-    return taken.select(*pairs.columns)
+    return in_order.mapInArrow(partial(_take_free, left=left, right=right), in_order.schema)
 
 
 def _mutual_favourites(

@@ -1,10 +1,9 @@
 """Shortlists over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrank.functions.tokens import digest
-from fitrank.functions.values import hour_start
 from fitrank.operators.census import Census
 from fitrank.operators.nearest import NearestSets
 from fitrank.operators.ordered import min_after, with_running
@@ -15,6 +14,9 @@ from fitrank.plans.scoring import MatchRules
 from fitrank.schemas import SHORTLIST_ENTRY
 from fitrank.workspace import materialize
 
+# The widths of the time buckets in seconds: an hour, a day, a week and eight weeks.
+BUCKET_SECONDS = (3600, 86_400, 7 * 86_400, 56 * 86_400)
+
 
 def profile_periods(students: DataFrame, messages: DataFrame) -> DataFrame:
     """Every `matchable` profile that was current, from `valid_from` until `valid_to`; null is open.
@@ -42,22 +44,17 @@ def shortlists_as_of_posting(
     rules: MatchRules = MatchRules(),
 ) -> DataFrame:
     """Each opportunity's shortlist among the profiles that were current when it was posted."""
-    # A client that keeps saving leaves countless short-lived profiles. Those that began and ended
-    # within one hour are joined on that hour, so they never meet opportunities of other hours.
-    any_hour = F.lit("any")
-    began, ended = hour_start("valid_from"), hour_start("valid_to")
-    hour = F.when(began == ended, began.cast("string")).otherwise(any_hour)
-    versions = materialize(profile_periods(students, messages).withColumn("hour", hour))
+    periods = profile_periods(students, messages)
+    versions = materialize(periods.withColumn("period", F.explode(_lifetime_buckets())))
     census = Census(versions, always="valid_from IS NULL AND valid_to IS NULL")
     current = "coalesce(valid_from <= posted_at, true) AND coalesce(posted_at < valid_to, true)"
     index = NearestSets(
-        versions, census, "student_id", rules.candidate_limit, on=["hour"], where=current
+        versions, census, "student_id", rules.candidate_limit, on=["period"], where=current
     )
     timed = prepare(opportunities, rules).withColumn("ask_id", digest("ask_id", "posted_at"))
     prepared = materialize(timed)
-    asks = distinct_asks(prepared, "posted_at").withColumn(
-        "hour", F.explode(F.array(hour_start("posted_at").cast("string"), any_hour))
-    )
+    moments = F.array(*(_bucket("posted_at", width) for width in BUCKET_SECONDS), _any_time())
+    asks = distinct_asks(prepared, "posted_at").withColumn("period", F.explode(moments))
     candidates = index.nearest(asks, "ask_id")
     columns = [*SHORTLIST_ENTRY, "profile_offset"]
     best = rules.shortlisted(rules.scored(candidates)).select("ask_id", *columns)
@@ -65,6 +62,33 @@ def shortlists_as_of_posting(
     return answered.select("opportunity_id", *columns)
 
 
+def _lifetime_buckets() -> Column:
+    """The one or two buckets that a version touches, of the least width that it fits into.
+
+    A posting lies in one bucket of each width, so it meets a version once, and only if that was
+    current at about its time. Only versions that outlive the widest bucket meet all postings.
+    """
+    lived, chosen = _seconds("valid_to") - _seconds("valid_from"), F.array(_any_time())
+    for width in reversed(BUCKET_SECONDS):
+        touched = F.array(_bucket("valid_from", width), _bucket("valid_to", width))
+        chosen = F.when(lived <= width, F.array_distinct(touched)).otherwise(chosen)
+    return chosen
+
+
+def _seconds(moment: str) -> Column:
+    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {moment})")
+
+
+def _bucket(moment: str, width: int) -> Column:
+    """A number that no bucket of another width has."""
+    kinds = len(BUCKET_SECONDS) + 1
+    return F.floor(_seconds(moment) / width) * kinds + BUCKET_SECONDS.index(width)
+
+
+def _any_time() -> Column:
+    return F.lit(len(BUCKET_SECONDS)).cast("bigint")
+
+
 def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Who entered, left or moved between two versions of the shortlists."""
     keys = ["opportunity_id", "student_id"]

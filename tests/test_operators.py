@@ -147,6 +147,14 @@ def test_greedy_matching(spark, monkeypatch, step_pairs):
     assert_same_rows(found.select("a", "b"), chosen.items())
 
 
+def test_one_giant_group_is_matched_in_few_steps(spark, monkeypatch):
+    monkeypatch.setattr(greedy_matching, "STEP_PAIRS", 100)
+    pairs = spark.range(6000).selectExpr("id div 3 AS a", "id div 3 + id % 3 AS b", "hash(id) AS n")
+    found = greedy_matching.greedy_matching(pairs, "a", "b", ["n", "a", "b"])
+    steps = {file.rpartition("/")[0] for file in found.inputFiles()}
+    assert len(steps) <= 6 and found.count() > 1500
+
+
 def test_itemsets_stop_at_their_size_even_for_long_baskets(spark):
     draw = random.Random(4)
     baskets = [(sorted(draw.sample("abcdefgh", n % 6)), 1 + n % 2) for n in range(60)]
