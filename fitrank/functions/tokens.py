@@ -63,12 +63,13 @@ def token_set() -> Column:
 
 
 def token_code(tagged: ColumnOrName) -> Column:
-    """The 64-bit number that stands for a token in joins, where it halves the shuffle.
+    """The 60-bit number that stands for a token in joins, where it halves the shuffle.
 
-    It needs no shared vocabulary. Two sets of ten tokens hold different tokens with one code with a
-    chance below 1e-14, so a similarity of codes is taken as that of the tokens.
+    It needs no shared vocabulary. The bits come from SHA-256, so nobody can make up a token that
+    has the code of a given one, and two sets of ten tokens hold different tokens with one code with
+    a chance below 1e-14. A similarity of codes is therefore taken as that of the tokens.
     """
-    return F.xxhash64(tagged)
+    return F.conv(F.left(F.sha2(tagged, 256), F.lit(15)), 16, 10).cast("bigint")
 
 
 def code_set(tokens: ColumnOrName) -> Column:

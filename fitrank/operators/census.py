@@ -4,6 +4,7 @@ The joins use it to do less work. What it leaves out costs them time, never a re
 """
 
 import math
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,19 @@ class Census:
         )
         self._tokens = [entry for entry in noted if entry.is_token]
         self._copies = [entry for entry in noted if not entry.is_token]
+        self._doubtful = 0
+
+    def after_changes(self, sets: int) -> "Census":
+        """A census that still holds after that many of the sets were added or replaced."""
+        aged = copy(self)
+        aged._doubtful += sets
+        return aged
+
+    def under_any_condition(self) -> "Census":
+        """The census for a search whose condition no set is known to meet for every probe."""
+        unsure = copy(self)
+        unsure.always, unsure._copies, unsure._doubtful = "false", [], math.inf
+        return unsure
 
     def most_holders(self) -> int:
         """The number of sets with the commonest token; 0 if all tokens are rare."""
@@ -86,6 +100,7 @@ class Census:
         If k holders of one of the row's n tokens have at most c tokens, each of them has a
         similarity of at least 1 / (n + c - 1).
         """
+        k += self._doubtful
         sizes = {
             entry.key: next(size for size, rows in zip(SIZES, entry.up_to_size) if rows >= k)
             for entry in self._tokens[:SIZED_TOKENS]

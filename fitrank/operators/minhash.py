@@ -2,7 +2,8 @@
 
 Two sets get the same min-hash with a probability equal to their similarity. A table puts sets with
 equal min-hashes into one bucket, and only sets that share a bucket in some table are compared.
-Pairs can be missed, but every pair returned has its true similarity.
+Pairs can be missed, but every pair returned has its true similarity. Whether a pair is found
+depends on its two sets alone: every table is probed, however full its bucket is.
 
 MLlib's `approxSimilarityJoin` has one threshold for all rows, and shuffles every candidate pair
 with both its rows to remove repeats. Here a pair is kept only in the first table that finds it.
@@ -15,16 +16,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitrank.operators import set_join
 from fitrank.operators.balanced_join import balanced_join
-from fitrank.operators.set_join import side_columns, verified, with_thresholds
+from fitrank.operators.census import Census
+from fitrank.operators.columns import on_all_cores
 from fitrank.workspace import materialize
 
 RECALL_GOAL = 0.998
 WIDEST = 4
 
-# A bucket is crowded if it exceeds both. The share limits such buckets to 333 per table.
-CROWDED_ROWS = 200
-CROWDED_SHARE = 0.003
+# The bucket of a token with this many holders is costlier to read than the prefix filter is to run.
+COSTLY_HOLDERS = 20_000
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,10 @@ class MinHash:
         """The non-empty sets with their `signature`."""
         return sets.where("size(tokens) > 0").withColumn("signature", self.signature())
 
+    def share_a_bucket(self, one: str, other: str) -> Column:
+        """Whether two signatures agree in one of these tables. They may have further ones."""
+        return F.expr(" OR ".join(f"{one}[{n}] = {other}[{n}]" for n in range(self.tables)))
+
     def similar_pairs(
         self,
         probes: DataFrame,
@@ -62,27 +68,50 @@ class MinHash:
         *,
         on: Sequence[str] = (),
         where: Column | None = None,
+        census: Census | None = None,
     ) -> DataFrame:
         """Like `set_join.similar_pairs`, for the pairs that share a bucket, as equal sets do.
 
         Targets that are `signed` already are not hashed again, and should be materialized.
+
+        A common token's bucket holds a fixed share of all targets. If the `census` shows one that
+        is large, probes that need several common tokens reach the same pairs from the other end:
+        through the prefix filter, keeping the pairs whose signatures agree.
         """
         if "signature" not in targets.columns:
             targets = materialize(self.signed(targets))
-        crowded = self._crowded(targets)
-        probes = self.signed(with_thresholds(probes, min_similarity))
-        probes = self._without_needless_crowds(self._with_buckets(probes, "probe", crowded))
+        targets = targets.withColumnRenamed("signature", "target_buckets")
+        probes = self.signed(set_join.with_thresholds(probes, min_similarity))
+        probes = probes.withColumnRenamed("signature", "probe_buckets")
+        census = census or Census(targets)
+        if census.most_holders() >= set_join.SHARED_OUT_FROM:
+            targets = on_all_cores(targets)
+        if census.most_holders() < COSTLY_HOLDERS:
+            return self._in_buckets(probes, targets, on, where)
+
+        selective = F.expr("min_similarity * size(tokens) > 1")
+        met = self.share_a_bucket("probe_buckets", "target_buckets")
+        conditions = {"on": on, "where": met if where is None else met & where, "census": census}
+        by_prefix = set_join.similar_pairs(probes.where(selective), targets, **conditions)
+        by_bucket = self._in_buckets(probes.where(~selective), targets, on, where)
+        return by_bucket.unionByName(by_prefix.drop("probe_buckets", "target_buckets"))
+
+    def _in_buckets(
+        self, probes: DataFrame, targets: DataFrame, on: Sequence[str], where: Column | None
+    ) -> DataFrame:
+        def by_bucket(sets: DataFrame, side: str) -> DataFrame:
+            buckets = f"slice({side}_buckets, 1, {self.tables})"
+            sets = sets.selectExpr("* EXCEPT (tokens)", *set_join.side_columns(side, "tokens"))
+            return sets.selectExpr("*", f"posexplode_outer({buckets}) AS (table, bucket)")
+
         # Each table has its own hash functions, so equal buckets lie in the same table.
-        met = balanced_join(
-            _by_bucket(self._with_buckets(targets, "target", crowded), "target").drop("table"),
-            _by_bucket(probes, "probe"),
-            [*on, "bucket"],
-        )
+        held = by_bucket(targets, "target").drop("table")
+        met = balanced_join(held, by_bucket(probes, "probe"), [*on, "bucket"])
         met_earlier = " OR ".join(
             f"(table > {table} AND probe_buckets[{table}] = target_buckets[{table}])"
             for table in range(self.tables)
         )
-        pairs = verified(met, where, met_earlier)
+        pairs = set_join.verified(met, where, met_earlier)
         return pairs.drop("bucket", "table", "probe_buckets", "target_buckets")
 
     def _least(self, table: int, place: int) -> str:
@@ -90,59 +119,3 @@ class MinHash:
         name = f"{self.seed} {table} {place}".encode()
         salt = int.from_bytes(hashlib.sha256(name).digest()[:8], "big", signed=True)
         return f"array_min(transform(tokens, token -> xxhash64(token ^ {salt}L)))"
-
-    def _crowded(self, signed: DataFrame) -> list[list[int]]:
-        """The crowded buckets of each table. One more table, with one bucket, counts the rows."""
-        largest = (
-            signed.selectExpr("posexplode(array_append(signature, 0L)) AS (table, bucket)")
-            .groupBy("table", "bucket")
-            .agg(F.count("*").alias("rows"))
-            .where(F.col("rows") > CROWDED_ROWS)
-            .orderBy(F.desc("rows"))
-            .take(int(self.tables / CROWDED_SHARE) + 1)
-        )
-        crowded = [found for found in largest if found.rows > CROWDED_SHARE * largest[0].rows]
-        return [[found.bucket for found in crowded if found.table == n] for n in range(self.tables)]
-
-    def _with_buckets(self, signed: DataFrame, side: str, crowded: list[list[int]]) -> DataFrame:
-        """Add the set's bucket in each table. A crowded one is split by one more min-hash.
-
-        Such a bucket stands for a token like a training level, which pairs up a large share of
-        all sets while saying little about them (LSH Forest, Bawa et al. 2005).
-        """
-
-        def bucket(table: int) -> str:
-            key, listed = f"signature[{table}]", ", ".join(f"{n}L" for n in crowded[table])
-            split = f"{key} ^ {self._least(table, self.width)}"
-            return f"if({key} IN ({listed}), {split}, {key})" if listed else key
-
-        return signed.selectExpr(
-            "* EXCEPT (tokens)",
-            *side_columns(side, "tokens"),
-            f"array({', '.join(map(bucket, range(self.tables)))}) AS {side}_buckets",
-        )
-
-    def _without_needless_crowds(self, probes: DataFrame) -> DataFrame:
-        """Blank the crowded buckets that a probe can do without and still reach the recall goal.
-
-        Nearly all of a search's work lies in crowded buckets, and a probe with a high threshold
-        finds its partners in a few of the others.
-        """
-        agreement = F.least(F.greatest("min_similarity", F.lit(0.0)), F.lit(1.0))
-        split = F.zip_with("signature", "probe_buckets", lambda key, bucket: key != bucket)
-        roomy_tables = F.size(F.array_remove("_split", True))
-        missed_by_roomy = (1 - agreement**self.width) ** roomy_tables
-
-        def if_needed(bucket: Column, table: Column) -> Column:
-            crowds_before = F.size(F.array_remove(F.slice("_split", 1, table), False))
-            missed = missed_by_roomy * (1 - agreement ** (self.width + 1)) ** crowds_before
-            return F.when(~F.get("_split", table) | (missed > 1 - RECALL_GOAL), bucket)
-
-        needed = F.transform("probe_buckets", if_needed)
-        return probes.withColumn("_split", split).withColumn("probe_buckets", needed).drop("_split")
-
-
-def _by_bucket(sets: DataFrame, side: str) -> DataFrame:
-    """One row per table in which the set has a bucket."""
-    buckets = F.posexplode_outer(f"{side}_buckets").alias("table", "bucket")
-    return sets.drop("signature").select("*", buckets).where("bucket IS NOT NULL")

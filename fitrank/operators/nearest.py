@@ -61,9 +61,11 @@ class NearestSets:
 
     def nearest(self, probes: DataFrame, probe_id: str) -> DataFrame:
         """Each probe's k most similar targets, ties to the lower id, numbered in `rank`."""
-        broad = F.expr("min_similarity * size(tokens) < 1 AND size(tokens) > 0")
-        assured = F.when(broad, self.census.assured_similarity(self.k))
-        probes = _raised(with_thresholds(probes, self.min_similarity), assured)
+        probes = with_thresholds(probes, self.min_similarity)
+        # Hash tables may miss the k targets that the census knows of, and then find others.
+        if self.hashing is None:
+            broad = F.expr("min_similarity * size(tokens) < 1 AND size(tokens) > 0")
+            probes = _raised(probes, F.when(broad, self.census.assured_similarity(self.k)))
 
         far = max(PILOT_REACH, PILOT_STEP * self.k)
         if self.census.most_holders() > far:
@@ -121,10 +123,9 @@ class NearestSets:
         return low.select(F.percentile_approx("_last_id", 0.9)).first()[0]
 
     def _pairs(self, probes: DataFrame, targets: DataFrame, also: str = "true") -> DataFrame:
+        join = similar_pairs if self.hashing is None else self.hashing.similar_pairs
         conditions = {"on": self.on, "where": F.expr(f"({self.where}) AND ({also})")}
-        if self.hashing is not None:
-            return self.hashing.similar_pairs(probes, targets, **conditions)
-        return similar_pairs(probes, targets, self.min_similarity, census=self.census, **conditions)
+        return join(probes, targets, self.min_similarity, census=self.census, **conditions)
 
     def _ranked(self, pairs: DataFrame, probe_id: str) -> DataFrame:
         return top_k(pairs, [probe_id], [F.desc("similarity"), self.id_column], self.k)

@@ -15,6 +15,7 @@ from fitrank.functions.text import or_empty_list
 from fitrank.functions.tokens import digest
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.set_join import similar_pairs
+from fitrank.operators.shapes import filled_up
 from fitrank.workspace import materialize
 
 
@@ -80,7 +81,6 @@ def _shaped(sets: DataFrame, min_similarity: float, on: Sequence[str]) -> DataFr
 
 def _side(shapes: DataFrame, side: str, on: Sequence[str]) -> DataFrame:
     """The shapes as sets again, filled up with tokens that the other side of the join lacks."""
-    places = F.array_repeat(F.lit(side), F.col("size") - F.size("shareable"))
-    fillers = F.transform(places, lambda name, place: F.xxhash64(name, place))
+    tokens = filled_up(F.col("shareable"), F.col("size"), side)
     named = [F.col(name).alias(f"{side}_{name}") for name in ("shape", "id", "copies", "sets")]
-    return shapes.select(*on, *named, F.concat("shareable", fillers).alias("tokens"))
+    return shapes.select(*on, *named, tokens.alias("tokens"))

@@ -17,9 +17,6 @@ from fitrank.workspace import materialize
 
 HASH_TABLES = 10
 
-# Below this similarity ten tables find a student only by luck, so the search doesn't report them.
-SEARCHED_SIMILARITY = 0.25
-
 
 def _ignoring_minima(opportunities: DataFrame, min_similarity: float) -> DataFrame:
     return opportunities.withColumns(
@@ -32,14 +29,11 @@ def _ignoring_minima(opportunities: DataFrame, min_similarity: float) -> DataFra
 
 
 def nearest_candidates(
-    opportunities: DataFrame,
-    students: DataFrame,
-    rules: MatchRules = MatchRules(),
-    min_similarity: float = SEARCHED_SIMILARITY,
+    opportunities: DataFrame, students: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
     """The most similar students that the hash tables find, before any of the minima."""
     matcher = Matcher(students, replace(rules, hash_tables=rules.hash_tables or HASH_TABLES))
-    prepared = matcher.prepare(_ignoring_minima(opportunities, min_similarity))
+    prepared = matcher.prepare(_ignoring_minima(opportunities, 0))
     columns = ["student_id", "candidate_rank", "similarity"]
     found = matcher.candidates(distinct_asks(prepared)).select("ask_id", *columns)
     answered = with_answer(prepared.select("ask_id", "opportunity_id"), found, "inner")

@@ -14,7 +14,14 @@ from fitrank.plans.requests import requirement_status
 from fitrank.plans.scoring import MatchRules
 from fitrank.schemas import REQUIREMENT
 
-ASK = ["ask_id", "tokens", "total_tokens", "min_similarity", "min_gpa", "min_hours"]
+ASK = {
+    "ask_id": "string",
+    "tokens": "array<bigint>",
+    "total_tokens": "int",
+    "min_similarity": "double",
+    "min_gpa": "double",
+    "min_hours": "int",
+}
 
 
 def with_listed_tokens(requirements: DataFrame, rules: MatchRules) -> DataFrame:

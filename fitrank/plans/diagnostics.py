@@ -1,7 +1,7 @@
 """Why shortlists look as they do, and how they would change under other rules.
 
 All of these work on asks and weigh each by its copies, so a repost costs no further search. Where
-no candidate limit applies, a large group of equal students is likewise searched as one.
+no candidate limit applies, a crowd of equal or nearly equal students is likewise searched as one.
 """
 
 from collections.abc import Sequence
@@ -27,7 +27,7 @@ WEIGHTS_PCT = (0, 30, 50, 70, 100)
 def funnel(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
     """How many students each rule leaves, in the order in which the rules apply."""
     rules = matcher.rules
-    prepared = matcher.prepare(opportunities)
+    matcher, prepared = matcher.by_shape(opportunities)
     asks = materialize(distinct_asks(prepared))
     capped = materialize(
         matcher.candidates(asks)
@@ -70,7 +70,8 @@ def _similar_students(matcher: Matcher, asks: DataFrame) -> DataFrame:
 
 def exposure(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
     """How often each student is eligible, shortlisted and first."""
-    asks = materialize(distinct_asks(matcher.prepare(opportunities)))
+    matcher, prepared = matcher.by_shape(opportunities)
+    asks = materialize(distinct_asks(prepared))
     pairs = matcher.eligible(asks, matcher.twins.leaders)
     eligible = pairs.groupBy("student_id").agg(F.sum("copies").alias("eligible_count"))
     listed = matcher.ranked(asks).groupBy("student_id")
@@ -188,7 +189,8 @@ def threshold_sweep(
     One search at the lowest threshold is counted per ask and per student in a single pass.
     """
     lowest = opportunities.withColumn("min_similarity", F.lit(min(thresholds_pct) / 100))
-    pairs = matcher.eligible(distinct_asks(matcher.prepare(lowest)), matcher.twins.leaders)
+    matcher, prepared = matcher.by_shape(lowest)
+    pairs = matcher.eligible(distinct_asks(prepared), matcher.twins.leaders)
     passing = [
         f"sum(if(100L * shared >= {pct}L * union_size, students, 0)) AS n{pct}"
         for pct in thresholds_pct

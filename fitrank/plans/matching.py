@@ -1,40 +1,52 @@
 """Matching tables of requirements against the students."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitrank.functions.text import WHITE_SPACE, or_empty_list
+from fitrank.functions.tokens import code_set, digest, token_set
+from fitrank.functions.values import grade
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.census import Census
 from fitrank.operators.columns import with_column_once
 from fitrank.operators.minhash import MinHash
 from fitrank.operators.nearest import NearestSets
 from fitrank.operators.set_join import similar_pairs
+from fitrank.operators.shapes import as_shapes, tokens_of_both
 from fitrank.operators.top_k import in_rank_order, top_k
-from fitrank.plans.asks import distinct_asks, prepare, to_requirements, with_answer
+from fitrank.plans.asks import ASK, distinct_asks, prepare, to_requirements, with_answer
 from fitrank.plans.profiles import loaded_columns, matchable
 from fitrank.plans.requests import ERRORS
-from fitrank.plans.scoring import MatchRules, meets_minima
+from fitrank.plans.scoring import MEETS_MINIMA, MatchRules, meets_minima
 from fitrank.plans.twins import Twins
 from fitrank.schemas import REQUIREMENT, SHORTLIST_ENTRY
-from fitrank.workspace import materialize, side_by_side
+from fitrank.workspace import materialize, materialize_observing, side_by_side
 
 # An approximate search is tuned to find nearly all students who are at least this similar.
 RECALLED_SIMILARITY = 0.5
 
 SCORES = ["similarity", "match_ratio", "final_score"]
 
+# Near copies are merged by shape once a token has this many holders. Fewer make no large crowd.
+CROWD_HOLDERS = 20_000
+
 
 class SignatureIndex(NamedTuple):
-    """`matchable` profiles with their signatures, and the hash tables that made those."""
+    """`matchable` profiles, with the hash tables that made their signatures if they have any."""
 
     profiles: DataFrame
-    hashing: MinHash
+    hashing: MinHash | None = None
+    census: Census | None = None
+
+
+def hashing_for(rules: MatchRules) -> MinHash | None:
+    tables = rules.hash_tables
+    return None if tables is None else MinHash.for_similarity(RECALLED_SIMILARITY, tables)
 
 
 class Matcher:
@@ -55,10 +67,13 @@ class Matcher:
 
     @cached_property
     def hashing(self) -> MinHash | None:
-        if self.index is not None:
-            return self.index.hashing
-        tables = self.rules.hash_tables
-        return None if tables is None else MinHash.for_similarity(RECALLED_SIMILARITY, tables)
+        """The rules may ask for fewer of a saved index's tables than it has."""
+        if self.index is None:
+            return hashing_for(self.rules)
+        saved, tables = self.index.hashing, self.rules.hash_tables
+        if tables is not None and tables > (saved.tables if saved else 0):
+            raise ValueError(f"The saved index has fewer than {tables} hash tables")
+        return saved if tables is None else replace(saved, tables=tables)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -69,7 +84,7 @@ class Matcher:
 
     @cached_property
     def census(self) -> Census:
-        return Census(self.profiles)
+        return self.index and self.index.census or Census(self.profiles)
 
     @cached_property
     def twins(self) -> Twins:
@@ -94,6 +109,21 @@ class Matcher:
         )
         return prepared
 
+    def by_shape(self, opportunities: DataFrame) -> tuple["Matcher", DataFrame]:
+        """A matcher and prepared opportunities that score alike, with near copies made equal.
+
+        Searches without a candidate limit then visit a crowd once. The tokens that only one side
+        has are lost, so these two suit only each other.
+        """
+        prepared = self.prepare(opportunities)
+        if self.hashing is not None or self.census.most_holders() < CROWD_HOLDERS:
+            return self, prepared
+        shareable = tokens_of_both(self.profiles, prepared)
+        profiles = materialize(as_shapes(self.profiles, "student_id", shareable, "student"))
+        asks = as_shapes(prepared, "opportunity_id", shareable, "ask")
+        asks = asks.withColumn("ask_id", digest(*(name for name in ASK if name != "ask_id")))
+        return Matcher(self.students, self.rules, SignatureIndex(profiles)), materialize(asks)
+
     def candidates(self, asks: DataFrame) -> DataFrame:
         """The most similar students that reach the ask's similarity, by `candidate_rank`."""
         return self._nearest.nearest(asks, "ask_id").withColumnRenamed("rank", "candidate_rank")
@@ -174,6 +204,11 @@ class Requirement:
         if self.training is None and not any((text or "").strip(WHITE_SPACE) for text in texts):
             raise ValueError(ERRORS["no_input" if self.studying_hours is None else "no_tokens"])
 
+    def as_row(self, spark: SparkSession) -> DataFrame:
+        given = asdict(self) | {"skills": list(self.skills), "courses": list(self.courses)}
+        fields = [F.lit(given[name]).cast(kind).alias(name) for name, kind in REQUIREMENT.items()]
+        return spark.range(1, numPartitions=1).select(*fields)
+
 
 def match_one(
     students: DataFrame, requirement: Requirement, rules: MatchRules = MatchRules()
@@ -181,41 +216,40 @@ def match_one(
     """The full profiles and scores of the best students for one requirement.
 
     One scan and no join: each task keeps its most similar students, and only those are merged.
+    With `hash_tables` in the rules, only students who share a bucket with it are candidates.
     """
-    given = asdict(requirement) | {
-        "skills": list(requirement.skills),
-        "courses": list(requirement.courses),
-    }
-    fields = [F.lit(given[name]).cast(kind).alias(name) for name, kind in REQUIREMENT.items()]
-    ask = prepare(students.sparkSession.range(1, numPartitions=1).select(*fields), rules).first()
+    wish = requirement.as_row(students.sparkSession)
+    ask, hashing = prepare(wish.withColumn("spelled", token_set()), rules), hashing_for(rules)
+    ask = (ask if hashing is None else hashing.signed(ask)).first()
     constants = {
         "ask_id": F.lit(ask.ask_id),
         "total_tokens": F.lit(ask.total_tokens),
         "min_gpa": F.lit(ask.min_gpa).cast("double"),
         "min_hours": F.lit(ask.min_hours).cast("int"),
     }
-    shown = ("full_name", "email", "gpa", "major", "skills", "courses", "training")
-    profiles = matchable(students, *shown)
-    shared = F.size(F.array_intersect("tokens", F.lit(ask.tokens)))
-    candidates = (
+    profiles = with_column_once(students.withColumn("gpa_d", grade("gpa")), "spelled", token_set())
+    shared = F.size(F.array_intersect("spelled", F.lit(ask.spelled)))
+    similar = (
         with_column_once(profiles, "shared", shared)
-        .withColumn("union_size", F.expr(f"size(tokens) + {len(ask.tokens)} - shared"))
+        .withColumn("union_size", F.expr(f"size(spelled) + {len(ask.spelled)} - shared"))
         .withColumn("similarity", F.expr("shared / union_size"))
         .where((F.col("shared") > 0) & (F.col("similarity") >= ask.min_similarity))
-        .orderBy(F.desc("similarity"), "student_id")
-        .limit(rules.candidate_limit)
     )
+    if hashing is not None:
+        coded = with_column_once(similar, "tokens", code_set("spelled"))
+        signed = with_column_once(coded, "held", hashing.signature())
+        signed = signed.withColumn("asked", F.lit(ask.signature))
+        similar = signed.where(hashing.share_a_bucket("asked", "held"))
+    candidates = similar.orderBy(F.desc("similarity"), "student_id").limit(rules.candidate_limit)
     best = rules.shortlisted(rules.scored(candidates.withColumns(constants)))
     return best.select("match_rank", *loaded_columns(), *SCORES)
 
 
 def match_without_cap(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
     """Shortlists from all eligible students; `lost_to_cap` marks those beyond the candidates."""
-    prepared = matcher.prepare(opportunities)
+    matcher, prepared = matcher.by_shape(opportunities)
     asks = materialize(distinct_asks(prepared))
-    contenders = matcher.twins.first(matcher.rules.shortlist_size)
-    best = matcher.rules.shortlisted(matcher.eligible(asks, contenders))
-    best = materialize(best.select("ask_id", *SHORTLIST_ENTRY))
+    best = materialize(_best_of_all_eligible(matcher, asks).select("ask_id", *SHORTLIST_ENTRY))
     # Less similar students than the last on a list can't push anybody on it out of the candidates.
     floors = best.groupBy("ask_id").agg(F.min("similarity").alias("min_similarity"))
     inside = matcher.candidates(asks.select("ask_id", "tokens").join(floors, "ask_id"))
@@ -226,10 +260,55 @@ def match_without_cap(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
     return answered.select("opportunity_id", *SHORTLIST_ENTRY, "lost_to_cap")
 
 
+def _best_of_all_eligible(matcher: Matcher, asks: DataFrame) -> DataFrame:
+    """Each ask's shortlist without a candidate limit, from top-k searches under its minima.
+
+    Among students with at least as many common tokens, the more similar has the better score. So
+    whoever is on the list is among the most similar for their own number of common tokens. The
+    first search sets a score to beat, and further ones look at each higher number that could.
+    """
+    rules, size = matcher.rules, matcher.rules.shortlist_size
+    census = matcher.census.under_any_condition()
+    search = NearestSets(matcher.twins.first(size), census, "student_id", size, where=MEETS_MINIMA)
+
+    def most_similar(probes: DataFrame) -> DataFrame:
+        found = rules.scored(search.nearest(probes, "probe_id"))
+        return found.select("ask_id", "student_id", "shared", "union_size", "total_tokens", *SCORES)
+
+    least = {"probe_id": F.col("ask_id"), "min_shared": rules.fewest_shared()}
+    first = materialize(most_similar(asks.withColumns(least)))
+    lists = first.groupBy("ask_id").agg(
+        F.count("*").alias("listed"),
+        F.min("shared").alias("fewest"),
+        F.min("final_score").alias("to_beat"),
+    )
+    higher, seen = materialize_observing(
+        asks.join(lists.where(F.col("listed") == size), "ask_id")
+        .where("fewest < size(tokens)")
+        .withColumn("min_shared", F.expr("explode(sequence(fewest + 1, size(tokens)))"))
+        .withColumn("probe_id", F.concat_ws(" ", "ask_id", "min_shared"))
+        .withColumn("min_similarity", F.greatest("min_similarity", _similarity_to_beat(rules)))
+        .where("min_similarity <= min_shared / size(tokens)"),
+        probes=F.count("*"),
+    )
+    found = first.union(most_similar(higher)).distinct() if seen["probes"] else first
+    return rules.shortlisted(found)
+
+
+def _similarity_to_beat(rules: MatchRules) -> Column:
+    """What a student with `min_shared` common tokens needs for the score `to_beat`, or null."""
+    weight = rules.similarity_weight_pct / 100
+    lacking = F.col("to_beat") - (1 - weight) * F.col("min_shared") / F.col("total_tokens")
+    return F.try_divide(lacking, F.lit(weight)) - 1e-9
+
+
 def opportunities_for_students(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
-    """Each student's best opportunities, and the number of all they are eligible for."""
+    """Each student's best opportunities, and the number of all they are eligible for.
+
+    The pairs are ranked and counted in the tasks that find them, and never stored.
+    """
     size = matcher.rules.shortlist_size
-    prepared = matcher.prepare(opportunities)
+    matcher, prepared = matcher.by_shape(opportunities)
     # Reposts tie, so only the first few of an ask can be on any student's list.
     first_posts = (
         top_k(prepared.select("ask_id", "opportunity_id"), ["ask_id"], ["opportunity_id"], size)
@@ -237,11 +316,7 @@ def opportunities_for_students(matcher: Matcher, opportunities: DataFrame) -> Da
         .agg(in_rank_order("rank", "opportunity_id").alias("first_ids"))
     )
     posted = distinct_asks(prepared).join(first_posts, "ask_id")
-    pairs = materialize(
-        matcher.eligible(posted, matcher.twins.leaders).select(
-            "student_id", "first_ids", "copies", "shared", "union_size", "total_tokens", *SCORES
-        )
-    )
+    pairs = matcher.eligible(posted, matcher.twins.leaders)
     order = matcher.rules.best_first("opportunity_id")
     # Likewise an ask can be on a list only if its first post is, so asks are ranked before posts.
     asks = pairs.withColumn("opportunity_id", F.get("first_ids", 0))

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from fitrank.operators.top_k import top_k
 
+# A minimum that isn't given lets everybody pass; one that is fails an unknown value.
+MEETS_GPA = "(min_gpa IS NULL OR gpa_d >= min_gpa)"
+MEETS_MINIMA = f"{MEETS_GPA} AND (min_hours IS NULL OR studying_hours >= min_hours)"
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -71,13 +75,8 @@ class MatchRules:
 
 
 def meets_gpa() -> Column:
-    """A minimum that isn't given lets everybody pass; one that is fails an unknown value."""
-    return F.expr("min_gpa IS NULL OR gpa_d >= min_gpa")
-
-
-def meets_hours() -> Column:
-    return F.expr("min_hours IS NULL OR studying_hours >= min_hours")
+    return F.expr(MEETS_GPA)
 
 
 def meets_minima() -> Column:
-    return meets_gpa() & meets_hours()
+    return F.expr(MEETS_MINIMA)

@@ -144,13 +144,27 @@ def test_the_graph_has_the_groups_and_degrees_of_all_pairs(spark, least):
     assert_same_rows(graph.degrees, degrees.items())
 
 
-@pytest.mark.parametrize("crowded_rows", [200, 10_000])
-def test_hashed_join_finds_true_pairs_once(probes, targets, monkeypatch, crowded_rows):
-    monkeypatch.setattr(minhash, "CROWDED_ROWS", crowded_rows)
+def sharing_a_bucket(probes, targets):
+    asked, held = (
+        dict(MinHash().signed(rows).select(key, "signature").collect())
+        for rows, key in ((probes, "probe"), (targets, "target"))
+    )
+    return lambda probe, target: any(a == b for a, b in zip(asked[probe], held[target]))
+
+
+@pytest.mark.parametrize("costly_holders", [200, 10_000])
+def test_hashed_join_finds_the_pairs_of_all_buckets(probes, targets, monkeypatch, costly_holders):
+    monkeypatch.setattr(minhash, "COSTLY_HOLDERS", costly_holders)
     pairs = MinHash().similar_pairs(probes, targets).select("probe", "target", "similarity")
-    found = [tuple(row) for row in pairs.collect()]
-    true = {pair for pairs in all_pairs() for pair in pairs}
-    close = {pair for pair in true if pair[2] >= 0.5}
-    assert len(set(found)) == len(found)
-    assert {pair for pair in true if pair[2] == 1} <= set(found) <= true
-    assert len(close & set(found)) >= 0.95 * len(close)
+    found = [pair for pairs in all_pairs(sharing_a_bucket(probes, targets)) for pair in pairs]
+    assert_same_rows(pairs, found)
+    close = {pair for pairs in all_pairs() for pair in pairs if pair[2] >= 0.5}
+    assert {pair for pair in close if pair[2] == 1} <= set(found)
+    assert len(close & set(found)) >= 0.99 * len(close)
+
+
+def test_a_pilot_changes_no_hashed_result(probes, targets, piloted):
+    search = NearestSets(targets, Census(targets), "target", 150, MinHash())
+    found = search.nearest(probes, "probe").select("probe", "target", "similarity", "rank")
+    assert_same_rows(found, first_pairs(150, sharing_a_bucket(probes, targets)))
+    assert piloted

@@ -1,8 +1,9 @@
-"""Searching a large group of equal students as one changes no result."""
+"""Searching a crowd of equal or nearly equal students as one changes no result."""
 
 import pytest
 
 from fitrank import queries
+from fitrank.plans import matching
 from fitrank.queries.dataset import Dataset
 from fitrank.schemas import OPPORTUNITY, STUDENT
 from tests import odd_rows
@@ -16,12 +17,15 @@ COPIES = [
     student(n, list("abcd"), gpa=GRADES[n % 4], studying_hours=HOURS[n % 3]) for n in range(9, 1209)
 ]
 OTHERS = [student(n, list("abcdefgh"[n % 3 : n]), gpa="3", studying_hours=90) for n in range(9)]
+OTHERS += [student(n, [*"pqrstuv", f"own {n}"], gpa=GRADES[n % 2]) for n in range(2000, 3100)]
 POSTED = [
     opportunity(1, list("abcd")),
     opportunity(2, list("abcd")),
     opportunity(3, list("abcde"), min_gpa=3.0),
     opportunity(4, list("abcdef"), studying_hours=90),
     opportunity(5, list("aagh"), min_similarity=0.1, min_gpa=2.0, studying_hours=100),
+    *(opportunity(n, [*"pqrstuv", f"rare {n}"], min_gpa=n % 2 or None) for n in range(10, 34)),
+    opportunity(40, [*"pqrstuv", "own 3000"]),
 ]
 
 
@@ -36,7 +40,17 @@ def crowded_folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def crowded_result(spark, crowded_folder, request):
-    return results_of(spark, queries.by_name(), selected(request), crowded_folder)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(matching, "CROWD_HOLDERS", 1000)
+        return results_of(spark, queries.by_name(), selected(request), crowded_folder)
+
+
+def test_near_copies_have_few_shapes(spark, crowded_folder, monkeypatch):
+    monkeypatch.setattr(matching, "CROWD_HOLDERS", 1000)
+    data = Dataset(spark, crowded_folder)
+    matcher, prepared = data.matcher().by_shape(data.opportunities())
+    assert matcher.twins.leaders.where("student_id >= 2000").count() == 3
+    assert prepared.where("opportunity_id >= 10").select("ask_id").distinct().count() == 3
 
 
 def test_one_student_stands_for_each_gpa_and_hours(spark, crowded_folder):
@@ -48,6 +62,7 @@ def test_one_student_stands_for_each_gpa_and_hours(spark, crowded_folder):
     "name",
     [
         "blocking_tokens",
+        "match_funnel",
         "match_without_cap",
         "missing_token_gains",
         "opportunities_for_student",
