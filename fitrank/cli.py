@@ -40,13 +40,18 @@ OPTIONS = {
     "output": {"help": "folder for the results"},
     "changes": {"help": "folder for the changes to the shortlists"},
     "progress": {"help": "folder in which the job saves its position"},
-    "index": {"default": None, "help": "search this saved index instead of the store"},
+    "index": {"default": None, "help": "folder of a saved index, to search or to keep current"},
     "batch_size": {"default": BATCH_SIZE, "type": int, "help": "messages per published batch"},
     "pause": {"default": PAUSE_SECONDS, "type": float, "help": "seconds between two batches"},
     "start": {"default": STARTS[0], "choices": STARTS, "help": "where a new consumer begins"},
     "every": {"default": None, "help": "keep running, with a batch every e.g. '20 seconds'"},
     "batch_limit": {"default": None, "type": int, "help": "most files or Kafka records per batch"},
     "loose_files": {"default": False, "action": "store_true", "help": "--uploads holds bare files"},
+    "single_lines": {
+        "default": False,
+        "action": "store_true",
+        "help": "no cell of the export has a line break, so all cores can share one file",
+    },
     "skills": {"default": (), "nargs": "*"},
     "courses": {"default": (), "nargs": "*"},
     "major": {"default": None},
@@ -64,6 +69,7 @@ OPTIONS = {
 RULES = [field.name for field in fields(MatchRules)]
 WISHES = [field.name for field in fields(Requirement)]
 STREAM = ["topic", "progress", "every", "batch_limit"]
+ANSWERING = ["requests", "uploads", "store", "output"]
 
 COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
@@ -84,31 +90,36 @@ def _topic(spark: SparkSession, args: Args) -> Topic:
     return open_topic(spark, args.topic, getattr(args, "batch_limit", None))
 
 
-@command("publish", "export", "mark", "topic", "batch_size", "pause")
+@command("publish", "export", "mark", "topic", "batch_size", "pause", "single_lines")
 def _publish(spark: SparkSession, args: Args) -> None:
     """Publish the export's rows above the saved mark."""
     pacing = {"batch_size": args.batch_size, "pause_seconds": args.pause}
-    publish.publish_export(spark, args.export, args.mark, _topic(spark, args), **pacing)
+    locations = args.export, args.mark, _topic(spark, args)
+    publish.publish_export(spark, *locations, **pacing, single_lines=args.single_lines)
 
 
-@command("ingest", *STREAM, "store", "start")
+@command("ingest", *STREAM, "store", "index", "start")
 def _ingest(spark: SparkSession, args: Args) -> StreamingQuery:
-    """Upsert the topic's profiles into the store."""
-    topic, store = _topic(spark, args), open_store(spark, args.store)
-    return ingest.ingest_profiles(topic, store, args.progress, begin=args.start, every=args.every)
+    """Upsert the topic's profiles into the store, and into its index if one is named."""
+    locations = _topic(spark, args), open_store(spark, args.store), args.progress
+    index = args.index and signatures.SavedIndex.create(spark, args.index, MinHash())
+    return ingest.ingest_profiles(*locations, index=index, begin=args.start, every=args.every)
 
 
-@command("load", "export", "topic", "store", "progress")
+@command("load", "export", "topic", "store", "progress", "single_lines")
 def _load(spark: SparkSession, args: Args) -> None:
     """Publish the export's new rows without pauses, and ingest them."""
-    load.load_export(spark, args.export, _topic(spark, args), args.store, args.progress)
+    locations = args.export, _topic(spark, args), args.store, args.progress
+    load.load_export(spark, *locations, single_lines=args.single_lines)
 
 
-@command("run", "export", "topic", "store", "opportunities", "output", "progress", *RULES)
+@command(
+    "run", "export", "topic", "store", "opportunities", "output", "progress", "single_lines", *RULES
+)
 def _run(spark: SparkSession, args: Args) -> None:
     """Publish, ingest and shortlist in one go."""
-    locations = args.store, args.opportunities, args.output, args.progress
-    load.load_and_shortlist(spark, args.export, _topic(spark, args), *locations, _rules(args))
+    locations = _topic(spark, args), args.store, args.opportunities, args.output, args.progress
+    load.load_and_shortlist(spark, args.export, *locations, _rules(args), args.single_lines)
 
 
 @command("seed-store", "students", "store")
@@ -132,10 +143,10 @@ def _compact_store(spark: SparkSession, args: Args) -> None:
     print("\n".join(store.superseded()))
 
 
-@command("check-export", "export", "output")
+@command("check-export", "export", "output", "single_lines")
 def _check_export(spark: SparkSession, args: Args) -> None:
     """Set aside the export's bad cells, and print their number per column."""
-    validate.check_export(read_export(spark, args.export), args.output).show()
+    validate.check_export(read_export(spark, args.export, args.single_lines), args.output).show()
 
 
 @command("check-requests", "requests", "output")
@@ -152,9 +163,9 @@ def _check_uploads(spark: SparkSession, args: Args) -> None:
 
 @command("index", "store", "output", "hash_tables")
 def _index(spark: SparkSession, args: Args) -> None:
-    """Save the students' min-hash signatures for later matches."""
+    """Save the students' min-hash signatures for later matches, or bring them up to date."""
     hashing = MinHash(args.hash_tables or MinHash.tables)
-    signatures.save_index(open_store(spark, args.store).students(), args.output, hashing)
+    signatures.save_index(open_store(spark, args.store), args.output, hashing)
 
 
 @command("match", "store", "opportunities", "output", "index", *RULES)
@@ -172,39 +183,49 @@ def _refresh(spark: SparkSession, args: Args) -> None:
     changes.write.parquet(args.changes)
 
 
-@command("match-one", "store", *WISHES, *RULES)
+@command("match-one", "store", "index", *WISHES, *RULES)
 def _match_one(spark: SparkSession, args: Args) -> None:
     """Print the best students for one requirement, each as a line of JSON."""
     try:
         requirement = Requirement(**{name: getattr(args, name) for name in WISHES})
     except ValueError as refusal:
         raise SystemExit(str(refusal)) from None
-    best = match.answer_requirement(spark, args.store, requirement, _rules(args))
+    best = match.answer_requirement(spark, args.store, requirement, _rules(args), args.index)
     for line in best.orderBy("match_rank").toJSON().collect():
         print(line)
 
 
-@command("answer-requests", "requests", "store", "output", *RULES)
+@command("answer-requests", "requests", "store", "output", "index", *RULES)
 def _answer_requests(spark: SparkSession, args: Args) -> None:
     """Answer a table of JSON requests."""
-    match.answer_json_requests(spark, args.requests, args.store, args.output, _rules(args))
+    locations = args.requests, args.store, args.output
+    match.answer_json_requests(spark, *locations, _rules(args), args.index)
 
 
-@command("answer-uploads", "uploads", "store", "output", "loose_files", *RULES)
+@command("answer-uploads", "uploads", "store", "output", "index", "loose_files", *RULES)
 def _answer_uploads(spark: SparkSession, args: Args) -> None:
     """Answer uploaded .json, .txt, .docx, .pdf and .doc files."""
     reading = {"endings": ALL_ENDINGS, "loose_files": args.loose_files}
-    match.answer_uploads(spark, args.uploads, args.store, args.output, _rules(args), **reading)
+    locations = args.uploads, args.store, args.output
+    match.answer_uploads(spark, *locations, _rules(args), args.index, **reading)
 
 
-@command("live-answers", "requests", "uploads", "store", "output", "progress", "every", *RULES)
+@command("live-answers", *ANSWERING, "progress", "every", "index", *RULES)
 def _live_answers(spark: SparkSession, args: Args) -> StreamingQuery:
-    """Answer JSON requests and uploads as they arrive, each once."""
-    matcher = match.open_matcher(spark, args.store, _rules(args))
+    """Answer JSON requests and uploads as they arrive, each once, from the current store."""
+    matcher = match.current_matcher(spark, args.store, _rules(args), args.index)
     locations = args.requests, args.uploads, args.output, args.progress
     return matching.answer_requests(matcher, *locations, endings=ALL_ENDINGS, every=args.every)
 
 
+@command("serve", *STREAM, *ANSWERING, *RULES)
+def _serve(spark: SparkSession, args: Args) -> StreamingQuery:
+    """Ingest profiles, and answer requests and uploads from the store as it then stands."""
+    inputs = _topic(spark, args), args.requests, args.uploads, ParquetStore(spark, args.store)
+    options = {"rules": _rules(args), "endings": ALL_ENDINGS, "every": args.every}
+    return matching.serve(*inputs, args.output, args.progress, **options)
+
+
 @command("live-shortlists", *STREAM, "opportunities", "store", "output", *RULES)
 def _live_shortlists(spark: SparkSession, args: Args) -> StreamingQuery:
     """Ingest profiles, and keep the shortlists of all opportunities current."""

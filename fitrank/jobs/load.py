@@ -21,13 +21,15 @@ def load_export(
     progress: str,
     *,
     pause_seconds: float = 0,
+    single_lines: bool = False,
 ) -> DataFrame:
     """Publish the export's new rows, consume them into the store, and return its students.
 
     Both stages keep their position in `progress`, the publisher in the table `mark` there. So a
     run that was stopped is finished by the next, and a further run changes nothing.
     """
-    publish_export(spark, export, f"{progress}/mark", topic, pause_seconds=pause_seconds)
+    options = {"pause_seconds": pause_seconds, "single_lines": single_lines}
+    publish_export(spark, export, f"{progress}/mark", topic, **options)
     target = open_store(spark, store)
     ingest_profiles(topic, target, f"{progress}/consumer").awaitTermination()
     return target.students()
@@ -42,9 +44,10 @@ def load_and_shortlist(
     output: str,
     progress: str,
     rules: MatchRules = MatchRules(),
+    single_lines: bool = False,
 ) -> DataFrame:
     """Run the whole system once: publish, consume and shortlist. Returns the lists with names."""
-    students = load_export(spark, export, topic, store, progress)
+    students = load_export(spark, export, topic, store, progress, single_lines=single_lines)
     listed = shortlist_opportunities(spark, store, opportunities, output, rules)
     names = students.select("student_id", "full_name")
     named = balanced_join(names, listed, ["student_id"])

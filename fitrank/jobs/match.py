@@ -4,15 +4,21 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitrank.jobs.signatures import open_index
+from fitrank.jobs.signatures import CurrentMatcher, SavedIndex
 from fitrank.plans.documents import DEFAULT_ENDINGS
 from fitrank.plans.history import rank_changes
-from fitrank.plans.matching import Matcher, Requirement, entries, match_one
-from fitrank.plans.requests import parse_json_requests, rejected, resolve_uploads
+from fitrank.plans.matching import SCORES, Matcher, Requirement, entries, match_one
+from fitrank.plans.profiles import loaded_columns
+from fitrank.plans.requests import (
+    from_both_channels,
+    parse_json_requests,
+    rejected,
+    resolve_uploads,
+)
 from fitrank.plans.responses import DETAILS, responses
 from fitrank.plans.scoring import MatchRules
 from fitrank.schemas import JSON_REQUEST, OPPORTUNITY, SHORTLIST, UPLOAD
-from fitrank.sources.folders import read_parquet
+from fitrank.sources.folders import Folder, read_parquet
 from fitrank.sources.store import open_store
 from fitrank.sources.tables import Table
 from fitrank.sources.uploads import read_upload_files
@@ -24,8 +30,14 @@ def open_matcher(
     spark: SparkSession, store: str, rules: MatchRules = MatchRules(), index: str | None = None
 ) -> Matcher:
     """The students of a store, searched through the saved index in `index` if one is given."""
-    saved = None if index is None else open_index(spark, index)
-    return Matcher(open_store(spark, store).students(), rules, saved)
+    return current_matcher(spark, store, rules, index)()
+
+
+def current_matcher(
+    spark: SparkSession, store: str, rules: MatchRules = MatchRules(), index: str | None = None
+) -> CurrentMatcher:
+    """The same for a job that keeps running while store and index change."""
+    return CurrentMatcher(open_store(spark, store), rules, index and SavedIndex(spark, index))
 
 
 def shortlist_table(spark: SparkSession, output: str) -> Table:
@@ -68,30 +80,47 @@ def refresh_shortlists(
 
 
 def answer_requirement(
-    spark: SparkSession, store: str, requirement: Requirement, rules: MatchRules = MatchRules()
+    spark: SparkSession,
+    store: str,
+    requirement: Requirement,
+    rules: MatchRules = MatchRules(),
+    index: str | None = None,
 ) -> DataFrame:
     """The profiles and scores of the best students in the store for one requirement."""
-    return match_one(open_store(spark, store).students(), requirement, rules)
+    if index is None:
+        return match_one(open_store(spark, store).students(), requirement, rules)
+    listed = open_matcher(spark, store, rules, index).shortlists(requirement.as_row(spark), DETAILS)
+    return listed.selectExpr("inline(shortlist)").select("match_rank", *loaded_columns(), *SCORES)
 
 
 def write_responses(matcher: Matcher, requirements: DataFrame, output: str, *ids: str) -> DataFrame:
     """Write a JSON line per accepted requirement to `responses`, and the others to `rejected`.
 
-    Returns all their shortlists. The output folder must not hold those tables yet.
+    Returns all their shortlists. A run that was stopped is completed by the next; the tables of a
+    complete one are never overwritten.
     """
     prepared = matcher.prepare(requirements)
-    rejected(prepared, *ids).write.parquet(f"{output}/rejected")
     answered = matcher.shortlists(prepared, DETAILS)
-    responses(answered, *ids).write.json(f"{output}/responses", ignoreNullFields=True)
+    Folder(requirements.sparkSession, output).add_together(
+        {
+            "rejected": rejected(prepared, *ids).write.parquet,
+            "responses": responses(answered, *ids).write.option("ignoreNullFields", True).json,
+        }
+    )
     return answered
 
 
 def answer_json_requests(
-    spark: SparkSession, requests: str, store: str, output: str, rules: MatchRules = MatchRules()
+    spark: SparkSession,
+    requests: str,
+    store: str,
+    output: str,
+    rules: MatchRules = MatchRules(),
+    index: str | None = None,
 ) -> DataFrame:
     """Parse, validate and answer a table of request bodies."""
     parsed = parse_json_requests(read_parquet(spark, requests, JSON_REQUEST))
-    return write_responses(open_matcher(spark, store, rules), parsed, output, "request_id")
+    return write_responses(open_matcher(spark, store, rules, index), parsed, output, "request_id")
 
 
 def answer_uploads(
@@ -100,6 +129,7 @@ def answer_uploads(
     store: str,
     output: str,
     rules: MatchRules = MatchRules(),
+    index: str | None = None,
     *,
     endings: Collection[str] = DEFAULT_ENDINGS,
     loose_files: bool = False,
@@ -109,7 +139,23 @@ def answer_uploads(
         files = read_upload_files(spark, uploads)
     else:
         files = read_parquet(spark, uploads, UPLOAD)
-    resolved = resolve_uploads(files, endings)
-    return write_responses(
-        open_matcher(spark, store, rules), resolved, output, "upload_id", "file_name"
+    matcher, resolved = open_matcher(spark, store, rules, index), resolve_uploads(files, endings)
+    return write_responses(matcher, resolved, output, "upload_id", "file_name")
+
+
+def answer_all_channels(
+    matcher: Matcher,
+    requirement: Requirement,
+    requests: str,
+    uploads: str,
+    output: str,
+    endings: Collection[str] = DEFAULT_ENDINGS,
+) -> DataFrame:
+    """Answer one requirement, JSON requests and uploads in one search, by `channel` and id."""
+    spark = matcher.students.sparkSession
+    tables = read_parquet(spark, requests, JSON_REQUEST), read_parquet(spark, uploads, UPLOAD)
+    single = requirement.as_row(spark).selectExpr(
+        "*", "'single' AS channel", "0L AS source_id", "'ok' AS status"
     )
+    asking = from_both_channels(*tables, endings).unionByName(single, allowMissingColumns=True)
+    return write_responses(matcher, asking, output, "channel", "source_id")

@@ -1,6 +1,8 @@
 """Publish the export's new rows to the topic in ordered batches."""
 
+import json
 import logging
+from dataclasses import astuple
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +10,11 @@ from pyspark.sql import functions as F
 
 from fitrank.plans.export import BATCH_SIZE, PAUSE_SECONDS, batched_messages, with_mark_after
 from fitrank.sources.export import Mark, SavedMark, read_export
-from fitrank.sources.topic import Topic
+from fitrank.sources.topic import Receipt, Topic
 from fitrank.workspace import materialize_as_table
 
 log = logging.getLogger(__name__)
 
-# Without a pause, this many batches are written in parallel before their mark is saved.
-UNPACED_BATCHES = 200_000
-
 
 class PublishRun:
     """The batches that lie beyond the saved mark, and the two steps that publish them."""
@@ -27,40 +26,55 @@ class PublishRun:
             raise ValueError("The batch size must be positive")
         self.saved, self.topic, self.batch_size = saved, topic, batch_size
         topic.create()
-        self.start_mark = saved.read()
-        self.messages, self.rows = batched_messages(export, self.start_mark, batch_size)
+        self.start_mark = self._mark = saved.read()
+        self._publisher = saved.publisher()
+        # A run that stopped before saving its mark has left that mark with the topic.
+        if note := topic.note_of(self._receipt_name()):
+            self.save_mark(Mark(*json.loads(note)))
+        self.messages, self.rows = batched_messages(export, self._mark, batch_size)
         self.batches = -(-self.rows // batch_size)
 
-    def send(self, first_batch: int, last_batch: int) -> None:
+    def send(self, first_batch: int, last_batch: int) -> Mark:
+        """Send the batches that follow the saved mark, and return the mark after them."""
+        mark = self._mark_after(last_batch)
         chosen = self.messages.where(F.col("batch_no").between(first_batch, last_batch))
-        skipped = (first_batch - 1) * self.batch_size
-        self.topic.send(chosen.withColumn("position", F.col("position") - skipped))
+        position = F.col("position") - (first_batch - 1) * self.batch_size
+        receipt = Receipt(self._receipt_name(), json.dumps(astuple(mark)))
+        self.topic.send(chosen.withColumn("position", position), receipt)
+        return mark
 
-    def save_mark(self, batch_no: int) -> None:
-        """Record that this batch and all before it have been sent."""
-        end = min(batch_no * self.batch_size, self.rows)
-        boundary = self.messages.where(F.col("position").between(end, end + 1))
-        last, *following = sorted(boundary.select("student_id", "line_no").collect())
-        split = any(row.student_id == last.student_id for row in following)
-        self.saved.save(Mark(last.student_id, last.line_no if split else None))
+    def save_mark(self, mark: Mark) -> None:
+        self.saved.save(mark)
+        self._mark = mark
 
     def publish(self, pause_seconds: float = PAUSE_SECONDS, per_mark: int | None = None) -> None:
         """Send everything, `per_mark` batches at a time, pausing between two sendings.
 
-        A mark is saved only after its batches are written, so a stop can repeat messages but never
-        lose one.
+        A mark is saved only after its batches are written, so a stop never loses a message. By
+        default it repeats at most one batch, and none in a topic that keeps receipts. Such a topic
+        therefore gets all batches in one parallel write if there is no pause.
         """
-        per_mark = per_mark or (1 if pause_seconds else UNPACED_BATCHES)
+        at_once = self.topic.keeps_receipts and not pause_seconds
+        per_mark = per_mark or (max(self.batches, 1) if at_once else 1)
         if self.batches > per_mark:
             self.messages = materialize_as_table(self.messages)
         for first in range(1, self.batches + 1, per_mark):
             last = min(first + per_mark - 1, self.batches)
-            self.send(first, last)
-            self.save_mark(last)
+            self.save_mark(self.send(first, last))
             log.info("Published batches %d to %d of %d", first, last, self.batches)
             if last < self.batches:
                 sleep(pause_seconds)
 
+    def _receipt_name(self) -> str:
+        return f"{self._publisher}-after-{self._mark.student_id}-{self._mark.line_no}"
+
+    def _mark_after(self, batch_no: int) -> Mark:
+        end = min(batch_no * self.batch_size, self.rows)
+        boundary = self.messages.where(F.col("position").between(end, end + 1))
+        last, *following = sorted(boundary.select("student_id", "line_no").collect())
+        split = any(row.student_id == last.student_id for row in following)
+        return Mark(last.student_id, last.line_no if split else None)
+
 
 def publish_export(
     spark: SparkSession,
@@ -71,9 +85,11 @@ def publish_export(
     batch_size: int = BATCH_SIZE,
     pause_seconds: float = PAUSE_SECONDS,
     batches_per_mark: int | None = None,
+    single_lines: bool = False,
 ) -> DataFrame:
     """Publish the CSV export's rows above the saved mark, and return the messages sent."""
-    run = PublishRun(read_export(spark, export), SavedMark(spark, mark), topic, batch_size)
+    rows = read_export(spark, export, single_lines)
+    run = PublishRun(rows, SavedMark(spark, mark), topic, batch_size)
     run.publish(pause_seconds, batches_per_mark)
     sent = with_mark_after(run.messages)
     return sent.select("line_no", "batch_no", "msg_key", "msg_value", "mark_after")
@@ -90,9 +106,9 @@ def rehearse_recovery(
     stopped = PublishRun(read_export(spark, export), SavedMark(spark, mark), topic, batch_size)
     interrupted = (stopped.batches + 1) // 2
     if interrupted > 1:
-        stopped.send(1, interrupted - 1)
-        stopped.save_mark(interrupted - 1)
-    stopped.send(interrupted, interrupted)
+        stopped.save_mark(stopped.send(1, interrupted - 1))
+    if interrupted > 0:
+        stopped.send(interrupted, interrupted)
 
     resumed = PublishRun(read_export(spark, export), SavedMark(spark, mark), topic, batch_size)
     resumed.publish(pause_seconds=0)

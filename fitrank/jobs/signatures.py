@@ -1,32 +1,137 @@
-"""A saved min-hash index, so that later requests find candidates without hashing the store."""
+"""A saved index that follows the store, so that requests never tokenize or hash it again."""
 
 import json
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fitrank.functions.tokens import code_set, token_set
+from fitrank.functions.values import grade
+from fitrank.operators.census import Census
+from fitrank.operators.columns import with_column_once
 from fitrank.operators.minhash import MinHash
-from fitrank.plans.matching import SignatureIndex
-from fitrank.plans.profiles import matchable
-from fitrank.sources.folders import Folder, write_parquet
+from fitrank.plans.matching import Matcher, SignatureIndex
+from fitrank.plans.scoring import MatchRules
+from fitrank.sources.folders import Folder
+from fitrank.sources.store import Store
+from fitrank.sources.tables import KeyedTable
 
 SETTINGS_FILE = "settings.json"
 
+# All that matching needs of a student, and no name or email. A student who has lost all tokens
+# keeps an empty entry, so that an older message can't bring them back.
+ENTRY = {
+    "student_id": "bigint",
+    "tokens": "array<string>",
+    "gpa_d": "double",
+    "studying_hours": "int",
+    "last_offset": "bigint",
+    "signature": "array<bigint>",
+    "codes": "array<bigint>",
+}
 
-def save_index(students: DataFrame, folder: str, hashing: MinHash = MinHash()) -> SignatureIndex:
-    """Write the table `signatures`, and then the settings that made it, into a new folder.
 
-    Besides its signature, a row has all that matching needs of the student, and no name or email.
+class SavedIndex:
+    """The table `entries`, and the hash settings that made it. It belongs to one store."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = Folder(spark, folder)
+        self._table = KeyedTable(spark, f"{folder}/entries", ENTRY, ["student_id"], "last_offset")
+        self._census: tuple[int, Census] | None = None
+        settings = self._folder.text(SETTINGS_FILE)
+        if settings is None:
+            raise FileNotFoundError(f"No index was saved in {folder}")
+        chosen = json.loads(settings)
+        self.hashing = chosen and MinHash(**chosen)
+
+    @classmethod
+    def create(cls, spark: SparkSession, folder: str, hashing: MinHash | None) -> "SavedIndex":
+        """A new index, without signatures if `hashing` is None; or the existing one as it is."""
+        target = Folder(spark, folder)
+        if target.text(SETTINGS_FILE) is None:
+            target.add_text(SETTINGS_FILE, json.dumps(hashing and asdict(hashing)))
+        return cls(spark, folder)
+
+    def follow(self, store: Store) -> None:
+        """Index the students that have changed since the last call, whoever wrote them.
+
+        All are indexed anew if the store was loaded anew, or is of a kind that keeps no history.
+        """
+        revision, followed = store.revision(), self._followed()
+        if revision is not None and revision == followed:
+            return
+        changed = None if None in (revision, followed) else store.added_after(followed)
+        tag = None if revision is None else str(revision)
+        if changed is None:
+            self._table.replace(self._entries_of(store.students(with_offsets=True)), tag)
+        else:
+            self._table.upsert(self._entries_of(changed), tag)
+
+    def revision(self) -> int | None:
+        return self._table.revision()
+
+    def entries(self) -> DataFrame:
+        """One row for each student who has tokens."""
+        return self._table.read().where("size(codes) > 0")
+
+    def prepared(self) -> SignatureIndex:
+        """The entries as a `Matcher` takes them. Their census is renewed only after compaction."""
+        profiles = self.entries().selectExpr(
+            "student_id",
+            "codes AS tokens",
+            "gpa_d",
+            "studying_hours",
+            *(["signature"] if self.hashing else []),
+        )
+        base, *changes = self._table.commits()
+        if self._census is None or self._census[0] != base.number:
+            self._census = base.number, Census(profiles)
+        census = self._census[1].after_changes(sum(commit.rows for commit in changes))
+        return SignatureIndex(profiles, self.hashing, census)
+
+    def _followed(self) -> int | None:
+        """The store's revision at the last call of `follow`, which tagged its write with it."""
+        tag = self._table.last_tag()
+        return None if tag is None else int(tag)
+
+    def _entries_of(self, students: DataFrame) -> DataFrame:
+        coded = with_column_once(students, "spelled", token_set())
+        coded = with_column_once(coded, "tokens", code_set("spelled"))
+        return coded.select(
+            "student_id",
+            grade("gpa").alias("gpa_d"),
+            "studying_hours",
+            "last_offset",
+            (self.hashing.signature() if self.hashing else F.lit(None)).alias("signature"),
+            F.col("tokens").alias("codes"),
+            F.col("spelled").alias("tokens"),
+        )
+
+
+class CurrentMatcher:
+    """Called, gives the matcher for the store as it then stands.
+
+    The students are prepared again only after a change. A store that can't tell is read each time.
     """
-    written = write_parquet(hashing.signed(matchable(students)), f"{folder}/signatures")
-    Folder(students.sparkSession, folder).add_text(SETTINGS_FILE, json.dumps(asdict(hashing)))
-    return SignatureIndex(written, hashing)
-
-
-def open_index(spark: SparkSession, folder: str) -> SignatureIndex:
-    """The index in the folder. It shows the students as they were when it was saved."""
-    settings = Folder(spark, folder).text(SETTINGS_FILE)
-    if settings is None:
-        raise FileNotFoundError(f"No signatures were saved in {folder}")
-    profiles = spark.read.parquet(f"{folder}/signatures")
-    return SignatureIndex(profiles, MinHash(**json.loads(settings)))
+
+    def __init__(
+        self, store: Store, rules: MatchRules = MatchRules(), index: SavedIndex | None = None
+    ):
+        self.store, self.rules, self.index = store, rules, index
+        self._revisions, self._matcher = None, None
+
+    def __call__(self) -> Matcher:
+        revisions = [source.revision() for source in (self.store, self.index) if source]
+        if None in revisions or revisions != self._revisions:
+            prepared = self.index and self.index.prepared()
+            self._matcher = Matcher(self.store.students(), self.rules, prepared)
+            self._revisions = revisions
+        return self._matcher
+
+
+def save_index(store: Store, folder: str, hashing: MinHash = MinHash()) -> SavedIndex:
+    """Build the store's index, or bring the one in the folder up to date with its own settings."""
+    index = SavedIndex.create(store.spark, folder, hashing)
+    index.follow(store)
+    return index

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from fitrank.plans.documents import DEFAULT_ENDINGS
 from fitrank.plans.export import bad_cells, field_quality
 from fitrank.plans.requests import parse_json_requests, rejected, resolve_uploads
-from fitrank.sources.folders import write_parquet
+from fitrank.sources.folders import Folder, write_parquet
 from fitrank.workspace import materialize
 
 
@@ -34,6 +34,10 @@ def check_uploads(
 
 def _sort_out(requirements: DataFrame, output: str, *ids: str) -> DataFrame:
     requirements = materialize(requirements)
-    requirements.where("status = 'ok'").write.parquet(f"{output}/accepted")
-    rejected(requirements, *ids).write.parquet(f"{output}/rejected")
+    Folder(requirements.sparkSession, output).add_together(
+        {
+            "accepted": requirements.where("status = 'ok'").write.parquet,
+            "rejected": rejected(requirements, *ids).write.parquet,
+        }
+    )
     return requirements

@@ -48,6 +48,10 @@ class Dataset:
     def matcher(self) -> Matcher:
         return Matcher(self.students())
 
+    def store(self) -> ParquetStore:
+        """The folder's students as a store that can only be read."""
+        return ParquetStore(self.spark, self.path("students"))
+
     def writable_store(self) -> ParquetStore:
         """A new store that starts with the folder's students."""
         store = ParquetStore(self.spark, self.work("store"))

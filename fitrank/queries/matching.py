@@ -38,7 +38,7 @@ def match_opportunities_approx(spark: SparkSession, folder: str) -> DataFrame:
 def match_from_saved_index(spark: SparkSession, folder: str) -> DataFrame:
     """Save the students' signatures, then shortlist from those without reading the store again."""
     data = Dataset(spark, folder)
-    save_index(data.students(), data.work("index"))
+    save_index(data.store(), data.work("index"))
     locations = data.path("students"), data.path("opportunities"), data.work("output")
     return match.shortlist_opportunities(spark, *locations, index=data.work("index"))
 

@@ -63,5 +63,5 @@ def hashed_profile_features(spark: SparkSession, folder: str) -> DataFrame:
 def profile_signatures(spark: SparkSession, folder: str) -> DataFrame:
     """Ten min-hash values per student, saved together with the hash settings."""
     data = Dataset(spark, folder)
-    index = save_index(data.students(), data.work("index"))
-    return index.profiles.selectExpr("student_id", "size(tokens) AS token_count", "signature")
+    index = save_index(data.store(), data.work("index"))
+    return index.entries().selectExpr("student_id", "size(tokens) AS token_count", "signature")

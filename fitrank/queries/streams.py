@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitrank.jobs import match
+from fitrank.jobs.signatures import CurrentMatcher, SavedIndex, save_index
+from fitrank.plans.documents import ALL_ENDINGS
 from fitrank.queries.dataset import Dataset
+from fitrank.queries.matching import EXAMPLE_REQUIREMENT
 from fitrank.schemas import ddl
 from fitrank.streaming import ingest, matching, monitors
 
@@ -36,7 +40,7 @@ def stream_drop_resends(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     table = data.work("first_copies")
     ingest.drop_resends(data.topic(), table, data.work("progress")).awaitTermination()
-    return ingest.first_copy_table(spark, table).read()
+    return ingest.first_copies(spark, table)
 
 
 def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,9 +73,8 @@ def stream_request_matches(spark: SparkSession, folder: str) -> DataFrame:
     """One answer for each JSON request and upload."""
     data = Dataset(spark, folder)
     output = data.work("output")
-    inputs = data.path("json_requests"), data.path("uploads")
-    query = matching.answer_requests(data.matcher(), *inputs, output, data.work("progress"))
-    query.awaitTermination()
+    inputs = CurrentMatcher(data.store()), data.path("json_requests"), data.path("uploads")
+    matching.answer_requests(*inputs, output, data.work("progress")).awaitTermination()
     return matching.answer_table(spark, output).read()
 
 
@@ -92,3 +95,32 @@ def stream_live_shortlists(spark: SparkSession, folder: str) -> DataFrame:
     inputs = data.topic(), data.path("opportunities"), data.writable_store()
     matching.keep_shortlists_current(*inputs, table, data.work("progress")).awaitTermination()
     return matching.live_shortlists(spark, table)
+
+
+def stream_index_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved min-hash index after it has followed every insert and replacement in the store."""
+    return _kept_index(Dataset(spark, folder)).entries().drop("codes")
+
+
+def serve_from_live_index(spark: SparkSession, folder: str) -> DataFrame:
+    """One requirement, the JSON requests and the uploads, answered by searching that index."""
+    data = Dataset(spark, folder)
+    _kept_index(data)
+    matcher = match.open_matcher(spark, data.work("store"), index=data.work("index"))
+    locations = data.path("json_requests"), data.path("uploads"), data.work("output")
+    answered = match.answer_all_channels(matcher, EXAMPLE_REQUIREMENT, *locations, ALL_ENDINGS)
+    return answered.selectExpr(
+        "channel",
+        "source_id",
+        "if(status IN ('matched', 'no_match'), 'ok', status) AS status",
+        "shortlist.student_id AS student_ids",
+        "shortlist.final_score AS final_scores",
+    )
+
+
+def _kept_index(data: Dataset) -> SavedIndex:
+    store = data.writable_store()
+    index = save_index(store, data.work("index"))
+    query = ingest.ingest_profiles(data.topic(), store, data.work("progress"), index=index)
+    query.awaitTermination()
+    return index

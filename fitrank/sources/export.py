@@ -1,5 +1,6 @@
 """The CSV export of CVs, and the mark that says how much of it has been published."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from fitrank.operators.columns import spread
 from fitrank.operators.ordered import numbered_by_part
 from fitrank.schemas import PAYLOAD, ddl
 from fitrank.sources.folders import Folder
+from fitrank.workspace import materialize
 
 EXPORT = {"line_no": "bigint", **{name: "string" for name in PAYLOAD}}
 
@@ -19,37 +21,42 @@ CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
 MARK = {"last_sent_id": "string", "last_sent_line": "bigint"}
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, single_lines: bool = False) -> DataFrame:
     """The export's cells as text, by the names in its header, and each record's `line_no`.
 
     Unless the export has such a column itself, records are numbered in order of file name and
-    position. A file whose cells may span lines can't be split, so export large tables in parts.
+    position. A file whose cells may span lines is read by one task, and then only once. If no cell
+    has a line break, `single_lines` lets all cores share one file.
     """
-    records = _records(spark, path)
+    records = _records(spark, path, single_lines)
     if "id" not in records.columns:
         raise ValueError(f"The export at {path} has no column named id")
-    if "line_no" not in records.columns:
+    if unnumbered := "line_no" not in records.columns:
         records, _ = numbered_by_part(records, "_file", "line_no")
     cells = [
         f"CAST({name if name in records.columns else 'NULL'} AS {kind}) AS {name}"
         for name, kind in EXPORT.items()
     ]
-    return spread(records.selectExpr(*cells), "line_no")
+    cells = records.selectExpr(*cells)
+    shared_out = spread(cells, "line_no")
+    return shared_out if unnumbered or shared_out is cells else materialize(shared_out)
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of CSV files with any kind of line end, and the `_file` of each.
+def _records(spark: SparkSession, path: str, single_lines: bool) -> DataFrame:
+    """The records of CSV files with any kind of line end, and the `_file` and split of each.
 
     Left to detect CR LF itself, Spark would turn it into LF inside quoted cells too. So lines are
     cut at LF, and the CR that this leaves is taken off the last column.
     """
     reader = spark.read.options(**CSV_DIALECT, enforceSchema=False)
+    reader = reader.option("multiLine", not single_lines)
     records = reader.csv(path, lineSep="\n")
     if "\r" in ",".join(records.columns).rstrip():
         records = reader.csv(path, lineSep="\r")
     *cells, last = (records[f"`{name}`"] for name in records.columns)
     last = F.regexp_replace(last, r"\r\z", "").alias(records.columns[-1].removesuffix("\r"))
-    return records.select(*cells, last, F.col("_metadata.file_path").alias("_file"))
+    split = F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
+    return records.select(*cells, last, split.alias("_file"))
 
 
 @dataclass(frozen=True)
@@ -78,11 +85,11 @@ class SavedMark:
         self.spark, self.folder = spark, Folder(spark, path)
 
     def read(self) -> Mark:
-        if not (self.folder.is_file() or self.folder.names()):
+        if not (self.folder.is_file() or self.folder.last()):
             return Mark()
         greatest = (
             self.spark.read.schema(ddl(MARK))
-            .parquet(self.folder.path)
+            .parquet(self.folder.path, recursiveFileLookup=True)
             .select(whole_number("last_sent_id", "bigint").alias("id"), "last_sent_line")
             .where("id IS NOT NULL")
             .orderBy(F.desc("id"), F.desc_nulls_first("last_sent_line"))
@@ -91,7 +98,19 @@ class SavedMark:
         return Mark(*greatest) if greatest else Mark()
 
     def save(self, mark: Mark) -> None:
-        self.spark.range(1, numPartitions=1).select(
-            F.lit(str(mark.student_id)).alias("last_sent_id"),
-            F.lit(mark.line_no).cast("bigint").alias("last_sent_line"),
-        ).write.mode("append").parquet(self.folder.path)
+        """A run keeps only its latest mark, so the table gains one row per run."""
+
+        def write(path: str) -> bool:
+            self.spark.range(1, numPartitions=1).select(
+                F.lit(str(mark.student_id)).alias("last_sent_id"),
+                F.lit(mark.line_no).cast("bigint").alias("last_sent_line"),
+            ).write.parquet(path)
+            return True
+
+        self.folder.supersede(f"mark-{uuid.uuid4().hex}", write)
+
+    def publisher(self) -> str:
+        """A name that lasts as long as these marks do. With new marks, a publisher is a new one."""
+        if self.folder.text("_publisher") is None:
+            self.folder.add_text("_publisher", uuid.uuid4().hex)
+        return self.folder.text("_publisher")

@@ -1,13 +1,26 @@
 """Paths on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitrank.operators.columns import spread
 from fitrank.schemas import ROW_IDS, Columns, ddl
 
+# The names that Spark's readers see.
+VISIBLE = "[!_.]*"
+
+
+class File(NamedTuple):
+    """`below` is the part of the `path` under the folder that was listed."""
+
+    path: str
+    below: str
+    size: int
+    modified_ms: int
+
 
 class Folder:
     """A folder whose entries appear whole or not at all, by being written and then renamed."""
@@ -15,9 +28,11 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._root.getFileSystem(self._settings)
+        self._own_last: str | None = None
 
     def is_file(self) -> bool:
         return self._files.isFile(self._root)
@@ -26,14 +41,42 @@ class Folder:
         if not self._files.exists(self._root):
             self._files.mkdirs(self._root)
 
-    def names(self, pattern: str = "[!_.]*") -> list[str]:
+    def names(self, pattern: str = VISIBLE) -> list[str]:
         """The matching entries in sorted order; by default all that Spark's readers would see."""
         found = self._files.globStatus(self._entry(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
-    def size(self, name: str) -> int:
-        """The bytes of all files in an entry."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
+    def last(self, pattern: str = VISIBLE) -> str | None:
+        """The last of those names, without fetching the others from the JVM."""
+        found = self._files.globStatus(self._entry(pattern))
+        return found[-1].getPath().getName() if found else None
+
+    def files(self) -> Iterator[File]:
+        """All files at any depth, hidden ones too."""
+        root = self._files.makeQualified(self._root).toString()
+        listing = self._files.listFiles(self._root, True)
+        while listing.hasNext():
+            status = listing.next()
+            path = status.getPath().toString()
+            yield File(path, path.removeprefix(root), status.getLen(), status.getModificationTime())
+
+    def size(self) -> int:
+        """The bytes of all files."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def set_time(self, name: str, modified_ms: int) -> None:
+        self._files.setTimes(self._entry(name), modified_ms, -1)
+
+    def copy_in(self, source: str, name: str) -> None:
+        path = self._hadoop_path(source)
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            path.getFileSystem(self._settings),
+            path,
+            self._files,
+            self._entry(name),
+            False,
+            self._settings,
+        )
 
     def add(self, name: str, write: Callable[[str], bool]) -> bool:
         """Let `write` fill a hidden path, and give that the name unless `write` returns false."""
@@ -41,11 +84,37 @@ class Folder:
         if not write(f"{self.path}/{hidden}"):
             self._files.delete(self._entry(hidden), True)
             return False
-        target = self._entry(name)
-        if self._files.exists(target) or not self._files.rename(self._entry(hidden), target):
-            raise FileExistsError(f"Another writer has added {self.path}/{name}")
+        self._rename(hidden, name)
         return True
 
+    def supersede(self, name: str, write: Callable[[str], bool]) -> None:
+        """Like `add`, and then remove the entry that this object's previous call added."""
+        self.add(name, write)
+        if self._own_last is not None:
+            self._files.delete(self._entry(self._own_last), True)
+        self._own_last = name
+
+    def add_together(self, writers: Mapping[str, Callable[[str], None]]) -> None:
+        """Add several entries that all stem from one run, even if runs are stopped.
+
+        They are written side by side into a hidden folder and then moved out of it. A rerun either
+        starts over or finishes the moving; it fails only if an earlier run was complete.
+        """
+
+        def write(path: str) -> bool:
+            for name, writer in writers.items():
+                writer(f"{path}/{name}")
+            return True
+
+        ready = next((name for name in self.names("_ready-*") if self.names(f"{name}/*")), None)
+        if ready is None:
+            if taken := [name for name in writers if self.names(name)]:
+                raise FileExistsError(f"{self.path} already holds {' and '.join(taken)}")
+            ready = f"_ready-{uuid.uuid4().hex}"
+            self.add(ready, write)
+        for name in self.names(f"{ready}/*"):
+            self._rename(f"{ready}/{name}", name)
+
     def add_text(self, name: str, text: str) -> None:
         def write(path: str) -> bool:
             stream = self._files.create(self._hadoop_path(path), False)
@@ -67,6 +136,11 @@ class Folder:
         finally:
             stream.close()
 
+    def _rename(self, source: str, name: str) -> None:
+        target = self._entry(name)
+        if self._files.exists(target) or not self._files.rename(self._entry(source), target):
+            raise FileExistsError(f"Another writer has added {self.path}/{name}")
+
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

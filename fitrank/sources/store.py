@@ -18,18 +18,18 @@ class ParquetStore(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STORE_COLUMNS, "student_id", "last_offset")
+        super().__init__(spark, path, STORE_COLUMNS, ["student_id"], "last_offset")
 
     def load(self, students: DataFrame) -> None:
         """Start over from a table of students. Any message replaces a loaded profile."""
         self.replace(students.withColumn("last_offset", F.lit(None)))
 
-    def students(self) -> DataFrame:
+    def students(self, with_offsets: bool = False) -> DataFrame:
         """The current profiles. A plain Parquet table of students can be read as a store too."""
-        live = self._live()
+        live, columns = self.commits(), STORE_COLUMNS if with_offsets else STUDENT
         if not live:
-            return read_parquet(self.spark, self.folder.path, STUDENT)
-        current = self.read().drop("last_offset")
+            return read_parquet(self.spark, self.folder.path, columns)
+        current = self.read().select(*columns)
         return spread(current) if len(live) == 1 else current
 
     def create(self) -> None:
@@ -49,6 +49,9 @@ class MongoStore:
         """Tags are not kept. A replayed batch replaces its documents by equal ones."""
         return False
 
+    def revision(self) -> None:
+        """A collection doesn't tell when it has changed."""
+
     def upsert(self, rows: DataFrame, tag: str | None = None) -> bool:
         documents = rows.select(F.col("student_id").alias("_id"), *STORED_FIELDS)
         documents.write.format("mongodb").mode("append").options(
@@ -56,10 +59,11 @@ class MongoStore:
         ).save()
         return True
 
-    def students(self) -> DataFrame:
+    def students(self, with_offsets: bool = False) -> DataFrame:
         reader = self.spark.read.format("mongodb").schema(ddl({"_id": "bigint", **STORED_FIELDS}))
         documents = reader.option("connection.uri", self.uri).load()
-        return documents.withColumnRenamed("_id", "student_id").where("student_id IS NOT NULL")
+        students = documents.withColumnRenamed("_id", "student_id").where("student_id IS NOT NULL")
+        return students.selectExpr("*", "bigint(NULL) AS last_offset") if with_offsets else students
 
     def create(self) -> None:
         """A collection comes into being with its first document."""

@@ -1,125 +1,216 @@
 """Parquet tables that a restarted job can write to again without harm.
 
-Every write adds one folder, `commit=<number>-<kind>-<tag>`. Nothing is overwritten, so readers
-never see half a write, and a write whose tag is already there is skipped. A `part` adds to the
-folders before it, a `full` one replaces them, and a `merged` one replaces all but the first.
-A table has one writer at a time.
+Every write adds one folder, `commit=<number>`. Nothing is overwritten, so readers never see half a
+write, and a write whose tag was used recently is skipped. Each commit carries a small manifest of
+the commits to read, so no operation grows with a table's age. A table has one writer at a time.
 """
 
-import uuid
+import json
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fitrank.operators.top_k import first_per_key
 from fitrank.schemas import Columns, ddl
 from fitrank.sources.folders import Folder
 
-# `tidy` merges the folders that are read once there are this many.
-MOST_COMMITS = 30
+# The latest commits are merged once this many are read.
+MOST_COMMITS = 12
+
+# Only a stream's last batch is ever replayed, so few tags have to be remembered.
+RECENT_TAGS = 8
+
+# A merge cuts the rows into buckets of about this size by key. A lookup reads only its buckets.
+BUCKET_BYTES = 4 << 20
+MOST_BUCKETS = 1 << 16
+
+MANIFEST = "_manifest.json"
 
 
 class Commit(NamedTuple):
-    number: str
+    """A `part` adds rows, a `full` commit replaces all, and a `merged` one only rearranges."""
+
+    number: int
     kind: str
-    tag: str
+    tag: str | None
+    rows: int
+    size: int
+    buckets: int
 
-    @property
-    def folder(self) -> str:
-        return "commit=" + "-".join(self)
+
+class Manifest(NamedTuple):
+    """The commits to read, and those that were to be read just after each recently tagged write."""
+
+    live: list[Commit]
+    recent: list[list[Commit]]
 
 
 class Table:
-    """Rows that are appended or replaced as a whole."""
+    """Rows that are appended or replaced as a whole, and can be looked up by their `keys`."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Columns, most_commits: int = MOST_COMMITS
-    ):
-        self.spark, self.columns, self.most_commits = spark, columns, most_commits
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str] = ()):
+        self.spark, self.columns, self.keys = spark, columns, list(keys)
         self.folder = Folder(spark, path)
+        self._known = Manifest([], [])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> bool:
         """Add the rows. Returns false, and adds nothing, if there are none or the tag is known."""
-        return self._write(rows, "part", tag)
+        if self.has(tag):
+            return False
+        self.tidy()
+        return self._write(rows, "part", self.commits(), tag)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> bool:
-        return self._write(rows, "full", tag)
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
+        self._write(rows, "full", [], tag)
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Give a new table its first rows, and leave any other as it is."""
+        if not self.commits():
+            self.replace(rows)
 
     def compact(self) -> None:
-        """Write the current rows as one full commit, so that readers have nothing to merge."""
-        self.replace(self.read())
+        """Write the current rows as one commit, so that readers have nothing to merge."""
+        self._merge_from(0)
 
     def tidy(self) -> None:
-        """Merge many small commits. The first is rewritten only once they add up to half of it."""
-        live = self._live()
-        if len(live) < self.most_commits:
-            return
-        base, *changes = (self.folder.size(commit.folder) for commit in live)
-        if 2 * sum(changes) >= base:
-            self.compact()
-        else:
-            self._write(self._merged(live[1:]), "merged", None)
+        """Merge if there are many commits, or one whose buckets are far too large.
+
+        A commit is merged with the later ones only once they add up to half its size, so a row is
+        rewritten a logarithmic number of times.
+        """
+        live = self.commits()
+        for place, commit in enumerate(live):
+            later = sum(other.size for other in live[place + 1 :])
+            due = len(live) >= MOST_COMMITS and (2 * later >= commit.size or commit == live[-2])
+            if due or self._buckets_for(commit.size) > 4 * commit.buckets:
+                return self._merge_from(place)
+
+    def commits(self) -> list[Commit]:
+        """The commits that make up the current rows, oldest first."""
+        return self._manifest().live
+
+    def revision(self) -> int | None:
+        """The number of the last commit; None before the first."""
+        live = self.commits()
+        return live[-1].number if live else None
 
-    def has(self, tag: str) -> bool:
-        return any(commit.tag == tag for commit in self.commits())
+    def has(self, tag: str | None) -> bool:
+        return bool(self._after(tag))
+
+    def last_tag(self) -> str | None:
+        recent = self._manifest().recent
+        return recent[-1][-1].tag if recent else None
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the write with the tag `before`."""
-        return self._scan(self._live(before)).drop("commit")
+        return self._rows(self._before(before))
+
+    def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """Like `read`, for the keys that occur in `wanted`, which should be materialized."""
+        live, wanted = self._before(before), self._typed(wanted, self.keys).distinct()
+        most, touched = max((commit.buckets for commit in live), default=1), None
+        if most > 1:
+            touched = [row[0] for row in wanted.select(self._bucket(most)).distinct().collect()]
+        return self._rows(live, touched).join(wanted, self.keys, "semi").select(*self.columns)
 
     def written(self, tag: str) -> DataFrame:
-        """The rows of the write with this tag."""
-        return self._scan([commit for commit in self.commits() if commit.tag == tag]).drop("commit")
+        """The rows of the recent write with this tag."""
+        return self._rows(self._after(tag)[-1:])
 
-    def commits(self) -> list[Commit]:
-        names = self.folder.names("commit=*")
-        return [Commit(*name.removeprefix("commit=").split("-", 2)) for name in names]
+    def added_after(self, number: int) -> DataFrame | None:
+        """What was appended after that commit; None if the table was replaced or archived since."""
+        later = [self._read_manifest(n + 1) for n in range(number, self.revision())]
+        if number > self.revision() or any(not m or m.live[-1].kind == "full" for m in later):
+            return None
+        return self._rows([found.live[-1] for found in later if found.live[-1].kind == "part"])
 
     def superseded(self) -> list[str]:
-        """The folders that are no longer read. They may be archived while no job is running."""
-        live = set(self._live())
-        return [f"{self.folder.path}/{old.folder}" for old in self.commits() if old not in live]
-
-    def _live(self, before: str | None = None) -> list[Commit]:
-        live = []
-        for commit in self.commits():
-            if commit.tag == before:
-                break
-            kept = {"part": live, "merged": live[:1], "full": []}[commit.kind]
-            live = [*kept, commit]
-        return live
-
-    def _merged(self, commits: list[Commit]) -> DataFrame:
-        """The rows of one commit that has the same effect as all of these."""
-        return self._scan(commits)
-
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        columns = {**self.columns, "commit": "string"}
-        if not commits:
+        """The folders that are no longer read. They may be archived once all jobs have ended."""
+        live = {_folder(commit.number) for commit in self.commits()}
+        names = self.folder.names("commit=*")
+        return [f"{self.folder.path}/{name}" for name in names if name not in live]
+
+    def _manifest(self) -> Manifest:
+        """The latest one. The folder is listed once; after that only the next number is tried."""
+        if self._known.live:
+            number = self._known.live[-1].number + 1
+        else:
+            number = int((self.folder.last("commit=*") or "0").removeprefix("commit="))
+        while found := self._read_manifest(number):
+            self._known, number = found, number + 1
+        return self._known
+
+    def _read_manifest(self, number: int) -> Manifest | None:
+        text = self.folder.text(f"{_folder(number)}/{MANIFEST}")
+        if text is None:
+            return None
+        live, *recent = ([Commit(*commit) for commit in listed] for listed in json.loads(text))
+        return Manifest(live, recent)
+
+    def _after(self, tag: str | None) -> list[Commit]:
+        return next((live for live in self._manifest().recent if live[-1].tag == tag), [])
+
+    def _before(self, tag: str | None) -> list[Commit]:
+        after = self._after(tag)
+        return after[:-1] if after else self.commits()
+
+    def _rows(self, commits: list[Commit], buckets: list[int] | None = None) -> DataFrame:
+        return self._scan(commits, buckets).drop("_commit")
+
+    def _scan(self, commits: list[Commit], buckets: list[int] | None) -> DataFrame:
+        paths = []
+        for commit in commits:
+            path, names = _folder(commit.number), [""]
+            if buckets is not None and commit.buckets > 1:
+                listed = ",".join({str(bucket % commit.buckets) for bucket in buckets})
+                names = self.folder.names(f"{path}/bucket={{{listed}}}") if listed else []
+            paths += [f"{self.folder.path}/{path}/{name}" for name in names]
+        columns = {**self.columns, "_commit": "bigint"}
+        if not paths:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder.path)
-        return reader.parquet(*[f"{self.folder.path}/{commit.folder}" for commit in commits])
+        return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> bool:
-        commits = self.commits()
-        if any(commit.tag == tag for commit in commits):
-            return False
-        if not commits and (self.folder.is_file() or self.folder.names()):
+    def _typed(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        return rows.selectExpr(*[f"CAST(`{n}` AS {self.columns[n]}) AS `{n}`" for n in names])
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
+
+    def _buckets_for(self, size: int) -> int:
+        """A power of two, so that a key's bucket among many gives its bucket among fewer."""
+        return min(1 << (size // BUCKET_BYTES).bit_length(), MOST_BUCKETS) if self.keys else 1
+
+    def _merge_from(self, place: int) -> None:
+        live = self.commits()
+        buckets = self._buckets_for(sum(commit.size for commit in live[place:]))
+        self._write(self._rows(live[place:]), "merged", live[:place], buckets=buckets)
+
+    def _write(
+        self, rows: DataFrame, kind: str, kept: list[Commit], tag: str | None = None, buckets=1
+    ) -> bool:
+        live, recent = self._manifest()
+        if not live and (self.folder.is_file() or self.folder.last()):
             raise FileExistsError(f"{self.folder.path} holds other data")
-        typed = rows.selectExpr(
-            *[f"CAST(`{name}` AS {type_}) AS `{name}`" for name, type_ in self.columns.items()]
-        )
+        number = live[-1].number + 1 if live else 0
+        rows = self._typed(rows, list(self.columns)).selectExpr("*", f"{number}L AS _commit")
+        layout = ["bucket"] if buckets > 1 else []
+        if layout:
+            rows = rows.withColumn("bucket", self._bucket(buckets))
+        if kind == "merged":
+            rows = rows.hint("rebalance", *layout)
 
         def write(path: str) -> bool:
-            written = Observation()
-            typed.observe(written, F.count("*").alias("rows")).write.parquet(path)
-            return kind == "full" or written.get["rows"] > 0
+            seen, target = Observation(), Folder(self.spark, path)
+            rows.observe(seen, F.count("*").alias("rows")).write.parquet(path, partitionBy=layout)
+            now = [*kept, Commit(number, kind, tag, seen.get["rows"], target.size(), buckets)]
+            remembered = [*recent, now][-RECENT_TAGS:] if tag else recent
+            target.add_text(MANIFEST, json.dumps([now, *remembered]))
+            return kind != "part" or now[-1].rows > 0
 
-        number = int(commits[-1].number) + 1 if commits else 0
-        commit = Commit(f"{number:010d}", kind, tag or uuid.uuid4().hex)
-        return self.folder.add(commit.folder, write)
+        return self.folder.add(_folder(number), write)
 
 
 class KeyedTable(Table):
@@ -134,40 +225,32 @@ class KeyedTable(Table):
         spark: SparkSession,
         path: str,
         columns: Columns,
-        key: str,
+        keys: Sequence[str],
         version: str | None = None,
-        most_commits: int = MOST_COMMITS,
     ):
-        super().__init__(spark, path, columns, most_commits)
-        self.key, self.version = key, version
+        super().__init__(spark, path, columns, keys)
+        self.version = version
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> bool:
         """Insert or replace whole rows. `rows` must have one row per key."""
-        if not self.has(tag):
-            self.tidy()
         return self.append(rows, tag)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        live = self._live(before)
-        base = self._scan(live[:1])
-        if len(live) < 2:
-            return base.drop("commit")
+    def _rows(self, commits: list[Commit], buckets: list[int] | None = None) -> DataFrame:
+        base = self._scan(commits[:1], buckets)
+        if len(commits) < 2:
+            return base.drop("_commit")
         # The first commit is the large one. It is only filtered, by the keys that changed since.
-        changes = self._merged(live[1:])
+        changes = self._scan(commits[1:], buckets)
+        if len(commits) > 2:
+            newest = [F.desc_nulls_last(self.version)] if self.version else []
+            changes = first_per_key(changes, self.keys, [*newest, F.desc("_commit")])
         if self.version:
-            changes = self._unless_outdated(changes, base)
-        unchanged = base.join(changes.select(self.key), self.key, "anti")
+            held = base.select(*self.keys, F.col(self.version).alias("_held")).dropna()
+            current = F.isnull("_held") | (F.col(self.version) >= F.col("_held"))
+            changes = changes.join(held, self.keys, "left").where(current).drop("_held")
+        unchanged = base.join(changes.select(*self.keys), self.keys, "anti")
         return unchanged.unionByName(changes).select(*self.columns)
 
-    def _unless_outdated(self, changes: DataFrame, base: DataFrame) -> DataFrame:
-        """The changes whose version is not below that of the row which they would replace."""
-        held = base.selectExpr(f"`{self.key}` AS _key", f"`{self.version}` AS _version").dropna()
-        outdated = f"`{self.key}` = _key AND coalesce(`{self.version}` < _version, true)"
-        return changes.join(held, F.expr(outdated), "anti")
-
-    def _merged(self, commits: list[Commit]) -> DataFrame:
-        rows = self._scan(commits)
-        if len(commits) == 1:
-            return rows
-        newest = [F.desc_nulls_last(self.version)] if self.version else []
-        return first_per_key(rows, [self.key], [*newest, F.desc("commit")])
+
+def _folder(number: int) -> str:
+    return f"commit={number:010d}"

@@ -4,6 +4,8 @@ Either way readers get `msg_offset`, `sent_at`, `msg_key` and `msg_value`.
 """
 
 import json
+import time
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,13 @@ STARTS = ("earliest", "latest")
 PARTITION_BITS = 16
 
 
+class Receipt(NamedTuple):
+    """What a publisher leaves with a sending: a `name` that a repeat has too, and a `note`."""
+
+    name: str
+    note: str
+
+
 def _check_start(start: str) -> None:
     if start not in STARTS:
         raise ValueError(f"The starting position must be one of {STARTS}, not {start!r}")
@@ -26,13 +35,17 @@ def _check_start(start: str) -> None:
 class FolderTopic:
     """Messages in Parquet files. `batch_limit` is the most files that a stream batch takes.
 
-    Jobs that depend on message order need files to arrive in offset order if a limit is set.
+    A sending appears whole, with its receipt. Its files are dated in offset order, which is the
+    order in which streams take them. Files from other writers may come in any order.
     """
 
+    keeps_receipts = True
+
     def __init__(self, spark: SparkSession, path: str, batch_limit: int | None = None):
         self.spark, self.batch_limit = spark, batch_limit
         self.folder = Folder(spark, path)
         self._last_sent: int | None = None
+        self._last_dated = 0
 
     def create(self) -> None:
         """Publishers call this. A consumer fails on a missing topic, which may be mistyped."""
@@ -56,7 +69,12 @@ class FolderTopic:
         messages = stream_parquet(self.spark, self.folder.path, MESSAGE, self.batch_limit)
         return messages if after is None else messages.where(F.col("msg_offset") > after)
 
-    def send(self, messages: DataFrame) -> None:
+    def note_of(self, receipt_name: str) -> str | None:
+        """The note of the sending with that receipt; None if there was none."""
+        sending = self.folder.last(f"from-*-{receipt_name}")
+        return sending and self.folder.text(f"{sending}/_receipt")
+
+    def send(self, messages: DataFrame, receipt: Receipt = Receipt("any", "")) -> None:
         """Append `msg_key` and `msg_value` in the order of `position`, which counts from 1."""
         end = (self.end_offset() or 0) if self._last_sent is None else self._last_sent
         appended = messages.select(
@@ -69,15 +87,23 @@ class FolderTopic:
 
         def write(path: str) -> bool:
             appended.observe(written, F.max("msg_offset").alias("end")).write.parquet(path)
+            sending = Folder(self.spark, path)
+            sending.add_text("_receipt", receipt.note)
+            # The tasks hold ascending ranges, but finish in any order.
+            for name in sending.names():
+                self._last_dated = max(self._last_dated + 1, time.time_ns() // 10**6)
+                sending.set_time(name, self._last_dated)
             return written.get["end"] is not None
 
-        if self.folder.add(f"from-{end + 1:020d}", write):
+        if self.folder.add(f"from-{end + 1:020d}-{receipt.name}", write):
             self._last_sent = written.get["end"]
 
 
 class KafkaTopic:
     """Messages in Kafka. Needs the spark-sql-kafka package. `batch_limit` counts messages."""
 
+    keeps_receipts = False
+
     def __init__(
         self, spark: SparkSession, servers: str, name: str, batch_limit: int | None = None
     ):
@@ -101,8 +127,11 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
         return from_kafka_records(reader.load())
 
-    def send(self, messages: DataFrame) -> None:
-        """Send and wait for all replicas. One task sends all of a key, which keeps their order."""
+    def note_of(self, receipt_name: str) -> None:
+        """Spark's writer has no transactions, so a sending may have arrived in part."""
+
+    def send(self, messages: DataFrame, receipt: Receipt | None = None) -> None:
+        """Send one batch and wait for all replicas. A key's messages leave one task, in order."""
         in_order = messages.repartition("msg_key").sortWithinPartitions("position")
         safe = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
         in_order.selectExpr("msg_key AS key", "msg_value AS value").write.format("kafka").options(

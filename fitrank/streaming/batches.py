@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fitrank.operators.columns import spread
-from fitrank.workspace import materialize_observing
+from fitrank.workspace import materialize_observing, temporary_tables
 
 # State that never expires outgrows the heap, so it is kept in RocksDB. Counting its rows there
 # would cost a lookup for every write.
@@ -44,7 +44,8 @@ def for_each_batch(
     """Call `handle` with each batch of a stream that keeps no state."""
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        handle(_batch(spread(rows), batch_id))
+        with temporary_tables(rows.sparkSession):
+            handle(_batch(spread(rows), batch_id))
 
     return start(stream.writeStream.foreachBatch(run), progress, every)
 
@@ -70,17 +71,18 @@ def first_arrivals(stream: DataFrame, key: str, columns: Iterable[str]) -> DataF
 
     `dropDuplicates` would keep any one of a batch's copies, and send all copies to one task. An
     aggregate keeps the least and merges them before the shuffle. Within a batch the current time
-    stands still, also in a replay, so a key is new while it has been seen at one time only.
+    stands still, also in a replay, so it tells whether the least row is from this batch. A key
+    comes a second time only if a lesser row arrives late.
     """
     seen = (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(key)
         .agg(
-            F.min(F.struct(*columns)).alias("first"),
-            (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"),
+            F.min(F.struct(*columns, "_batch_time")).alias("first"),
+            F.max("_batch_time").alias("now"),
         )
     )
-    return seen.where("is_new").select(key, "first.*")
+    return seen.where("first._batch_time = now").select(key, "first.*").drop("_batch_time")
 
 
 def _batch(rows: DataFrame, batch_id: int) -> Batch:

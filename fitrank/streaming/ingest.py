@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fitrank.functions.tokens import text_digest
+from fitrank.jobs.signatures import SavedIndex
 from fitrank.plans.messages import dead_letters, latest_profiles, parse_messages, with_profile
 from fitrank.schemas import STORED_FIELDS
 from fitrank.sources.store import Store
-from fitrank.sources.tables import KeyedTable, Table
+from fitrank.sources.tables import KeyedTable
 from fitrank.sources.topic import Topic
 from fitrank.streaming.batches import Batch, first_arrivals, for_each_batch, for_each_update, start
 
@@ -35,27 +36,38 @@ FIRST_COPY = {
 
 
 def ingest_profiles(
-    topic: Topic, store: Store, progress: str, *, begin: str = "earliest", every: str | None = None
+    topic: Topic,
+    store: Store,
+    progress: str,
+    *,
+    index: SavedIndex | None = None,
+    begin: str = "earliest",
+    every: str | None = None,
 ) -> StreamingQuery:
     """Upsert the topic's profiles into the store, without their personal fields.
 
-    `begin` is `earliest`, or `latest` to skip what the topic holds at the very first start.
+    `begin` is `earliest`, or `latest` to skip what the topic holds at the very first start. An
+    `index` is brought up to date first, and after each batch for the students that it changed.
     """
     store.create()
+    if index is not None:
+        index.follow(store)
 
     def handle(batch: Batch) -> None:
-        apply_batch(batch.rows, batch, store)
+        apply_batch(parse_messages(batch.rows), batch, store)
+        if index is not None:
+            index.follow(store)
 
     return for_each_batch(topic.stream(progress, begin), handle, progress, every)
 
 
-def apply_batch(messages: DataFrame, batch: Batch, store: Store) -> None:
-    """Write each student's last valid message. A batch without any leaves the store untouched."""
+def apply_batch(profiles: DataFrame, batch: Batch, store: Store) -> None:
+    """Write each student's last parsed message. A batch without any leaves the store untouched."""
     if store.has(batch.tag):
         log.info("Batch %d: already stored", batch.id)
         return
     seen = Observation()
-    latest = latest_profiles(parse_messages(messages))
+    latest = latest_profiles(profiles)
     store.upsert(latest.observe(seen, F.sum("message_count").alias("rows")), batch.tag)
     log.info("Batch %d: %d rows", batch.id, seen.get["rows"] or 0)
 
@@ -69,7 +81,7 @@ def append_typed_messages(
 
 
 def dead_letter_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, DEAD_LETTER, "msg_offset")
+    return KeyedTable(spark, path, DEAD_LETTER, ["msg_offset"])
 
 
 def keep_dead_letters(
@@ -87,8 +99,13 @@ def keep_dead_letters(
     )
 
 
-def first_copy_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, FIRST_COPY)
+def _first_copy_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, {**FIRST_COPY, "payload": "string"}, ["payload"])
+
+
+def first_copies(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that `drop_resends` has passed on."""
+    return _first_copy_table(spark, path).read().drop("payload")
 
 
 def drop_resends(
@@ -96,9 +113,10 @@ def drop_resends(
 ) -> StreamingQuery:
     """Pass on the first message of each distinct payload, however much later its copies come.
 
-    The state holds a digest per payload, not the payload, and so no personal data.
+    The state holds a digest per payload, not the payload, and so no personal data. If a copy with
+    a lower offset turns up late, it is appended too and takes the place of the one passed on.
     """
-    table = first_copy_table(topic.spark, output)
+    table = _first_copy_table(topic.spark, output)
     valid = with_profile(topic.stream(progress), ["updated_at"]).where("student_id IS NOT NULL")
     hashed = valid.withColumn("payload", text_digest("msg_value"))
     firsts = first_arrivals(hashed, "payload", FIRST_COPY)

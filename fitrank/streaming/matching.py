@@ -6,26 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fitrank.jobs.signatures import CurrentMatcher, SavedIndex
 from fitrank.operators.set_join import similar_pairs
 from fitrank.operators.top_k import first_per_key
 from fitrank.plans.alerts import PAIR, AlertFinder
-from fitrank.plans.asks import distinct_asks, prepare, with_answer
+from fitrank.plans.asks import ASK, distinct_asks, prepare, with_answer
 from fitrank.plans.documents import DEFAULT_ENDINGS
-from fitrank.plans.matching import Matcher, entries
+from fitrank.plans.matching import Matcher, entries, hashing_for
+from fitrank.plans.messages import parse_messages, with_profile
 from fitrank.plans.profiles import distinct_sets
 from fitrank.plans.requests import from_both_channels, rejected
 from fitrank.plans.scoring import MatchRules
-from fitrank.schemas import JSON_REQUEST, MESSAGE, OPPORTUNITY, SHORTLIST_ENTRY, UPLOAD, ddl
+from fitrank.schemas import (
+    JSON_REQUEST,
+    MESSAGE,
+    OPPORTUNITY,
+    SHORTLIST_ENTRY,
+    STORED_FIELDS,
+    UPLOAD,
+    ddl,
+)
 from fitrank.sources.folders import stream_parquet
 from fitrank.sources.store import ParquetStore
 from fitrank.sources.tables import KeyedTable, Table
 from fitrank.sources.topic import Topic
 from fitrank.streaming.batches import Batch, for_each_batch
 from fitrank.streaming.ingest import apply_batch
-from fitrank.workspace import materialize
+from fitrank.workspace import materialize, materialize_observing
 
 REQUEST_KEY = {"channel": "string", "source_id": "bigint"}
 ANSWER = {**REQUEST_KEY, "status": "string", "student_ids": "array<bigint>", "best_score": "double"}
+SERVED_ANSWER = {**ANSWER, "received_at": "timestamp_ntz", "store_offset": "bigint"}
 REQUEST_ERROR = {**REQUEST_KEY, "status": "string", "error": "string"}
 
 ALERT = {
@@ -37,6 +48,8 @@ ALERT = {
     "final_score": "double",
 }
 
+POSTED_ASK = {"opportunity_id": "bigint", "status": "string", **ASK}
+
 LIVE_SHORTLIST = {"opportunity_id": "bigint", "shortlist": f"array<struct<{ddl(SHORTLIST_ENTRY)}>>"}
 
 
@@ -48,8 +61,13 @@ def error_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/errors", REQUEST_ERROR)
 
 
+def served_table(spark: SparkSession, output: str) -> Table:
+    """The answers of `serve`, each with the last offset that the store had taken in by then."""
+    return Table(spark, f"{output}/answers", SERVED_ANSWER)
+
+
 def answer_requests(
-    matcher: Matcher,
+    current: CurrentMatcher,
     requests: str,
     uploads: str,
     output: str,
@@ -62,34 +80,89 @@ def answer_requests(
     """Answer each JSON request and upload that arrives in the two folders, exactly once.
 
     Every request gets a row in `answers`, and a rejected one its message in `errors` as well.
-    The students are prepared for the first batch and reused by all later ones.
+    Each batch sees the store as it then stands, which another job may be writing to.
     """
-    spark = matcher.students.sparkSession
+    spark = current.store.spark
     answers, errors = answer_table(spark, output), error_table(spark, output)
-    arriving = from_both_channels(
-        stream_parquet(spark, requests, JSON_REQUEST, files_per_batch),
-        stream_parquet(spark, uploads, UPLOAD, files_per_batch),
-        endings,
-    )
+
+    def handle(batch: Batch) -> None:
+        if not answers.has(batch.tag):
+            answers.append(_answered(current(), batch.rows, errors, batch.tag), batch.tag)
+
+    arriving = _requirements(spark, requests, uploads, endings, files_per_batch)
+    return for_each_batch(arriving, handle, progress, every)
+
+
+def serve(
+    topic: Topic,
+    requests: str,
+    uploads: str,
+    store: ParquetStore,
+    output: str,
+    progress: str,
+    *,
+    rules: MatchRules = MatchRules(),
+    endings: Collection[str] = DEFAULT_ENDINGS,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Ingest profiles and answer requests in one job: a batch's messages first, then its requests.
+
+    Later messages never change an answer. The students' tokens are kept in an index of the job's
+    own, so a batch tokenizes only those whom it changes.
+    """
+    spark = topic.spark
+    current = _following(store, rules, progress)
+    answers, errors = served_table(spark, output), error_table(spark, output)
+    applied = Table(spark, f"{progress}/applied", {"store_offset": "bigint"})
+    requirements = _requirements(spark, requests, uploads, endings, files_per_batch)
+    profiles = with_profile(topic.stream(progress))
+    profiles = profiles.select("msg_offset", "student_id", *STORED_FIELDS)
 
     def handle(batch: Batch) -> None:
         if answers.has(batch.tag):
             return
-        prepared = matcher.prepare(batch.rows)
-        errors.append(rejected(prepared, *REQUEST_KEY), batch.tag)
-        answered = matcher.shortlists(prepared).selectExpr(
-            *REQUEST_KEY,
-            "status",
-            "shortlist.student_id AS student_ids",
-            "get(shortlist, 0).final_score AS best_score",
+        rows, seen = materialize_observing(
+            batch.rows, messages=F.count("msg_offset"), requests=F.count("channel")
         )
-        answers.append(answered, batch.tag)
-
+        if seen["messages"]:
+            apply_batch(rows.where("student_id IS NOT NULL"), batch, store)
+            applied.append(rows.agg(F.max("msg_offset").alias("store_offset")), batch.tag)
+        if seen["requests"]:
+            current.index.follow(store)
+            offset = applied.read().agg(F.max("store_offset")).first()[0]
+            asking = rows.where("channel IS NOT NULL").select(*requirements.columns)
+            answered = _answered(current(), asking, errors, batch.tag)
+            answers.append(answered.withColumn("store_offset", F.lit(offset)), batch.tag)
+
+    arriving = profiles.unionByName(requirements, allowMissingColumns=True)
     return for_each_batch(arriving, handle, progress, every)
 
 
-def alert_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, ALERT)
+def _requirements(
+    spark: SparkSession, requests: str, uploads: str, endings: Collection[str], files: int | None
+) -> DataFrame:
+    posted = stream_parquet(spark, requests, JSON_REQUEST, files)
+    return from_both_channels(posted, stream_parquet(spark, uploads, UPLOAD, files), endings)
+
+
+def _answered(matcher: Matcher, requirements: DataFrame, errors: Table, tag: str) -> DataFrame:
+    """Set the rejected requirements aside, and return the answers to all."""
+    prepared = matcher.prepare(requirements)
+    errors.append(rejected(prepared, *REQUEST_KEY), tag)
+    return matcher.shortlists(prepared).selectExpr(
+        "*", "shortlist.student_id AS student_ids", "get(shortlist, 0).final_score AS best_score"
+    )
+
+
+def _following(store: ParquetStore, rules: MatchRules, progress: str) -> CurrentMatcher:
+    store.create()
+    index = SavedIndex.create(store.spark, f"{progress}/index", hashing_for(rules))
+    return CurrentMatcher(store, rules, index)
+
+
+def alert_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ALERT, PAIR)
 
 
 def alert_on_profiles(
@@ -101,21 +174,25 @@ def alert_on_profiles(
     rules: MatchRules = MatchRules(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append an alert the first time a student's message fits an opportunity already posted."""
+    """Append an alert the first time a student's message fits an opportunity already posted.
+
+    If a fitting message with a lower offset turns up late, it takes that alert's place.
+    """
     alerts = alert_table(topic.spark, output)
     finder = AlertFinder(opportunities, rules)
 
     def handle(batch: Batch) -> None:
         if not alerts.has(batch.tag):
-            alerts.tidy()
-            fits = finder.first_fits(batch.rows)
-            alerts.append(fits.join(alerts.read(), PAIR, "anti"), batch.tag)
+            fits = materialize(finder.first_fits(batch.rows))
+            raised = alerts.lookup(fits).selectExpr(*PAIR, "msg_offset AS raised_at")
+            first = fits.join(raised, PAIR, "left").where("coalesce(msg_offset < raised_at, true)")
+            alerts.append(first, batch.tag)
 
     return for_each_batch(topic.stream(progress), handle, progress, every)
 
 
 def _live_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, LIVE_SHORTLIST, "opportunity_id")
+    return KeyedTable(spark, path, LIVE_SHORTLIST, ["opportunity_id"])
 
 
 def live_shortlists(spark: SparkSession, path: str) -> DataFrame:
@@ -138,11 +215,12 @@ def keep_shortlists_current(
 
     Both inputs run in one query, so a batch sees them at one point of progress. It matches its new
     opportunities, and of the earlier ones only those that a changed profile is or was similar to.
+    Students and opportunities are tokenized once, when they arrive.
     """
     spark = topic.spark
-    store.create()
+    current = _following(store, rules, progress)
     shortlists = _live_table(spark, output)
-    posted = KeyedTable(spark, f"{progress}/opportunities", OPPORTUNITY, "opportunity_id")
+    posted = KeyedTable(spark, f"{progress}/asks", POSTED_ASK, ["opportunity_id"])
     arriving = topic.stream(progress).unionByName(
         stream_parquet(spark, opportunities, OPPORTUNITY, files_per_batch), allowMissingColumns=True
     )
@@ -150,34 +228,31 @@ def keep_shortlists_current(
     def handle(batch: Batch) -> None:
         if shortlists.has(batch.tag):
             return
-        apply_batch(batch.rows.where("msg_offset IS NOT NULL").select(*MESSAGE), batch, store)
+        messages = batch.rows.where("msg_offset IS NOT NULL").select(*MESSAGE)
+        apply_batch(parse_messages(messages), batch, store)
         new = batch.rows.where("opportunity_id IS NOT NULL").select(*OPPORTUNITY)
-        posted.upsert(first_per_key(new, ["opportunity_id"], [F.desc("posted_at")]), batch.tag)
-        due = _outdated(posted, store, batch.tag, rules)
+        new = first_per_key(new, ["opportunity_id"], [F.desc("posted_at")])
+        posted.upsert(prepare(new, rules), batch.tag)
+        due = _outdated(posted, store, batch.tag)
         if not due.isEmpty():
-            refreshed = Matcher(store.students(), rules).shortlists(due)
+            current.index.follow(store)
             listed = F.transform("shortlist", lambda item: item.dropFields("shared", "union_size"))
-            shortlists.upsert(refreshed.withColumn("shortlist", listed), batch.tag)
+            shortlists.upsert(current().shortlists(due).withColumn("shortlist", listed), batch.tag)
 
     return for_each_batch(arriving, handle, progress, every)
 
 
-def _outdated(posted: KeyedTable, store: ParquetStore, tag: str, rules: MatchRules) -> DataFrame:
-    """The opportunities whose shortlist the batch with this tag may have changed."""
+def _outdated(posted: KeyedTable, store: ParquetStore, tag: str) -> DataFrame:
+    """The prepared opportunities whose shortlist the batch with this tag may have changed.
+
+    An earlier one is among them if a changed profile is or was similar enough to be its candidate.
+    """
     new, earlier = posted.written(tag), posted.read(before=tag)
     if not store.has(tag) or earlier.isEmpty():
         return new
     changed = store.written(tag)
-    replaced = store.read(before=tag).join(changed, "student_id", "semi")
+    profiles = materialize(distinct_sets(changed.unionByName(store.lookup(changed, before=tag))))
     standing = earlier.join(new, "opportunity_id", "anti")
-    touched = _within_reach(standing, changed.unionByName(replaced), rules)
+    reached = similar_pairs(distinct_asks(standing).drop("copies"), profiles)
+    touched = with_answer(standing, reached.select("ask_id").distinct(), "inner")
     return materialize(new.unionByName(touched))
-
-
-def _within_reach(opportunities: DataFrame, profiles: DataFrame, rules: MatchRules) -> DataFrame:
-    """The opportunities for which one of the profiles is similar enough to be a candidate."""
-    prepared = materialize(prepare(opportunities, rules))
-    asks = distinct_asks(prepared).drop("copies")
-    reached = similar_pairs(asks, materialize(distinct_sets(profiles))).select("ask_id").distinct()
-    ids = with_answer(prepared.select("ask_id", "opportunity_id"), reached, "inner")
-    return opportunities.join(ids, "opportunity_id", "left_semi")

@@ -14,7 +14,7 @@ from fitrank.plans.profiles import TOKEN_FIELDS, with_tokens
 from fitrank.sources.tables import KeyedTable, Table
 from fitrank.sources.topic import Topic
 from fitrank.streaming.batches import Batch, first_arrivals, for_each_batch, for_each_update
-from fitrank.workspace import materialize
+from fitrank.workspace import materialize, materialize_observing
 
 BATCH_LOG = dict.fromkeys(
     ("batch_id", "rows_read", "rows_valid", "first_offset", "last_offset"), "bigint"
@@ -39,7 +39,8 @@ STALE_UPDATE = {
     "days_behind": "int",
 }
 
-NEWEST_SEEN = {"student_id": "bigint", "newest": "date", "last_offset": "bigint"}
+# A date seen for a student. That of the stored profile has no offset, and so comes first.
+SEEN_DATE = {"student_id": "bigint", "msg_offset": "bigint", "updated_at": "date"}
 
 TOKEN_COUNTS = ("students_before", "students_now", "gained", "lost")
 
@@ -51,9 +52,6 @@ HELD_TOKENS = {
     "last_offset": "bigint",
 }
 
-# The tag of the rows that a job's tables start with.
-INITIAL = "initial"
-
 
 def audit_batches(
     topic: Topic, log: str, progress: str, *, every: str | None = None
@@ -88,7 +86,7 @@ def audit_totals(spark: SparkSession, log: str) -> DataFrame:
 
 
 def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, HOURLY_TRAFFIC, "hour_start")
+    return KeyedTable(spark, path, HOURLY_TRAFFIC, ["hour_start"])
 
 
 def track_hourly_traffic(
@@ -96,7 +94,7 @@ def track_hourly_traffic(
 ) -> StreamingQuery:
     """Keep a row per hour of sending up to date. There is no watermark: no message is too late."""
     hourly = hourly_table(topic.spark, output)
-    senders = Table(topic.spark, f"{progress}/senders", SENDER_HOUR)
+    senders = Table(topic.spark, f"{progress}/senders", SENDER_HOUR, ["hour_start"])
     messages = with_profile(topic.stream(progress), ()).withColumn(
         "hour_start", hour_start("sent_at")
     )
@@ -104,12 +102,7 @@ def track_hourly_traffic(
     def handle(batch: Batch) -> None:
         added = batch.rows.groupBy("hour_start", "student_id").agg(F.count("*").alias("messages"))
         senders.append(added, batch.tag)
-        senders.tidy()
-        earliest = batch.rows.agg(F.min("hour_start").cast("string")).first()[0]
-        if earliest is not None:
-            # The filter lets the scan skip the files of hours that this batch has not touched.
-            recent = senders.read().where(f"hour_start >= TIMESTAMP_NTZ '{earliest}'")
-            hourly.upsert(_hourly_traffic(recent), batch.tag)
+        hourly.upsert(_hourly_traffic(senders.lookup(batch.rows)), batch.tag)
 
     firsts = first_arrivals(messages, "msg_offset", ["hour_start", "student_id"])
     return for_each_update(firsts, handle, progress, every)
@@ -127,8 +120,8 @@ def _hourly_traffic(senders: DataFrame) -> DataFrame:
     )
 
 
-def stale_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, STALE_UPDATE)
+def stale_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, STALE_UPDATE, ["msg_offset"])
 
 
 def flag_stale_updates(
@@ -136,37 +129,59 @@ def flag_stale_updates(
 ) -> StreamingQuery:
     """Append each message whose `updated_at` is older than one seen before for its student.
 
-    `students` gives the dates to start from. A student's messages must arrive in offset order.
+    `students` gives the dates to start from. A batch is compared with one row per student: their
+    last offset and newest date. Only a student with a message that arrives after a higher offset
+    has their whole history judged again.
     """
     stale = stale_table(topic.spark, output)
-    seen = KeyedTable(topic.spark, f"{progress}/newest", NEWEST_SEEN, "student_id")
-    initial = students.selectExpr("student_id", "updated_at AS newest", "NULL AS last_offset")
-    seen.replace(initial, INITIAL)
+    history = Table(topic.spark, f"{progress}/history", SEEN_DATE, ["student_id"])
+    newest = KeyedTable(topic.spark, f"{progress}/newest", SEEN_DATE, ["student_id"])
+    history.start_with(students.withColumn("msg_offset", F.lit(None)))
+    newest.start_with(history.read())
 
     def handle(batch: Batch) -> None:
-        messages = materialize(each_offset_once(parse_messages(batch.rows, ["updated_at"])))
-        senders = messages.select("student_id").distinct()
-        known = seen.read(before=batch.tag).join(senders, "student_id", "left_semi")
-        fresh = balanced_join(messages, known, ["student_id"], "left").where(
-            "coalesce(msg_offset > last_offset, true)"
-        )
-        compared = with_running(
-            fresh, ["student_id"], ["msg_offset"], {"in_batch": max_before(F.col("updated_at"))}
-        ).withColumn("newest_seen", F.greatest("newest", "in_batch"))
-        flagged = compared.withColumn("days_behind", F.datediff("newest_seen", "updated_at"))
+        if newest.has(batch.tag):
+            return
+        dated = parse_messages(batch.rows, ["updated_at"]).select(*SEEN_DATE).dropna()
+        fresh, earlier = _with_earlier_dates(each_offset_once(dated), newest, history, batch.tag)
+        before = {"newest_seen": max_before(F.col("updated_at"))}
+        dates = with_running(fresh.unionByName(earlier), ["student_id"], ["msg_offset"], before)
+        flagged = dates.withColumn("days_behind", F.datediff("newest_seen", "updated_at"))
         stale.append(flagged.where("days_behind > 0"), batch.tag)
-        advanced = fresh.groupBy("student_id").agg(
-            F.max(F.greatest("newest", "updated_at")).alias("newest"),
-            F.max("msg_offset").alias("last_offset"),
-        )
-        seen.upsert(advanced, batch.tag)
+        history.append(fresh, batch.tag)
+        latest = [F.max(name).alias(name) for name in ("msg_offset", "updated_at")]
+        newest.upsert(dates.groupBy("student_id").agg(*latest), batch.tag)
 
     return for_each_batch(topic.stream(progress), handle, progress, every)
 
 
+def _with_earlier_dates(
+    messages: DataFrame, newest: KeyedTable, history: Table, tag: str
+) -> tuple[DataFrame, DataFrame]:
+    """The messages that are no redeliveries, and the earlier dates to compare them with."""
+    messages = materialize(messages)
+    known = materialize(newest.lookup(messages))
+    reached = known.selectExpr("student_id", "msg_offset AS reached")
+    behind = F.expr("coalesce(msg_offset <= reached, false)")
+    marked, seen = materialize_observing(
+        balanced_join(messages, reached, ["student_id"], "left"),
+        lowest=F.min(F.when(behind, F.col("msg_offset"))),
+    )
+    fresh, doubtful = (marked.where(side).drop("reached") for side in (~behind, behind))
+    if seen["lowest"] is None:
+        return fresh, known
+    # Redeliveries follow soon, so the filter on the offset skips nearly all of the history.
+    delivered = history.lookup(doubtful, tag).where(F.col("msg_offset") >= seen["lowest"])
+    late = materialize(doubtful.join(delivered, "msg_offset", "anti"))
+    if late.isEmpty():
+        return fresh, known
+    in_order = known.join(late.select("student_id").distinct(), "student_id", "anti")
+    return fresh.unionByName(late), in_order.unionByName(history.lookup(late, tag))
+
+
 def _token_table(spark: SparkSession, path: str) -> KeyedTable:
     columns = {"token": "string", **dict.fromkeys(TOKEN_COUNTS, "bigint")}
-    return KeyedTable(spark, path, columns, "token")
+    return KeyedTable(spark, path, columns, ["token"])
 
 
 def token_supply(spark: SparkSession, path: str) -> DataFrame:
@@ -182,18 +197,20 @@ def track_token_supply(
     A batch takes away the tokens that its students no longer have and adds their new ones.
     """
     counts = _token_table(topic.spark, output)
-    held = KeyedTable(topic.spark, f"{progress}/held", HELD_TOKENS, "student_id")
+    held = KeyedTable(topic.spark, f"{progress}/held", HELD_TOKENS, ["student_id"])
     initial = with_tokens(students).selectExpr(
         "student_id", "NULL AS at_start", "tokens AS now", "NULL AS last_offset"
     )
-    held.replace(initial, INITIAL)
-    holders = held.written(INITIAL).select(F.explode("now").alias("token")).groupBy("token").count()
+    held.start_with(initial)
+    holders = held.read().select(F.explode("now").alias("token")).groupBy("token").count()
     unmoved = ["count AS students_before", "count AS students_now", "0 AS gained", "0 AS lost"]
-    counts.replace(holders.selectExpr("token", *unmoved), INITIAL)
+    counts.start_with(holders.selectExpr("token", *unmoved))
 
     def handle(batch: Batch) -> None:
-        latest = latest_profiles(parse_messages(batch.rows, TOKEN_FIELDS))
-        before = held.read(before=batch.tag).selectExpr(
+        if held.has(batch.tag):
+            return
+        latest = materialize(latest_profiles(parse_messages(batch.rows, TOKEN_FIELDS)))
+        before = held.lookup(latest).selectExpr(
             "student_id", "at_start", "now AS old", "last_offset AS old_offset"
         )
         changed = materialize(
@@ -207,9 +224,8 @@ def track_token_supply(
                 "last_offset",
             )
         )
-        steps = _token_steps(changed)
-        touched = counts.read(before=batch.tag).join(steps, "token", "left_semi")
-        totals = touched.unionByName(steps).groupBy("token")
+        steps = materialize(_token_steps(changed))
+        totals = counts.lookup(steps).unionByName(steps).groupBy("token")
         counts.upsert(totals.agg(*[F.sum(name).alias(name) for name in TOKEN_COUNTS]), batch.tag)
         held.upsert(changed, batch.tag)
 

@@ -10,6 +10,17 @@ from typing import NamedTuple
 from tests.brute_force import values
 from tests.brute_force.tables import Tables, grouped, pick
 
+EXAMPLE_WISH = {
+    "skills": ["teamwork", "database design"],
+    "courses": [],
+    "major": "computer science",
+    "training": 1,
+    "min_gpa": 2.5,
+    "studying_hours": 90,
+    "min_similarity": 0.15,
+    "status": "ok",
+}
+
 
 class Pair(NamedTuple):
     student: object
@@ -128,16 +139,7 @@ class Matches(Tables):
         return [(key, pair.student, rank, *pair.scores) for key, rank, pair in listed(self.lists)]
 
     def match_one_opportunity(self):
-        wish = {
-            "skills": ["teamwork", "database design"],
-            "courses": [],
-            "major": "computer science",
-            "training": 1,
-            "min_gpa": 2.5,
-            "studying_hours": 90,
-            "min_similarity": 0.15,
-        }
-        for rank, pair in enumerate(self.pool.shortlist(wish), 1):
+        for rank, pair in enumerate(self.pool.shortlist(EXAMPLE_WISH), 1):
             yield rank, *self.loaded(self.students[pair.student]), *pair.scores
 
     def answer_rows(self, key, kept, status, pairs):

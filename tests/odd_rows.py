@@ -48,9 +48,9 @@ Relevant Courses:
 — Sea Law
 
 Additional Requirements:
-- Minimum GPA: 3.01
-- Studying Hours: 132
-- Training Level: 3
+- Minimum GPA: 2.75
+- Studying Hours: 84
+- Training Level: 2
 """
 
 

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 from tests.brute_force import values
-from tests.brute_force.matches import listed
+from tests.brute_force.matches import Pool, listed
 from tests.brute_force.reports import address, commonest
 from tests.brute_force.tables import grouped
 from tests.comparing import assert_same_rows
@@ -50,7 +50,7 @@ def match_opportunities_approx(model, rows):
 
 
 def nearest_candidates_approx(model, rows):
-    similar = {key: model.pool.similar(wish, 0.2) for key, wish in model.opportunities.items()}
+    similar = {key: model.pool.similar(wish, 0) for key, wish in model.opportunities.items()}
     _reranked(rows, similar.get, lambda p: (-p.similarity, p.student), lambda p: [p.similarity])
     assert all(row.candidate_rank <= 500 for row in rows)
     wanted = [
@@ -113,6 +113,20 @@ def profile_signatures(model, rows):
     return fmean(errors or [0])
 
 
+def stream_index_upkeep(model, rows):
+    final = Pool(model.final_store)
+    assert_same_rows(
+        [row[:5] for row in rows],
+        [
+            (key, sorted(final.sets[key]), final.gpas[key], row["studying_hours"], offset)
+            for key, row in model.final_store.items()
+            for offset in [row.get("msg_offset")]
+            if final.sets[key]
+        ],
+    )
+    assert all(len(row.signature) == 10 and None not in row.signature for row in rows)
+
+
 def minimum_percentiles_approx(model, rows):
     known = {
         (major, measure): numbers
@@ -224,6 +238,7 @@ CHECKS = {
     "near_duplicate_profiles_approx": near_duplicate_profiles_approx,
     "hash_table_recall": hash_table_recall,
     "profile_signatures": profile_signatures,
+    "stream_index_upkeep": stream_index_upkeep,
     "minimum_percentiles_approx": minimum_percentiles_approx,
     "predict_major": predict_major,
     "profile_clusters": profile_clusters,

@@ -59,6 +59,19 @@ def test_all_stages_at_once_and_a_single_requirement(spark, run, tmp_path, capsy
         run("match-one", "--min-gpa", 3)
 
 
+def test_requests_use_an_index_that_ingestion_keeps_current(spark, run, tmp_path, capsys):
+    index = "--index", tmp_path / "index"
+    run("seed-store")
+    run("publish", "--single-lines")
+    run("ingest", *index)
+    run("match-one", "--skills", "welding", "--hash-tables", 4, *index)
+    assert json.loads(capsys.readouterr().out)["full_name"] == "Bo"
+    for source in ("requests", "uploads"):
+        run(f"answer-{source}", *index, "--output", tmp_path / f"to {source}")
+        (answer,) = spark.read.json(str(tmp_path / f"to {source}" / "responses")).collect()
+        assert [found.full_name for found in answer.students] == ["Bo"]
+
+
 def test_refresh_reports_who_entered(spark, run, tmp_path):
     run("seed-store")
     run("match")

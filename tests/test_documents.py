@@ -1,11 +1,16 @@
 """Text from files, and requirements from text. The files, damaged ones too, are made up."""
 
+import time
+import tracemalloc
+
 import pytest
 
 from fitrank.plans.documents import ALL_ENDINGS, extracted_texts
 from fitrank.plans.requests import resolve_uploads
 from fitrank.schemas import REQUIREMENT, UPLOAD
 from fitrank.sources.documents import docx_text, legacy_word_text, pdf_text
+from fitrank.sources.documents.pdf import LARGEST_STREAM
+from fitrank.sources.uploads import read_upload_files
 from tests.building import docx, frame, legacy_word, paragraphs, pdf, upload
 from tests.comparing import assert_same_rows
 from tests.odd_rows import CROWD, POSTING
@@ -23,7 +28,7 @@ def test_one_posting_gives_one_requirement_in_every_format(spark):
     uploads = frame(spark, [upload(n, *file) for n, file in enumerate(files.items())], UPLOAD)
     assert_same_rows(
         resolve_uploads(uploads, ALL_ENDINGS).select(*REQUIREMENT),
-        [(CROWD, ["Sea Law"], "Boating", 3.01, None, 3, 132)] * len(files),
+        [(CROWD, ["Sea Law"], "Boating", 2.75, None, 2, 84)] * len(files),
     )
 
 
@@ -60,6 +65,42 @@ def test_pdf_pages_come_in_page_order_with_their_font():
     assert pdf_text(pdf(*pages, unicode_map=codes)) == "Жa\nb"
 
 
+@pytest.mark.parametrize("part", [b"1 0 obj ", b"1", b"1 0 obj stream\n", b"1" + b" " * 999])
+def test_a_large_damaged_pdf_is_refused_at_once(part):
+    started = time.process_time()
+    with pytest.raises(ValueError, match="catalog"):
+        pdf_text(b"%PDF-1.4\n" + part * (2**20 // len(part)))
+    assert time.process_time() - started < 1
+
+
+@pytest.mark.parametrize("part", [b"(", b"\\(", b"<0", b"beginbfrange ", b"1"])
+def test_unclosed_pdf_strings_and_maps_take_linear_time(part):
+    endless, started = part * (2**18 // len(part)) + b"x", time.process_time()
+    assert pdf_text(pdf(b"(a) Tj " + endless, unicode_map=endless)) == "a"
+    assert time.process_time() - started < 1
+
+
+def test_streams_that_inflate_enormously_take_little_memory():
+    with pytest.raises(ValueError, match="inflates"):
+        pdf_text(pdf(b" " * (LARGEST_STREAM + 1)))
+    padded = docx(paragraphs("first") + " " * (32 << 20) + paragraphs("last"))
+    tracemalloc.start()
+    try:
+        assert docx_text(padded) == "first\nlast\n"
+        assert tracemalloc.get_traced_memory()[1] < 4 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_every_loose_file_is_an_upload(spark, tmp_path):
+    files = {"a b.txt": b"1", "empty.txt": b"", "_draft.txt": b"2", ".old/c.txt": b"3"}
+    (tmp_path / ".old").mkdir()
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    found = read_upload_files(spark, str(tmp_path)).select("file_name", "file_bytes")
+    assert_same_rows(found, [(name.rpartition("/")[2], data) for name, data in files.items()])
+
+
 def test_encrypted_pdf_is_refused():
     with pytest.raises(ValueError):
         pdf_text(pdf(b"(x) Tj") + b"trailer << /Encrypt 9 0 R >>")

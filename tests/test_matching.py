@@ -1,19 +1,22 @@
 """Hand-worked shortlists, the match settings, and what the match jobs write."""
 
 import json
+import random
+from itertools import combinations
 
 import pytest
 
 from fitrank.jobs import match
-from fitrank.jobs.signatures import open_index, save_index
+from fitrank.jobs.signatures import CurrentMatcher, SavedIndex, save_index
 from fitrank.operators.minhash import MinHash
-from fitrank.plans import alerts
-from fitrank.plans.matching import Matcher, Requirement, entries, match_one
+from fitrank.plans import alerts, approximate, learning
+from fitrank.plans.matching import Matcher, Requirement, entries, match_one, match_without_cap
 from fitrank.plans.requests import ERRORS
 from fitrank.plans.responses import cards
 from fitrank.plans.scoring import MatchRules
 from fitrank.queries.dataset import Dataset
 from fitrank.schemas import JSON_REQUEST, OPPORTUNITY, STUDENT
+from fitrank.sources.store import ParquetStore
 from tests.building import frame, json_request, opportunity, student, write_table
 from tests.comparing import assert_same_rows
 
@@ -104,10 +107,13 @@ def test_requests_get_a_json_list_or_an_error(spark, store, tmp_path):
     )
 
 
-def test_a_saved_index_is_searched_with_its_own_hash_functions(spark, students, tmp_path):
+def test_a_saved_index_is_searched_with_its_own_hash_functions(spark, store, tmp_path):
     index, output, hashing = str(tmp_path / "index"), str(tmp_path / "out"), MinHash(6, 2, seed=1)
-    save_index(students, index, hashing)
-    assert open_index(spark, index).hashing == hashing
+    save_index(ParquetStore(spark, store), index, hashing)
+    assert SavedIndex(spark, index).hashing == hashing
+    assert match.open_matcher(spark, store, MatchRules(hash_tables=2), index).hashing.tables == 2
+    with pytest.raises(ValueError, match="fewer than 7"):
+        match.answer_requirement(spark, store, Requirement(ASKED), MatchRules(hash_tables=7), index)
 
     posted = [opportunity(1, ASKED, min_similarity=1.0, **MINIMA), opportunity(2, min_gpa=1.0)]
     opportunities = write_table(tmp_path / "in.parquet", posted, OPPORTUNITY)
@@ -118,6 +124,70 @@ def test_a_saved_index_is_searched_with_its_own_hash_functions(spark, students,
     assert_same_rows(set_aside, [(2, "no_input", ERRORS["no_input"])])
 
 
+def test_an_index_follows_any_writer_and_its_old_census_cuts_nothing(spark, tmp_path):
+    store = ParquetStore(spark, tmp_path / "store")
+    store.load(frame(spark, [student(n, ["a", f"own {n}"]) for n in range(100)], STUDENT))
+    index = SavedIndex.create(spark, str(tmp_path / "index"), None)
+    current = CurrentMatcher(store, MatchRules(candidate_limit=3), index)
+
+    def best():
+        index.follow(store)
+        asked = Requirement(["a"], min_similarity=0.0).as_row(spark)
+        return [entry.student_id for entry in current().shortlists(asked).first().shortlist]
+
+    assert best() == [0, 1, 2]
+    longer = frame(spark, [student(n, ASKED if n else []) for n in range(99)], STUDENT)
+    ParquetStore(spark, tmp_path / "store").upsert(longer.selectExpr("*", "1 AS last_offset"))
+    assert best() == [99, 1, 2]
+    store.load(frame(spark, [student(500, ["a"])], STUDENT))
+    assert best() == [500]
+
+
+def test_crowded_buckets_cost_the_hashed_search_no_recall(spark):
+    draw, skills = random.Random(1), [f"tool {n}" for n in range(40)]
+    students = frame(spark, [student(n, draw.sample(skills, 4)) for n in range(20_000)], STUDENT)
+    pairs = enumerate(combinations(skills, 2))
+    posted = frame(spark, [opportunity(*pair, min_similarity=0.5) for pair in pairs], OPPORTUNITY)
+    exact, hashed = (
+        {row[:2] for row in entries(matcher.shortlists(posted), "opportunity_id").collect()}
+        for matcher in (Matcher(students), Matcher(students, MatchRules(hash_tables=10)))
+    )
+    assert len(exact & hashed) >= 0.99 * len(exact) > 0
+
+
+def test_hashed_searches_have_no_floor_and_agree_with_each_other(spark):
+    distant = [student(n, ["a", *(f"{n} {m}" for m in range(4))]) for n in range(60)]
+    students, posted = frame(spark, distant, STUDENT), [opportunity(1, ["a"])]
+    rules = MatchRules(min_similarity=0, shortlist_size=60, hash_tables=3)
+    nearest = approximate.nearest_candidates(frame(spark, posted, OPPORTUNITY), students, rules)
+    found = nearest.selectExpr("string(student_id)", "similarity").collect()
+    assert 0 < len(found) < 60 and {row.similarity for row in found} == {0.2}
+    assert_same_rows(match_one(students, Requirement(["a"]), rules)["id", "similarity"], found)
+
+
+def test_a_skill_built_to_collide_under_a_fast_hash_matches_nothing(spark):
+    students = frame(spark, [student(1, ["maaaaamanhx6-v8m6)"])], STUDENT)
+    asked = Requirement(["machine learning 1"]).as_row(spark)
+    for rules in (MatchRules(), MatchRules(hash_tables=10)):
+        assert Matcher(students, rules).shortlists(asked).first().status == "no_match"
+
+
+def test_the_best_score_can_lie_beyond_the_most_similar_students(spark):
+    narrow = [student(n, ASKED[:4]) for n in range(12)]
+    students = frame(spark, [*narrow, student(99, [*ASKED, *"tuvwxyz"])], STUDENT)
+    posted = frame(spark, [opportunity(1, ASKED, min_similarity=0.1)], OPPORTUNITY)
+    listed = match_without_cap(Matcher(students, MatchRules(candidate_limit=12)), posted)
+    expected = [(99, 1, True), *((n, n + 2, False) for n in range(9))]
+    assert_same_rows(listed.select("student_id", "match_rank", "lost_to_cap"), expected)
+
+
+def test_a_student_with_all_popular_skills_still_gets_suggestions(spark):
+    popular = [f"popular {n}" for n in range(40)]
+    rows = [student(n, popular + ["rare"] * (n < 2)) for n in range(9)]
+    suggested = learning.suggest_skills(frame(spark, rows, STUDENT)).drop("hidden_skill")
+    assert_same_rows(suggested, [(n, ["skill:rare"] * (n >= 2)) for n in range(9)])
+
+
 def test_alerts_for_much_reposted_opportunities(spark, folder, model, monkeypatch):
     monkeypatch.setattr(alerts, "FEW_REPOSTS", 1)
     data = Dataset(spark, folder)

@@ -3,7 +3,9 @@
 import csv
 import datetime
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fitrank.jobs import publish
@@ -49,12 +51,14 @@ def payloads(spark, places):
     return [json.loads(row.msg_value) for row in messages]
 
 
+@pytest.mark.parametrize("single_lines", [False, True])
 @pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
-def test_line_ends_stay_out_of_the_cells(spark, tmp_path, end):
+def test_line_ends_stay_out_of_the_cells(spark, tmp_path, setting, end, single_lines):
+    setting("spark.sql.files.maxPartitionBytes", "7")
     (tmp_path / "a.csv").write_bytes(
         end.join(["id,major", "1,Law", '2,"A, B"', "3,x", ""]).encode()
     )
-    cells = read_export(spark, str(tmp_path)).select("line_no", "id", "major")
+    cells = read_export(spark, str(tmp_path), single_lines).select("line_no", "id", "major")
     assert_same_rows(cells, [(1, "1", "Law"), (2, "2", "A, B"), (3, "3", "x")])
 
 
@@ -75,7 +79,11 @@ def test_rows_are_sent_once_in_order_with_pauses_between_batches(spark, places,
     }
 
 
-def test_a_stop_among_the_edits_of_one_id_loses_none(spark, places, monkeypatch):
+@pytest.mark.parametrize("receipts", [True, False])
+def test_a_stop_among_the_edits_of_one_id_loses_none(spark, places, monkeypatch, receipts):
+    if not receipts:
+        monkeypatch.setattr(FolderTopic, "keeps_receipts", False)
+        monkeypatch.setattr(FolderTopic, "note_of", lambda *_: None)
     save = SavedMark.save
 
     def save_only_the_first(self, mark):
@@ -85,17 +93,43 @@ def test_a_stop_among_the_edits_of_one_id_loses_none(spark, places, monkeypatch)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(SavedMark, "save", save_only_the_first)
-        run(spark, places)
+        run(spark, places, pause_seconds=0.001 if receipts else 0)
     assert SavedMark(spark, places[1]).read() == Mark(2, line_no=2)
 
     run(spark, places)
     edits = [payload["full_name"] for payload in payloads(spark, places) if payload["id"] == 2]
-    assert edits == ["first edit", *["second edit", "third edit"] * 2]
+    assert edits == ["first edit", *["second edit", "third edit"] * (1 if receipts else 2)]
     assert SavedMark(spark, places[1]).read() == Mark(10)
 
 
+def test_a_stop_of_an_unpaced_run_repeats_nothing(spark, places, tmp_path, monkeypatch):
+    def fail(self, mark):
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(SavedMark, "save", fail)
+        run(spark, places, pause_seconds=0)
+    (tmp_path / "export.csv").write_text(EXPORT + ",11,exported meanwhile,,\n")
+    run(spark, places, pause_seconds=0)
+    assert [payload["id"] for payload in payloads(spark, places)] == [1, 2, 2, 2, 10, 11]
+    assert len(list(Path(places[1]).glob("mark-*"))) == 1
+
+    export, _, topic = places
+    assert run(spark, [export, str(tmp_path / "new mark"), topic], pause_seconds=0).count() == 6
+
+
+def test_published_files_are_dated_in_offset_order(spark, places, tmp_path, setting):
+    setting("spark.sql.shuffle.partitions", "8")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    (tmp_path / "export.csv").write_text("\n".join(["id", *map(str, range(400, 0, -1))]))
+    run(spark, places, pause_seconds=0)
+    files = sorted(Path(places[2]).glob("*/*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+    offsets = [pq.read_table(file)["msg_offset"].to_pylist() for file in files]
+    assert len(files) > 4 and sum(offsets, []) == list(range(1, 401))
+
+
 def test_no_mark_is_saved_for_a_batch_that_was_not_written(spark, places, monkeypatch):
-    def fail(self, messages):
+    def fail(self, messages, receipt):
         raise Stop
 
     monkeypatch.setattr(FolderTopic, "send", fail)

@@ -5,12 +5,19 @@ import pytest
 from fitrank import queries
 from tests import quality
 from tests.brute_force import Model, values
+from tests.brute_force.matches import EXAMPLE_WISH, Pool
 from tests.comparing import assert_same_rows
 from tests.running import results_of, selected
 
 EXACT = [name for name in queries.by_name() if hasattr(Model, name)]
 BINARY_TEXTS = {"extract_pdf_text": ".pdf", "extract_legacy_word_text": ".doc"}
 
+# The queries that match those texts, with their results on empty tables.
+OF_ALL_FORMATS = {
+    "match_uploads_of_all_formats": [],
+    "serve_from_live_index": [("single", 0, "ok", [], [])],
+}
+
 
 @pytest.fixture(scope="module")
 def result_of_nothing(spark, empty_folder, request):
@@ -18,7 +25,7 @@ def result_of_nothing(spark, empty_folder, request):
 
 
 def test_every_query_is_checked():
-    checked = {*EXACT, *quality.CHECKS, *BINARY_TEXTS, "match_uploads_of_all_formats"}
+    checked = {*EXACT, *quality.CHECKS, *BINARY_TEXTS, *OF_ALL_FORMATS}
     assert checked == set(queries.by_name())
 
 
@@ -59,10 +66,30 @@ def test_binary_formats_are_matched_by_their_text(name, result, model):
     )
 
 
+@pytest.mark.parametrize("name", ["serve_from_live_index"])
+def test_the_live_index_answers_every_channel_from_final_profiles(name, result, model):
+    texts = {row.upload_id: row.doc_text for query in BINARY_TEXTS for row in result(query)}
+    wishes = model.channels | {("single", 0): EXAMPLE_WISH}
+    for upload in model.uploads:
+        key = upload["upload_id"]
+        wishes["upload", key] = values.resolved(upload, texts.get(key))
+    final, found = Pool(model.final_store), {row[:2]: row.student_ids for row in result(name)}
+    expected, missed = [], []
+    for key, wish in wishes.items():
+        pairs = final.best(wish, [p for p in final.similar(wish) if p.student in found[key]])
+        lists = [pair.student for pair in pairs], [pair.scores[2] for pair in pairs]
+        expected.append((*key, wish["status"], *lists))
+        missed += [pair.similarity for pair in final.shortlist(wish) if pair not in pairs]
+    assert_same_rows(result(name), expected)
+    assert sum(similarity >= 0.5 for similarity in missed) <= 5 and 1 not in missed
+
+
 @pytest.mark.parametrize("name", queries.by_name())
 def test_runs_on_empty_tables(name, result_of_nothing, empty_folder):
     rows, nothing = result_of_nothing(name), Model(empty_folder)
     if name in quality.CHECKS:
         quality.CHECKS[name](nothing, rows)
+    elif name in EXACT:
+        assert_same_rows(rows, getattr(nothing, name)())
     else:
-        assert_same_rows(rows, getattr(nothing, name)() if name in EXACT else [])
+        assert_same_rows(rows, OF_ALL_FORMATS.get(name, []))

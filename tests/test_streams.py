@@ -1,4 +1,4 @@
-"""The streaming jobs over several batches, with a stop, a replayed batch and late redeliveries."""
+"""The streaming jobs over several batches, with a stop, a replayed batch and late messages."""
 
 import os
 from pathlib import Path
@@ -6,12 +6,15 @@ from pathlib import Path
 import pytest
 
 from fitrank import schemas
+from fitrank.jobs.signatures import CurrentMatcher, SavedIndex, save_index
 from fitrank.queries.dataset import Dataset
+from fitrank.sources import tables
 from fitrank.sources.store import ParquetStore
 from fitrank.sources.topic import FolderTopic
 from fitrank.streaming import ingest, matching, monitors
+from tests import quality
 from tests.brute_force import Model
-from tests.building import message, write_table
+from tests.building import json_request, message, write_table
 from tests.comparing import assert_same_rows
 from tests.running import results_of, selected
 
@@ -28,6 +31,9 @@ def arrivals(folder):
 
     messages, redelivered = cut(model.messages), model.messages[::7]
     messages[-1] += redelivered
+    # Every third message of the first two parts arrives with the other one.
+    for place in range(0, len(messages[0]), 3):
+        messages[0][place], messages[1][place] = messages[1][place], messages[0][place]
     model.messages = sorted(model.messages + redelivered, key=lambda row: row["msg_offset"])
     return model, {
         "topic": (messages, schemas.MESSAGE),
@@ -81,7 +87,7 @@ def message_dead_letters(scene):
 
 def stream_drop_resends(scene):
     scene.play(ingest.drop_resends, scene.topic, scene.output)
-    return ingest.first_copy_table(scene.spark, scene.output).read()
+    return ingest.first_copies(scene.spark, scene.output)
 
 
 def stream_hourly_traffic(scene):
@@ -105,7 +111,8 @@ def stream_profile_alerts(scene):
 
 
 def stream_request_matches(scene):
-    inputs = scene.data.matcher(), str(scene.root / "requests"), str(scene.root / "uploads")
+    folders = [str(scene.root / name) for name in ("requests", "uploads")]
+    inputs = CurrentMatcher(scene.data.store()), *folders
     scene.play(matching.answer_requests, *inputs, scene.output, files_per_batch=1)
     answers = matching.answer_table(scene.spark, scene.output).read()
     refused = answers.where("status NOT IN ('matched', 'no_match')")
@@ -141,10 +148,14 @@ JOBS = {
 def played(spark, folder, arrivals, tmp_path_factory, request):
     def staged(job):
         root = tmp_path_factory.mktemp(job.__name__)
-        return lambda session, tables: job(Scene(session, tables, root, arrivals[1]))
+        return lambda session, data: job(Scene(session, data, root, arrivals[1]))
 
     jobs = {name: staged(job) for name, job in JOBS.items()}
-    return results_of(spark, jobs, selected(request), folder)
+    # The jobs' tables are merged and cut into buckets as large ones would be.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "BUCKET_BYTES", 4000)
+        patch.setattr(tables, "MOST_COMMITS", 3)
+        return results_of(spark, jobs, selected(request), folder)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -152,6 +163,49 @@ def test_batches_and_replays_change_nothing(name, played, arrivals):
     assert_same_rows(played(name), getattr(arrivals[0], name)())
 
 
+def test_a_kept_index_equals_one_built_from_the_final_store(spark, folder, arrivals, tmp_path):
+    scene = Scene(spark, folder, tmp_path, arrivals[1])
+    store = scene.data.writable_store()
+    scene.play(ingest.ingest_profiles, scene.topic, store, index=save_index(store, scene.output))
+    kept = SavedIndex(spark, scene.output).entries().collect()
+    quality.stream_index_upkeep(arrivals[0], kept)
+    assert_same_rows(save_index(store, str(tmp_path / "anew")).entries(), kept)
+
+
+@pytest.mark.parametrize("together", [True, False])
+def test_a_running_service_answers_from_the_current_store(spark, tmp_path, together):
+    topic, store = FolderTopic(spark, tmp_path / "topic"), ParquetStore(spark, tmp_path / "store")
+    names = "requests", "uploads", "output", "progress"
+    requests, uploads, output, progress = (str(tmp_path / name) for name in names)
+    for name in ("topic", "store", "requests", "uploads"):
+        (tmp_path / name).mkdir()
+    if together:
+        job, inputs = matching.serve, (topic, requests, uploads, store)
+    else:
+        job, inputs = matching.answer_requests, (CurrentMatcher(store), requests, uploads)
+    service = job(*inputs, output, progress, every="50 milliseconds")
+
+    def arrive(name, number, rows, columns):
+        written = write_table(tmp_path / "staged.parquet", rows, columns)
+        Path(written).rename(tmp_path / name / f"{number}.parquet")
+        service.processAllAvailable()
+
+    try:
+        for number, holder in enumerate((1, 2)):
+            profiles = [{"id": key, "skills": ["sql"] * (key == holder)} for key in (1, 2)]
+            sent = [message(2 * number + place, profile) for place, profile in enumerate(profiles)]
+            arrive("topic", number, sent, schemas.MESSAGE)
+            if not together:
+                writer = ParquetStore(spark, tmp_path / "store")
+                ingest.ingest_profiles(topic, writer, f"{progress}-ingest").awaitTermination()
+            asked = [json_request(number, {"skills": ["sql"]})]
+            arrive("requests", number, asked, schemas.JSON_REQUEST)
+    finally:
+        service.stop()
+    answers = matching.answer_table(spark, output).read()
+    assert_same_rows(answers.select("source_id", "student_ids"), [(0, [1]), (1, [2])])
+
+
 def test_a_replayed_batch_is_logged_once(spark, folder, arrivals, tmp_path):
     model, inputs = arrivals
     scene = Scene(spark, folder, tmp_path, inputs)
