@@ -1,4 +1,8 @@
-"""Gradient-boosted trees with isotonic calibration, for a bounded sample of dense features."""
+"""Gradient-boosted trees with isotonic calibration, for a bounded sample of dense features.
+
+Every feature is taken to speak for the label, so a split never gives the higher values the lower
+score. That keeps a few examples from teaching that the absence of everything is suspicious.
+"""
 
 from dataclasses import dataclass
 
@@ -113,10 +117,12 @@ def _grow(
             .cumsum(axis=2)
             for values in (pulls, weights)
         )
-        worth = pull**2 / (weight + boosting.damping)
-        worth += (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + boosting.damping)
+        rest = pull[..., -1:] - pull
+        below = pull / (weight + boosting.damping)
+        above = rest / (weight[..., -1:] - weight + boosting.damping)
+        worth = np.where(below <= above, pull * below + rest * above, 0)
         # Cutting after the last bin leaves the node whole.
-        worth[..., -1] += boosting.least_gain
+        worth[..., -1] = (pull * below)[..., -1] + boosting.least_gain
         feature, cut = np.divmod(worth.reshape(len(worth), -1).argmax(axis=1), BINS)
         features.append(feature)
         thresholds.append(edges[feature, cut])

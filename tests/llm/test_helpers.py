@@ -25,7 +25,8 @@ def test_a_full_memo_forgets_but_stays_right():
 
     memo, many = arrays.Memo(spell, entries=20), [f"word {n}" for n in range(15)]
     for words in (["a", "", "a"], ["a"], many, many[::-1], ["x" * 400], [], ["a", ""]):
-        assert memo(pa.array(words)).to_pylist() == [list(word.encode()) for word in words]
+        found = memo(pa.array(words, pa.string()))
+        assert found.to_pylist() == [list(word.encode()) for word in words]
     assert computed.count("a") == 2 and sum(map(computed.count, many)) < 25
 
 

@@ -68,11 +68,13 @@ def test_held_out_languages(rows_of, corpus):
     assert fmean(row.lang_pred == langs[row.doc_id] for row in held_out) >= 0.98
 
 
-def test_held_out_toxicity(rows_of, corpus):
-    toxic = by_id(corpus, "labels", "toxic")
-    held_out = [row for row in rows_of("document_toxicity") if row.held_out and row.doc_id in toxic]
-    assert fmean(row.predicted for row in held_out if toxic[row.doc_id]) >= 0.6
-    assert fmean(row.predicted for row in held_out if not toxic[row.doc_id]) <= 0.03
+def test_held_out_toxicity(spark, corpus):
+    # The smaller sample has only one or two toxic texts to learn some of its languages from.
+    larger = corpus.with_name("sf0.1")
+    toxic = by_id(larger, "labels", "toxic")
+    scored = queries.document_toxicity(spark, str(larger)).where("held_out").collect()
+    assert fmean(row.predicted for row in scored if toxic.get(row.doc_id) == 1) >= 0.9
+    assert fmean(row.predicted for row in scored if toxic.get(row.doc_id) == 0) <= 0.01
 
 
 def test_quality_rules_agree_with_the_labels(rows_of, corpus):

@@ -65,13 +65,19 @@ def test_features_of_a_worked_example():
 def test_trees_learn_an_interaction_and_give_calibrated_chances():
     draw = np.random.default_rng(5)
     rows = draw.random((6000, 3))
-    chances = np.where((rows[:, 0] > 0.4) & (rows[:, 1] < 0.5), 0.8, 0.1)
+    chances = np.where((rows[:, 0] > 0.4) & (rows[:, 1] > 0.5), 0.8, 0.1)
     toxic = draw.random(6000) < chances
     folds = np.arange(4000) % 5
     model = boosting.fit_classifier(rows[:4000], toxic[:4000], folds, boosting.Boosting())
     assert np.abs(model.predict(rows[4000:]) - chances[4000:]).mean() < 0.04
 
 
+def test_a_low_feature_never_raises_the_score():
+    rows = np.arange(200.0)[:, None]
+    trees = boosting.boost(rows, rows[:, 0] < 20, boosting.Boosting())
+    assert all(np.ptp(tree.predict(rows)) == 0 for tree in trees)
+
+
 def test_isotonic_pools_violators_and_ties():
     corners = boosting.isotonic(np.array([1.0, 2, 3, 4, 4]), np.array([0, 1, 0, 1, 1]))
     assert np.interp([1, 2, 3, 4], *corners).tolist() == [0, 0.5, 0.5, 1]
