@@ -85,10 +85,10 @@ def fit_weights(labelled: DataFrame, sample_rows: int = 5000) -> Weights:
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """`page_id`, `url`, the main `text` of the whole `html` and its `n_chars`, one row per row.
 
-    Character references are decoded. ASCII white space within a block becomes one space, and
-    blocks are trimmed and joined by a line feed. Furniture inside the region, such as an advert
-    between two paragraphs, is left out. Of equally good regions the first wins. A page that is
-    null or has no content gives an empty text.
+    Character references are decoded. ASCII white space within a block becomes one space, and blocks
+    are trimmed and joined by a line feed. Furniture inside the region, such as an advert between
+    two paragraphs, is left out. Of equally good regions the first wins. A page that is null or has
+    no content gives an empty text. Other columns are ignored, and an empty table gives no rows.
     """
 
     @F.arrow_udf("string")

@@ -65,59 +65,87 @@ class _Mark:
     """The tokens from `first` up to `end` of an element that may hold the main content."""
 
     first: int
-    end: int | None = None
+    end: int = 0
     words: int = 0
     titled: bool = False
 
 
 class _Element(NamedTuple):
+    """An open element, with the page's words and headline words before its `start`."""
+
     name: str
     block: str
-    furniture: str | None
+    furniture: bool
     mark: _Mark
+    start: int = 0
+    words_before: int = 0
+    headline_before: int = 0
 
 
 def tokenize(html: str) -> tuple[list[Token], list[str]]:
-    """The page's tokens, and the zone of each."""
-    page = _Page()
-    for match in _MARKUP.finditer(html):
-        page.add_words(html, match.start())
-        if match["name"]:
-            step = page.close if match["closing"] else page.open
-            step(match["name"].lower(), match)
-        page.position = match.end()
-    page.add_words(html, len(html))
+    """The page's tokens, and the zone of each.
+
+    An element with the headline and most of the words wraps the page, even if it is a form or has
+    a class such as `content-sidebar`. A page that has such a wrapper is read a second time.
+    """
+    page = _Page(html, wrappers=set())
+    if wrappers := {start for start, words in page.headed.items() if 2 * words > page.words}:
+        page = _Page(html, wrappers)
     return page.tokens, page.zones()
 
 
 class _Page:
-    """The tokens read so far, and the elements that are still open."""
+    """`headed` has the words in each piece of furniture that holds a headline, by its start."""
 
-    def __init__(self):
+    def __init__(self, html: str, wrappers: set[int]):
         self.tokens: list[Token] = []
-        self.position = 0
-        self._marks = [_Mark(0, 0)]
-        self._stack = [_Element("", "body", None, self._marks[0])]
-        self._open = Counter()
+        self.headed: dict[int, int] = {}
+        self.words = self._headline_words = 0
+        self._wrappers, self._marks, self._open = wrappers, [_Mark(0, 0)], Counter({"": 1})
+        root = _Element("", "body", False, self._marks[0])
+        self._stack, position = [root, root], 0
+        for match in _MARKUP.finditer(html):
+            self._add_words(html, position, match.start())
+            if match["name"]:
+                step = self._close if match["closing"] else self._begin
+                step(match["name"].lower(), match)
+            position = match.end()
+        self._add_words(html, position, len(html))
+        self._end("")
 
-    def add_words(self, html: str, end: int) -> None:
-        if end == self.position:
+    def zones(self) -> list[str]:
+        """Of several marked elements, one with a headline counts, and then the longest."""
+        main = max(reversed(self._marks), key=lambda mark: (mark.titled, mark.words))
+        inside = MARKED, INSET
+        outside = UNMARKED if main is self._marks[0] else BESIDE, FURNITURE
+        return [
+            (inside if main.first <= place < main.end else outside)[token.furniture]
+            for place, token in enumerate(self.tokens)
+        ]
+
+    def _add_words(self, html: str, start: int, end: int) -> None:
+        if start == end:
             return
-        _, block, furniture, mark = self._stack[-1]
-        count = len(html[self.position : end].split())
-        name = "a" if self._open["a"] else block
-        self.tokens.append(Token(WORDS, name, count, bool(furniture), self.position, end))
-        if count and not furniture:
-            mark.words += count
-            mark.titled |= block == "h1" and mark is not self._marks[0]
-
-    def open(self, name: str, match: re.Match) -> None:
+        around, count = self._stack[-1], len(html[start:end].split())
+        name = "a" if self._open["a"] else around.block
+        self.tokens.append(Token(WORDS, name, count, around.furniture, start, end))
+        self.words += count
+        self._headline_words += count * (around.block == "h1")
+        if count and not around.furniture:
+            around.mark.words += count
+            around.mark.titled |= around.block == "h1" and around.mark is not self._marks[0]
+
+    def _add_tag(self, name: str, furniture: bool, match: re.Match) -> None:
+        known = name if name in BLOCKS or name == "a" else "inline"
+        self.tokens.append(Token(TAG, known, 1, furniture, *match.span()))
+
+    def _begin(self, name: str, match: re.Match) -> None:
         if name in BLOCKS and name != "br":
             self._end("p")
             if name == self._stack[-1].block and name in ITEMS:
                 self._end(name)
         parent = self._stack[-1]
-        furniture, mark = self._furniture(name, match["attributes"]), parent.mark
+        furniture, mark = self._is_furniture(name, match), parent.mark
         self._add_tag(name, furniture, match)
         if name in VOID or match["attributes"].endswith("/") and name not in BLOCKS:
             return
@@ -125,26 +153,13 @@ class _Page:
             mark = _Mark(len(self.tokens))
             self._marks.append(mark)
         block = name if name in BLOCKS else parent.block
-        self._stack.append(_Element(name, block, furniture, mark))
+        before = match.start(), self.words, self._headline_words
+        self._stack.append(_Element(name, block, furniture, mark, *before))
         self._open[name] += 1
 
-    def close(self, name: str, match: re.Match) -> None:
+    def _close(self, name: str, match: re.Match) -> None:
         self._add_tag(name, self._end(name).furniture, match)
 
-    def zones(self) -> list[str]:
-        """Of several marked elements, one with a headline counts, and then the longest."""
-        main = max(reversed(self._marks), key=lambda mark: (mark.titled, mark.words))
-        inside = range(main.first, len(self.tokens) if main.end is None else main.end)
-        outside = UNMARKED if main is self._marks[0] else BESIDE
-        return [
-            ((MARKED, INSET) if place in inside else (outside, FURNITURE))[token.furniture]
-            for place, token in enumerate(self.tokens)
-        ]
-
-    def _add_tag(self, name: str, furniture: str | None, match: re.Match) -> None:
-        known = name if name in BLOCKS or name == "a" else "inline"
-        self.tokens.append(Token(TAG, known, 1, bool(furniture), *match.span()))
-
     def _end(self, name: str) -> _Element:
         """End the innermost element of that name, if one is open, and all inside it."""
         element = self._stack[-1]
@@ -153,25 +168,26 @@ class _Page:
             self._open[element.name] -= 1
             if element.mark is not self._stack[-1].mark:
                 element.mark.end = len(self.tokens)
+            if element.furniture and self._headline_words > element.headline_before:
+                self.headed[element.start] = self.words - element.words_before
             if element.name == name:
                 break
         return element
 
-    def _furniture(self, name: str, attributes: str) -> str | None:
-        """The word that makes a new element furniture, its own or that of an element around it."""
-        around = self._stack[-1].furniture
+    def _is_furniture(self, name: str, match: re.Match) -> bool:
+        parent = self._stack[-1]
         if name in ("html", "body", "main"):
-            return None
-        if name == "article" and self._open["article"]:
-            return "comment"
-        if name == "article" and around == "form":
-            around = None  # Some sites wrap the whole page in a form.
-        words = {name} & FURNITURE_TAGS
-        if attributes and not around:
-            words |= _furniture_words(attributes.lower())
-        if self._stack[-1].mark is not self._marks[0]:
-            words.discard("header")  # An article's own header holds its headline.
-        return around or min(words, default=None)
+            return False
+        # An article within an article is a comment on it.
+        if parent.furniture or name == "article" and self._open["article"]:
+            return True
+        reasons = {name} & FURNITURE_TAGS
+        if match.start() in self._wrappers:
+            reasons.discard("form")
+        elif match["attributes"]:
+            reasons |= _furniture_words(match["attributes"].lower())
+        # An article's own header holds its headline.
+        return bool(reasons if parent.mark is self._marks[0] else reasons - {"header"})
 
 
 def _furniture_words(attributes: str) -> set[str]:

@@ -21,6 +21,7 @@ LAYOUTS = {
     "article": f"<nav>{MENU}</nav>{ADVERT}<article>@</article><footer>&copy; site</footer>",
     "main": f"<header><h1>Site</h1></header><main>@</main><div><p>{prose(2, 200)}</p></div>",
     "nested": f"<form><main><article>@{COMMENTS}</article><article>teaser</article></main></form>",
+    "wrapped": f'<div id="content-sidebar"><article class="comments-open">@</article>{ADVERT}',
     "plain": f'<body class="has-sidebar"><div>{MENU}</div><div>@</div>{COMMENTS}<div>{MENU}</div>',
 }
 
