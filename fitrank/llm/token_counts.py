@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fitrank.llm import arrays
 from fitrank.llm.byte_bpe import PRE_TOKEN, Vocabulary, cut_at_spaces, pre_tokens
-from fitrank.llm.text import texts_of
+from fitrank.llm.text import texts_of, whole_text
 
 LEAF_PRE_TOKENS = 16
 
@@ -40,7 +40,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     `char_sums` and `token_sums` are the tree. `token_change` and `encoded_chars` tell what the
     latest step added to the count and how much text it encoded, here all of it. A null text is
-    empty and has no tokens.
+    empty and has no tokens. Repeated rows are counted each. Other columns are ignored, and an empty
+    table gives no rows.
     """
     measure = partial(_pre_token_sizes, vocabulary)
     memo = arrays.per_worker(docs.sparkSession, lambda: arrays.Memo(measure))
@@ -75,14 +76,16 @@ def apply_edits(counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     any edit of the list. Positions outside the text move to its nearer end, and an `end` that is
     null or before `start` makes an insertion. A null `replacement` deletes. An edit without a
     `start` is skipped, and equal edits count once. Edits apply in order of start, end and
-    replacement; one that overlaps an earlier edit begins where that ends.
+    replacement; one that overlaps an earlier edit begins where that ends. A row whose tree is
+    null or of another length than its text is counted anew.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.blocks(batches, "text", BLOCK_BYTES):
             yield _edit_block(block, vocabulary)
 
-    columns = counted.select("doc_id", "text", "char_sums", "token_sums", "edits")
+    text = whole_text("text").alias("text")
+    columns = counted.select("doc_id", text, "char_sums", "token_sums", "edits")
     return columns.mapInArrow(run, COUNTED)
 
 
@@ -158,13 +161,16 @@ class Region(NamedTuple):
 
 def _edit_block(block: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
     """Find the stale regions of all rows, encode them in one go, and update the trees."""
+    texts, trees, stale = [], [], []
     sums = zip(_rows(block["char_sums"]), _rows(block["token_sums"]))
-    trees = [SegmentTree(chars.tolist(), tokens.tolist()) for chars, tokens in sums]
-    texts, stale, before = [], [], [tree.tokens[1] for tree in trees]
-    for text, tree, listed in zip(arrays.as_list(block["text"]), trees, block["edits"].to_pylist()):
-        edits = _in_order(listed or [], len(text))
+    for text, tree, listed in zip(arrays.as_list(block["text"]), sums, block["edits"].to_pylist()):
+        tree, edits = SegmentTree(*map(np.ndarray.tolist, tree)), _in_order(listed or [], len(text))
         texts.append(_edited(text, edits))
+        if tree.chars[1:2] != [len(text)] or len(tree.tokens) != len(tree.chars):
+            tree, edits = SegmentTree([0, 0], [0, 0]), [Edit(0, 0, texts[-1])]
+        trees.append(tree)
         stale.append(list(_stale_regions(tree, edits, texts[-1])))
+    before = [tree.tokens[1] for tree in trees]
 
     pieces = pa.array([r.pieces for regions in stale for r in regions], pa.list_(pa.string()))
     distinct = pc.dictionary_encode(pieces.flatten())

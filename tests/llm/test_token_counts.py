@@ -52,6 +52,18 @@ def test_odd_and_repeated_rows_are_counted(spark, vocabulary, true_ids):
     assert apply_edits(with_edits(nothing, spark.createDataFrame([], EDITS)), vocabulary).isEmpty()
 
 
+def test_a_row_without_its_tree_is_counted_anew(spark, vocabulary, true_ids):
+    counted = count_tokens(documents(spark, ["one", "two", "three"]), vocabulary).selectExpr(
+        "doc_id",
+        "if(doc_id = 0, NULL, text) AS text",
+        "if(doc_id = 1, NULL, char_sums) AS char_sums",
+        "if(doc_id = 2, NULL, token_sums) AS token_sums",
+        "array(struct(0 AS start, 0 AS end, 'x' AS replacement), NULL) AS edits",
+    )
+    found = apply_edits(counted, vocabulary).select("text", "n_tokens")
+    assert_same_rows(found, [(text, len(true_ids(text))) for text in ("x", "xtwo", "xthree")])
+
+
 def test_a_saved_tree_takes_odd_edits_and_encodes_little(spark, vocabulary, true_ids, tmp_path):
     long = prose(1, 20_000)
     docs = documents(spark, [long, None, "one two three", "untouched", "abcdef"])
