@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitrank.functions.tokens import text_digest
 from fitrank.llm.text import whole_text
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.workspace import materialize_as_table
@@ -122,26 +123,33 @@ def filter_urls(
 ) -> DataFrame:
     """The columns of `apply_rules` with a `verdict` for every row, and the model's `probability`.
 
-    Where no rule fits, a URL is blocked if its probability of rejection is `block_from` or more.
-    A null URL is read as an empty one. Equal URLs are scored once, however many rows have them.
+    Where no rule fits, a URL is blocked if its probability of rejection is `block_from` or more. A
+    null URL is read as an empty one. Equal URLs are scored once, however many rows have them. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    ruled = apply_rules(pages, rules).withColumn("scored", whole_text("url"))
-    urls = materialize_as_table(ruled.select(F.col("scored").alias("url")).distinct())
+    ruled = apply_rules(pages, rules).withColumn("url_id", url_id())
+    urls = materialize_as_table(pages.select(whole_text("url").alias("url")).distinct())
     margin = model.slope * F.col("log_ratio") + model.intercept
     scores = log_ratios(urls, model.contexts, model.order).select(
-        F.col("url").alias("scored"), (1 / (1 + F.exp(-margin))).alias("probability")
+        "url_id", (1 / (1 + F.exp(-margin))).alias("probability")
     )
     by_model = F.when(F.col("probability") >= block_from, BLOCK).otherwise(ALLOW)
-    judged = balanced_join(ruled, scores, ["scored"]).drop("scored")
+    judged = balanced_join(ruled, scores, ["url_id"]).drop("url_id")
     return judged.withColumn("verdict", F.coalesce("verdict", by_model))
 
 
+def url_id() -> Column:
+    """A digest of `url`, which would itself be copied once for each of its characters."""
+    return F.unhex(text_digest(whole_text("url")))
+
+
 def log_ratios(urls: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
-    """Distinct rows with `log_ratio`: per character, how much likelier `url` is as a rejected one.
+    """Each distinct row with its `url_id` and `log_ratio` in place of the `url`.
 
-    Each distinct n-gram is looked up in the models once.
+    The ratio tells, per character, how much likelier the URL is as a rejected one. Each distinct
+    n-gram is looked up in the models once.
     """
-    grams = _with_grams(urls, order)
+    grams = _with_grams(urls.withColumn("url_id", url_id()), order).drop("url")
     levels = _with_contexts(grams.select("gram").distinct(), order)
     evidence = F.struct(
         F.length("context"),
@@ -160,7 +168,7 @@ def log_ratios(urls: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
     units = F.round(F.log(rejected / accepted) / RATIO_UNIT).cast("bigint")
     scored = balanced_join(grams, known.select("gram", units.alias("units")), ["gram"])
     mean = F.sum("units") * RATIO_UNIT / F.count("*")
-    return scored.groupBy(*urls.columns).agg(mean.alias("log_ratio"))
+    return scored.groupBy(*grams.drop("gram").columns).agg(mean.alias("log_ratio"))
 
 
 def _smoothed(levels: Column) -> Column:

@@ -51,7 +51,7 @@ def test_the_longest_rule_wins(spark):
 
 def test_the_model_judges_what_no_rule_fits(spark, url_model):
     urls = [*map(url, range(1000, 1100)), url(1000), "http://lo-casino.example.net/en/", *RULED]
-    urls.append("http://" + "ka" * 20_000)
+    urls.append("http://" + "ka" * 200_000)
     ids = [*range(100), 0, None, *range(200, 201 + len(RULED))]
     judged = filter_urls(pages(spark, urls, ids=ids), URL_RULES, url_model)
     rows = judged.collect()
@@ -83,7 +83,8 @@ def test_ratios_equal_witten_bell_by_hand(spark, examples, url_model):
         return found
 
     urls = pages(spark, [url(2000), url(2001), "", "zzz"]).select("url")
-    for given, ratio in url_filter.log_ratios(urls, url_model.contexts, 5).collect():
+    ratios = url_filter.log_ratios(urls.selectExpr("url", "url AS given"), url_model.contexts, 5)
+    for given, _, ratio in ratios.collect():
         logs = [math.log(chance("block", gram) / chance("allow", gram)) for gram in grams(given)]
         assert ratio == pytest.approx(sum(logs) / len(logs), abs=1e-5)
 
