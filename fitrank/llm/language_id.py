@@ -106,9 +106,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, `lang_pred`, `score` and `rejected` for each row's whole `text`, without a shuffle.
 
     `lang_pred` is the language of the nearest centroid, on a tie the first in the alphabet, and
-    `score` its cosine. `rejected` marks a text that is too far even from that centroid, such as
-    one in a language that wasn't learned. A text that is null or has no letter is `und`, scores 0
-    and is rejected.
+    `score` its cosine. `rejected` marks a text that is too far even from that centroid, such as one
+    in a language that wasn't learned. A text that is null or has no letter is `und`, scores 0 and
+    is rejected. Repeated rows each get their result. Other columns are ignored, and an empty table
+    gives no rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -86,8 +86,9 @@ def pack_documents(
     Up to `depth` pieces are combined to fill a window exactly, which takes memory of the order of
     window^(depth - 1). If whole rests would leave over 1% of padding, some are cut once more.
 
-    A null or empty text is a document of the closing id alone. Repeated rows are packed as often
-    as they occur, and the same rows always get the same places.
+    A null or empty text is a document of the closing id alone. Repeated rows are packed as often as
+    they occur, and the same rows always get the same places. Other columns are ignored, and an
+    empty table gives no rows.
     """
     pieces = materialize_as_table(_cut(texts_of(docs), encoding, window, with_ids))
     histogram = np.zeros(window + 1, np.int64)

@@ -61,7 +61,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """`doc_id`, the `BASE_COUNTS` of its `text`, `base_failed`, `kept` and `rule`, one row per row.
 
     `rule` is the first learned rule that rejects the text, or null. A null or empty text has no
-    words, so it fails the base rules.
+    words, so it fails the base rules. Texts of any length are counted whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     counts = F.col("counts")
     return _with_counts(docs.select("doc_id", "text"), "counts").select(

@@ -81,8 +81,9 @@ def score_toxicity(
 ) -> DataFrame:
     """`doc_id`, `score` and `predicted` for each row's whole `text`, without a shuffle.
 
-    `score` is the probability that the text is toxic, and `predicted` is 1 from `toxic_from` on.
-    A null text scores like an empty one: as a text in which no feature occurs.
+    `score` is the probability that the text is toxic, and `predicted` is 1 from `toxic_from` on. A
+    null text scores like an empty one: as a text in which no feature occurs. Repeated rows each get
+    their score. Other columns are ignored, and an empty table gives no rows.
     """
     scored = docs.select("doc_id", _score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxic_from).cast("int"))

@@ -46,10 +46,11 @@ def top_inner_products(
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of each query's `k` best vectors, or of all.
 
-    Both tables have a `vec_id` and a `vector` of integers. A query never finds its own id, and
-    ties go to the smaller id. A shorter vector counts as padded with zeros. A row takes no part if
-    its id, its vector or a component is null, or if its length is 2^30 or more, since scores could
-    then overflow. Of rows that share an id, the one with the least vector counts.
+    Both tables have a `vec_id` and a `vector` of integers. A query never finds its own id, and ties
+    go to the smaller id. A shorter vector counts as padded with zeros. A row takes no part if its
+    id, its vector or a component is null, or if its length is 2^30 or more, since scores could then
+    overflow. Of rows that share an id, the one with the least vector counts. Other columns are
+    ignored, and an empty table gives no rows.
     """
     vectors, vector_components = _usable(vectors)
     queries, query_components = _usable(queries)
