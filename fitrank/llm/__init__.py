@@ -14,5 +14,5 @@
 | `packing` | Training sequences with little padding |
 
 Operators read the columns that their docstrings name and ignore all others, whatever those are
-called. Nothing else in the library imports this package.
+called. Ids are integers. Nothing else in the library imports this package.
 """

@@ -96,6 +96,9 @@ class Memo:
     size, and all are forgotten when those are full.
     """
 
+    # The most strings in one call of the function, however long a text is.
+    STEP = 1 << 17
+
     def __init__(self, compute: Callable[[pa.Array], pa.ListArray], entries: int = 1 << 21):
         self._compute = compute
         self._slots = np.zeros(2 * entries, np.int32)
@@ -109,7 +112,8 @@ class Memo:
         same = pc.equal(strings_at(*self._keys.held(), pa.string()).take(entries), coded.dictionary)
         known = same.to_numpy(zero_copy_only=False) & (entries > 0)
         new = coded.dictionary.filter(~known)
-        computed = self._compute(new)
+        steps = range(0, max(len(new), 1), self.STEP)
+        computed = pa.concat_arrays([self._compute(new.slice(first, self.STEP)) for first in steps])
         results = pa.concat_arrays([computed, lists_at(*self._results.held()).take(entries[known])])
         self._remember(new, computed, slots[~known])
         places = np.where(known, len(new) + np.cumsum(known), np.cumsum(~known)) - 1
