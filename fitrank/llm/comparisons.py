@@ -65,7 +65,8 @@ def links_in_blocks(
     seated = seated.union(residents.select(*seats, F.lit(False), F.lit(True)))
 
     def in_cells(rows: DataFrame, needs: list[str], compare, schema: str) -> DataFrame:
-        cells = rows.join(contents.select("doc_id", *needs), "doc_id").groupBy("block", "part")
+        loaded = balanced_join(contents.select("doc_id", *needs), rows, ["doc_id"])
+        cells = loaded.groupBy("block", "part")
         return cells.applyInArrow(lambda cell: compare(cell, similarity), schema)
 
     plausible = in_cells(seated, ["n_shingles", "sketch"], _screen, _SEATS)

@@ -3,17 +3,18 @@
 1. Equal texts are reduced to their original, the one with the lowest id.
 2. Originals whose sketches agree in a band share a bucket. Only they are compared.
 3. In a crowded bucket, each member is first compared with two leaders. That settles a large group
-   of near copies in linear time, and is repeated with other leaders while it pays.
+   of near copies in linear time.
 4. What then still crowds a bucket mostly shares a passage without being similar. Members with too
-   many shingles of their own to reach the threshold leave it.
+   many shingles of their own to reach the threshold leave it. Other leaders are then tried for as
+   long as that pays.
 5. All members of a bucket that are still in different groups are compared, in bounded blocks.
 
 No step caps a bucket or a document's partners.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +42,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     `component_id` is the lowest id that a chain of links reaches, and that document is `kept`.
     Every link is confirmed on the words themselves. A pair exactly at the default threshold is
-    missed about twice in a million, and more similar pairs far less often.
+    missed about once in 100,000 cases, and more similar pairs far less often.
 
     A `text` that is null or has no word is linked with nothing. Rows without an id are left out,
-    and of rows that share one, that with the greatest text counts.
+    and of rows that share one, that with the greatest text counts. Texts of any length count whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return _groups(_one_row_per_id(texts_of(docs)), similarity)
 
@@ -75,7 +77,7 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     originals = first_per_key(sketched.where("n_shingles > 0"), ["digest"], ["doc_id"])
     originals = materialize_as_table(originals.withColumn("component", F.col("doc_id")))
 
-    members = materialize_as_table(_in_shared_buckets(_banded(originals, similarity), True))
+    members = _in_shared_buckets(_banded(originals, similarity), all_apart=True)
     suspects = balanced_join(texts, members.select("doc_id").distinct(), ["doc_id"])
     contents = materialize_as_table(_sketched(suspects, ["doc_id", "text"], similarity))
     moves = _connect(members, contents, similarity)
@@ -89,27 +91,29 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _connect(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """`node` and `component` for every original that isn't the lowest of its group."""
-    moves = None
+    moves, rest = None, []
 
     def linked(residents: DataFrame, visitors: DataFrame) -> DataFrame:
         links = links_in_blocks(residents, visitors, contents, similarity)
         edges = links if moves is None else links.unionByName(moves)
         return connected_components(edges, "node", "component")
 
-    crowded = F.col("groups") > similarity.crowd
-    rest, crowd = [members.where(~crowded)], members.where(crowded)
-    groups = crowd.select("component").distinct().count()
-    for attempt in count():
-        if groups == 0:
-            break
+    def still_crowded(counted: DataFrame) -> tuple[DataFrame, int]:
+        """Set the other buckets aside; return the crowded ones and the number of their groups."""
+        rest.append(counted.where(F.col("groups") <= similarity.crowd))
+        crowded = counted.where(F.col("groups") > similarity.crowd)
+        return crowded, crowded.agg(F.approx_count_distinct("component")).first()[0]
+
+    crowd, groups = still_crowded(members)
+    before, attempt = math.inf, 0
+    while 0 < groups <= WORTH_REPEATING * before:
+        before, attempt = groups, attempt + 1
         moves = linked(*_around_leaders(crowd, attempt))
-        thinned = materialize_as_table(_in_shared_buckets(_moved(crowd, moves).drop("groups")))
-        rest.append(thinned.where(~crowded))
-        crowd = thinned.where(crowded)
-        before, groups = groups, crowd.select("component").distinct().count()
-        if groups > WORTH_REPEATING * before:
-            rest.append(_within_reach(crowd, contents, similarity))
-            break
+        crowd, groups = still_crowded(_in_shared_buckets(_moved(crowd, moves)))
+        if groups and attempt == 1:
+            reaching = _within_reach(crowd, contents, similarity)
+            crowd, groups = still_crowded(_in_shared_buckets(reaching))
+    rest.append(crowd)
     return linked(*_in_home_blocks(reduce(DataFrame.unionByName, rest), moves, similarity))
 
 
@@ -142,10 +146,11 @@ def _banded(originals: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _in_shared_buckets(members: DataFrame, all_apart: bool = False) -> DataFrame:
-    """The members of buckets that hold more than one group, with their number as `groups`."""
+    """The members of buckets that hold several `groups`, with that number and the `lowest`."""
     groups = F.count("*") if all_apart else F.count_distinct("component")
-    shared = members.groupBy("bucket").agg(groups.alias("groups")).where("groups > 1")
-    return balanced_join(members, shared, ["bucket"])
+    members = members.select("bucket", *_MEMBER)
+    held = members.groupBy("bucket").agg(groups.alias("groups"), F.min("component").alias("lowest"))
+    return materialize_as_table(balanced_join(members, held.where("groups > 1"), ["bucket"]))
 
 
 def _moved(docs: DataFrame, moves: DataFrame | None) -> DataFrame:
@@ -213,14 +218,15 @@ def _in_home_blocks(
 ) -> tuple[DataFrame, DataFrame]:
     """Residents and visitors such that any two groups in a bucket meet member by member.
 
-    A document resides in one block: with its group if it has joined one, and else with others
-    whose largest bucket is the same. It visits the blocks in which a bucket mate from a lower group
-    resides, so most texts travel only once.
+    A document resides in one block, and visits those in which a bucket mate from a lower group
+    resides. Documents whose largest buckets have the same lowest group reside together, so that
+    blocks are full and most texts travel only once. Those that have joined a group live apart from
+    the others, and so rarely travel at all.
     """
-    largest = F.max(F.struct("groups", "bucket"))["bucket"].alias("anchor")
-    homes = members.groupBy("doc_id", "n_shingles").agg(largest)
+    lowest = F.max(F.struct("groups", "bucket", "lowest"))["lowest"].alias("lowest")
+    homes = members.groupBy("doc_id", "n_shingles").agg(lowest)
     homes = _moved(homes.withColumn("component", F.col("doc_id")), moves)
-    homes = homes.withColumn("anchor", F.expr("if(component = doc_id, anchor, component)"))
+    homes = homes.withColumn("anchor", F.expr("xxhash64(lowest, component = doc_id)"))
     homes = in_parts(materialize_as_table(homes), "anchor", similarity.block_weight)
     homes = homes.select(*_MEMBER, F.xxhash64("anchor", "part").alias("block"))
 
