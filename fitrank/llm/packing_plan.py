@@ -101,13 +101,15 @@ def non_negative_least_squares(
 
     An active-set method: each pass admits, for every length, the combination that most reduces
     the error, solves for the active ones, and drops those at 0. That keeps the solution sparse,
-    so little is lost in rounding. It ends when a pass gains less than `tolerance` of the error.
+    so little is lost in rounding. It ends when a pass gains less than `tolerance` of the error, or
+    less than that share of the target is missing.
     """
     repeats, missing = np.zeros(len(combinations)), target.copy()
     # Unequal factors keep all lengths from choosing the same few partners.
     favour = np.random.default_rng(0).uniform(0.1, 1, len(combinations))
     before, error = np.inf, missing @ missing
-    while len(combinations) and 0.25 < error < (1 - tolerance) * before:
+    negligible = max(tolerance**2 * error, 0.25)
+    while len(combinations) and negligible < error < (1 - tolerance) * before:
         gains = sum(missing[column] for column in combinations.T) * favour
         best = np.full(len(target), 1e-9)
         for column in combinations.T:
