@@ -7,14 +7,14 @@ matrix, and in each step every row merges its leftmost pair of lowest rank.
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitrank.llm import arrays
@@ -33,14 +33,32 @@ NONE = np.iinfo(np.int32).max
 
 BLOCK_BYTES = 2 << 20
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def encode(docs: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
     """`doc_id` and the token `ids` of `text`, one row per row, without a shuffle.
 
     A null or empty text has no ids. The names of special tokens are ordinary text. Texts and
-    pre-tokens of any length are encoded whole, and of equal pairs the leftmost merges first.
+    pre-tokens of any length are encoded whole, and of equal pairs the leftmost merges first. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    memo = arrays.per_worker(docs.sparkSession, lambda: arrays.Memo(vocabulary.encode))
+    encoding = encoder(docs.sparkSession, vocabulary)
+    return texts_of(docs).mapInArrow(encoding, "doc_id bigint, ids array<int>")
+
+
+def decode(encoded: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
+    """`doc_id`, `ids` and the bytes that they stand for as `decoded`, one row per row.
+
+    A null list gives no bytes. `decoded` is null if an id is null or not in the vocabulary.
+    """
+    ids = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
+    return ids.mapInArrow(decoder(vocabulary), "doc_id bigint, ids array<int>, decoded binary")
+
+
+def encoder(spark: SparkSession, vocabulary: "Vocabulary") -> Step:
+    """The step of `encode`. Steps chained in one `mapInArrow` share one Python worker."""
+    memo = arrays.per_worker(spark, lambda: arrays.Memo(vocabulary.encode))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.blocks(batches, "text", BLOCK_BYTES):
@@ -48,21 +66,17 @@ def encode(docs: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
             ids = arrays.joined_lists(memo()(parts), offsets)
             yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
 
-    return texts_of(docs).mapInArrow(run, "doc_id bigint, ids array<int>")
+    return run
 
 
-def decode(encoded: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
-    """`doc_id`, `ids` and the bytes that they stand for as `decoded`, one row per row.
-
-    A null list gives no bytes. `decoded` is null if an id is null or not in the vocabulary.
-    """
+def decoder(vocabulary: "Vocabulary") -> Step:
+    """The step of `decode`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.blocks(batches, "ids", BLOCK_BYTES // 2):
             yield block.append_column("decoded", vocabulary.decode(block["ids"]))
 
-    ids = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-    return ids.mapInArrow(run, "doc_id bigint, ids array<int>, decoded binary")
+    return run
 
 
 def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

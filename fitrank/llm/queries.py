@@ -5,13 +5,14 @@ read from the folder that the environment variable `TOKENIZER_DIR` names. Models
 the documents that are `held_out`, so their accuracy can be read from the results.
 """
 
-import hashlib
 import os
+from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitrank.llm import (
@@ -28,7 +29,9 @@ from fitrank.llm import (
 )
 from fitrank.llm.decision_list import Rule
 from fitrank.llm.sampling import held_out
+from fitrank.llm.text import texts_of
 from fitrank.llm.url_filter import ALLOW, BLOCK, UrlRule
+from fitrank.operators.columns import spread
 
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
@@ -41,12 +44,10 @@ URL_RULES = (
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, with digests by which both steps can be verified."""
     vocabulary = multilingual_vocabulary()
-    encoded = byte_bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _sha256_of_ids().alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    encode, decode = byte_bpe.encoder(spark, vocabulary), byte_bpe.decoder(vocabulary)
+    return texts_of(documents_on_all_cores(spark, folder)).mapInArrow(
+        lambda texts: map(_digests, decode(encode(texts))),
+        "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
     )
 
 
@@ -59,7 +60,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the documents' own `lang`."""
-    docs = read_table(spark, folder, "documents")
+    docs = documents_on_all_cores(spark, folder)
     model = language_id.fit_languages(docs.where(~held_out()))
     return _with_fold(language_id.identify_languages(docs, model))
 
@@ -99,13 +100,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return training_pieces(read_table(spark, folder, "documents"), with_ids=False)
+    return training_pieces(documents_on_all_cores(spark, folder), with_ids=False)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def documents_on_all_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """For operators that cost far more than a shuffle, should the table lie in too few files."""
+    return spread(read_table(spark, folder, "documents"), "doc_id")
+
+
 def multilingual_vocabulary() -> byte_bpe.Vocabulary:
     return byte_bpe.Vocabulary.load(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
@@ -140,13 +146,12 @@ def _with_fold(results: DataFrame) -> DataFrame:
     return results.select("doc_id", held_out().alias("held_out"), *results.columns[1:])
 
 
-def _sha256_of_ids() -> Column:
-    """A digest of the column `ids`, read as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def digests(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().to_numpy().astype("<i4", copy=False)
-        rows = pairwise(arrays.offsets_of(lists).tolist())
-        return pa.array([hashlib.sha256(ids[first:end]).hexdigest() for first, end in rows])
-
-    return digests("ids")
+def _digests(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Digests of `ids`, as little-endian 32-bit integers, and of the `decoded` bytes."""
+    ids, offsets = block["ids"].flatten().to_numpy().astype("<u4"), arrays.offsets_of(block["ids"])
+    contents = {
+        "ids_sha256": (ids[first:end] for first, end in pairwise(offsets.tolist())),
+        "decoded_sha256": arrays.as_list(block["decoded"]),
+    }
+    digests = {name: [sha256(row).hexdigest() for row in rows] for name, rows in contents.items()}
+    return pa.record_batch({"doc_id": block["doc_id"], "n_tokens": np.diff(offsets), **digests})
