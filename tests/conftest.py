@@ -48,7 +48,7 @@ def setting(spark):
 @pytest.fixture(scope="session")
 def sample_folder():
     if not os.environ.get("TEST_DATA_DIR"):
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 to sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
 
 
