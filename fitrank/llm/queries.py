@@ -33,6 +33,9 @@ from fitrank.llm.text import texts_of
 from fitrank.llm.url_filter import ALLOW, BLOCK, UrlRule
 from fitrank.operators.columns import spread
 
+# By default Spark hands Python up to 64 MiB of text at a time, which both sides hold in copies.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -104,6 +107,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table. The session's Arrow batches become small, unless their size was chosen."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
