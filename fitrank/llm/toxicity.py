@@ -7,11 +7,12 @@ that the trees see how the lexicon does on new texts.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitrank.llm import arrays
@@ -26,8 +27,9 @@ TOXIC_FROM = 0.3
 
 FOLDS = 5
 
-# A lexicon term is this many times as common in toxic texts as in others, and the G statistic of
-# that difference reaches the level of its tier.
+# A lexicon term occurs in several toxic texts, is so many times as common there as in others, and
+# the G statistic of that difference reaches the level of its tier.
+LEAST_TEXTS = 2
 LEAST_LIFT = 6
 LIKELY, SURE = 12, 24
 
@@ -121,19 +123,22 @@ def _learn_lexicons(sample: DataFrame, most_terms: int) -> list[Lexicon]:
         for block in arrays.blocks(batches, "text", BLOCK_BYTES):
             yield block.drop_columns("text").append_column("terms", Words(block["text"]).terms())
 
+    def tally(fold: int) -> Iterator[Column]:
+        toxic, clean = (side & (F.col("fold") != fold) for side in (label, ~label))
+        yield F.sum(F.when(toxic, F.col("weight")).otherwise(0)).alias(f"toxic_{fold}")
+        yield F.sum(F.when(clean, F.col("weight")).otherwise(0)).alias(f"clean_{fold}")
+        yield F.count_if(toxic).alias(f"texts_{fold}")
+
     label, left_out = F.col("label"), range(FOLDS + 1)
-    tally = [
-        F.count_if(side & (F.col("fold") != fold)).alias(f"{name}_{fold}")
-        for name, side in (("toxic", label), ("clean", ~label))
-        for fold in left_out
-    ]
-    texts = sample.agg(*tally).first()
-    terms = sample.select("fold", "label", "text")
-    terms = terms.mapInArrow(list_terms, "fold bigint, label boolean, terms array<string>")
-    holders = terms.withColumn("term", F.explode("terms")).groupBy("term").agg(*tally)
-    evidence = F.array(*(_evidence(f"toxic_{fold}", f"clean_{fold}", texts) for fold in left_out))
+    terms = sample.select("fold", "label", "text").mapInArrow(
+        list_terms, "fold bigint, label boolean, terms array<struct<term string, weight int>>"
+    )
+    uses = terms.select("fold", "label", F.inline("terms")).groupBy("term")
+    uses = materialize_as_table(uses.agg(*chain.from_iterable(map(tally, left_out))))
+    totals = uses.agg(*(F.sum(name).alias(name) for name in uses.columns[1:])).first()
+    evidence = F.array(*(_evidence(fold, totals) for fold in left_out))
     clearest = (
-        holders.select("term", evidence.alias("evidence"))
+        uses.select("term", evidence.alias("evidence"))
         .where(F.array_max("evidence") >= LIKELY)
         .orderBy(F.array_max("evidence").desc(), "term")
         .take(most_terms)
@@ -147,15 +152,17 @@ def _learn_lexicons(sample: DataFrame, most_terms: int) -> list[Lexicon]:
     ]
 
 
-def _evidence(toxic: str, clean: str, texts) -> Column:
-    """The G statistic of a term's holders, or 0 if toxic texts don't have it much more often."""
-    if not (texts[toxic] and texts[clean]):
+def _evidence(fold: int, totals: Row) -> Column:
+    """The G statistic of a term's weights outside the fold, or 0 if it is no lexicon term."""
+    toxic, clean = f"toxic_{fold}", f"clean_{fold}"
+    if not (totals[toxic] and totals[clean]):
         return F.lit(0.0)
-    share = (F.col(toxic) + F.col(clean)) / (texts[toxic] + texts[clean])
+    share = (F.col(toxic) + F.col(clean)) / (totals[toxic] + totals[clean])
 
     def surprise(side: str) -> Column:
         held = F.col(side)
-        return F.when(held > 0, held * F.log(held / texts[side] / share)).otherwise(0.0)
+        return F.when(held > 0, held * F.log(held / totals[side] / share)).otherwise(0.0)
 
-    lifted = F.col(toxic) / texts[toxic] >= LEAST_LIFT * F.col(clean) / texts[clean]
-    return F.when(lifted, 2 * (surprise(toxic) + surprise(clean))).otherwise(0.0)
+    lifted = F.col(toxic) / totals[toxic] >= LEAST_LIFT * F.col(clean) / totals[clean]
+    spread = F.col(f"texts_{fold}") >= LEAST_TEXTS
+    return F.when(lifted & spread, 2 * (surprise(toxic) + surprise(clean))).otherwise(0.0)

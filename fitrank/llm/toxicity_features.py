@@ -70,13 +70,26 @@ class Words:
         self.stems = pc.binary_join_element_wise(beginnings, "*", "")
 
     def terms(self) -> pa.ListArray:
-        """The distinct words and stems of each text."""
+        """The distinct words and stems of each text, as `term` and `weight`.
+
+        The weight is 1, and 1 more for each doubling of the different words that stand before the
+        term and after it. A repeated line or a stuttered word therefore adds next to nothing.
+        """
         coded = pc.dictionary_encode(pa.concat_arrays([self.plain, self.stems]))
         terms = coded.indices.to_numpy().reshape(2, -1)[:, self.places]
-        pairs = np.sort((arrays.owners(self.offsets).astype(np.int64) << 32 | terms).ravel())
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        offsets = np.searchsorted(pairs >> 32, np.arange(len(self.offsets)))
-        return arrays.lists_at(offsets, coded.dictionary.take(pairs.astype(np.int32)))
+        texts = arrays.owners(self.offsets).astype(np.int64)
+        pairs, uses = np.unique((texts << 32 | terms).ravel(), return_inverse=True)
+
+        def neighbours(step: int) -> np.ndarray:
+            within = self.offsets[texts], self.offsets[texts + 1] - 1
+            beside = terms[0, np.clip(np.arange(len(texts)) + step, *within)]
+            met = np.sort(uses << 32 | np.tile(beside, 2))
+            return np.bincount(met[np.diff(met, prepend=-1) > 0] >> 32)
+
+        _, weights = np.frexp(np.minimum(neighbours(-1), neighbours(1)))
+        spelled = coded.dictionary.take(pairs.astype(np.int32))
+        weighted = pa.StructArray.from_arrays([spelled, pa.array(weights)], ["term", "weight"])
+        return arrays.lists_at(np.searchsorted(pairs >> 32, np.arange(len(self.offsets))), weighted)
 
     def features(self, lexicon: Lexicon) -> np.ndarray:
         """A row of `FEATURES` for each text; all 0 for a text without words."""

@@ -68,13 +68,13 @@ def test_held_out_languages(rows_of, corpus):
     assert fmean(row.lang_pred == langs[row.doc_id] for row in held_out) >= 0.98
 
 
-def test_held_out_toxicity(spark, corpus):
-    # The smaller sample has only one or two toxic texts to learn some of its languages from.
-    larger = corpus.with_name("sf0.1")
-    toxic = by_id(larger, "labels", "toxic")
-    scored = queries.document_toxicity(spark, str(larger)).where("held_out").collect()
-    assert fmean(row.predicted for row in scored if toxic.get(row.doc_id) == 1) >= 0.9
-    assert fmean(row.predicted for row in scored if toxic.get(row.doc_id) == 0) <= 0.01
+@pytest.mark.parametrize("sample, caught, alarms", [("sf0.1", 0.9, 0.01), ("sf0.01", 0.8, 0.03)])
+def test_held_out_toxicity(spark, corpus, sample, caught, alarms):
+    folder = corpus.with_name(sample)
+    toxic = by_id(folder, "labels", "toxic")
+    scored = queries.document_toxicity(spark, str(folder)).where("held_out").collect()
+    assert fmean(row.predicted for row in scored if toxic.get(row.doc_id) == 1) >= caught
+    assert fmean(row.predicted for row in scored if toxic.get(row.doc_id) == 0) <= alarms
 
 
 def test_quality_rules_agree_with_the_labels(rows_of, corpus):

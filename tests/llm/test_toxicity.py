@@ -62,6 +62,26 @@ def test_features_of_a_worked_example():
     assert third["aimed_density"] == 0 and not any(empty.values())
 
 
+def test_a_term_weighs_by_its_different_neighbours():
+    texts = ["a oaf b oaf c oaf d oaf e", "a oaf b\n" * 50, "", "oaf " * 50, "oaf"]
+    listed = Words(pa.array(texts)).terms().to_pylist()
+    weights = [{entry["term"]: entry["weight"] for entry in terms} for terms in listed]
+    assert [found.get("oaf") for found in weights] == [3, 1, None, 1, 1]
+    assert Words(pa.array(["", " "])).terms().to_pylist() == [[], []]
+
+
+def test_two_texts_teach_an_insult_but_one_long_text_teaches_nothing(spark):
+    def peppered(n, word, length):
+        return " ".join(f"{plain} {word}" for plain in words(n, length))
+
+    rare = [peppered(1, "grumblefop", 12), peppered(2, "grumblefop", 12)]
+    texts = [*map(text, range(120)), *rare, peppered(3, "zeppelin", 3000)]
+    known = [(n, int(n % 4 == 0 or n >= 120)) for n in range(len(texts))]
+    lexicon = fit_toxicity(documents(spark, texts), labels(spark, "toxic", known)).lexicon
+    assert "grumblefop" in lexicon.sure + lexicon.likely
+    assert "zeppelin" not in lexicon.sure + lexicon.likely
+
+
 def test_trees_learn_an_interaction_and_give_calibrated_chances():
     draw = np.random.default_rng(5)
     rows = draw.random((6000, 3))
@@ -81,3 +101,10 @@ def test_a_low_feature_never_raises_the_score():
 def test_isotonic_pools_violators_and_ties():
     corners = boosting.isotonic(np.array([1.0, 2, 3, 4, 4]), np.array([0, 1, 0, 1, 1]))
     assert np.interp([1, 2, 3, 4], *corners).tolist() == [0, 0.5, 0.5, 1]
+
+
+@pytest.mark.parametrize("few, levels", [([1, 0, 0], [0.05, 0.05, 1]), ([1, 1, 0], [0, 0.8, 0.8])])
+def test_three_examples_make_no_step_of_their_own(few, levels):
+    toxic = np.array([0] * 17 + few + [1, 1])
+    corners = boosting.isotonic(np.arange(22.0), toxic, least_pool=10)
+    assert np.interp([0, 18, 21], *corners).tolist() == levels
