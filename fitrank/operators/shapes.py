@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fitrank.functions.text import or_empty_list
 from fitrank.operators.balanced_join import balanced_join
+from fitrank.operators.columns import with_column_once
 from fitrank.workspace import materialize
 
 
@@ -32,3 +33,10 @@ def as_shapes(rows: DataFrame, key: str, shareable: DataFrame, side: str) -> Dat
     kept = held.groupBy(key).agg(F.sort_array(F.collect_list("token")).alias("_kept"))
     shape = filled_up(or_empty_list("_kept"), F.size("tokens"), side)
     return rows.join(kept, key, "left").withColumn("tokens", shape).drop("_kept")
+
+
+def in_shape(shapes: DataFrame, listed: str) -> DataFrame:
+    """Put a shape's fillers into `listed`, which has all its former tokens, perhaps repeated."""
+    fillers = F.map_from_arrays(F.array_except(listed, "tokens"), F.array_except("tokens", listed))
+    filled = F.transform(listed, lambda token: F.coalesce(F.col("_fillers")[token], token))
+    return with_column_once(shapes, "_fillers", fillers).withColumn(listed, filled).drop("_fillers")

@@ -10,10 +10,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitrank.functions.tokens import token_code, token_list, token_set
+from fitrank.functions.tokens import digest, token_code, token_list, token_set
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.columns import aggregate_rows
 from fitrank.operators.set_join import similar_pairs
+from fitrank.operators.shapes import in_shape
 from fitrank.operators.top_k import top_k
 from fitrank.plans.asks import distinct_asks, with_answer
 from fitrank.plans.matching import Matcher
@@ -104,11 +105,13 @@ def token_gains(matcher: Matcher, opportunities: DataFrame, per_student: int = 3
         return token.startswith("skill:") | token.startswith("course:")
 
     wishes = opportunities.withColumn("learnable", F.filter(token_set(), learnable))
+    prepared = matcher.prepare(wishes)
+    matcher = matcher.students_by_shape(prepared)
     by_similarity = F.expr("ceil(greatest(min_similarity, 0) * size(tokens) - 1e-9)")
     one_short = F.greatest(rules.fewest_shared() - 1, by_similarity - 1, F.lit(1))
     loosened = F.expr("min_similarity * min_shared / (min_shared + 1) - 1e-9")
     probes = (
-        distinct_asks(matcher.prepare(wishes), "learnable")
+        distinct_asks(prepared, "learnable")
         .where("size(learnable) > 0 AND min_similarity <= 1")
         .withColumn("min_shared", one_short)
     )
@@ -133,13 +136,16 @@ def blocking_tokens(matcher: Matcher, opportunities: DataFrame, per_opening: int
     by one. So the search is loosened by one token of the union.
     """
     rules = matcher.rules
-    prepared = matcher.prepare(opportunities.withColumn("asked", F.sort_array(token_list())))
-    asks = materialize(distinct_asks(prepared, "asked").where("size(tokens) > 1"))
-    probes = asks.withColumns(
-        {
-            "asked": F.transform("asked", token_code),
-            "min_shared": rules.fewest_shared("size(tokens) - 1"),
-        }
+    named = opportunities.withColumn("names", F.sort_array(token_list()))
+    coded = named.withColumn("asked", F.transform("names", token_code))
+    matcher, prepared = matcher.by_shape(coded)
+    # Asks of one shape may still differ in which of their tokens they repeat.
+    repeating = digest("ask_id", "sort_array(asked)")
+    prepared = materialize(in_shape(prepared, "asked").withColumn("ask_id", repeating))
+    probes = (
+        distinct_asks(prepared.withColumn("asked", F.sort_array("asked")), "asked")
+        .where("size(tokens) > 1")
+        .withColumn("min_shared", rules.fewest_shared("size(tokens) - 1"))
     )
     loosened = F.expr("min_similarity * (size(tokens) - 1) / size(tokens) - 1e-9")
     blocked = (
@@ -147,15 +153,19 @@ def blocking_tokens(matcher: Matcher, opportunities: DataFrame, per_opening: int
         .withColumn("code", F.explode(F.array_except("asked", "held")))
         .where(_would_pass(rules, union="union_size - 1", total="size(array_remove(asked, code))"))
         .groupBy("ask_id", "code")
-        .agg(F.sum("students").alias("blocked_students"))
+        .agg(F.sum("students").alias("students"))
+        .groupBy("ask_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("code", "students"))).alias("blocked"))
+    )
+    counted = "zip_with(names, asked, (token, code) -> struct(-blocked[code] AS fewer, token))"
+    ranked = f"sort_array(array_distinct(filter({counted}, entry -> entry.fewer IS NOT NULL)))"
+    return (
+        with_answer(prepared, blocked, "inner")
+        .selectExpr("opportunity_id", f"posexplode(slice({ranked}, 1, {per_opening}))")
+        .selectExpr(
+            "opportunity_id", "pos + 1 AS block_rank", "col.token", "-col.fewer AS blocked_students"
+        )
     )
-    names = asks.select("ask_id", F.explode(F.array_distinct("asked")).alias("token"))
-    named = blocked.join(names.withColumn("code", token_code("token")), ["ask_id", "code"])
-    order = [F.desc("blocked_students"), "token"]
-    shown = ["block_rank", "token", "blocked_students"]
-    worst = top_k(named, ["ask_id"], order, per_opening, "block_rank").select("ask_id", *shown)
-    answered = with_answer(prepared.select("ask_id", "opportunity_id"), worst, "inner")
-    return answered.select("opportunity_id", *shown)
 
 
 def _near_misses(matcher: Matcher, asks: DataFrame, loosened: Column) -> DataFrame:

@@ -116,13 +116,18 @@ class Matcher:
         has are lost, so these two suit only each other.
         """
         prepared = self.prepare(opportunities)
-        if self.hashing is not None or self.census.most_holders() < CROWD_HOLDERS:
+        if not self._has_crowds():
             return self, prepared
         shareable = tokens_of_both(self.profiles, prepared)
-        profiles = materialize(as_shapes(self.profiles, "student_id", shareable, "student"))
         asks = as_shapes(prepared, "opportunity_id", shareable, "ask")
         asks = asks.withColumn("ask_id", digest(*(name for name in ASK if name != "ask_id")))
-        return Matcher(self.students, self.rules, SignatureIndex(profiles)), materialize(asks)
+        return self._knowing_only(shareable), materialize(asks)
+
+    def students_by_shape(self, prepared: DataFrame) -> "Matcher":
+        """The matcher of `by_shape`, for prepared opportunities that keep all their tokens."""
+        if not self._has_crowds():
+            return self
+        return self._knowing_only(tokens_of_both(self.profiles, prepared))
 
     def candidates(self, asks: DataFrame) -> DataFrame:
         """The most similar students that reach the ask's similarity, by `candidate_rank`."""
@@ -165,6 +170,13 @@ class Matcher:
         repeated = to_requirements(pairs.select("ask_id", *measures), prepared, "opportunity_id")
         return repeated.select("opportunity_id", *measures)
 
+    def _has_crowds(self) -> bool:
+        return self.hashing is None and self.census.most_holders() >= CROWD_HOLDERS
+
+    def _knowing_only(self, shareable: DataFrame) -> "Matcher":
+        profiles = materialize(as_shapes(self.profiles, "student_id", shareable, "student"))
+        return Matcher(self.students, self.rules, SignatureIndex(profiles))
+
 
 def eligible(
     asks: DataFrame,

@@ -26,6 +26,11 @@ POSTED = [
     opportunity(5, list("aagh"), min_similarity=0.1, min_gpa=2.0, studying_hours=100),
     *(opportunity(n, [*"pqrstuv", f"rare {n}"], min_gpa=n % 2 or None) for n in range(10, 34)),
     opportunity(40, [*"pqrstuv", "own 3000"]),
+    # These have one shape, and repeat a token that nobody has or one that the crowd has.
+    opportunity(6, [*"pqrstuv", *"w" * 7, *"xy"]),
+    opportunity(7, [*"pqrstuv", *"k" * 7, *"lm"]),
+    opportunity(8, [*"pqrstuv", *"wx", *"z" * 7]),
+    opportunity(9, [*"pqrstuv", *"p" * 6, *"wxy"]),
 ]
 
 
