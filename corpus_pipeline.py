@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitrank.llm import near_duplicates, packing, quality, queries, toxicity
 from fitrank.session import build_session
-from fitrank.workspace import materialize_as_table
+from fitrank.workspace import materialize_as_table, temporary_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +45,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, writing each result to the shared folder as Parquet."""
+    """Apply all stages to `documents`, writing each result to the shared folder as Parquet.
+
+    A stage's scratch tables are removed when it ends, and in the end all results but the last.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+    with temporary_tables(spark) as final:
+        for _, stage in STAGES:
+            with temporary_tables(spark) as passed_on:
+                docs = materialize_as_table(stage(spark, docs, sf_dir))
+                passed_on.append(docs)
+        final.append(docs)
     return docs
 
 

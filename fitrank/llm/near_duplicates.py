@@ -27,7 +27,7 @@ from fitrank.llm.text import texts_of
 from fitrank.operators.balanced_join import balanced_join
 from fitrank.operators.components import connected_components
 from fitrank.operators.top_k import first_per_key
-from fitrank.workspace import materialize_as_table
+from fitrank.workspace import materialize_as_table, temporary_tables
 
 # Leaders are tried again if no more than this share of the groups in crowded buckets is left.
 WORTH_REPEATING = 0.8
@@ -74,19 +74,26 @@ def _one_row_per_id(rows: DataFrame) -> DataFrame:
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     sketched = materialize_as_table(_sketched(digested, ["doc_id", "digest"], similarity))
+    with temporary_tables(texts.sparkSession) as needed:
+        by_digest = materialize_as_table(_components_by_digest(sketched, texts, similarity))
+        needed.append(by_digest)
+    grouped = balanced_join(sketched.drop("sketch"), by_digest, ["digest"], "left")
+    component = F.coalesce("component", "doc_id")
+    kept = (component == F.col("doc_id")).alias("kept")
+    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept)
+
+
+def _components_by_digest(
+    sketched: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The `component` of each distinct text that has a word."""
     originals = first_per_key(sketched.where("n_shingles > 0"), ["digest"], ["doc_id"])
     originals = materialize_as_table(originals.withColumn("component", F.col("doc_id")))
 
     members = _in_shared_buckets(_banded(originals, similarity), all_apart=True)
     suspects = balanced_join(texts, members.select("doc_id").distinct(), ["doc_id"])
     contents = materialize_as_table(_sketched(suspects, ["doc_id", "text"], similarity))
-    moves = _connect(members, contents, similarity)
-
-    by_digest = _moved(originals, moves).select("digest", "component")
-    grouped = balanced_join(sketched.drop("sketch"), by_digest, ["digest"], "left")
-    component = F.coalesce("component", "doc_id")
-    kept = (component == F.col("doc_id")).alias("kept")
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept)
+    return _moved(originals, _connect(members, contents, similarity)).select("digest", "component")
 
 
 def _connect(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:

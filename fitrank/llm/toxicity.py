@@ -21,7 +21,7 @@ from fitrank.llm.sampling import labelled_sample
 from fitrank.llm.text import let, whole_text, words_of
 from fitrank.llm.toxicity_features import FEATURES, Lexicon, Words
 from fitrank.operators.top_k import first_per_key
-from fitrank.workspace import materialize_as_table
+from fitrank.workspace import materialize_as_table, temporary_tables
 
 TOXIC_FROM = 0.3
 
@@ -57,22 +57,11 @@ def fit_toxicity(
     sample = labelled_sample(docs, labels, "toxic", sample_rows)
     sample = sample.withColumn("text", whole_text("text")).withColumn("family", _family())
     sample = first_per_key(sample, ["family", "label"], ["doc_id", "text"])
-    sample = materialize_as_table(
-        sample.select("doc_id", F.pmod("family", F.lit(FOLDS)).alias("fold"), "label", "text")
-    )
-    *without_fold, lexicon = _learn_lexicons(sample, most_terms)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.blocks(batches, "text", BLOCK_BYTES):
-            for fold, unseen in enumerate(without_fold):
-                rows = block.filter(pc.equal(block["fold"], fold))
-                features = Words(rows["text"]).features(unseen)
-                listed = pa.array(list(features), pa.list_(pa.float64()))
-                yield rows.drop_columns("text").append_column("features", listed)
-
-    schema = sample.drop("text").schema.toDDL() + ", features array<double>"
-    examples = first_per_key(sample.mapInArrow(describe, schema), ["doc_id"], ["fold", "features"])
-    examples = examples.toArrow().sort_by("doc_id")
+    sample = sample.select("doc_id", F.pmod("family", F.lit(FOLDS)).alias("fold"), "label", "text")
+    with temporary_tables(docs.sparkSession):
+        sample = materialize_as_table(sample)
+        *without_fold, lexicon = _learn_lexicons(sample, most_terms)
+        examples = _described(sample, without_fold).toArrow().sort_by("doc_id")
     rows = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, len(FEATURES))
     toxic, folds = examples["label"].to_numpy(), examples["fold"].to_numpy()
     return ToxicityModel(lexicon, fit_classifier(rows, toxic, folds, boosting))
@@ -116,6 +105,21 @@ def _family() -> Column:
     return let(words_of(F.col("text")), lowest)
 
 
+def _described(sample: DataFrame, without_fold: list[Lexicon]) -> DataFrame:
+    """One row per id, with the `features` of its text under the lexicon that hasn't seen it."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.blocks(batches, "text", BLOCK_BYTES):
+            for fold, unseen in enumerate(without_fold):
+                rows = block.filter(pc.equal(block["fold"], fold))
+                features = Words(rows["text"]).features(unseen)
+                listed = pa.array(list(features), pa.list_(pa.float64()))
+                yield rows.drop_columns("text").append_column("features", listed)
+
+    schema = sample.drop("text").schema.toDDL() + ", features array<double>"
+    return first_per_key(sample.mapInArrow(describe, schema), ["doc_id"], ["fold", "features"])
+
+
 def _learn_lexicons(sample: DataFrame, most_terms: int) -> list[Lexicon]:
     """A lexicon learned without each fold in turn, and last the one from the whole sample."""
 

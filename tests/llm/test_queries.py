@@ -1,12 +1,14 @@
 """The corpus queries and the pipeline, on sample tables and on empty ones."""
 
 from statistics import fmean
+from uuid import uuid4
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from fitrank import workspace
 from fitrank.llm import queries, queries_sql
 from fitrank.workspace import materialize_as_table
 from tests.comparing import assert_same_rows
@@ -106,3 +108,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, rows_of, cor
     firsts = {groups[key]: key for key in sorted(good, reverse=True)}.values()
     assert [set(ids) for ids in kept] == [clean | {-1, None}, good, set(firsts), set(firsts)]
     assert len(kept[2]) == len(firsts) < len(good) < len(clean) < len(groups)
+
+
+def test_the_pipeline_leaves_only_its_result(spark, sample_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "scratch_folder", lambda *_: str(tmp_path / uuid4().hex))
+    pieces = corpus_pipeline.run(spark, str(sample_folder))
+    (result,) = tmp_path.iterdir()
+    assert pq.read_table(result).num_rows == pieces.count() > 0
