@@ -10,8 +10,8 @@ import numpy as np
 
 BINS = 64
 
-# A step of the calibration curve needs this many examples, or a single label could decide it.
-LEAST_POOL = 10
+# In each step of the calibration curve, the trees' own estimate counts as this many examples.
+PRIOR_EXAMPLES = 10
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def fit_classifier(
     for fold in np.unique(folds):
         inside = folds == fold
         unseen[inside] = _margins(boost(rows[~inside], labels[~inside], boosting), rows[inside])
-    return Classifier(boost(rows, labels, boosting), *isotonic(unseen, labels, LEAST_POOL))
+    return Classifier(boost(rows, labels, boosting), *isotonic(unseen, labels, PRIOR_EXAMPLES))
 
 
 def boost(rows: np.ndarray, labels: np.ndarray, boosting: Boosting) -> list[Tree]:
@@ -81,42 +81,25 @@ def boost(rows: np.ndarray, labels: np.ndarray, boosting: Boosting) -> list[Tree
 
 
 def isotonic(
-    margins: np.ndarray, labels: np.ndarray, least_pool: int = 1
+    margins: np.ndarray, labels: np.ndarray, prior_examples: float = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """The corners of the best rising fit, found by pooling adjacent violators.
 
-    A pool of under `least_pool` examples between two others joins that with the nearer level.
+    Each pool gets `prior_examples` more with the chance that its margins stand for, so that a few
+    labels don't decide a step.
     """
     values, places = np.unique(margins, return_inverse=True)
-    pools: list[_Pool] = []
-    for pool in map(_Pool, values, values, np.bincount(places, labels), np.bincount(places)):
-        while pools and pools[-1].level >= pool.level:
-            pool = pools.pop().joined(pool)
-        pools.append(pool)
-    while small := [n for n in range(1, len(pools) - 1) if pools[n].examples < least_pool]:
-        place = min(small, key=lambda n: pools[n].examples)
-        below, above = np.diff([pool.level for pool in pools[place - 1 : place + 2]])
-        first = place - 1 if below <= above else place
-        pools[first : first + 2] = [pools[first].joined(pools[first + 1])]
-    corners = np.ravel([(pool.low, pool.high) for pool in pools])
-    return corners, np.repeat([pool.level for pool in pools], 2)
-
-
-@dataclass(frozen=True)
-class _Pool:
-    """The examples with margins from `low` to `high`, of which `hits` have the label."""
-
-    low: float
-    high: float
-    hits: float
-    examples: int
-
-    @property
-    def level(self) -> float:
-        return self.hits / self.examples
-
-    def joined(self, above: "_Pool") -> "_Pool":
-        return _Pool(self.low, above.high, self.hits + above.hits, self.examples + above.examples)
+    pools = []
+    for high, hits, count in zip(values, np.bincount(places, labels), np.bincount(places)):
+        low = high
+        while pools and pools[-1][2] * count >= hits * pools[-1][3]:
+            low, _, more_hits, more = pools.pop()
+            hits, count = hits + more_hits, count + more
+        pools.append((low, high, hits, count))
+    lows, highs, hits, counts = np.array(pools).T
+    expected = prior_examples / (1 + np.exp(-(lows + highs) / 2))
+    levels = np.maximum.accumulate((hits + expected) / (counts + prior_examples))
+    return np.column_stack([lows, highs]).ravel(), np.repeat(levels, 2)
 
 
 def _margins(trees: list[Tree], rows: np.ndarray) -> np.ndarray:

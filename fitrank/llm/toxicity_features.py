@@ -92,15 +92,19 @@ class Words:
         return arrays.lists_at(np.searchsorted(pairs >> 32, np.arange(len(self.offsets))), weighted)
 
     def features(self, lexicon: Lexicon) -> np.ndarray:
-        """A row of `FEATURES` for each text; all 0 for a text without words."""
-        size = np.maximum(np.diff(self.offsets), 1)
+        """A row of `FEATURES` for each text; all 0 for a text without words.
+
+        Marks that stand alone don't add to a text's size, so padding with them hides nothing.
+        """
+        lengths = pc.utf8_length(self.cores)
+        marks = self._per_text(self._positions(pc.equal(lengths, 0)))
+        size = np.maximum(np.diff(self.offsets) - marks, 1)
         columns, listed = [], []
         for tier in (lexicon.sure, lexicon.sure + lexicon.likely):
             for forms in (self.plain, self.stems):
                 listed.append(self._positions(pc.is_in(forms, pa.array(tier, pa.string()))))
                 columns += [self._per_text(listed[-1]) / size, self._per_text(listed[-1])]
         readers = self._positions(pc.is_in(self.plain, pa.array(SECOND_PERSON)))
-        lengths = pc.utf8_length(self.cores)
         rates = (
             self._near(np.unique(np.concatenate(listed)), readers),
             readers,

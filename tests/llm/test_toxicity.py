@@ -62,6 +62,12 @@ def test_features_of_a_worked_example():
     assert third["aimed_density"] == 0 and not any(empty.values())
 
 
+def test_padding_with_marks_keeps_the_density():
+    texts = pa.array(["an utter oaf", "an | | utter ### oaf - -", "| |"])
+    rows = Words(texts).features(Lexicon(sure=("oaf",)))
+    assert rows[:, FEATURES.index("sure_word_density")].tolist() == [1 / 3, 1 / 3, 0]
+
+
 def test_a_term_weighs_by_its_different_neighbours():
     texts = ["a oaf b oaf c oaf d oaf e", "a oaf b\n" * 50, "", "oaf " * 50, "oaf"]
     listed = Words(pa.array(texts)).terms().to_pylist()
@@ -103,8 +109,9 @@ def test_isotonic_pools_violators_and_ties():
     assert np.interp([1, 2, 3, 4], *corners).tolist() == [0, 0.5, 0.5, 1]
 
 
-@pytest.mark.parametrize("few, levels", [([1, 0, 0], [0.05, 0.05, 1]), ([1, 1, 0], [0, 0.8, 0.8])])
-def test_three_examples_make_no_step_of_their_own(few, levels):
-    toxic = np.array([0] * 17 + few + [1, 1])
-    corners = boosting.isotonic(np.arange(22.0), toxic, least_pool=10)
-    assert np.interp([0, 18, 21], *corners).tolist() == levels
+def test_a_few_labels_move_a_step_less_than_many():
+    def level(copies):
+        margins, toxic = np.full(3 * copies, -3.0), np.tile([1, 0, 0], copies)
+        return boosting.isotonic(margins, toxic, prior_examples=10)[1][0]
+
+    assert level(1) < 0.15 and level(300) == pytest.approx(1 / 3, abs=0.01)
