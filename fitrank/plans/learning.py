@@ -99,8 +99,10 @@ def suggest_skills(students: DataFrame, per_student: int = 5, hide: bool = False
     memberships = profiles.selectExpr("student_id", "skills", "explode(groups) AS group")
     first = F.slice("ranking", 1, F.size("skills") + per_student)
     new = F.filter(first, lambda entry: ~F.array_contains("skills", entry["skill"]))
-    offers = balanced_join(memberships, _rankings(memberships, per_student), ["group"])
-    offered = F.flatten(F.collect_list(F.slice(new, 1, per_student)))
+    ranked = balanced_join(memberships, _rankings(memberships, per_student), ["group"])
+    # Collecting sorts its input rows, so the long rankings must be gone by then.
+    offers = ranked.select("student_id", F.slice(new, 1, per_student).alias("offer"))
+    offered = F.flatten(F.collect_list("offer"))
     best = F.slice(F.array_distinct(F.sort_array(offered)["skill"]), 1, per_student)
     suggested = offers.groupBy("student_id").agg(best.alias("suggestions"))
     return profiles.join(suggested, "student_id", "left").select(
