@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrank.operators.balanced_join import balanced_join
+from fitrank.operators.block_search import nearest_in_blocks
 from fitrank.operators.census import Census
-from fitrank.operators.minhash import MinHash
+from fitrank.operators.minhash import COSTLY_HOLDERS, MinHash
 from fitrank.operators.set_join import greatest_similarity, similar_pairs, with_thresholds
-from fitrank.operators.top_k import top_k
+from fitrank.operators.top_k import in_rank_order, top_k
 from fitrank.workspace import materialize, materialize_as_table, materialize_observing
 
 # The pilot has one in this many targets.
@@ -38,6 +39,8 @@ PILOT_PAIRS = 25_000_000
 # Above a probe's `_floor`, and below the next similarity that a set of its size can have.
 ABOVE_FLOOR = "_floor + pow(_floor / size(tokens), 2) / 2"
 
+THRESHOLDS = ("min_similarity", "min_shared")
+
 
 @dataclass(frozen=True)
 class NearestSets:
@@ -79,6 +82,35 @@ class NearestSets:
                 return self._with_pilot(probes, far_reaching, probe_id)
         return self._ranked(self._pairs(probes, self._contenders), probe_id)
 
+    def nearest_lists(self, probes: DataFrame, probe_id: str) -> DataFrame:
+        """The result of `nearest` as one row per probe, with `ids` and `similarities` by rank.
+
+        This suits probes without a threshold, which all fill their lists. Hash tables with large
+        buckets are then searched block by block, so that pairs never become rows.
+        """
+        by_buckets_alone = self.hashing is not None and not self.on and self.where == "true"
+        if by_buckets_alone and self.census.most_holders() >= COSTLY_HOLDERS:
+            return self._in_blocks(probes, probe_id)
+        found = self.nearest(probes, probe_id)
+        return found.groupBy(probe_id).agg(
+            in_rank_order("rank", self.id_column).alias("ids"),
+            in_rank_order("rank", "similarity").alias("similarities"),
+        )
+
+    def _in_blocks(self, probes: DataFrame, probe_id: str) -> DataFrame:
+        targets = self._contenders
+        if "signature" not in targets.columns:
+            targets = self.hashing.signed(targets)
+        sets = "tokens", f"slice(signature, 1, {self.hashing.tables}) AS signature"
+        asking = self.hashing.signed(with_thresholds(probes, self.min_similarity))
+        asking = asking.where("min_similarity <= 1 AND min_shared <= size(tokens)")
+        found = nearest_in_blocks(
+            materialize(asking.selectExpr(f"{probe_id} AS probe", *sets, *THRESHOLDS)),
+            targets.selectExpr(f"{self.id_column} AS id", *sets),
+            self.k,
+        )
+        return found.withColumnRenamed("probe", probe_id)
+
     def _with_pilot(self, probes: DataFrame, far_reaching: DataFrame, probe_id: str) -> DataFrame:
         """Search down to each probe's last find in the pilot, and in full if that gives under k."""
         last = self._pilot.nearest(far_reaching, probe_id).where(F.col("rank") == self._pilot.k)

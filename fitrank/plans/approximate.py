@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitrank.operators.columns import aggregate_rows
+from fitrank.operators.columns import aggregate_rows, on_all_cores
 from fitrank.operators.minhash import MinHash
 from fitrank.operators.set_join import similar_pairs
 from fitrank.plans.asks import distinct_asks, prepare, to_requirements, with_answer
@@ -34,10 +34,18 @@ def nearest_candidates(
     """The most similar students that the hash tables find, before any of the minima."""
     matcher = Matcher(students, replace(rules, hash_tables=rules.hash_tables or HASH_TABLES))
     prepared = matcher.prepare(_ignoring_minima(opportunities, 0))
-    columns = ["student_id", "candidate_rank", "similarity"]
-    found = matcher.candidates(distinct_asks(prepared)).select("ask_id", *columns)
-    answered = with_answer(prepared.select("ask_id", "opportunity_id"), found, "inner")
-    return answered.select("opportunity_id", *columns)
+    lists = matcher.candidate_lists(distinct_asks(prepared))
+    # Each opportunity becomes hundreds of rows, so even a few are worth sharing out.
+    askers = on_all_cores(prepared.select("ask_id", "opportunity_id"))
+    listed = with_answer(askers, lists, "inner").selectExpr(
+        "opportunity_id", "posexplode(arrays_zip(ids, similarities)) AS (place, entry)"
+    )
+    return listed.selectExpr(
+        "opportunity_id",
+        "entry.ids AS student_id",
+        "place + 1 AS candidate_rank",
+        "entry.similarities AS similarity",
+    )
 
 
 def similar_pairs_hashed(

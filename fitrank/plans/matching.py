@@ -53,8 +53,8 @@ class Matcher:
     """The students, prepared once for any number of searches.
 
     With a saved `index`, candidates come from that, and `students` only supplies their details.
-    `candidates`, `ranked` and `eligible` take and return asks; the other methods take tables of
-    requirements.
+    `candidates`, `candidate_lists`, `ranked` and `eligible` take and return asks; the other methods
+    take tables of requirements.
     """
 
     def __init__(
@@ -133,6 +133,10 @@ class Matcher:
         """The most similar students that reach the ask's similarity, by `candidate_rank`."""
         return self._nearest.nearest(asks, "ask_id").withColumnRenamed("rank", "candidate_rank")
 
+    def candidate_lists(self, asks: DataFrame) -> DataFrame:
+        """The `candidates` as one row per ask, with their `ids` and `similarities` by rank."""
+        return self._nearest.nearest_lists(asks, "ask_id")
+
     def ranked(self, asks: DataFrame) -> DataFrame:
         """The best of the candidates that meet the ask's minima, by `match_rank`."""
         return self.rules.shortlisted(self.rules.scored(self.candidates(asks)))

@@ -6,7 +6,7 @@ from itertools import permutations
 
 import pytest
 
-from fitrank.operators import balanced_join, census, minhash, nearest
+from fitrank.operators import balanced_join, block_search, census, minhash, nearest
 from fitrank.operators.census import Census
 from fitrank.operators.minhash import MinHash
 from fitrank.operators.nearest import NearestSets
@@ -168,3 +168,37 @@ def test_a_pilot_changes_no_hashed_result(probes, targets, piloted):
     found = search.nearest(probes, "probe").select("probe", "target", "similarity", "rank")
     assert_same_rows(found, first_pairs(150, sharing_a_bucket(probes, targets)))
     assert piloted
+
+
+def _listed(search, probes):
+    return [
+        (probe, *entry, rank)
+        for probe, ids, similarities in search.nearest_lists(probes, "probe").collect()
+        for rank, entry in enumerate(zip(ids, similarities), 1)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("k", "block_tokens", "margin"), [(1, 10**6, 5), (40, 10**6, 5), (150, 2000, 5), (40, 2000, -1)]
+)
+def test_large_buckets_are_searched_without_listing_their_pairs(
+    probes, targets, monkeypatch, k, block_tokens, margin
+):
+    monkeypatch.setattr(nearest, "COSTLY_HOLDERS", 200)
+    monkeypatch.setattr(block_search, "BLOCK_TOKENS", block_tokens)
+    monkeypatch.setattr(block_search, "BLOCK_MARGIN", margin)
+    monkeypatch.delattr(MinHash, "similar_pairs")
+    found = _listed(NearestSets(targets, Census(targets), "target", k, MinHash()), probes)
+    assert sorted(found) == sorted(first_pairs(k, sharing_a_bucket(probes, targets)))
+
+
+def test_blocks_keep_null_and_repeated_ids_and_count_long_sets(spark, monkeypatch):
+    long = list(range(300))
+    rows = [(7, long), (None, long), (7, long), (3, long[:290]), (1, long[:280])]
+    held = materialize(spark.createDataFrame(rows, "target bigint, tokens array<bigint>"))
+    asked = spark.createDataFrame([(0, long), (1, [-1])], "probe bigint, tokens array<bigint>")
+    monkeypatch.setattr(nearest, "COSTLY_HOLDERS", 0)
+    monkeypatch.setattr(block_search, "BLOCK_TOKENS", 500)
+    search = NearestSets(held, Census(held), "target", 4, MinHash(), min_similarity=0.0)
+    expected = [(0, None, 1.0, 1), (0, 7, 1.0, 2), (0, 7, 1.0, 3), (0, 3, 290 / 300, 4)]
+    assert _listed(search, asked) == expected
