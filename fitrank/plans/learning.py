@@ -22,6 +22,9 @@ HOLD_OUT_EVERY = 5
 # A share of one, as an integer weight.
 FULL_WEIGHT = 1_000_000
 
+# A token can give at most twenty votes of this weight, however many majors its holders have.
+STRONG_WEIGHT = FULL_WEIGHT // 20
+
 # A peer group counts as having this many more members, so that a tiny one says little.
 UNSEEN_PEERS = 10
 
@@ -52,14 +55,7 @@ def predict_majors(students: DataFrame) -> DataFrame:
     )
     commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").first()
     votes = _votes(training.select(F.explode("features").alias("token"), "label"))
-    tokens = labelled.select("student_id", F.explode("features").alias("token"))
-    winners = (
-        balanced_join(tokens, votes, ["token"])
-        .groupBy("student_id", "label")
-        .agg(F.sum("weight").alias("score"))
-        .groupBy("student_id")
-        .agg(F.expr("min(struct(-score, label)).label AS winner"))
-    )
+    winners = _winners(labelled.select("student_id", "features"), materialize(votes))
     fallback = F.lit(commonest and commonest.label).cast("string")
     return labelled.join(winners, "student_id", "left").select(
         "student_id",
@@ -78,6 +74,51 @@ def _votes(observed: DataFrame) -> DataFrame:
     )
 
 
+def _winners(voters: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each student's `winner`: the label with the greatest sum of votes, ties to the first.
+
+    A common skill has a few holders in nearly every major. Such weak votes are added up only for
+    the students and labels for which they can change the outcome.
+    """
+    races = materialize(_contenders(voters, votes))
+    decided = F.array_size("contenders").eqNullSafe(1)
+    close = balanced_join(voters, races.where(~decided), ["student_id"])
+    tokens = close.selectExpr("student_id", "contenders", "explode(features) AS token")
+    recounted = (
+        balanced_join(tokens, votes, ["token"], costly_left=True)
+        .where("contenders IS NULL OR array_contains(contenders, label)")
+        .groupBy("student_id", "label")
+        .agg(F.sum("weight").alias("score"))
+        .groupBy("student_id")
+        .agg(F.expr("min(struct(-score, label)).label AS winner"))
+    )
+    return races.where(decided).selectExpr("student_id", "contenders[0] AS winner").union(recounted)
+
+
+def _contenders(voters: DataFrame, votes: DataFrame) -> DataFrame:
+    """The labels that can still win after each student's strong votes; null if any label can.
+
+    A token's weak votes are stood in for by the greatest of them, without a label. The sum of those
+    is the `slack`: no label can gain more from the weak votes.
+    """
+    strong_label = F.when(F.col("weight") >= STRONG_WEIGHT, F.col("label")).alias("label")
+    brief = votes.groupBy("token", strong_label).agg(F.max("weight").alias("weight"))
+    tokens = voters.selectExpr("student_id", "explode(features) AS token")
+    within_reach = "filter(scores, entry -> entry.score + slack >= best).label"
+    return (
+        balanced_join(tokens, brief, ["token"])
+        .groupBy("student_id", "label")
+        .agg(F.sum("weight").alias("score"))
+        .groupBy("student_id")
+        .agg(
+            F.expr("collect_list(if(label IS NULL, NULL, struct(label, score))) AS scores"),
+            F.expr("max(if(label IS NULL, 0, score)) AS best"),
+            F.expr("max(if(label IS NULL, score, 0)) AS slack"),
+        )
+        .selectExpr("student_id", f"if(best > slack, {within_reach}, NULL) AS contenders")
+    )
+
+
 def suggest_skills(students: DataFrame, per_student: int = 5, hide: bool = False) -> DataFrame:
     """Suggest the skills that are commonest among a student's peers and missing in their profile.
 

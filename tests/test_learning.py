@@ -15,3 +15,20 @@ def test_one_long_profile_does_not_widen_everybodys_offers(spark):
     collecting = [op for op in costs.operators(suggested) if "Aggregate" in op.nodeName()]
     assert collecting
     assert not any("ranking" in op.child().schema().fieldNames() for op in collecting)
+
+
+def test_rare_majors_of_a_common_skill_are_not_shuffled_per_student(spark):
+    rows = [student(5 * n + 1, ["a"], major=f"rare{n}" if n < 60 else "usual") for n in range(200)]
+    predicted = learning.predict_majors(frame(spark, rows, STUDENT))
+    assert costs.shuffled_rows(predicted) < 5 * len(rows)
+    assert {row.predicted_major for row in predicted.collect()} == {"usual"}
+
+
+def test_weak_votes_decide_a_close_race_and_can_win_alone(spark):
+    held = [("a", "x")] * 29 + [("a", "y")] + [("b", "y")] * 29 + [("b", "z")]
+    for skill in "cde":
+        held += [(skill, f"{skill}{n // 2}") for n in range(28)] + [(skill, "weak")]
+    rows = [student(5 * n + 1, [skill], major=major) for n, (skill, major) in enumerate(held)]
+    rows += [student(2, ["a", "b"]), student(3, ["c", "d", "e"])]
+    predicted = learning.predict_majors(frame(spark, rows, STUDENT)).where("known_major IS NULL")
+    assert dict(predicted.select("student_id", "predicted_major").collect()) == {2: "y", 3: "weak"}
