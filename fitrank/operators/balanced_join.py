@@ -5,10 +5,12 @@ comes straight from an aggregate. Joins on tokens and on groups of copies are sk
 output and nearly always have such a side, so their hot keys are split here.
 """
 
+import math
 import re
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,9 +22,21 @@ BROADCAST_SETTING = "spark.fitrank.broadcastBytes"
 BROADCAST_SHARE = 1 / 32
 MOST_BROADCAST_BYTES = 256 << 20
 
-# A key with more rows than this on one side is split.
+# Of a larger side, a key is worth broadcasting if the other has this many times its rows.
+LOPSIDED = 2
+
+# Such keys are joined apart from the others only if they hold this share of all rows.
+LOPSIDED_SHARE = 0.1
+
+# A key without a partner counts as lopsided from this many rows on, which then go nowhere.
+UNMATCHED_ROWS = 256
+
+# A key with up to this many rows on one side is never split.
 CELL_ROWS = 2048
 
+# Cells grow with the join, so that its pairs would fill no more than this many per partition.
+CELLS_PER_PARTITION = 4
+
 # The layout of at most this many keys is broadcast, at 16 bytes of data each.
 LAYOUT_KEYS = 1_000_000
 
@@ -55,9 +69,10 @@ def balanced_join(
     """`left.join(right, keys, how)` for `how` of `inner` or `left`.
 
     `right` is computed once and measured. If it fits the `broadcast_limit` it is broadcast and
-    `left` is not shuffled at all. Otherwise both sides are shuffled, with each hot key cut into a
-    grid of cells. That reads `left` twice, so pass `costly_left` if it is cheaper to store than to
-    compute again.
+    `left` is not shuffled at all. Otherwise the limit is spent on the keys that keep the most of
+    `left` in place. The other rows are shuffled, with each hot key cut into a grid of cells. That
+    reads `left` up to three times, so pass `costly_left` if it is cheaper to store than to compute
+    again.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Unsupported join type: {how}")
@@ -67,7 +82,7 @@ def balanced_join(
     )
     if (measured["size"] or 0) <= broadcast_limit(right.sparkSession):
         return left.join(F.broadcast(right), list(keys), how)
-    return _grid_join(materialize(left) if costly_left else left, right, keys, how)
+    return _large_join(materialize(left) if costly_left else left, right, keys, how)
 
 
 def _row_bytes(schema: T.StructType) -> Column:
@@ -87,10 +102,73 @@ def _row_bytes(schema: T.StructType) -> Column:
     return F.expr(" + ".join(f"coalesce({term}, 0)" for term in terms))
 
 
-def _grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Each row goes to one part of its own side and meets every part of the other side there."""
+def _large_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join the most lopsided keys by broadcast, and all others in a grid."""
+    right_bytes = _row_bytes(right.schema)
     left, right = (side.withColumn("_key", F.xxhash64(*keys)) for side in (left, right))
-    layout, complete = _layout(left, right, how)
+    counts = materialize(_key_counts(left, right, right_bytes, how))
+    # Gains are logarithms, so there are a few hundred at most.
+    by_gain = counts.groupBy("gain").agg(
+        F.count("*").alias("keys"),
+        F.sum("bytes").alias("bytes"),
+        F.expr("sum(left_rows + right_rows) AS rows"),
+        F.expr("sum(double(left_rows) * right_rows) AS pairs"),
+    )
+    sent, shuffled = _divided(by_gain.collect(), broadcast_limit(left.sparkSession))
+    complete = sum(group["keys"] for group in shuffled) <= LAYOUT_KEYS
+    pairs = sum(group.pairs for group in shuffled)
+    is_sent = F.expr(f"coalesce(gain >= {sent[-1].gain}, false)" if sent else "false")
+    layout = _layout(counts.where(~is_sent), pairs, how, complete)
+    if not sent:
+        return _grid_join(left, right, keys, how, layout, complete)
+
+    sent_keys = F.broadcast(counts.where(is_sent).select("_key"))
+    staying, small = (side.join(sent_keys, "_key", "semi").drop("_key") for side in (left, right))
+    others = (side.join(sent_keys, "_key", "anti") for side in (left, right))
+    in_place = staying.join(F.broadcast(small), list(keys), how)
+    return in_place.union(_grid_join(*others, keys, how, layout, complete))
+
+
+def _key_counts(left: DataFrame, right: DataFrame, right_bytes: Column, how: str) -> DataFrame:
+    """The rows on each side of every key that matters, and the `bytes` to broadcast it.
+
+    A lopsided key also has a `gain`, which grows with the logarithm of its left rows per byte.
+    """
+    from_left = left.selectExpr("_key", "1 AS left_rows", "0 AS right_rows", "0L AS bytes")
+    unmatched_from = 1 if how == "left" else UNMATCHED_ROWS
+    gain = "floor(8 * log2(left_rows / bytes))"
+    return (
+        from_left.union(right.select("_key", F.lit(0), F.lit(1), right_bytes))
+        .groupBy("_key")
+        .agg(*[F.sum(name).alias(name) for name in ("left_rows", "right_rows", "bytes")])
+        .where(f"left_rows >= if(right_rows > 0, 1, {unmatched_from})")
+        .withColumn("bytes", F.col("bytes") + _row_bytes(left.select("_key").schema))
+        .selectExpr("*", f"if(left_rows >= {LOPSIDED} * right_rows, {gain}, NULL) AS gain")
+    )
+
+
+def _divided(by_gain: list[Row], limit: int) -> tuple[list[Row], list[Row]]:
+    """The groups of keys to broadcast, from the greatest gain down, and those to shuffle."""
+    lopsided = sorted((g for g in by_gain if g.gain is not None), key=lambda group: -group.gain)
+    sizes = accumulate(group.bytes for group in lopsided)
+    sent = [group for group, size in zip(lopsided, sizes) if size <= limit]
+    if sum(group.rows for group in sent) < LOPSIDED_SHARE * sum(group.rows for group in by_gain):
+        return [], by_gain
+    return sent, [group for group in by_gain if group not in sent]
+
+
+def _grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    layout: DataFrame,
+    complete: bool,
+) -> DataFrame:
+    """Each row goes to one part of its own side and meets every part of the other side there.
+
+    A `complete` layout also lets the join drop rows without a partner before the shuffle.
+    """
 
     def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
         # The part comes from the row's content, so a task that is run again places it alike.
@@ -108,33 +186,26 @@ def _grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return joined.drop(*cell)
 
 
-def _layout(left: DataFrame, right: DataFrame, how: str) -> tuple[DataFrame, bool]:
-    """The number of parts per side for the heaviest keys, and whether it lists all that matter.
+def _layout(counts: DataFrame, pairs: float, how: str, complete: bool) -> DataFrame:
+    """The number of parts per side for the heaviest keys, or for all if it is to be `complete`.
 
-    A complete layout also lets the join drop rows without a partner before the shuffle.
+    A row is copied once per part of the other side. In cells of a fixed size, the copies would grow
+    with the number of `pairs`; here they grow with its root.
     """
-    counts = (
-        left.selectExpr("_key", "1 AS left_rows", "0 AS right_rows")
-        .unionByName(right.selectExpr("_key", "0 AS left_rows", "1 AS right_rows"))
-        .groupBy("_key")
-        .agg(F.sum("left_rows").alias("left_rows"), F.sum("right_rows").alias("right_rows"))
-        .where("left_rows > 0" if how == "left" else "left_rows > 0 AND right_rows > 0")
-    )
-    counts, seen = materialize_observing(counts, keys=F.count("*"))
-    complete = seen["keys"] <= LAYOUT_KEYS
+    most_parts = max(64, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cell_rows = max(CELL_ROWS, int(math.sqrt(pairs / (CELLS_PER_PARTITION * most_parts))))
+    if how == "inner":
+        counts = counts.where("right_rows > 0")
     if not complete:
         weight = F.greatest("left_rows", "right_rows")
-        heaviest = counts.where(weight > CELL_ROWS).orderBy(weight.desc(), "_key")
+        heaviest = counts.where(weight > cell_rows).orderBy(weight.desc(), "_key")
         counts = materialize(heaviest.limit(LAYOUT_KEYS))
 
-    most_parts = max(64, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
     def parts(rows: str) -> Column:
-        return F.least(F.ceil(F.col(rows) / CELL_ROWS), F.lit(most_parts)).cast("int")
+        return F.least(F.ceil(F.col(rows) / cell_rows), F.lit(most_parts)).cast("int")
 
     # A left row that is sent to several cells would come back unmatched from some of them.
     right_parts = F.lit(1) if how == "left" else parts("right_rows")
-    layout = counts.select(
+    return counts.select(
         "_key", parts("left_rows").alias("_left_parts"), right_parts.alias("_right_parts")
     )
-    return layout, complete
