@@ -3,16 +3,17 @@
 import pytest
 
 from fitrank.operators import balanced_join, minhash, set_join
-from fitrank.plans import alerts
-from fitrank.schemas import MESSAGE, OPPORTUNITY
+from fitrank.plans import alerts, matching
+from fitrank.schemas import MESSAGE, OPPORTUNITY, STUDENT
 from tests import costs
-from tests.building import frame, message, opportunity
+from tests.building import frame, message, opportunity, student
 from tests.comparing import assert_same_rows
 
 # Each of the first forty students has an opportunity of their own. All others fit opportunity 41.
 SKILLS = {n: [f"own{n}"] if n <= 40 else ["common"] for n in range(1, 401)}
 OWN = [(n, n) for n in range(1, 41)]
 ELIGIBLE = OWN + [(41, n) for n in range(41, 401)]
+LISTED = ELIGIBLE[:50]
 PAIR = ["opportunity_id", "student_id"]
 
 
@@ -21,6 +22,11 @@ def posted(spark):
     return frame(spark, [opportunity(n, SKILLS[n]) for n in range(1, 42)], OPPORTUNITY)
 
 
+@pytest.fixture
+def students(spark):
+    return frame(spark, [student(n, skills) for n, skills in SKILLS.items()], STUDENT)
+
+
 @pytest.fixture
 def moved_share(setting, monkeypatch):
     """A function for the most rows that one join on tokens or buckets shuffled, per student."""
@@ -41,3 +47,9 @@ def test_alerts(spark, posted, moved_share):
     fits = alerts.AlertFinder(posted).first_fits(frame(spark, sent, MESSAGE))
     assert_same_rows(fits.select(*PAIR), ELIGIBLE)
     assert moved_share() < 0.5
+
+
+def test_shortlists_without_a_candidate_limit(students, posted, moved_share):
+    listed = matching.match_without_cap(matching.Matcher(students), posted)
+    assert_same_rows(listed.select(*PAIR), LISTED)
+    assert moved_share() < 0.5
