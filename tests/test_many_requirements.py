@@ -3,7 +3,7 @@
 import pytest
 
 from fitrank.operators import balanced_join, minhash, set_join
-from fitrank.plans import alerts, matching
+from fitrank.plans import alerts, history, matching
 from fitrank.schemas import MESSAGE, OPPORTUNITY, STUDENT
 from tests import costs
 from tests.building import frame, message, opportunity, student
@@ -53,3 +53,9 @@ def test_shortlists_without_a_candidate_limit(students, posted, moved_share):
     listed = matching.match_without_cap(matching.Matcher(students), posted)
     assert_same_rows(listed.select(*PAIR), LISTED)
     assert moved_share() < 0.5
+
+
+def test_shortlists_as_of_posting(spark, students, posted, moved_share):
+    listed = history.shortlists_as_of_posting(posted, students, frame(spark, [], MESSAGE))
+    assert_same_rows(listed.select(*PAIR), LISTED)
+    assert moved_share() < 0.5
