@@ -4,6 +4,7 @@ import pytest
 
 from fitrank.operators import balanced_join, minhash, set_join
 from fitrank.plans import alerts, history, matching
+from fitrank.plans.scoring import MatchRules
 from fitrank.schemas import MESSAGE, OPPORTUNITY, STUDENT
 from tests import costs
 from tests.building import frame, message, opportunity, student
@@ -59,3 +60,10 @@ def test_shortlists_as_of_posting(spark, students, posted, moved_share):
     listed = history.shortlists_as_of_posting(posted, students, frame(spark, [], MESSAGE))
     assert_same_rows(listed.select(*PAIR), LISTED)
     assert moved_share() < 0.5
+
+
+def test_hashed_shortlists(students, posted, moved_share):
+    rules = MatchRules(hash_tables=10)
+    lists = matching.Matcher(students, rules).shortlists(posted)
+    assert_same_rows(matching.entries(lists, "opportunity_id").select(*PAIR), LISTED)
+    assert moved_share() < 0.5 * rules.hash_tables
