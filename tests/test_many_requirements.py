@@ -2,10 +2,12 @@
 
 import pytest
 
+from fitrank.jobs import match
 from fitrank.operators import balanced_join, minhash, set_join
 from fitrank.plans import alerts, history, matching
 from fitrank.plans.scoring import MatchRules
 from fitrank.schemas import MESSAGE, OPPORTUNITY, STUDENT
+from fitrank.sources.store import ParquetStore
 from tests import costs
 from tests.building import frame, message, opportunity, student
 from tests.comparing import assert_same_rows
@@ -67,3 +69,12 @@ def test_hashed_shortlists(students, posted, moved_share):
     lists = matching.Matcher(students, rules).shortlists(posted)
     assert_same_rows(matching.entries(lists, "opportunity_id").select(*PAIR), LISTED)
     assert moved_share() < 0.5 * rules.hash_tables
+
+
+def test_refreshing_shortlists(spark, students, posted, moved_share, tmp_path):
+    locations = store, wishes, _ = [f"{tmp_path}/{name}" for name in ("store", "posted", "output")]
+    ParquetStore(spark, store).load(students)
+    posted.write.parquet(wishes)
+    changes = match.refresh_shortlists(spark, *locations).select(*PAIR, "change_type")
+    assert_same_rows(changes, [(*pair, "entered") for pair in LISTED])
+    assert moved_share() < 0.5
