@@ -4,7 +4,7 @@ import pytest
 
 from fitrank.jobs import match
 from fitrank.operators import balanced_join, minhash, set_join
-from fitrank.plans import alerts, history, matching
+from fitrank.plans import alerts, diagnostics, history, matching
 from fitrank.plans.scoring import MatchRules
 from fitrank.schemas import MESSAGE, OPPORTUNITY, STUDENT
 from fitrank.sources.store import ParquetStore
@@ -78,3 +78,10 @@ def test_refreshing_shortlists(spark, students, posted, moved_share, tmp_path):
     changes = match.refresh_shortlists(spark, *locations).select(*PAIR, "change_type")
     assert_same_rows(changes, [(*pair, "entered") for pair in LISTED])
     assert moved_share() < 0.5
+
+
+def test_exposure(students, posted, moved_share):
+    shown = diagnostics.exposure(matching.Matcher(students), posted)
+    counts = shown.select("student_id", "eligible_count", "shortlist_count")
+    assert_same_rows(counts, [(n, 1, int(n <= 50)) for n in SKILLS])
+    assert moved_share() < 0.5
