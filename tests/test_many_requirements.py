@@ -2,14 +2,16 @@
 
 import pytest
 
-from fitrank.jobs import match
+from fitrank.jobs import load, match
 from fitrank.operators import balanced_join, minhash, set_join
 from fitrank.plans import alerts, diagnostics, history, matching
 from fitrank.plans.scoring import MatchRules
 from fitrank.schemas import MESSAGE, OPPORTUNITY, STUDENT
+from fitrank.sources.export import EXPORT
 from fitrank.sources.store import ParquetStore
+from fitrank.sources.topic import FolderTopic
 from tests import costs
-from tests.building import frame, message, opportunity, student
+from tests.building import export_row, frame, message, opportunity, student
 from tests.comparing import assert_same_rows
 
 # Each of the first forty students has an opportunity of their own. All others fit opportunity 41.
@@ -85,3 +87,14 @@ def test_exposure(students, posted, moved_share):
     counts = shown.select("student_id", "eligible_count", "shortlist_count")
     assert_same_rows(counts, [(n, 1, int(n <= 50)) for n in SKILLS])
     assert moved_share() < 0.5
+
+
+def test_first_load(spark, posted, moved_share, tmp_path):
+    names = "export", "topic", "store", "posted", "output", "progress"
+    export, topic, store, wishes, *written = (f"{tmp_path}/{name}" for name in names)
+    rows = [export_row(n, str(n), skills=f'["{skill}"]') for n, (skill,) in SKILLS.items()]
+    frame(spark, rows, EXPORT).drop("line_no").write.csv(export, header=True, escape='"')
+    posted.write.parquet(wishes)
+    inputs = export, FolderTopic(spark, topic), store, wishes
+    assert_same_rows(load.load_and_shortlist(spark, *inputs, *written).select(*PAIR), LISTED)
+    assert moved_share() < 0.5
