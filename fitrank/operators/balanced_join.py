@@ -78,14 +78,14 @@ def balanced_join(
         raise ValueError(f"Unsupported join type: {how}")
     # Sorted, a key's rows lie together in the hash table, where they are read much faster.
     right, measured = materialize_observing(
-        right.sortWithinPartitions(*keys), size=F.sum(_row_bytes(right.schema))
+        right.sortWithinPartitions(*keys), size=F.sum(row_bytes(right.schema))
     )
     if (measured["size"] or 0) <= broadcast_limit(right.sparkSession):
         return left.join(F.broadcast(right), list(keys), how)
     return _large_join(materialize(left) if costly_left else left, right, keys, how)
 
 
-def _row_bytes(schema: T.StructType) -> Column:
+def row_bytes(schema: T.StructType) -> Column:
     """About the size of a row in memory."""
     terms = [f"{8 * (len(schema) + 2)}L"]
     for field in schema:
@@ -104,7 +104,7 @@ def _row_bytes(schema: T.StructType) -> Column:
 
 def _large_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join the most lopsided keys by broadcast, and all others in a grid."""
-    right_bytes = _row_bytes(right.schema)
+    right_bytes = row_bytes(right.schema)
     left, right = (side.withColumn("_key", F.xxhash64(*keys)) for side in (left, right))
     counts = materialize(_key_counts(left, right, right_bytes, how))
     # Gains are logarithms, so there are a few hundred at most.
@@ -142,7 +142,7 @@ def _key_counts(left: DataFrame, right: DataFrame, right_bytes: Column, how: str
         .groupBy("_key")
         .agg(*[F.sum(name).alias(name) for name in ("left_rows", "right_rows", "bytes")])
         .where(f"left_rows >= if(right_rows > 0, 1, {unmatched_from})")
-        .withColumn("bytes", F.col("bytes") + _row_bytes(left.select("_key").schema))
+        .withColumn("bytes", F.col("bytes") + row_bytes(left.select("_key").schema))
         .selectExpr("*", f"if(left_rows >= {LOPSIDED} * right_rows, {gain}, NULL) AS gain")
     )
 

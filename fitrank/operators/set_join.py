@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitrank.operators.balanced_join import balanced_join
+from fitrank.operators.balanced_join import balanced_join, row_bytes
 from fitrank.operators.census import Census
 from fitrank.operators.columns import on_all_cores
 
@@ -61,6 +61,7 @@ def similar_pairs(
     on: Sequence[str] = (),
     where: Column | None = None,
     census: Census | None = None,
+    placed: bool = False,
 ) -> DataFrame:
     """All pairs of a probe and a target that share a token and reach the probe's threshold.
 
@@ -70,12 +71,13 @@ def similar_pairs(
     The threshold is `min_similarity`, or a column of that name in the probes, which then must not
     be lower. An optional column `min_shared` asks for a number of common tokens as well. `where`
     is a cheap further condition that is tested before tokens are compared. `targets` is read more
-    than once and should be materialized; its `census` is taken here unless it is given.
+    than once and should be materialized; its `census` is taken here unless it is given. Targets
+    that the caller has `placed` keep their partitions, provided that the probes fit a broadcast.
 
     In the result, `shared`, `union_size` and `similarity` take the place of the tokens.
     """
     census = census or Census(targets)
-    if census.most_holders() >= SHARED_OUT_FROM:
+    if not placed and census.most_holders() >= SHARED_OUT_FROM:
         targets = on_all_cores(targets)
     level = census.level("token")
     probe_keys = (
@@ -105,6 +107,15 @@ def with_thresholds(probes: DataFrame, min_similarity: float | None) -> DataFram
     return probes.selectExpr("*", *missing) if missing else probes
 
 
+def most_probe_bytes(probes: DataFrame) -> Column:
+    """An upper bound on the size of all the rows that a probe becomes in `similar_pairs`."""
+    least = "least(greatest(min_similarity, 1e-6), 1)"
+    places = f"least(size(tokens), floor(size(tokens) * (1 - {least}) + 1e-6) + 1)"
+    depths = f"least(floor(size(tokens) / {least} - size(tokens) + 1e-6), {DEEPEST}) + 1"
+    # A row gains up to five numbers: `min_shared`, and its size, sketch, place and key.
+    return F.expr(f"({places}) * ({depths})") * (row_bytes(probes.schema) + 5 * 8)
+
+
 def side_columns(side: str, tokens: str) -> list[str]:
     """The tokens under the name of one side of a join, their number and their bit sketch."""
     sketch = f"aggregate({tokens}, 0L, (bits, token) -> bits | shiftleft(1L, int(token & 63)))"

@@ -1,10 +1,17 @@
 """Which message first made a student eligible for an opportunity that was already posted."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitrank.operators.balanced_join import balanced_join, broadcast_limit
+from fitrank.operators.census import Census
+from fitrank.operators.gathering import gathered
 from fitrank.operators.ordered import min_after, with_running
-from fitrank.plans.asks import distinct_asks, prepare, to_requirements
+from fitrank.operators.set_join import most_probe_bytes
+from fitrank.plans.asks import distinct_asks, prepare, to_requirements, with_answer
 from fitrank.plans.matching import eligible
 from fitrank.plans.messages import each_offset_once, parse_messages
 from fitrank.plans.profiles import MATCHED_FIELDS, matchable
@@ -17,32 +24,90 @@ FIT = ["msg_offset", "sent_at", "similarity", "final_score"]
 # Up to this many reposts of an ask are each compared with every message that fits it.
 FEW_REPOSTS = 100
 
+# Gathering each student's messages pays once broad asks may give this many alerts per message.
+ALERTS_PER_MESSAGE = 4
+
+# The size of a repost in a broadcast.
+REPOST_BYTES = 72
+
 
 class AlertFinder:
-    """The opportunities, prepared once for any number of batches of messages."""
+    """The opportunities, prepared once for any number of batches of messages.
+
+    A broad ask fits a share of all students, so its alerts can far outnumber the messages. Such
+    asks are sent to the students, whose alerts are then settled in the task that finds them.
+    """
 
     def __init__(self, opportunities: DataFrame, rules: MatchRules = MatchRules()):
         self.rules = rules
         self.posts = materialize(prepare(opportunities, rules))
-        asks = distinct_asks(self.posts, first_posted_at=F.min("posted_at"))
-        self.asks, seen = materialize_observing(asks, copies=F.max("copies"))
-        self.most_reposts = seen["copies"] or 0
+        asks = distinct_asks(
+            self.posts, first_posted_at=F.min("posted_at"), first_id=F.min("opportunity_id")
+        )
+        self.asks, seen = materialize_observing(asks, copies=F.max("copies"), posts=F.sum("copies"))
+        self.most_reposts, self.post_count = seen["copies"] or 0, seen["posts"] or 0
+        reposted = self.asks.where("copies > 1").select("ask_id")
+        posts = self.posts.select("ask_id", "opportunity_id", "posted_at")
+        self.reposts = materialize(with_answer(posts, reposted, "inner"))
 
     def first_fits(self, messages: DataFrame) -> DataFrame:
         """Per opportunity and student, the fitting message with the lowest offset."""
         profiles = matchable(parse_messages(messages, MATCHED_FIELDS), "msg_offset", "sent_at")
-        profiles = materialize(each_offset_once(profiles))
-        fits = eligible(self.asks, profiles, self.rules, where="first_posted_at <= sent_at")
-        fits = fits.select("ask_id", "copies", "student_id", *FIT)
-        if self.most_reposts <= FEW_REPOSTS:
-            return self._by_comparing(fits)
-        fits, few = materialize(fits), F.col("copies") <= FEW_REPOSTS
-        return self._by_comparing(fits.where(few)).unionByName(self._by_timeline(fits.where(~few)))
-
-    def _by_comparing(self, fits: DataFrame) -> DataFrame:
+        profiles, seen = materialize_observing(profiles, rows=F.count("*"))
+        census = Census(profiles)
+        is_broad = self._broad_asks(census, seen["rows"])
+        if is_broad is None:
+            return self._by_shuffling(self.asks, profiles, census)
+
+        calm, busy = gathered(profiles, "student_id", seen["rows"])
+        broad, narrow = (materialize(self.asks.where(part)) for part in (is_broad, ~is_broad))
+        fits = self._fits(broad, each_offset_once(calm), census, placed=True)
+        reposts = self.reposts.join(F.broadcast(broad.select("ask_id")), "ask_id", "semi")
+        found = [self._by_comparing(fits, reposts)]
+        if busy is not None:
+            found.append(self._by_shuffling(broad, materialize(each_offset_once(busy)), census))
+        if not narrow.isEmpty():
+            found.append(self._by_shuffling(narrow, profiles, census))
+        return reduce(DataFrame.unionByName, found)
+
+    def _broad_asks(self, census: Census, messages: int) -> Column | None:
+        """A filter for one broadcast of the asks with the most alerts; None if they have few."""
+        enough = ALERTS_PER_MESSAGE * messages
+        if census.most_holders() * self.post_count <= enough:
+            return None
+        alerts = census.reach() * F.col("copies")
+        size = most_probe_bytes(self.asks) + REPOST_BYTES * F.col("copies")
+        # Gains are logarithms, so there are a few hundred at most.
+        gain = F.floor(8 * F.log2(alerts / size))
+        by_gain = self.asks.groupBy(gain.alias("gain"))
+        groups = by_gain.agg(F.sum(size).alias("bytes"), F.sum(alerts).alias("alerts")).collect()
+        groups.sort(reverse=True)
+        limit = broadcast_limit(self.asks.sparkSession)
+        filled = accumulate(group.bytes for group in groups)
+        sent = [group for group, total in zip(groups, filled) if total <= limit]
+        return gain >= sent[-1].gain if sum(group.alerts for group in sent) > enough else None
+
+    def _fits(
+        self, asks: DataFrame, profiles: DataFrame, census: Census, placed: bool = False
+    ) -> DataFrame:
+        fits = eligible(asks, profiles, self.rules, census, "first_posted_at <= sent_at", placed)
+        return fits.select("ask_id", "copies", "first_id", "student_id", *FIT)
+
+    def _by_shuffling(self, asks: DataFrame, profiles: DataFrame, census: Census) -> DataFrame:
+        """The first fits of students whose messages may lie in any partitions."""
+        few = F.col("copies") <= FEW_REPOSTS
+        found = self._by_comparing(self._fits(asks.where(few), profiles, census), self.reposts)
+        if self.most_reposts <= FEW_REPOSTS or asks.where(~few).isEmpty():
+            return found
+        fits = materialize(each_offset_once(self._fits(asks.where(~few), profiles, census)))
+        return found.unionByName(self._by_timeline(fits))
+
+    def _by_comparing(self, fits: DataFrame, reposts: DataFrame) -> DataFrame:
+        """An ask that was posted once brings its opportunity along; only reposts are looked up."""
         return (
-            to_requirements(fits, self.posts, "opportunity_id", "posted_at")
-            .where("posted_at <= sent_at")
+            balanced_join(fits, reposts, ["ask_id"], "left", costly_left=True)
+            .where("copies = 1 OR posted_at <= sent_at")
+            .withColumn("opportunity_id", F.expr("if(copies = 1, first_id, opportunity_id)"))
             .groupBy(*PAIR)
             .agg(*[F.min_by(name, "msg_offset").alias(name) for name in FIT])
         )

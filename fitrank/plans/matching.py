@@ -188,14 +188,17 @@ def eligible(
     rules: MatchRules,
     census: Census | None = None,
     where: str = "true",
+    placed: bool = False,
 ) -> DataFrame:
     """The scored pairs of asks and materialized, `matchable` profiles that meet all rules.
 
     `where` is a further condition on their columns, which is tested before tokens are compared.
+    `placed` is as for `similar_pairs`.
     """
     probes = asks.withColumn("min_shared", rules.fewest_shared())
     allowed = meets_minima() & F.expr(where)
-    return rules.scored(similar_pairs(probes, profiles, where=allowed, census=census))
+    pairs = similar_pairs(probes, profiles, where=allowed, census=census, placed=placed)
+    return rules.scored(pairs)
 
 
 def entries(shortlists: DataFrame, *ids: str) -> DataFrame:

@@ -182,11 +182,15 @@ def alert_on_profiles(
     finder = AlertFinder(opportunities, rules)
 
     def handle(batch: Batch) -> None:
-        if not alerts.has(batch.tag):
-            fits = materialize(finder.first_fits(batch.rows))
+        if alerts.has(batch.tag):
+            return
+        fits = finder.first_fits(batch.rows)
+        # The first batch is the whole backlog, and has no earlier alerts to be compared with.
+        if alerts.commits():
+            fits = materialize(fits)
             raised = alerts.lookup(fits).selectExpr(*PAIR, "msg_offset AS raised_at")
-            first = fits.join(raised, PAIR, "left").where("coalesce(msg_offset < raised_at, true)")
-            alerts.append(first, batch.tag)
+            fits = fits.join(raised, PAIR, "left").where("coalesce(msg_offset < raised_at, true)")
+        alerts.append(fits, batch.tag)
 
     return for_each_batch(topic.stream(progress), handle, progress, every)
 

@@ -1,5 +1,9 @@
 """What a plan does to compute its rows, from its operators and their metrics."""
 
+import uuid
+from collections import Counter
+from contextlib import contextmanager
+
 
 def operators(rows):
     """The operators that have computed the rows, each after those that feed it."""
@@ -23,3 +27,22 @@ def shuffled_rows(rows):
     rows.collect()
     written = (node.metrics().get("shuffleRecordsWritten") for node in operators(rows))
     return sum(metric.get().value() for metric in written if metric.isDefined())
+
+
+@contextmanager
+def shuffling(spark):
+    """Yields a counter that gets the `rows` and `bytes` shuffled by all jobs within the block."""
+    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # In a long session, Spark soon forgets the stages that it skipped.
+        if context.statusTracker().getStageInfo(number) is not None:
+            stage = engine.statusStore().lastStageAttempt(number)
+            moved.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
