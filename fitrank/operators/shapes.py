@@ -29,10 +29,17 @@ def tokens_of_both(one: DataFrame, other: DataFrame) -> DataFrame:
 
 def as_shapes(rows: DataFrame, key: str, shareable: DataFrame, side: str) -> DataFrame:
     """The rows, unique by `key`, with fillers for all `tokens` but the `shareable` ones."""
-    held = balanced_join(rows.selectExpr(key, "explode(tokens) AS token"), shareable, ["token"])
-    kept = held.groupBy(key).agg(F.sort_array(F.collect_list("token")).alias("_kept"))
-    shape = filled_up(or_empty_list("_kept"), F.size("tokens"), side)
-    return rows.join(kept, key, "left").withColumn("tokens", shape).drop("_kept")
+    held = rows.selectExpr(key, "explode(tokens) AS token")
+    marked = balanced_join(held, shareable.withColumn("_shareable", F.lit(True)), ["token"], "left")
+    # Most tokens are shareable, so it is the others that are gathered.
+    lost = marked.where("_shareable IS NULL").groupBy(key)
+    kept = F.sort_array(F.array_except("tokens", or_empty_list("_lost")))
+    return (
+        rows.join(lost.agg(F.collect_list("token").alias("_lost")), key, "left")
+        .withColumn("_kept", kept)
+        .withColumn("tokens", filled_up(F.col("_kept"), F.size("tokens"), side))
+        .drop("_lost", "_kept")
+    )
 
 
 def in_shape(shapes: DataFrame, listed: str) -> DataFrame:

@@ -272,9 +272,10 @@ def match_without_cap(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
     # Less similar students than the last on a list can't push anybody on it out of the candidates.
     floors = best.groupBy("ask_id").agg(F.min("similarity").alias("min_similarity"))
     inside = matcher.candidates(asks.select("ask_id", "tokens").join(floors, "ask_id"))
-    flagged = best.join(
-        inside.select("ask_id", "student_id", "candidate_rank"), ["ask_id", "student_id"], "left"
-    ).select("ask_id", *SHORTLIST_ENTRY, F.isnull("candidate_rank").alias("lost_to_cap"))
+    # As one list per ask, hundreds of candidates reach the join without a key for each.
+    lists = inside.groupBy("ask_id").agg(F.collect_list("student_id").alias("candidates"))
+    lost = "NOT coalesce(array_contains(candidates, student_id), false) AS lost_to_cap"
+    flagged = best.join(lists, "ask_id", "left").selectExpr("ask_id", *SHORTLIST_ENTRY, lost)
     answered = with_answer(prepared.select("ask_id", "opportunity_id"), flagged, "inner")
     return answered.select("opportunity_id", *SHORTLIST_ENTRY, "lost_to_cap")
 
