@@ -40,6 +40,9 @@ CELLS_PER_PARTITION = 4
 # The layout of at most this many keys is broadcast, at 16 bytes of data each.
 LAYOUT_KEYS = 1_000_000
 
+# More keys than that are broadcast as a Bloom filter, in which each sets three bits of one word.
+KEY_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_key, {shift}) & 63))" for shift in (0, 6, 12))
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a side may have to be broadcast."""
@@ -119,14 +122,16 @@ def _large_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     pairs = sum(group.pairs for group in shuffled)
     is_sent = F.expr(f"coalesce(gain >= {sent[-1].gain}, false)" if sent else "false")
     layout = _layout(counts.where(~is_sent), pairs, how, complete)
+    # A left join needs its rows without a partner too.
+    partners = None if complete or how == "left" else _bloom_filter(counts.where(~is_sent))
     if not sent:
-        return _grid_join(left, right, keys, how, layout, complete)
+        return _grid_join(left, right, keys, how, layout, complete, partners)
 
     sent_keys = F.broadcast(counts.where(is_sent).select("_key"))
     staying, small = (side.join(sent_keys, "_key", "semi").drop("_key") for side in (left, right))
     others = (side.join(sent_keys, "_key", "anti") for side in (left, right))
     in_place = staying.join(F.broadcast(small), list(keys), how)
-    return in_place.union(_grid_join(*others, keys, how, layout, complete))
+    return in_place.union(_grid_join(*others, keys, how, layout, complete, partners))
 
 
 def _key_counts(left: DataFrame, right: DataFrame, right_bytes: Column, how: str) -> DataFrame:
@@ -157,6 +162,16 @@ def _divided(by_gain: list[Row], limit: int) -> tuple[list[Row], list[Row]]:
     return sent, [group for group in by_gain if group not in sent]
 
 
+def _key_word() -> str:
+    return f"pmod(shiftright(_key, 18), {LAYOUT_KEYS})"
+
+
+def _bloom_filter(counts: DataFrame) -> DataFrame:
+    """The `_bits` that the keys with a partner set in each `_word`."""
+    words = counts.where("right_rows > 0").groupBy(F.expr(_key_word()).alias("_word"))
+    return materialize(words.agg(F.expr(f"bit_or({KEY_BITS}) AS _bits")))
+
+
 def _grid_join(
     left: DataFrame,
     right: DataFrame,
@@ -164,13 +179,18 @@ def _grid_join(
     how: str,
     layout: DataFrame,
     complete: bool,
+    partners: DataFrame | None,
 ) -> DataFrame:
     """Each row goes to one part of its own side and meets every part of the other side there.
 
-    A `complete` layout also lets the join drop rows without a partner before the shuffle.
+    A `complete` layout also lets the join drop rows without a partner before the shuffle. In its
+    absence, the Bloom filter `partners` drops nearly all of them.
     """
 
     def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
+        if partners is not None:
+            marked = F.expr(f"_word = {_key_word()} AND (({KEY_BITS}) & ~_bits) = 0")
+            side = side.join(F.broadcast(partners), marked, "semi")
         # The part comes from the row's content, so a task that is run again places it alike.
         scalars = [f"`{f.name}`" for f in side.schema if isinstance(f.dataType, T.AtomicType)]
         return side.join(F.broadcast(layout), "_key", "inner" if complete else "left").selectExpr(

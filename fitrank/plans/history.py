@@ -1,10 +1,11 @@
 """Shortlists over time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitrank.functions.tokens import digest
 from fitrank.operators.census import Census
+from fitrank.operators.gathering import gathered
 from fitrank.operators.nearest import NearestSets
 from fitrank.operators.ordered import min_after, with_running
 from fitrank.plans.asks import distinct_asks, prepare, with_answer
@@ -12,7 +13,7 @@ from fitrank.plans.messages import each_offset_once, parse_messages
 from fitrank.plans.profiles import MATCHED_FIELDS, as_matched
 from fitrank.plans.scoring import MatchRules
 from fitrank.schemas import SHORTLIST_ENTRY
-from fitrank.workspace import materialize
+from fitrank.workspace import materialize, materialize_observing
 
 # The widths of the time buckets in seconds: an hour, a day, a week and eight weeks.
 BUCKET_SECONDS = (3600, 86_400, 7 * 86_400, 56 * 86_400)
@@ -25,15 +26,24 @@ def profile_periods(students: DataFrame, messages: DataFrame) -> DataFrame:
     stored profile comes before all messages and has no `profile_offset`.
     """
     sent = as_matched(parse_messages(messages, MATCHED_FIELDS), "msg_offset", "sent_at")
-    sent = each_offset_once(sent).withColumnsRenamed(
-        {"msg_offset": "profile_offset", "sent_at": "valid_from"}
-    )
-    periods = with_running(
-        materialize(sent.unionByName(as_matched(students), allowMissingColumns=True)),
-        ["student_id"],
-        ["profile_offset"],
-        {"valid_to": min_after(F.col("valid_from"))},
+    sent = sent.withColumnsRenamed({"msg_offset": "profile_offset", "sent_at": "valid_from"})
+    # Numbered, equal rows of the store are not taken for redeliveries.
+    stored = as_matched(students).withColumn("_stored", F.monotonically_increasing_id())
+    versions, seen = materialize_observing(
+        sent.unionByName(stored, allowMissingColumns=True), rows=F.count("*")
     )
+    calm, busy = gathered(versions, "student_id", seen["rows"])
+    newest_first = Window.partitionBy("student_id").orderBy(F.desc("profile_offset"))
+    replaced_at = F.min("valid_from").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    periods = each_offset_once(calm).drop("_stored").withColumn("valid_to", replaced_at)
+    if busy is not None:
+        in_ranges = with_running(
+            materialize(each_offset_once(busy).drop("_stored")),
+            ["student_id"],
+            ["profile_offset"],
+            {"valid_to": min_after(F.col("valid_from"))},
+        )
+        periods = periods.unionByName(in_ranges)
     return periods.where("coalesce(valid_from < valid_to, true) AND size(tokens) > 0")
 
 
