@@ -16,9 +16,14 @@ from fitrank.plans.scoring import MatchRules
 from fitrank.sources.folders import Folder
 from fitrank.sources.store import Store
 from fitrank.sources.tables import KeyedTable
+from fitrank.workspace import materialize
 
 SETTINGS_FILE = "settings.json"
 
+# A search reads the entries many times. More changes than this are merged into them once
+# beforehand, since merging them on every read would shuffle the whole index each time.
+MERGED_ON_READ = 5000
+
 # All that matching needs of a student, and no name or email. A student who has lost all tokens
 # keeps an empty entry, so that an older message can't bring them back.
 ENTRY = {
@@ -37,7 +42,9 @@ class SavedIndex:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Folder(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/entries", ENTRY, ["student_id"], "last_offset")
+        self._table = KeyedTable(
+            spark, f"{folder}/entries", ENTRY, ["student_id"], "last_offset", bucketed=False
+        )
         self._census: tuple[int, Census] | None = None
         settings = self._folder.text(SETTINGS_FILE)
         if settings is None:
@@ -85,9 +92,12 @@ class SavedIndex:
             *(["signature"] if self.hashing else []),
         )
         base, *changes = self._table.commits()
+        changed = sum(commit.rows for commit in changes)
+        if changed > MERGED_ON_READ:
+            profiles = materialize(profiles)
         if self._census is None or self._census[0] != base.number:
             self._census = base.number, Census(profiles)
-        census = self._census[1].after_changes(sum(commit.rows for commit in changes))
+        census = self._census[1].after_changes(changed)
         return SignatureIndex(profiles, self.hashing, census)
 
     def _followed(self) -> int | None:

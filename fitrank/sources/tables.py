@@ -217,7 +217,8 @@ class KeyedTable(Table):
     """One row per key. An upsert only writes its own rows; reading picks each key's latest.
 
     The latest row is that with the highest `version`, if the table has such a column, and
-    otherwise that of the last write.
+    otherwise that of the last write. A table that is only ever read whole need not be `bucketed`,
+    which spares it the rewriting of large commits.
     """
 
     def __init__(
@@ -227,14 +228,18 @@ class KeyedTable(Table):
         columns: Columns,
         keys: Sequence[str],
         version: str | None = None,
+        bucketed: bool = True,
     ):
         super().__init__(spark, path, columns, keys)
-        self.version = version
+        self.version, self.bucketed = version, bucketed
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> bool:
         """Insert or replace whole rows. `rows` must have one row per key."""
         return self.append(rows, tag)
 
+    def _buckets_for(self, size: int) -> int:
+        return super()._buckets_for(size) if self.bucketed else 1
+
     def _rows(self, commits: list[Commit], buckets: list[int] | None = None) -> DataFrame:
         base = self._scan(commits[:1], buckets)
         if len(commits) < 2:
