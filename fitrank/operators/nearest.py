@@ -63,7 +63,10 @@ class NearestSets:
     where: str = "true"
 
     def nearest(self, probes: DataFrame, probe_id: str) -> DataFrame:
-        """Each probe's k most similar targets, ties to the lower id, numbered in `rank`."""
+        """Each probe's k most similar targets, ties to the lower id, numbered in `rank`.
+
+        A probe may have several rows, which differ only in the columns of `on`.
+        """
         probes = with_thresholds(probes, self.min_similarity)
         # Hash tables may miss the k targets that the census knows of, and then find others.
         if self.hashing is None:
@@ -117,9 +120,14 @@ class NearestSets:
         cutoffs = materialize_as_table(
             last.selectExpr(probe_id, "similarity AS _floor", f"{self.id_column} AS _last_id")
         )
-        pairs = self._down_to(probes.join(cutoffs, probe_id, "left"), self._early_id(cutoffs))
-        # No probe has many times k pairs now, so sorting before the shuffle would gain nothing.
-        found = materialize_as_table(self._ranked(pairs.repartition(probe_id), probe_id))
+        # What only the probe determines stays behind, and a number takes its place in the shuffle.
+        carried = probes.drop("tokens", "min_shared", *self.on).dropDuplicates([probe_id])
+        carried = materialize(carried.withColumn("_probe", F.monotonically_increasing_id()))
+        numbers = carried.selectExpr(f"{probe_id} AS _id", "_probe")
+        limits = numbers.join(cutoffs.withColumnRenamed(probe_id, "_id"), "_id", "left")
+        numbered = probes.join(limits, F.expr(f"{probe_id} <=> _id")).drop("_id")
+        pairs = self._down_to(numbered, self._early_id(cutoffs))
+        found = materialize_as_table(self._ranked_by_number(pairs, carried))
 
         complete = found.where(F.col("rank") == self.k)
         short = materialize_as_table(cutoffs.join(complete, probe_id, "anti"))
@@ -162,6 +170,13 @@ class NearestSets:
     def _ranked(self, pairs: DataFrame, probe_id: str) -> DataFrame:
         return top_k(pairs, [probe_id], [F.desc("similarity"), self.id_column], self.k)
 
+    def _ranked_by_number(self, pairs: DataFrame, carried: DataFrame) -> DataFrame:
+        """Rank per `_probe`, and only then add the columns that `carried` has for each."""
+        lean = pairs.drop("similarity", *carried.drop("_probe").columns)
+        # No probe has many times k pairs now, so sorting before the shuffle would gain nothing.
+        moved = lean.repartition("_probe").selectExpr("*", "shared / union_size AS similarity")
+        return self._ranked(moved, "_probe").join(carried.hint("merge"), "_probe").drop("_probe")
+
     @cached_property
     def _contenders(self) -> DataFrame:
         """The targets that can win a tie: those not behind k lower ids with the same tokens."""

@@ -232,6 +232,7 @@ class KeyedTable(Table):
     ):
         super().__init__(spark, path, columns, keys)
         self.version, self.bucketed = version, bucketed
+        self._versioned: tuple[Commit, bool] | None = None
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> bool:
         """Insert or replace whole rows. `rows` must have one row per key."""
@@ -249,13 +250,22 @@ class KeyedTable(Table):
         if len(commits) > 2:
             newest = [F.desc_nulls_last(self.version)] if self.version else []
             changes = first_per_key(changes, self.keys, [*newest, F.desc("_commit")])
-        if self.version:
+        if self.version and self._may_hold_versions(commits[0]):
             held = base.select(*self.keys, F.col(self.version).alias("_held")).dropna()
             current = F.isnull("_held") | (F.col(self.version) >= F.col("_held"))
             changes = changes.join(held, self.keys, "left").where(current).drop("_held")
         unchanged = base.join(changes.select(*self.keys), self.keys, "anti")
         return unchanged.unionByName(changes).select(*self.columns)
 
+    def _may_hold_versions(self, commit: Commit) -> bool:
+        """Loaded rows have none, so changes win without a join. Only a large commit is examined."""
+        if commit.size <= BUCKET_BYTES:
+            return True
+        if self._versioned is None or self._versioned[0] != commit:
+            versions = self._scan([commit], None).where(F.col(self.version).isNotNull())
+            self._versioned = commit, not versions.isEmpty()
+        return self._versioned[1]
+
 
 def _folder(number: int) -> str:
     return f"commit={number:010d}"
