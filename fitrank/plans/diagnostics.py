@@ -19,7 +19,7 @@ from fitrank.operators.top_k import top_k
 from fitrank.plans.asks import distinct_asks, with_answer
 from fitrank.plans.matching import Matcher
 from fitrank.plans.scoring import MatchRules, meets_gpa, meets_minima
-from fitrank.workspace import materialize
+from fitrank.workspace import materialize, materialize_as_table
 
 THRESHOLDS_PCT = (30, 40, 50, 60, 70, 80, 90, 100)
 WEIGHTS_PCT = (0, 30, 50, 70, 100)
@@ -70,15 +70,32 @@ def _similar_students(matcher: Matcher, asks: DataFrame) -> DataFrame:
 
 
 def exposure(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
-    """How often each student is eligible, shortlisted and first."""
+    """How often each student is eligible, shortlisted and first.
+
+    Below the candidate limit, an exact search has found all who are eligible. So only the asks that
+    reach the limit are joined with the students a second time.
+    """
     matcher, prepared = matcher.by_shape(opportunities)
-    asks = materialize(distinct_asks(prepared))
-    pairs = matcher.eligible(asks, matcher.twins.leaders)
-    eligible = pairs.groupBy("student_id").agg(F.sum("copies").alias("eligible_count"))
-    listed = matcher.ranked(asks).groupBy("student_id")
+    rules, asks = matcher.rules, materialize(distinct_asks(prepared))
+    is_last = F.col("candidate_rank") == rules.candidate_limit
+    needed = is_last | (meets_minima() & rules.covers())
+    candidates = materialize_as_table(matcher.candidates(asks).where(needed))
+    scored = rules.scored(candidates)
+    cut = (asks if matcher.hashing else candidates.where(is_last)).select("ask_id")
+
+    fits = scored.select("ask_id", "student_id", "copies")
+    marked = balanced_join(fits, cut.withColumn("is_cut", F.lit(True)), ["ask_id"], "left")
+    pairs = matcher.eligible(asks.join(cut, "ask_id", "semi"), matcher.twins.leaders)
+    within, beyond = (
+        rows.groupBy("student_id").agg(F.sum("copies").alias(name))
+        for name, rows in (("within", marked.where("is_cut IS NULL")), ("beyond", pairs))
+    )
+    listed = rules.shortlisted(scored).groupBy("student_id")
     return (
         matcher.students.select("student_id")
-        .join(matcher.twins.to_students(eligible), "student_id", "left")
+        .join(within, "student_id", "left")
+        .join(matcher.twins.to_students(beyond), "student_id", "left")
+        .selectExpr("student_id", "coalesce(`within`, 0) + coalesce(beyond, 0) AS eligible_count")
         .join(
             listed.agg(
                 F.sum("copies").alias("shortlist_count"),
@@ -89,7 +106,7 @@ def exposure(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
             "student_id",
             "left",
         )
-        .fillna(0, ["eligible_count", "shortlist_count", "first_places"])
+        .fillna(0, ["shortlist_count", "first_places"])
     )
 
 
