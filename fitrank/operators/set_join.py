@@ -20,6 +20,11 @@ from fitrank.operators.columns import on_all_cores
 # Depths from this one on share a join key. Rare tokens are joined without regard to their depth.
 DEEPEST = 7
 
+# A set is copied whole for each of its tokens that finds a partner. So a target with more tokens
+# than this gets a mark in place of a depth, and meets only the probes that could be similar to it.
+LONG_SET = 48
+LONG_MARK = 0x9E3779B97F4A7C
+
 # Targets can be few enough for one task and still meet millions of probes. If a token has this many
 # holders, they are shared among all cores.
 SHARED_OUT_FROM = 1000
@@ -40,6 +45,16 @@ DEEPEST_PARTNER = f"""
          WHEN {PROBE_REST} / (probe_size + {DEEPEST}) >= min_similarity THEN {DEEPEST}
          ELSE int({PROBE_REST} / min_similarity - probe_size + 1e-6) END"""
 
+# Likewise, a probe that is too long to be similar to a short target looks for long ones alone.
+PARTNER_DEPTHS = f"""concat(
+    if({LONG_SET} / probe_size >= min_similarity, sequence(0L, {DEEPEST_PARTNER}), array()),
+    if({PROBE_REST} >= min_similarity * {LONG_SET}, array({LONG_MARK}L), array()))"""
+
+TARGET_DEPTH = f"""
+    CASE WHEN target_size > {LONG_SET} THEN {LONG_MARK}L
+         WHEN {COMMON} THEN least(target_place, {DEEPEST})
+         ELSE 0 END"""
+
 MET_EARLIER = """
     probe_place > 0 AND target_place > 0 AND
     arrays_overlap(slice(probe_tokens, 1, probe_place), slice(target_tokens, 1, target_place))"""
@@ -83,12 +98,12 @@ def similar_pairs(
     probe_keys = (
         _by_token(with_thresholds(probes, min_similarity), "probe", level)
         .where(f"{PROBE_REST} >= min_shared AND {PROBE_REST} / probe_size >= min_similarity")
-        .selectExpr("*", f"explode(sequence(0, {DEEPEST_PARTNER})) AS depth")
+        .selectExpr("*", f"explode({PARTNER_DEPTHS}) AS depth")
     )
     target_keys = (
         _by_token(targets, "target", level)
         .where(f"{TARGET_REST} / target_size >= {min_similarity or 0}D")
-        .selectExpr("*", f"if({COMMON}, least(target_place, {DEEPEST}), 0) AS depth")
+        .selectExpr("*", f"{TARGET_DEPTH} AS depth")
     )
     met = balanced_join(_with_meeting_key(target_keys), _with_meeting_key(probe_keys), [*on, "key"])
     rests = PROBE_REST, TARGET_REST
@@ -112,8 +127,9 @@ def most_probe_bytes(probes: DataFrame) -> Column:
     least = "least(greatest(min_similarity, 1e-6), 1)"
     places = f"least(size(tokens), floor(size(tokens) * (1 - {least}) + 1e-6) + 1)"
     depths = f"least(floor(size(tokens) / {least} - size(tokens) + 1e-6), {DEEPEST}) + 1"
+    long_targets = f"int(size(tokens) >= {least} * {LONG_SET})"
     # A row gains up to five numbers: `min_shared`, and its size, sketch, place and key.
-    return F.expr(f"({places}) * ({depths})") * (row_bytes(probes.schema) + 5 * 8)
+    return F.expr(f"({places}) * ({depths} + {long_targets})") * (row_bytes(probes.schema) + 5 * 8)
 
 
 def side_columns(side: str, tokens: str) -> list[str]:

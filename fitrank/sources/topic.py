@@ -86,7 +86,9 @@ class FolderTopic:
         written = Observation()
 
         def write(path: str) -> bool:
-            appended.observe(written, F.max("msg_offset").alias("end")).write.parquet(path)
+            observed = appended.observe(written, F.max("msg_offset").alias("end"))
+            # A topic keeps every message, and JSON text takes far less room under Zstandard.
+            observed.write.parquet(path, compression="zstd")
             sending = Folder(self.spark, path)
             sending.add_text("_receipt", receipt.note)
             # The tasks hold ascending ranges, but finish in any order.
