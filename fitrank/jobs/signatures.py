@@ -83,7 +83,12 @@ class SavedIndex:
         return self._table.read().where("size(codes) > 0")
 
     def prepared(self) -> SignatureIndex:
-        """The entries as a `Matcher` takes them. Their census is renewed only after compaction."""
+        """The entries as a `Matcher` takes them. Their census is renewed only after compaction.
+
+        A new census and the searches after it share one reading of the table.
+        """
+        # Noted first, so that a commit which another job adds meanwhile passes for uncounted.
+        revision = self.revision()
         profiles = self.entries().selectExpr(
             "student_id",
             "codes AS tokens",
@@ -92,13 +97,14 @@ class SavedIndex:
             *(["signature"] if self.hashing else []),
         )
         base, *changes = self._table.commits()
-        changed = sum(commit.rows for commit in changes)
-        if changed > MERGED_ON_READ:
+        census_due = self._census is None or self._census[0] < base.number
+        if census_due or sum(commit.rows for commit in changes) > MERGED_ON_READ:
             profiles = materialize(profiles)
-        if self._census is None or self._census[0] != base.number:
-            self._census = base.number, Census(profiles)
-        census = self._census[1].after_changes(changed)
-        return SignatureIndex(profiles, self.hashing, census)
+        if census_due:
+            self._census = revision, Census(profiles)
+        counted_up_to, census = self._census
+        uncounted = sum(commit.rows for commit in changes if commit.number > counted_up_to)
+        return SignatureIndex(profiles, self.hashing, census.after_changes(uncounted))
 
     def _followed(self) -> int | None:
         """The store's revision at the last call of `follow`, which tagged its write with it."""

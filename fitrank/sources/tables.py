@@ -9,7 +9,7 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitrank.operators.top_k import first_per_key
@@ -26,6 +26,9 @@ RECENT_TAGS = 8
 BUCKET_BYTES = 4 << 20
 MOST_BUCKETS = 1 << 16
 
+# Changes to this share of a large table are too many to broadcast, so merging shuffles all rows.
+MANY_CHANGES = 0.1
+
 MANIFEST = "_manifest.json"
 
 
@@ -218,7 +221,7 @@ class KeyedTable(Table):
 
     The latest row is that with the highest `version`, if the table has such a column, and
     otherwise that of the last write. A table that is only ever read whole need not be `bucketed`,
-    which spares it the rewriting of large commits.
+    which spares it the rewriting of large commits and lets it merge many changes in one scan.
     """
 
     def __init__(
@@ -251,12 +254,32 @@ class KeyedTable(Table):
             newest = [F.desc_nulls_last(self.version)] if self.version else []
             changes = first_per_key(changes, self.keys, [*newest, F.desc("_commit")])
         if self.version and self._may_hold_versions(commits[0]):
+            changed = sum(commit.rows for commit in commits[1:])
+            if not self.bucketed and changed >= MANY_CHANGES * commits[0].rows:
+                return self._newer_of(base, changes)
             held = base.select(*self.keys, F.col(self.version).alias("_held")).dropna()
             current = F.isnull("_held") | (F.col(self.version) >= F.col("_held"))
             changes = changes.join(held, self.keys, "left").where(current).drop("_held")
         unchanged = base.join(changes.select(*self.keys), self.keys, "anti")
         return unchanged.unionByName(changes).select(*self.columns)
 
+    def _newer_of(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Merge by one full join, which scans and shuffles each side once."""
+        held, offered = (F.col(f"{side}.{self.version}") for side in ("old", "new"))
+        replaces = F.isnotnull("new._commit") & F.coalesce(offered >= held, held.isNull())
+        # Loaded rows may repeat a key. A change replaces them all, and is kept only once.
+        copy = F.row_number().over(Window.partitionBy(*self.keys).orderBy(self.version))
+        old = base.withColumn("_copy", copy).alias("old")
+        joined = old.join(changes.alias("new"), self.keys, "full")
+
+        def newer(name: str) -> Column:
+            if name in self.keys:
+                return F.col(name)
+            return F.when(replaces, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
+
+        kept = joined.where(~replaces | F.expr("coalesce(_copy, 1) = 1"))
+        return kept.select(*[newer(name).alias(name) for name in self.columns])
+
     def _may_hold_versions(self, commit: Commit) -> bool:
         """Loaded rows have none, so changes win without a join. Only a large commit is examined."""
         if commit.size <= BUCKET_BYTES:

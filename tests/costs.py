@@ -31,7 +31,10 @@ def shuffled_rows(rows):
 
 @contextmanager
 def shuffling(spark):
-    """Yields a counter that gets the `rows` and `bytes` shuffled by all jobs within the block."""
+    """Yields a counter that gets the `rows` and `bytes` shuffled by all jobs within the block.
+
+    It also gets the number of rows that they have `scanned` from tables.
+    """
     context, tag, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -46,3 +49,4 @@ def shuffling(spark):
         if context.statusTracker().getStageInfo(number) is not None:
             stage = engine.statusStore().lastStageAttempt(number)
             moved.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+            moved.update(scanned=stage.inputRecords())

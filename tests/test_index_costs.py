@@ -1,5 +1,7 @@
 """Searching a saved index that has followed many changes."""
 
+import pytest
+
 from fitrank.jobs import signatures
 from fitrank.plans.matching import entries
 from fitrank.schemas import OPPORTUNITY, STUDENT
@@ -36,3 +38,59 @@ def test_following_one_change_does_not_rewrite_a_large_index(spark, monkeypatch,
     index.follow(store)
     assert index.revision() == before + 1
     assert index.entries().count() == 501
+
+
+@pytest.mark.parametrize("batches", [0, 1, 2])
+def test_a_first_search_scans_each_entry_once(spark, setting, tmp_path, batches):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = ParquetStore(spark, f"{tmp_path}/store")
+    store.load(frame(spark, [student(n, [f"old{n}"]) for n in range(300)], STUDENT))
+    index = signatures.save_index(store, f"{tmp_path}/index", None)
+    for batch in range(batches):
+        edits = [student(n, [f"new{n}"], last_offset=batch) for n in range(100)]
+        store.upsert(frame(spark, edits, STORE_COLUMNS))
+        index.follow(store)
+    posted = frame(spark, [opportunity(0, ["old5"]), opportunity(1, ["new5"])], OPPORTUNITY)
+    with costs.shuffling(spark) as moved:
+        matcher = signatures.CurrentMatcher(store, index=index)()
+        listed = entries(matcher.shortlists(posted), "opportunity_id")
+        assert_same_rows(listed.select("opportunity_id", "student_id"), [(min(batches, 1), 5)])
+    assert moved["scanned"] == 300 + 100 * batches
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_merging_in_one_scan_keeps_null_and_repeated_keys(spark, tmp_path, batches):
+    def rows(name, *versions):
+        named = [(*version, name) for version in versions]
+        return spark.createDataFrame(named, "id bigint, version bigint, name string")
+
+    layout = f"{tmp_path}/table", {"id": "bigint", "version": "bigint", "name": "string"}
+    whole = tables.KeyedTable(spark, *layout, ["id"], "version", bucketed=False)
+    repeated = [(None, None), (1, None), (2, None)] * 2
+    whole.replace(rows("loaded", *repeated, (3, 5), (4, 5), (5, 5), (6, 5), (7, None)))
+    changes = [
+        rows(None, (None, 1), (2, 1), (3, 4), (4, 5), (5, 6), (6, None), (7, None), (8, None)),
+        rows("later", (None, 2), (2, 0), (3, 9), (5, 6), (9, 1)),
+    ]
+    for batch in changes[:batches]:
+        whole.upsert(batch)
+    bucketed = tables.KeyedTable(spark, *layout, ["id"], "version")
+    assert_same_rows(whole.read(), bucketed.read().collect())
+    assert_same_rows(whole.read().where("id < 3"), [(1, None, "loaded")] * 2 + [(2, 1, None)])
+
+
+def test_a_census_doubts_only_the_changes_that_it_has_not_counted(spark, tmp_path):
+    store = ParquetStore(spark, f"{tmp_path}/store")
+    store.load(frame(spark, [student(n, ["a"]) for n in range(100)], STUDENT))
+    index = signatures.save_index(store, f"{tmp_path}/index", None)
+
+    def assured_after(skill, offset):
+        edits = [student(n, [skill], last_offset=offset) for n in range(80)]
+        store.upsert(frame(spark, edits, STORE_COLUMNS))
+        index.follow(store)
+        profiles, _, census = index.prepared()
+        return profiles.where("student_id = 99").select(census.assured_similarity(50)).first()[0]
+
+    # The smallest sets that a census tells apart have two tokens.
+    assert assured_after("a", 1) == 1 / 2
+    assert assured_after("b", 2) is None
