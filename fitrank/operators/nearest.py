Send fewer, narrower rows through match_as_of_posting

Symptom: match_as_of_posting shuffled 334 MB for 0.08 GB of input.
Evidence: Every posting entered the token join five times, once per kind of time bucket, so counting keys and joining moved 158 MB; its digest and each version's validity times travelled along and were not needed.
Fix: Carry only what the search needs: a bucket width is used only where most versions take it, asks travel as numbers, and the validity times are dropped before candidates are ranked.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1614 -> 1304 s, shuffle 5.87 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.87 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 288 -> 271 MB; at 6 GB of input CPU 8536 -> 7534 s, shuffle 48.00 -> 31.71 GB, spill 2.62 -> 0.00 GB, read 5.37 -> 5.29 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 960 -> 403 MB; with hot keys, at 1 GB of input CPU 1637 -> 1377 s, shuffle 5.86 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.86 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 336 -> 271 MB.

@@ -51,6 +51,7 @@ class NearestSets:
         every probe.
     hashing: search through these hash tables instead of exactly.
     min_similarity, on, where: as for `similar_pairs`.
+    dropped: columns of the targets that only `on` and `where` need. Pairs are ranked without them.
     """
 
     targets: DataFrame
@@ -61,6 +62,7 @@ class NearestSets:
     min_similarity: float | None = None
     on: Sequence[str] = ()
     where: str = "true"
+    dropped: Sequence[str] = ()
 
     def nearest(self, probes: DataFrame, probe_id: str) -> DataFrame:
         """Each probe's k most similar targets, ties to the lower id, numbered in `rank`.
@@ -165,7 +167,8 @@ class NearestSets:
     def _pairs(self, probes: DataFrame, targets: DataFrame, also: str = "true") -> DataFrame:
         join = similar_pairs if self.hashing is None else self.hashing.similar_pairs
         conditions = {"on": self.on, "where": F.expr(f"({self.where}) AND ({also})")}
-        return join(probes, targets, self.min_similarity, census=self.census, **conditions)
+        pairs = join(probes, targets, self.min_similarity, census=self.census, **conditions)
+        return pairs.drop(*self.dropped)
 
     def _ranked(self, pairs: DataFrame, probe_id: str) -> DataFrame:
         return top_k(pairs, [probe_id], [F.desc("similarity"), self.id_column], self.k)

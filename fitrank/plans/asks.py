@@ -13,6 +13,7 @@ from fitrank.operators.columns import with_column_once
 from fitrank.plans.requests import requirement_status
 from fitrank.plans.scoring import MatchRules
 from fitrank.schemas import REQUIREMENT
+from fitrank.workspace import materialize
 
 ASK = {
     "ask_id": "string",
@@ -57,6 +58,24 @@ def distinct_asks(prepared: DataFrame, *also_by: str, **aggregates: Column) -> D
     return usable.groupBy(*ASK, *also_by).agg(F.count("*").alias("copies"), *named)
 
 
+def numbered_asks(
+    prepared: DataFrame, id_column: str, *also_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """The `distinct_asks` with a number as `ask_id`, and that number for each `id_column`.
+
+    A search copies the id into every probe and pair, where the digest takes five times the room.
+    `prepared` should be materialized; both results are.
+    """
+    distinct = distinct_asks(prepared, *also_by).select(*ASK, *also_by)
+    asks = materialize(distinct.withColumn("number", F.monotonically_increasing_id()))
+    numbers = asks.select("ask_id", "number")
+    askers = with_answer(prepared.select("ask_id", id_column), numbers, "inner")
+    return (
+        asks.drop("ask_id").withColumnRenamed("number", "ask_id"),
+        materialize(askers.selectExpr("number AS ask_id", id_column)),
+    )
+
+
 def to_requirements(per_ask: DataFrame, prepared: DataFrame, *ids: str) -> DataFrame:
     """Repeat any number of rows per ask for each requirement that makes that ask."""
     askers = prepared.select("ask_id", *ids)

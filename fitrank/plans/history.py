@@ -1,5 +1,7 @@
 """Shortlists over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from fitrank.operators.census import Census
 from fitrank.operators.gathering import gathered
 from fitrank.operators.nearest import NearestSets
 from fitrank.operators.ordered import min_after, with_running
-from fitrank.plans.asks import distinct_asks, prepare, with_answer
+from fitrank.plans.asks import numbered_asks, prepare, with_answer
 from fitrank.plans.messages import each_offset_once, parse_messages
 from fitrank.plans.profiles import MATCHED_FIELDS, as_matched
 from fitrank.plans.scoring import MatchRules
@@ -18,6 +20,15 @@ from fitrank.workspace import materialize, materialize_observing
 # The widths of the time buckets in seconds: an hour, a day, a week and eight weeks.
 BUCKET_SECONDS = (3600, 86_400, 7 * 86_400, 56 * 86_400)
 
+SECONDS = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {})"
+LIFETIME = f"{SECONDS.format('valid_to')} - {SECONDS.format('valid_from')}"
+
+# A posting without a time sees the versions that outlive the widest bucket.
+CURRENT = f"""if(
+    posted_at IS NULL,
+    coalesce({LIFETIME} > {max(BUCKET_SECONDS)}, true),
+    coalesce(valid_from <= posted_at, true) AND coalesce(posted_at < valid_to, true))"""
+
 
 def profile_periods(students: DataFrame, messages: DataFrame) -> DataFrame:
     """Every `matchable` profile that was current, from `valid_from` until `valid_to`; null is open.
@@ -54,39 +65,55 @@ def shortlists_as_of_posting(
     rules: MatchRules = MatchRules(),
 ) -> DataFrame:
     """Each opportunity's shortlist among the profiles that were current when it was posted."""
-    periods = profile_periods(students, messages)
-    versions = materialize(periods.withColumn("period", F.explode(_lifetime_buckets())))
+    versions, widths = _in_time_buckets(profile_periods(students, messages))
     census = Census(versions, always="valid_from IS NULL AND valid_to IS NULL")
-    current = "coalesce(valid_from <= posted_at, true) AND coalesce(posted_at < valid_to, true)"
-    index = NearestSets(
-        versions, census, "student_id", rules.candidate_limit, on=["period"], where=current
-    )
+    in_time = {"on": ["period"], "where": CURRENT, "dropped": ["period", "valid_from", "valid_to"]}
+    index = NearestSets(versions, census, "student_id", rules.candidate_limit, **in_time)
     timed = prepare(opportunities, rules).withColumn("ask_id", digest("ask_id", "posted_at"))
-    prepared = materialize(timed)
-    moments = F.array(*(_bucket("posted_at", width) for width in BUCKET_SECONDS), _any_time())
-    asks = distinct_asks(prepared, "posted_at").withColumn("period", F.explode(moments))
-    candidates = index.nearest(asks, "ask_id")
+    asks, askers = numbered_asks(materialize(timed), "opportunity_id", "posted_at")
+    moments = F.array(*(_bucket("posted_at", width) for width in widths), _any_time())
+    candidates = index.nearest(asks.withColumn("period", F.explode(moments)), "ask_id")
     columns = [*SHORTLIST_ENTRY, "profile_offset"]
     best = rules.shortlisted(rules.scored(candidates)).select("ask_id", *columns)
-    answered = with_answer(prepared.select("ask_id", "opportunity_id"), best, "inner")
-    return answered.select("opportunity_id", *columns)
+    return with_answer(askers, best, "inner").select("opportunity_id", *columns)
 
 
-def _lifetime_buckets() -> Column:
+def _in_time_buckets(periods: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The versions, once for each `period` that they touch, and the bucket widths in use.
+
+    Each width costs one more copy of every posting in the join. So it is used only if the versions
+    that would take it outnumber those that live longer; otherwise they go with the latter.
+    """
+    fitting = {f"within_{width}": F.count_if(_fits_into(width)) for width in BUCKET_SECONDS}
+    versions, seen = materialize_observing(periods, rows=F.count("*"), **fitting)
+    widths, placed = [], 0
+    for width in BUCKET_SECONDS:
+        within = seen[f"within_{width}"]
+        if within - placed > seen["rows"] - within:
+            widths.append(width)
+            placed = within
+    return versions.withColumn("period", F.explode(_lifetime_buckets(widths))), widths
+
+
+def _lifetime_buckets(widths: Sequence[int]) -> Column:
     """The one or two buckets that a version touches, of the least width that it fits into.
 
     A posting lies in one bucket of each width, so it meets a version once, and only if that was
     current at about its time. Only versions that outlive the widest bucket meet all postings.
     """
-    lived, chosen = _seconds("valid_to") - _seconds("valid_from"), F.array(_any_time())
-    for width in reversed(BUCKET_SECONDS):
+    chosen = F.array(_any_time())
+    for width in reversed(widths):
         touched = F.array(_bucket("valid_from", width), _bucket("valid_to", width))
-        chosen = F.when(lived <= width, F.array_distinct(touched)).otherwise(chosen)
+        chosen = F.when(_fits_into(width), F.array_distinct(touched)).otherwise(chosen)
     return chosen
 
 
+def _fits_into(width: int) -> Column:
+    return F.expr(LIFETIME) <= width
+
+
 def _seconds(moment: str) -> Column:
-    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {moment})")
+    return F.expr(SECONDS.format(moment))
 
 
 def _bucket(moment: str, width: int) -> Column:

@@ -2,11 +2,13 @@
 
 import pytest
 
-from fitrank.operators import balanced_join, gathering
-from fitrank.plans.history import profile_periods
-from fitrank.schemas import MESSAGE, STUDENT
+from fitrank.operators import balanced_join, gathering, nearest
+from fitrank.plans import history
+from fitrank.plans.history import profile_periods, shortlists_as_of_posting
+from fitrank.plans.scoring import MatchRules
+from fitrank.schemas import MESSAGE, OPPORTUNITY, STUDENT
 from tests import costs
-from tests.building import frame, message, minutes_after_noon, student
+from tests.building import frame, message, minutes_after_noon, opportunity, student
 from tests.comparing import assert_same_rows
 
 
@@ -34,3 +36,52 @@ def test_most_profile_versions_are_shuffled_once(spark, monkeypatch, busy_rows):
         periods = profile_periods(stored, frame(spark, sent + sent[15:25], MESSAGE))
         assert_same_rows(periods.select("student_id", "profile_offset", "valid_to"), expected)
     assert 0 < moved["rows"] < 2 * len(sent)
+
+
+def _listed(spark, posted, stored, sent, rules=MatchRules()):
+    tables = frame(spark, posted, OPPORTUNITY), frame(spark, stored, STUDENT)
+    listed = shortlists_as_of_posting(*tables, frame(spark, sent, MESSAGE), rules)
+    return listed.select("opportunity_id", "student_id", "profile_offset")
+
+
+def _edits(owners, minutes_apart):
+    return [
+        message(n, {"id": owner, "skills": ["a"]}, minutes_after_noon(n * minutes_apart))
+        for n, owner in enumerate(owners)
+    ]
+
+
+def test_postings_are_not_copied_for_widths_that_few_versions_have(spark, setting):
+    setting(balanced_join.BROADCAST_SETTING, "0")
+    skills = [[f"skill {n} {place}" for place in range(20)] for n in range(200)]
+    posted = [opportunity(n, own, min_similarity=0.05) for n, own in enumerate(skills)]
+    stored = [student(n, skills[n]) for n in range(5)]
+    with costs.shuffling(spark) as moved:
+        listed = _listed(spark, posted, stored, _edits([9, 9, 9], 10))
+        assert_same_rows(listed, [(n, n, None) for n in range(5)])
+    assert 0 < moved["rows"] < 3 * sum(map(len, skills))
+
+
+@pytest.mark.parametrize(
+    ("unchanged", "minutes_apart", "widths"), [(50, 10, []), (5, 10, [3600]), (5, 600, [86_400])]
+)
+def test_a_width_is_used_where_most_versions_take_it(spark, unchanged, minutes_apart, widths):
+    stored = frame(spark, [student(n, ["a"]) for n in range(unchanged)], STUDENT)
+    sent = frame(spark, _edits([99] * 30, minutes_apart), MESSAGE)
+    assert history._in_time_buckets(profile_periods(stored, sent))[1] == widths
+
+
+def test_a_pilot_search_finds_the_current_of_many_brief_versions(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "PILOT_PAIRS", 0)
+    posted = [opportunity(n, ["a"], posted_at=minutes_after_noon(n)) for n in (-1, 0, 60, 599)]
+    listed = _listed(spark, posted, [], _edits([1, 2, 3] * 200, 1), MatchRules(candidate_limit=2))
+    assert_same_rows(listed, [(0, 1, 0), (60, 1, 60), (60, 2, 58), (599, 1, 597), (599, 2, 598)])
+
+
+def test_null_and_repeated_ids_and_missing_times_keep_their_rows(spark):
+    stored = [student(key, ["b"]) for key in (None, 2, 2)] + [student(3), student(4, [None])]
+    posted = [opportunity(key, ["b"]) for key in (None, 1, 1)] + [opportunity(2)]
+    posted += [opportunity(3, ["a"]), opportunity(4, ["a"], posted_at=None)]
+    expected = [(asker, key, None) for asker in (None, 1, 1) for key in (None, 2, 2)]
+    listed = _listed(spark, posted, stored, [*_edits([9, 9, 9], 10), message(3, None)])
+    assert_same_rows(listed, [*expected, (3, 9, 0), (4, 9, 2)])
