@@ -19,7 +19,14 @@ from fitrank.operators.nearest import NearestSets
 from fitrank.operators.set_join import similar_pairs
 from fitrank.operators.shapes import as_shapes, tokens_of_both
 from fitrank.operators.top_k import in_rank_order, top_k
-from fitrank.plans.asks import ASK, distinct_asks, prepare, to_requirements, with_answer
+from fitrank.plans.asks import (
+    ASK,
+    distinct_asks,
+    numbered_asks,
+    prepare,
+    to_requirements,
+    with_answer,
+)
 from fitrank.plans.profiles import loaded_columns, matchable
 from fitrank.plans.requests import ERRORS
 from fitrank.plans.scoring import MEETS_MINIMA, MatchRules, meets_minima
@@ -267,7 +274,7 @@ def match_one(
 def match_without_cap(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
     """Shortlists from all eligible students; `lost_to_cap` marks those beyond the candidates."""
     matcher, prepared = matcher.by_shape(opportunities)
-    asks = materialize(distinct_asks(prepared))
+    asks, askers = numbered_asks(prepared, "opportunity_id")
     best = materialize(_best_of_all_eligible(matcher, asks).select("ask_id", *SHORTLIST_ENTRY))
     # Less similar students than the last on a list can't push anybody on it out of the candidates.
     floors = best.groupBy("ask_id").agg(F.min("similarity").alias("min_similarity"))
@@ -276,7 +283,7 @@ def match_without_cap(matcher: Matcher, opportunities: DataFrame) -> DataFrame:
     lists = inside.groupBy("ask_id").agg(F.collect_list("student_id").alias("candidates"))
     lost = "NOT coalesce(array_contains(candidates, student_id), false) AS lost_to_cap"
     flagged = best.join(lists, "ask_id", "left").selectExpr("ask_id", *SHORTLIST_ENTRY, lost)
-    answered = with_answer(prepared.select("ask_id", "opportunity_id"), flagged, "inner")
+    answered = with_answer(askers, flagged, "inner")
     return answered.select("opportunity_id", *SHORTLIST_ENTRY, "lost_to_cap")
 
 
@@ -291,12 +298,12 @@ def _best_of_all_eligible(matcher: Matcher, asks: DataFrame) -> DataFrame:
     census = matcher.census.under_any_condition()
     search = NearestSets(matcher.twins.first(size), census, "student_id", size, where=MEETS_MINIMA)
 
-    def most_similar(probes: DataFrame) -> DataFrame:
-        found = rules.scored(search.nearest(probes, "probe_id"))
+    def most_similar(probes: DataFrame, probe_id: str) -> DataFrame:
+        found = rules.scored(search.nearest(probes, probe_id))
         return found.select("ask_id", "student_id", "shared", "union_size", "total_tokens", *SCORES)
 
-    least = {"probe_id": F.col("ask_id"), "min_shared": rules.fewest_shared()}
-    first = materialize(most_similar(asks.withColumns(least)))
+    least = asks.withColumn("min_shared", rules.fewest_shared())
+    first = materialize(most_similar(least, "ask_id"))
     lists = first.groupBy("ask_id").agg(
         F.count("*").alias("listed"),
         F.min("shared").alias("fewest"),
@@ -306,13 +313,16 @@ def _best_of_all_eligible(matcher: Matcher, asks: DataFrame) -> DataFrame:
         asks.join(lists.where(F.col("listed") == size), "ask_id")
         .where("fewest < size(tokens)")
         .withColumn("min_shared", F.expr("explode(sequence(fewest + 1, size(tokens)))"))
-        .withColumn("probe_id", F.concat_ws(" ", "ask_id", "min_shared"))
         .withColumn("min_similarity", F.greatest("min_similarity", _similarity_to_beat(rules)))
-        .where("min_similarity <= min_shared / size(tokens)"),
+        .where("min_similarity <= min_shared / size(tokens)")
+        .select(*ASK, "min_shared", F.monotonically_increasing_id().alias("probe_id")),
         probes=F.count("*"),
     )
-    found = first.union(most_similar(higher)).distinct() if seen["probes"] else first
-    return rules.shortlisted(found)
+    if not seen["probes"]:
+        return rules.shortlisted(first)
+    # An ask has one short list per probe, so one shuffle serves to drop repeats and to rank.
+    found = first.union(most_similar(higher, "probe_id")).repartition("ask_id")
+    return rules.shortlisted(found.distinct())
 
 
 def _similarity_to_beat(rules: MatchRules) -> Column:

@@ -1,7 +1,12 @@
 """What shortlists without a candidate limit shuffle on the way."""
 
 from fitrank.operators.shapes import as_shapes
+from fitrank.plans.matching import Matcher, match_without_cap
+from fitrank.plans.scoring import MatchRules
+from fitrank.schemas import OPPORTUNITY, STUDENT
 from tests import costs
+from tests.building import frame, opportunity, student
+from tests.comparing import assert_same_rows
 
 
 def test_only_sets_that_lose_a_token_are_gathered(spark, setting):
@@ -14,3 +19,29 @@ def test_only_sets_that_lose_a_token_are_gathered(spark, setting):
     assert filler not in (3, 100)
     assert shapes == {n: [1, 2, filler if n < 10 else 3] for n in range(1000)}
     assert 0 < moved["rows"] < 1100
+
+
+def test_few_bytes_are_shuffled_for_each_listed_student(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = [student(n, ["a", "b"], gpa="4") for n in range(1, 11)]
+    stored.append(student(0, ["a", "b", "c"], gpa="4"))
+    posted = [opportunity(n, list("abc"), min_similarity=0.5, min_gpa=n / 500) for n in range(1000)]
+    matcher = Matcher(frame(spark, stored, STUDENT))
+    with costs.shuffling(spark) as moved:
+        listed = match_without_cap(matcher, frame(spark, posted, OPPORTUNITY))
+        found = listed.select("opportunity_id", "student_id", "match_rank", "lost_to_cap").collect()
+    assert_same_rows(found, [(n, key, key + 1, False) for n in range(1000) for key in range(10)])
+    assert 0 < moved["bytes"] < 80 * len(found)
+
+
+def test_null_and_repeated_ids_keep_their_rows(spark):
+    stored = [student(key, ["a"], gpa="3") for key in (None, 2, 2, 5)]
+    stored += [student(1, ["a"]), student(3), student(4, [None])]
+    posted = [opportunity(key, ["a"], min_gpa=2.0) for key in (None, 1, 1)] + [opportunity(2)]
+    matcher = Matcher(frame(spark, stored, STUDENT), MatchRules(candidate_limit=3))
+    listed = match_without_cap(matcher, frame(spark, posted, OPPORTUNITY))
+    each = [(None, 1, True), (2, 2, False), (2, 3, False), (5, 4, True)]
+    assert_same_rows(
+        listed.select("opportunity_id", "student_id", "match_rank", "lost_to_cap"),
+        [(asker, *entry) for asker in (None, 1, 1) for entry in each],
+    )
